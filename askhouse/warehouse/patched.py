@@ -1,0 +1,123 @@
+"""Changing some rows of a large table without rewriting it.
+
+The table becomes a view over two tables: a base, and a patch whose rows take the place of the
+base's rows with the same key. A change rewrites only the patch. Once those rewrites have together
+cost as much as one rewrite of the base, the patch is folded into the base.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from askhouse.definitions import TableDefinition
+from askhouse.functions.sql import quoted
+from askhouse.sources import files
+from askhouse.warehouse.manifest import Entry
+from askhouse.warehouse.tables import Transaction, Warehouse, conform, no_rows
+
+DELETED = "is_deleted"
+
+_IS_LIVE = f"{DELETED} IS NOT TRUE"
+
+
+class PatchedTable:
+    """A warehouse table with one row for each key, kept current by small changes.
+
+    Its *records* are its rows plus ``is_deleted`` and the ``hidden`` columns, which SQL users don't
+    see. With ``keep_deletions`` a deleted record stays on file, so that it can outrank an older
+    version that arrives later. Key columns must not be null.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: TableDefinition,
+        key: Sequence[str],
+        hidden: StructType | None = None,
+        keep_deletions: bool = False,
+    ) -> None:
+        self.warehouse = warehouse
+        self._table = table
+        self._key = list(key)
+        self._keep_deletions = keep_deletions
+        schema = StructType([*table.schema, *(hidden or [])]).add(DELETED, "boolean").toNullable()
+        self._base = TableDefinition(f"{table.name}__base", schema)
+        self._patch = TableDefinition(f"{table.name}__patch", schema)
+        self._spent_counter = f"{table.name}.patch_bytes_written"
+
+    def exists(self) -> bool:
+        return self.warehouse.exists(self._table.name)
+
+    def records(self) -> DataFrame:
+        """The current record of every key, including kept deletions."""
+        entries = self.warehouse.manifests.latest().entries
+        if self._table.name not in entries:
+            return no_rows(self.warehouse.spark, self._base)
+        if self._base.name not in entries:
+            return conform(self.warehouse.read(entries[self._table.name]), self._base)
+        base = self.warehouse.read(entries[self._base.name])
+        if self._patch.name not in entries:
+            return base
+        return self._overlay(base, self.warehouse.read(entries[self._patch.name]))
+
+    def live_records(self) -> DataFrame:
+        return self.records().where(_IS_LIVE).drop(DELETED)
+
+    def reset(self, transaction: Transaction, records: DataFrame) -> DataFrame:
+        """Replace the whole table, and return the written records."""
+        written = transaction.replace(self._base, records)
+        self._publish_view(transaction, is_patched=False)
+        transaction.save_progress(self._spent_counter, 0)
+        return written
+
+    def apply(self, transaction: Transaction, changes: DataFrame) -> None:
+        """Put each changed record in place of the one with its key, or add it.
+
+        ``changes`` has at most one record for each key. It is read twice, so pass a saved table
+        if it is costly to compute.
+        """
+        entries = self.warehouse.manifests.latest().entries
+        if self._table.name not in entries:
+            self.reset(transaction, changes)
+            return
+        base = entries.get(self._base.name) or self._adopt(transaction, entries[self._table.name])
+        changes = conform(changes, self._patch)
+        if self._patch.name in entries:
+            changes = self._overlay(self.warehouse.read(entries[self._patch.name]), changes)
+        patch = transaction.write(self._patch, changes)
+        spent = self.warehouse.progress(self._spent_counter, 0) + self._size(patch)
+        if spent < self._size(base):
+            self._publish_view(transaction, is_patched=True)
+            transaction.save_progress(self._spent_counter, spent)
+        else:
+            merged = self._overlay(self.warehouse.read(base), self.warehouse.read(patch))
+            self.reset(transaction, merged if self._keep_deletions else merged.where(_IS_LIVE))
+
+    def _adopt(self, transaction: Transaction, plain: Entry) -> Entry:
+        """Make a table that was loaded in full the base. Columns that its files lack read as null."""
+        if plain.ddl:
+            return transaction.write(self._base, self.warehouse.read(plain))
+        base = replace(plain, table=self._base)
+        transaction.put(base)
+        return base
+
+    def _overlay(self, below: DataFrame, above: DataFrame) -> DataFrame:
+        return above.unionByName(below.join(above.select(self._key), self._key, "left_anti"))
+
+    def _publish_view(self, transaction: Transaction, is_patched: bool) -> None:
+        columns = ", ".join(map(quoted, self._table.columns))
+        base, patch, key = self._base.name, self._patch.name, ", ".join(map(quoted, self._key))
+        if is_patched:
+            sql = (
+                f"SELECT {columns} FROM {base} ANTI JOIN {patch} USING ({key}) WHERE {_IS_LIVE}"
+                f" UNION ALL SELECT {columns} FROM {patch} WHERE {_IS_LIVE}"
+            )
+        else:
+            sql = f"SELECT {columns} FROM {base} WHERE {_IS_LIVE}"
+        transaction.create_view(self._table, sql, parts=(base, patch) if is_patched else (base,))
+
+    def _size(self, entry: Entry) -> int:
+        return files.size_in_bytes(self.warehouse.spark, f"{self.warehouse.root}/{entry.folder}")
