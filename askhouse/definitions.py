@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql.types import StructType
@@ -45,6 +46,11 @@ class TableDefinition:
         """How reports name a key, such as ``posts_tags(post_id,tag_id)``."""
         return f"{self.name}({','.join(columns)})"
 
+    def without_foreign_keys(self, columns: Collection[str]) -> TableDefinition:
+        """The same table, without the foreign keys on the given columns."""
+        kept = tuple(key for key in self.foreign_keys if key.column not in columns)
+        return replace(self, foreign_keys=kept)
+
 
 @dataclass(frozen=True)
 class XmlField:
@@ -64,11 +70,15 @@ class XmlField:
 
 @dataclass(frozen=True)
 class XmlLayout:
-    """The elements of an XML file that are records, and the typed columns read from each."""
+    """The elements of an XML file that are records, and the typed columns read from each.
+
+    An empty value of a field that isn't text is a fault, or a null if ``empty_is_null``.
+    """
 
     fields: tuple[XmlField, ...] = ()
     row_tag: str = "row"
     root_tags: tuple[str, ...] = ()
+    empty_is_null: bool = False
 
     @property
     def columns(self) -> list[str]:

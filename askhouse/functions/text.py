@@ -29,6 +29,12 @@ def strict_cast(text: str, data_type: str) -> str:
     return f"CASE WHEN {spelled_as(text, data_type)} THEN try_cast({text} AS {data_type}) END"
 
 
+def misfits(text: str, value: str, allow_empty: bool) -> str:
+    """Whether there is a text but its ``strict_cast``, given as ``value``, came to nothing."""
+    is_given = f"({text} != '') IS TRUE" if allow_empty else f"{text} IS NOT NULL"
+    return f"({is_given} AND {value} IS NULL)"
+
+
 def fingerprint(text: str) -> str:
     """A stand-in of at most 64 bytes for comparing whole texts without shuffling them.
 

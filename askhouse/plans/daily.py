@@ -10,7 +10,7 @@ from askhouse.definitions import TableDefinition
 from askhouse.model import POST_UPDATES, POSTS
 from askhouse.operators.checks import broken_constraints
 from askhouse.operators.joins import union_all
-from askhouse.plans.merging import POST_RANK, merge_updates, start_warehouse, versioned_table
+from askhouse.plans.merging import POST_RANK, merge_updates, posts_table, start_warehouse
 from askhouse.plans.suites import posts_check
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch
@@ -68,16 +68,17 @@ def load_pending_days(warehouse: Warehouse, feed: DataFrame, through: date | Non
         if not count:
             return
         is_rejected = F.col("load_day").isin(bad_days)
-        accepted = updates.where(~is_rejected)
+        accepted = updates.where(~is_rejected).drop("reasons")
         verdicts = updates.groupBy("load_day").agg(
             F.count("*").alias("updates"), F.count_if(is_bad).alias("bad_rows")
         )
-        ledger = _ledger(verdicts, versioned_table(warehouse, POSTS).records(), accepted)
+        posts = posts_table(warehouse)
+        ledger = _ledger(verdicts, posts.records(), accepted)
         rejected = PatchedTable(warehouse, REJECTED_UPDATES, ["update_id"])
         held_back = updates.where(is_rejected).withColumn("feed_row", F.struct(POST_UPDATES.columns))
         side_by_side(
             warehouse.spark,
-            lambda: merge_updates(transaction, POSTS, accepted.select(POST_UPDATES.columns), POST_RANK),
+            lambda: merge_updates(transaction, posts, accepted.drop("load_day"), POST_RANK),
             lambda: rejected.apply(transaction, held_back.select(REJECTED_UPDATES.columns)),
             lambda: extend_history(transaction, LEDGER, ledger),
         )

@@ -14,7 +14,7 @@ from askhouse.model import POSTS, POSTS_XML, TAGS, TAGS_XML
 from askhouse.operators.versions import latest_versions, winning_versions
 from askhouse.plans.ingest import POSTS_FILE, TAGS_FILE, restore_dump, restore_files
 from askhouse.plans.links import link_posts_to_tags
-from askhouse.plans.merging import link_table, retagged_links
+from askhouse.plans.merging import link_table, posts_table, retagged_links
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch, new_folder
 from askhouse.sources.xml_lines import (
@@ -40,12 +40,6 @@ QUARANTINE = TableDefinition(
 _RANK = ("last_activity_date", "is_delivered", "file_id")
 
 
-def delivered_posts(warehouse: Warehouse) -> PatchedTable:
-    """The posts table, with the file that each row came from."""
-    origin = StructType().add("is_delivered", "boolean").add("file_id", "long")
-    return PatchedTable(warehouse, POSTS, ["id"], origin)
-
-
 def salvage_dump(warehouse: Warehouse, dump_dir: str) -> None:
     """Publish whatever is usable in a dump, with one row for each post and no quality gate."""
     spark = warehouse.spark
@@ -58,7 +52,7 @@ def salvage_dump(warehouse: Warehouse, dump_dir: str) -> None:
         usable_tags = tag_records.where("id IS NOT NULL").select(TAGS.columns).distinct()
         posts, tags, _ = side_by_side(
             spark,
-            lambda: delivered_posts(warehouse).reset(transaction, _best(post_records, False)),
+            lambda: posts_table(warehouse).reset(transaction, _best(post_records, False)),
             lambda: transaction.replace(TAGS.name, usable_tags),
             lambda: _quarantine(transaction, post_records.unionByName(tag_records, True)),
         )
@@ -70,7 +64,7 @@ def load_deliveries(warehouse: Warehouse, folder: str) -> None:
 
     Loading the same files again changes nothing.
     """
-    spark, posts, links = warehouse.spark, delivered_posts(warehouse), link_table(warehouse)
+    spark, posts, links = warehouse.spark, posts_table(warehouse), link_table(warehouse)
     with Scratch(spark, "deliveries") as scratch, warehouse.transaction() as transaction:
         records = scratch.save(_read_records(spark, folder, POSTS_XML))
         winners = winning_versions(_best(records, True), posts.records(), "id", _RANK)
@@ -95,7 +89,7 @@ def daily_xml_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_deliveries(warehouse, deliveries)
     links = link_table(warehouse).live_records().groupBy(F.col("post_id").alias("id"))
     return (
-        delivered_posts(warehouse)
+        posts_table(warehouse)
         .live_records()
         .join(links.agg(F.count_distinct("tag_id").alias("tag_links")), "id", "left")
         .selectExpr(

@@ -1,7 +1,5 @@
 """Handing a validated site over to an outside SQL warehouse."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +29,11 @@ def export_site(warehouse: Warehouse, database: Database) -> list[TableDefinitio
     rows = published_tables(warehouse)
     tables = [table for table in SITE_TABLES if table.name in rows]
     if tables:
-        broken = missing_parents(rows).agg(F.collect_set("foreign_key")).first()[0]
-        tables = [_without_foreign_keys(table, broken) for table in tables]
+        found = missing_parents(rows).agg(F.collect_set("foreign_key")).first()[0]
+        tables = [
+            table.without_foreign_keys([key.removeprefix(f"{table.name}.") for key in found])
+            for table in tables
+        ]
     tables.append(warehouse.definition(CHECK_RESULTS))
     database.publish([(table, warehouse.table(table.name)) for table in tables])
     return tables
@@ -73,8 +74,3 @@ def embedded_database_url(spark: SparkSession) -> str:
     # Derby would otherwise put its log in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
     return f"jdbc:derby:{path}/site;create=true"
-
-
-def _without_foreign_keys(table: TableDefinition, names: list[str]) -> TableDefinition:
-    kept = tuple(key for key in table.foreign_keys if f"{table.name}.{key.column}" not in names)
-    return replace(table, foreign_keys=kept)

@@ -26,11 +26,18 @@ POST_RANK = ("last_activity_date", "update_id")
 TAG_RANK = ("update_id",)
 POST_HISTORY = "post_history"
 
+_MADE_BY = StructType().add("update_id", "long")
+
 
 def versioned_table(warehouse: Warehouse, table: TableDefinition) -> PatchedTable:
     """A table with key ``id`` that remembers which update made, or deleted, each of its rows."""
-    hidden = StructType().add("update_id", "long")
-    return PatchedTable(warehouse, table, ["id"], hidden, keep_deletions=True)
+    return PatchedTable(warehouse, table, ["id"], _MADE_BY, keep_deletions=True)
+
+
+def posts_table(warehouse: Warehouse) -> PatchedTable:
+    """The versioned posts. Rows that came from XML also remember their file."""
+    origin = StructType([*_MADE_BY]).add("is_delivered", "boolean").add("file_id", "long")
+    return PatchedTable(warehouse, POSTS, ["id"], origin, keep_deletions=True)
 
 
 def link_table(warehouse: Warehouse) -> PatchedTable:
@@ -46,10 +53,9 @@ def winning_updates(updates: DataFrame, stored: DataFrame, rank_by: tuple[str, .
 
 
 def merge_updates(
-    transaction: Transaction, table: TableDefinition, updates: DataFrame, rank_by: tuple[str, ...]
+    transaction: Transaction, target: PatchedTable, updates: DataFrame, rank_by: tuple[str, ...]
 ) -> None:
-    """Merge feed rows into a warehouse table. No quality check applies."""
-    target = versioned_table(transaction.warehouse, table)
+    """Merge feed rows into a versioned table. No quality check applies."""
     with Scratch(transaction.warehouse.spark, "winners") as scratch:
         target.apply(transaction, scratch.save(winning_updates(updates, target.records(), rank_by)))
 
@@ -108,7 +114,8 @@ def merge_post_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed of posts into a warehouse that holds the posts, and return the table."""
     warehouse = start_warehouse(spark, data_dir, POSTS)
     with warehouse.transaction() as transaction:
-        merge_updates(transaction, POSTS, read_table(spark, data_dir, POST_UPDATES), POST_RANK)
+        updates = read_table(spark, data_dir, POST_UPDATES)
+        merge_updates(transaction, posts_table(warehouse), updates, POST_RANK)
     return warehouse.table(POSTS.name)
 
 
@@ -117,7 +124,8 @@ def merge_tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = start_warehouse(spark, data_dir, TAGS)
     earlier_ids = warehouse.table(TAGS.name).select("id", F.lit(True).alias("existed"))
     with warehouse.transaction() as transaction:
-        merge_updates(transaction, TAGS, read_table(spark, data_dir, TAG_UPDATES), TAG_RANK)
+        updates = read_table(spark, data_dir, TAG_UPDATES)
+        merge_updates(transaction, versioned_table(warehouse, TAGS), updates, TAG_RANK)
     tags = versioned_table(warehouse, TAGS).live_records()
     shared_names = unique_key_violations(tags, ["tag_name"])
     return lookup_join(tags.join(earlier_ids, "id", "left"), shared_names, "tag_name", "left").selectExpr(

@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askhouse.functions.words import words
@@ -17,7 +17,7 @@ VOCABULARY_SIZE = 20_000
 # A word that few questions use, or more than this share of them, tells nothing about a subject.
 _LEAST_QUESTIONS = 2
 _GREATEST_SHARE = 0.15
-# A topic is covered if one tag is on this share of its questions.
+# A topic is covered if its leading tag is on this share of its questions.
 COVERED_SHARE = 0.5
 
 _TOP_WORDS = 8
@@ -30,8 +30,9 @@ _SCHEMA = (
 def question_topics(spark: SparkSession, data_dir: str, topics: int = 20) -> DataFrame:
     """One row for each topic of a latent Dirichlet allocation over all titles and bodies.
 
-    Each question counts under its strongest topic. ``leading_tag`` is the commonest tag among
-    those questions, and ``is_uncovered`` marks a subject that no tag covers yet.
+    Each question counts under its strongest topic. ``leading_tag`` is the tag whose share of
+    those questions, ``tag_share``, most exceeds its share of all. ``is_uncovered`` marks a subject
+    that this tag doesn't cover either.
     """
     site, scratch = Site(spark, data_dir), Scratch(spark, "topics")
     texts, total = scratch.save_and_measure(
@@ -52,8 +53,17 @@ def question_topics(spark: SparkSession, data_dir: str, topics: int = 20) -> Dat
         model.transform(documents).select("tags", F.when(F.array_max(mixture) > 0, strongest).alias("topic"))
     )
     sizes = assigned.groupBy("topic").agg(F.count("*").alias("questions"))
-    tag_counts = site.by_tag(assigned).groupBy("topic", "tag_name").count()
-    leading = top_per_group(tag_counts, ["topic"], [F.desc("count"), F.asc("tag_name")], 1)
+    # A tag's window, like the broadcast sizes, has one row for each topic.
+    share_overall = F.sum("count").over(Window.partitionBy("tag_name")) / total
+    tag_counts = (
+        site.by_tag(assigned)
+        .groupBy("topic", "tag_name")
+        .count()
+        .join(F.broadcast(sizes), "topic")
+        .withColumn("excess", F.col("count") / F.col("questions") - share_overall)
+        .drop("questions")
+    )
+    leading = top_per_group(tag_counts, ["topic"], [F.desc("excess"), F.asc("tag_name")], 1)
 
     known_words = F.split(F.lit(" ".join(vocabulary)), " ")
     top_words = F.array_join(F.transform("termIndices", lambda index: F.get(known_words, index)), " ")

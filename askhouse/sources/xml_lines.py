@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from askhouse.definitions import XmlField, XmlLayout
 from askhouse.functions.sql import literal, quoted
-from askhouse.functions.text import SPELLINGS, strict_cast
+from askhouse.functions.text import SPELLINGS, misfits, strict_cast
 
 LINE = "line_text"
 ATTRIBUTES = "attributes"
@@ -84,7 +84,7 @@ def parse_records(lines: DataFrame, layout: XmlLayout, mode: str = ParseMode.FAI
     lookups = [f"{ATTRIBUTES}[{literal(f.attribute)}] AS {text}" for f, text in texts.items()]
     casts = [f"{strict_cast(text, f.data_type)} AS {quoted(f.column)}" for f, text in texts.items()]
     faults = [f"{ATTRIBUTES} IS NULL"] + [
-        f"({text} IS NOT NULL AND {quoted(field.column)} IS NULL)"
+        misfits(text, quoted(field.column), layout.empty_is_null)
         for field, text in texts.items()
         if field.data_type != "string"
     ]
@@ -146,7 +146,7 @@ def infer_layout(lines: DataFrame, layout: XmlLayout) -> XmlLayout:
     """The layout with one field for each attribute in the lines, named like the attribute."""
     columns = infer_columns(lines, layout.row_tag).select("column_name", "data_type").collect()
     fields = tuple(XmlField(name, data_type, name) for name, data_type in sorted(columns))
-    return replace(layout, fields=fields)
+    return replace(layout, fields=fields, empty_is_null=True)
 
 
 def _is_frame(layout: XmlLayout) -> Column:

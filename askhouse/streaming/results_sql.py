@@ -41,6 +41,11 @@ FROM (SELECT DISTINCT * FROM post_updates)
 WHERE arrived_at <= last_activity_date + INTERVAL 168 HOUR GROUP BY activity_day
 """
 
+UPDATES_SET_ASIDE = """
+SELECT DISTINCT * FROM post_updates
+WHERE last_activity_date IS NULL OR arrived_at > last_activity_date + INTERVAL 168 HOUR
+"""
+
 QUICK_ANSWERS = """
 SELECT q.id AS question_id, a.id AS answer_id,
        min(date_diff('microsecond', q.creation_date, a.creation_date)) // 1000000 AS wait_seconds

@@ -15,6 +15,7 @@ from askhouse.plans.links import with_tag_list, with_tag_names
 from askhouse.plans.merging import (
     POST_RANK,
     link_table,
+    posts_table,
     retagged_links,
     start_warehouse,
     versioned_table,
@@ -38,7 +39,7 @@ class PostUpserts(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
-        self.posts = versioned_table(warehouse, POSTS)
+        self.posts = posts_table(warehouse)
         self.links = link_table(warehouse)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:

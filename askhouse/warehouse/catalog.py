@@ -17,6 +17,9 @@ from askhouse.warehouse.manifest import Entry
 
 _LOG = logging.getLogger(__name__)
 
+# The type of a table whose files Spark deletes when it is dropped.
+MANAGED = "MANAGED"
+
 # The current database belongs to the whole session, so threads take turns to change it.
 _CURRENT_DATABASE_LOCK = threading.RLock()
 
@@ -56,10 +59,10 @@ class SqlCatalog:
             for name in self._names("TABLES")
         }
 
-    def managed_location(self, name: str) -> str | None:
-        """The folder of a table whose files Spark would delete on DROP, else None."""
+    def locate(self, name: str) -> tuple[str, str]:
+        """A table's type in the catalog and its folder, which is empty for a view."""
         details = json.loads(self._answer(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON"))
-        return details["location"] if details["type"] == "MANAGED" else None
+        return details["type"], details.get("location", "")
 
     def _mirror(self, entries: dict[str, Entry]) -> None:
         present, views = self._names("TABLES"), self._names("VIEWS")
@@ -67,7 +70,7 @@ class SqlCatalog:
         for name in present - current:
             if name in views:
                 self._spark.sql(f"DROP VIEW {self.qualified(name)}")
-            elif name in entries or self.managed_location(name) is None:
+            elif name in entries or self.locate(name)[0] != MANAGED:
                 self._spark.sql(f"DROP TABLE {self.qualified(name)}")
         for name in current - views:
             self._spark.catalog.refreshTable(self.qualified(name))
@@ -99,5 +102,10 @@ class SqlCatalog:
         return self._spark.sql(command).collect()[0][0]
 
 
+def without_location(ddl: str) -> str:
+    """One of ``SqlCatalog.declarations`` without its folder, so that the warehouse can be moved."""
+    return re.sub(r"(?m)^LOCATION '.*'$", "", ddl)
+
+
 def _is_view(entry: Entry) -> bool:
     return (entry.ddl or "").startswith("CREATE VIEW")

@@ -69,6 +69,7 @@ class PatchedTable:
     def reset(self, transaction: Transaction, records: DataFrame) -> DataFrame:
         """Replace the whole table, and return the written records."""
         written = transaction.replace(self._base, records)
+        transaction.drop(self._patch.name)
         self._publish_view(transaction, is_patched=False)
         transaction.save_progress(self._spent_counter, 0)
         return written
@@ -117,7 +118,10 @@ class PatchedTable:
             )
         else:
             sql = f"SELECT {columns} FROM {base} WHERE {_IS_LIVE}"
-        transaction.create_view(self._table, sql, parts=(base, patch) if is_patched else (base,))
+        # The keys on record stay as the last full load declared them.
+        on_record = self.warehouse.definition(self._table.name) if self.exists() else self._table
+        view = replace(on_record, schema=self._table.schema)
+        transaction.create_view(view, sql, parts=(base, patch) if is_patched else (base,))
 
     def _size(self, entry: Entry) -> int:
         return files.size_in_bytes(self.warehouse.spark, f"{self.warehouse.root}/{entry.folder}")

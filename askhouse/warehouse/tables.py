@@ -17,7 +17,7 @@ from askhouse.functions.sql import literal, quoted
 from askhouse.operators.keys import enforce_keys
 from askhouse.session import side_by_side
 from askhouse.sources import files
-from askhouse.warehouse.catalog import SqlCatalog
+from askhouse.warehouse.catalog import MANAGED, SqlCatalog, without_location
 from askhouse.warehouse.manifest import Entry, Manifest, ManifestFolder
 
 
@@ -170,16 +170,15 @@ class Warehouse:
     def _adopt(self, name: str, ddl: str, earlier: Entry | None) -> Entry:
         schema = self.spark.table(self._catalog.qualified(name)).schema
         table = replace(earlier.table, schema=schema) if earlier else TableDefinition(name, schema)
-        location = self._catalog.managed_location(name)
-        if location is None:
-            # An altered table stays in its folder, which the catalog adds to the statement itself.
-            kept = f"LOCATION '{self.root}/{earlier.folder}'" if earlier else None
-            if kept and kept in ddl:
-                return Entry(table, earlier.folder, ddl.replace(kept, ""))
-            return Entry(table, ddl=ddl)
-        folder = _new_folder(name)
-        files.move(self.spark, location, f"{self.root}/{folder}")
-        return Entry(table, folder, ddl)
+        kind, location = self._catalog.locate(name)
+        if kind == MANAGED:
+            # Out of the database's own folder, the files are safe from a later DROP.
+            folder = _new_folder(name)
+            files.move(self.spark, location, f"{self.root}/{folder}")
+            return Entry(table, folder, ddl)
+        if location.startswith(f"{self.root}/"):
+            return Entry(table, location.removeprefix(f"{self.root}/"), without_location(ddl))
+        return Entry(table, ddl=ddl)
 
 
 class Transaction:
