@@ -90,6 +90,13 @@ _FEED_HEADER = _schema(update_id=_INTEGER, arrived_at=_TIME, is_deleted=BooleanT
 POST_UPDATES = TableDefinition("post_updates", StructType([*_FEED_HEADER, *POSTS.schema]))
 TAG_UPDATES = TableDefinition("tag_updates", StructType([*_FEED_HEADER, *TAGS.schema]))
 
+# Raw XML, archived with one row for each line or, for exports, for each file.
+_LINES = _schema(file_id=_INTEGER, line_no=_INTEGER, line_text=_TEXT)
+POSTS_ARCHIVE = TableDefinition("posts_xml", _LINES)
+TAGS_ARCHIVE = TableDefinition("tags_xml", _LINES)
+DELIVERIES_ARCHIVE = TableDefinition("daily_xml", StructType([*_LINES]).add("arrived_at", _TIME))
+EXPORTS_ARCHIVE = TableDefinition("export_files", _schema(file_id=_INTEGER, xml_text=_TEXT))
+
 
 def attribute_name(column: str) -> str:
     """A column's name in the dumps: its words capitalised, except that tag_count is ``Count``."""

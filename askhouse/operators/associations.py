@@ -16,7 +16,7 @@ _LEAST_EXAMPLES = 2
 
 
 class Associations(NamedTuple):
-    """``rules`` has ``feature``, ``label`` and ``strength``; ``priors`` has ``label`` and ``prior``."""
+    """Tables of (``feature``, ``label``, ``strength``) and of (``label``, ``prior``)."""
 
     rules: DataFrame
     priors: DataFrame

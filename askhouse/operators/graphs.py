@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from askhouse.operators.joins import SALT, Salting, lookup_join, shuffle_partitions, union_all
 from askhouse.sources.scratch import Scratch, materialize
 
+_LEAST_EDGES_PER_TASK = 20_000
+
 
 def follow_links(nodes: DataFrame, key: str, link: str) -> DataFrame:
     """Follow each node's one link to its end. ``nodes`` has one row for each key.
@@ -36,7 +38,9 @@ def follow_links(nodes: DataFrame, key: str, link: str) -> DataFrame:
     )
     scratch = Scratch(nodes.sparkSession, "walks")
     start = scratch.save(start)
-    first, open_nodes = scratch.save_and_measure(_jump(start.where(is_open), start, key), F.count_if(is_open))
+    first, open_nodes = scratch.save_and_measure(
+        _jump(start.where(is_open), start, key), F.count_if(is_open)
+    )
     finished = [start.where(~is_open), first.where(~is_open)]
     # Most nodes are done after one step. The passes need just the others and where they point.
     targets = first.where(is_open).select(F.col("target").alias(key)).distinct()
@@ -44,7 +48,9 @@ def follow_links(nodes: DataFrame, key: str, link: str) -> DataFrame:
     deep = first.where(is_open)
     while open_nodes:
         moved = _jump(deep.where(is_open), deep.unionByName(ends), key)
-        deep, still_open = scratch.save_and_measure(deep.where(~is_open).unionByName(moved), F.count_if(is_open))
+        deep, still_open = scratch.save_and_measure(
+            deep.where(~is_open).unionByName(moved), F.count_if(is_open)
+        )
         if still_open == open_nodes:
             break
         open_nodes = still_open
@@ -81,7 +87,11 @@ def cascade_broken_links(nodes: DataFrame, key: str, links: Sequence[str]) -> Da
     """
     leads = F.array(
         *[
-            F.struct(F.col(link).alias("target"), F.lit(1).cast("bigint").alias("steps"), F.lit(via).alias("via"))
+            F.struct(
+                F.col(link).alias("target"),
+                F.lit(1).cast("bigint").alias("steps"),
+                F.lit(via).alias("via"),
+            )
             for via, link in enumerate(links)
         ]
     )
@@ -89,8 +99,12 @@ def cascade_broken_links(nodes: DataFrame, key: str, links: Sequence[str]) -> Da
         nodes = scratch.save(nodes.select(key, *links))
         edges = nodes.select(key, F.inline(leads)).where("target IS NOT NULL")
         named = edges.select(F.col("target").alias(key)).distinct()
-        missing = named.join(nodes, key, "left_anti").selectExpr(key, "struct(0L AS steps, 0 AS via) AS best")
-        linking = nodes.select(key, F.filter(leads, lambda lead: lead.target.isNotNull()).alias("leads"))
+        missing = named.join(nodes, key, "left_anti").selectExpr(
+            key, "struct(0L AS steps, 0 AS via) AS best"
+        )
+        linking = nodes.select(
+            key, F.filter(leads, lambda lead: lead.target.isNotNull()).alias("leads")
+        )
         state, improved = scratch.save_and_measure(
             union_all([missing, linking.where("size(leads) > 0")]), F.count("best")
         )
@@ -107,7 +121,9 @@ def cascade_broken_links(nodes: DataFrame, key: str, links: Sequence[str]) -> Da
 def _relax(state: DataFrame, key: str) -> DataFrame:
     """One pass of ``cascade_broken_links``. ``leads`` is null where a node has none left."""
     following = state.select(key, "best", F.inline("leads"))
-    ahead = state.selectExpr(f"{key} AS target", "best.steps AS steps_ahead", "leads AS leads_ahead")
+    ahead = state.selectExpr(
+        f"{key} AS target", "best.steps AS steps_ahead", "leads AS leads_ahead"
+    )
     followed = lookup_join(following, ahead, "target", "left").selectExpr(
         key,
         "best",
@@ -147,7 +163,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
     with Scratch(edges.sparkSession, "stars") as scratch:
-        edges, moved = scratch.save_and_measure(edges.select(*ends).where("high > low"), F.count("*"))
+        edges, moved = scratch.save_and_measure(
+            edges.select(*ends).where("high > low"), F.count("*")
+        )
         while moved:
             # Large star: hang each edge on the least lower neighbour of its low end.
             lowered = lookup_join(edges, _least_below(edges, "low"), "low", "left").selectExpr(
@@ -184,13 +202,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     spark = edges.sparkSession
     with Scratch(spark, "ranks") as scratch:
-        edges = scratch.save(edges)
+        edges, edge_count = scratch.save_and_measure(edges, F.count("*"))
+        partitions = min(shuffle_partitions(spark), 1 + edge_count // _LEAST_EDGES_PER_TASK)
         both_ends = edges.selectExpr(
             "inline(array(struct(source AS node, weight AS outgoing, 0L AS incoming),"
             " struct(target AS node, 0L AS outgoing, weight AS incoming)))"
         )
         nodes, node_count = scratch.save_and_measure(
-            both_ends.groupBy("node").agg(*[F.sum(end).alias(end) for end in ("outgoing", "incoming")]),
+            both_ends.groupBy("node").agg(
+                *[F.sum(end).alias(end) for end in ("outgoing", "incoming")]
+            ),
             F.count("*"),
         )
         salting = Salting.detect(edges, "source")
@@ -198,9 +219,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         # Laid out for the join once, so that the passes shuffle ranks but not edges.
         links = (
             salting.spread(edges)
-            .repartition(shuffle_partitions(spark), "source", SALT)
+            .repartition(partitions, "source", SALT)
             .join(senders, ["source", SALT])
-            .select("source", SALT, "target", (damping * F.col("weight") / F.col("outgoing")).alias("share"))
+            .select(
+                "source",
+                SALT,
+                "target",
+                (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+            )
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         received = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("received"))

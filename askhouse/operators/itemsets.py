@@ -10,7 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askhouse.operators.joins import lookup_join, shuffle_partitions
+from askhouse.operators.joins import lookup_join
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch
 
@@ -73,7 +73,6 @@ class Baskets:
         needed = max(least_groups, math.ceil(least_share * self.groups))
         # FP-growth takes a share and raises it to a whole count, so aim half a group lower.
         support = min((needed - 0.5) / max(self.groups, 1), 1.0)
-        partitions = shuffle_partitions(self.rows.sparkSession)
-        miner = FPGrowth(itemsCol="items", minSupport=support, numPartitions=partitions)
+        miner = FPGrowth(itemsCol="items", minSupport=support)
         found = miner.fit(self.rows).freqItemsets.where(F.col("freq") >= needed)
         return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("groups"))

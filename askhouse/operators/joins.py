@@ -8,6 +8,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from askhouse.functions.sql import quoted
 
 SALT = "_salt"
 
@@ -60,9 +63,10 @@ class Salting:
     def spread(self, facts: DataFrame) -> DataFrame:
         """Give each row of a hot or null key one of the salts, and the same one on a retry.
 
-        The partition number goes into the salt so that exact copies of a row are split too.
+        The salt comes from the row's integers, and from its partition so that copies are split too.
         """
-        row_hash = F.xxhash64(F.spark_partition_id(), F.struct("*"))
+        integers = [quoted(f.name) for f in facts.schema if isinstance(f.dataType, IntegralType)]
+        row_hash = F.xxhash64(F.spark_partition_id(), *integers)
         is_hot = F.col(self.key).isNull() | F.col(self.key).isin(*self.hot_values)
         salt = F.when(is_hot, F.pmod(row_hash, self.splits).cast("int")).otherwise(0)
         return facts.withColumn(SALT, salt)

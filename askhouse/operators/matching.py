@@ -9,6 +9,7 @@ from askhouse.operators.joins import lookup_join
 from askhouse.sources.scratch import Scratch
 
 _PREFIX_WIDTH = 4
+_SECTION_WIDTH = 256
 
 
 def join_packed_names(rows: DataFrame, packed: str, names: DataFrame, name: str) -> DataFrame:
@@ -49,9 +50,7 @@ def find_substrings(rows: DataFrame, text: str, names: DataFrame, name: str) ->
     )
     tail, position = F.col("_tail"), F.col("_position")
     starts = (
-        rows.where(F.length(text) > 0)
-        .withColumn("_position", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .select(*carried, position, F.substring(text, position, longest).alias("_tail"))
+        _tails(rows, text, longest)
         .withColumn("_width", F.explode(F.lit(list(widths)).cast("array<int>")))
         .withColumn("_prefix", F.left(tail, "_width"))
     )
@@ -62,3 +61,24 @@ def find_substrings(rows: DataFrame, text: str, names: DataFrame, name: str) ->
     )
     found = lookup_join(pieces, wanted, name, "left_semi")
     return found.groupBy(*carried, name).agg(F.min(position).alias("first_position"))
+
+
+def _tails(rows: DataFrame, text: str, length: int) -> DataFrame:
+    """Replace the text by each ``_position`` in it and the ``_tail`` of that length from there.
+
+    Finding a character means walking the text up to it, so tails are cut from overlapping sections.
+    """
+    skipped, offset = F.col("_skipped"), F.col("_offset")
+    offsets = F.sequence(F.lit(1), F.least(F.length("_section"), F.lit(_SECTION_WIDTH)))
+    return (
+        rows.where(F.length(text) > 0)
+        .withColumn(
+            "_skipped", F.explode(F.sequence(F.lit(0), F.length(text) - 1, F.lit(_SECTION_WIDTH)))
+        )
+        .withColumn("_section", F.substring(text, skipped + 1, _SECTION_WIDTH + length))
+        .withColumn("_offset", F.explode(offsets))
+        .withColumns(
+            {"_position": skipped + offset, "_tail": F.substring("_section", offset, length)}
+        )
+        .drop(text, "_skipped", "_section", "_offset")
+    )

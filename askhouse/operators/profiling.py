@@ -20,6 +20,8 @@ MAX_CATEGORIES = 120
 _QUANTILE_SKETCH_SIZE = 8000
 # Frequent-value sketches are merged in this many groups first, so no task receives them all.
 _MERGE_GROUPS = 256
+# Spark's limit. Where the error bound asks for more, values are counted exactly.
+_MOST_SKETCH_COUNTERS = 1_000_000
 
 
 def is_integer(field: StructField) -> bool:
@@ -44,7 +46,9 @@ def per_column(
             column = quoted(field.name)
             basics = {"row_count": "count(*)", "non_null": f"count({column})"}
             parts = {"column_name": literal(field.name)} | basics | measures(column, field)
-            structs.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in parts.items())})")
+            structs.append(
+                f"struct({', '.join(f'{sql} AS {name}' for name, sql in parts.items())})"
+            )
     totals = rows.groupBy(*by).agg(F.expr(f"array({', '.join(structs)})").alias("_columns"))
     return totals.select(*by, F.inline("_columns"))
 
@@ -115,7 +119,7 @@ def _distinct_counts(rows: DataFrame, fields: list[StructField]) -> DataFrame:
 
 
 def approximate_profile(rows: DataFrame) -> DataFrame:
-    """Each column's ``distinct_estimate``, with the counts of ``per_column``. No row is shuffled."""
+    """Each column's ``distinct_estimate``, with the counts of ``per_column``."""
     return per_column(rows, lambda column, _: {"distinct_estimate": distinct_estimate(column)})
 
 
@@ -160,9 +164,13 @@ def approximate_quantiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame
     """
     ranks = ", ".join(f"{percent / 100}D" for percent in percents)
     sketches = per_column(
-        rows, lambda column, _: {"sketch": f"kll_sketch_agg_bigint({column}, {_QUANTILE_SKETCH_SIZE})"}
+        rows, lambda column, _: {
+            "sketch": f"kll_sketch_agg_bigint({column}, {_QUANTILE_SKETCH_SIZE})"
+        }
+    )
+    estimates = F.expr(
+        f"IF(non_null > 0, kll_sketch_get_quantile_bigint(sketch, array({ranks})), NULL)"
     )
-    estimates = F.expr(f"IF(non_null > 0, kll_sketch_get_quantile_bigint(sketch, array({ranks})), NULL)")
     return (
         sketches.withColumn("estimates", estimates)
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
@@ -183,14 +191,20 @@ def heavy_values(rows: DataFrame, keys: dict[str, Column], share: float) -> Data
     tolerance = max(row_count, 1) * share / 4
     # A frequent-items sketch with m counters errs by at most 3.5 / m of the values it has seen.
     counters = max(math.ceil(3.5 * most_values / tolerance), 1)
-    return (
-        held.unpivot([], None, "key_name", "values")
-        .select("key_name", F.explode("values").alias("value"), F.spark_partition_id().alias("part"))
-        .groupBy("key_name", F.col("part") % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"))
-        .groupBy("key_name")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
-        .selectExpr("key_name", f"inline(approx_top_k_estimate(sketch, {counters}))")
-        .toDF("key_name", "key_value", "rows_estimate")
-        .where(F.col("rows_estimate") >= 3 * tolerance)
+    values = held.unpivot([], None, "key_name", "values").select(
+        "key_name", F.explode("values").alias("key_value")
+    )
+    if counters > _MOST_SKETCH_COUNTERS:
+        counts = values.groupBy("key_name", "key_value").count()
+    else:
+        counts = (
+            values.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+            .groupBy("key_name", "merge_group")
+            .agg(F.expr(f"approx_top_k_accumulate(key_value, {counters}) AS sketch"))
+            .groupBy("key_name")
+            .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+            .selectExpr("key_name", f"inline(approx_top_k_estimate(sketch, {counters}))")
+        )
+    return counts.toDF("key_name", "key_value", "rows_estimate").where(
+        F.col("rows_estimate") >= 3 * tolerance
     )

@@ -19,7 +19,9 @@ def top_per_group(
     Spark applies a limit of this form within every input partition before it shuffles, so a hot
     group sends at most ``count`` rows from each.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    numbered = rows.withColumn(
+        place, F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    )
     return numbered.where(F.col(place) <= count)
 
 
@@ -34,7 +36,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     # The window and the broadcast both have one row for each shuffle partition.
     shift = F.sum(F.count("*")).over(Window.orderBy("_range")) - F.max("_serial")
     shifts = ranged.groupBy("_range").agg(shift.alias("_shift"))
-    numbered = ranged.join(F.broadcast(shifts), "_range").withColumn(name, F.expr("_serial + _shift"))
+    numbered = ranged.join(F.broadcast(shifts), "_range").withColumn(
+        name, F.expr("_serial + _shift")
+    )
     return scratch.save(numbered.drop("_shift", *places))
 
 
@@ -68,7 +72,9 @@ def exact_quantiles(
         values.groupBy(group, "bin", "value")
         .agg(F.count("*").alias("copies"))
         .join(wanted, [group, "bin"])
-        .withColumn("start", F.col("bin_start") + F.sum("copies").over(within_bin) - F.col("copies"))
+        .withColumn(
+            "start", F.col("bin_start") + F.sum("copies").over(within_bin) - F.col("copies")
+        )
     )
 
     def interpolated(position: Column) -> Column:

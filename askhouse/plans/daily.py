@@ -65,7 +65,7 @@ def load_pending_days(warehouse: Warehouse, feed: DataFrame, through: date | Non
             pending.withColumn("reasons", broken_constraints(posts_check())),
             F.struct(F.count("*"), F.collect_set(F.when(is_bad, F.col("load_day")))),
         )
-        if not count:
+        if not count and warehouse.exists(LEDGER):
             return
         is_rejected = F.col("load_day").isin(bad_days)
         accepted = updates.where(~is_rejected).drop("reasons")
@@ -75,7 +75,9 @@ def load_pending_days(warehouse: Warehouse, feed: DataFrame, through: date | Non
         posts = posts_table(warehouse)
         ledger = _ledger(verdicts, posts.records(), accepted)
         rejected = PatchedTable(warehouse, REJECTED_UPDATES, ["update_id"])
-        held_back = updates.where(is_rejected).withColumn("feed_row", F.struct(POST_UPDATES.columns))
+        held_back = updates.where(is_rejected).withColumn(
+            "feed_row", F.struct(POST_UPDATES.columns)
+        )
         side_by_side(
             warehouse.spark,
             lambda: merge_updates(transaction, posts, accepted.drop("load_day"), POST_RANK),

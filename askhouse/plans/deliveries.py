@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askhouse.definitions import TableDefinition, XmlLayout
-from askhouse.model import POSTS, POSTS_XML, TAGS, TAGS_XML
+from askhouse.model import DELIVERIES_ARCHIVE, POSTS, POSTS_XML, TAGS, TAGS_XML
 from askhouse.operators.versions import latest_versions, winning_versions
-from askhouse.plans.ingest import POSTS_FILE, TAGS_FILE, restore_dump, restore_files
+from askhouse.plans.ingest import POSTS_FILE, TAGS_FILE, restored_dump
 from askhouse.plans.links import link_posts_to_tags
 from askhouse.plans.merging import link_table, posts_table, retagged_links
 from askhouse.session import side_by_side
-from askhouse.sources.scratch import Scratch, new_folder
+from askhouse.sources.archive import restore_lines
+from askhouse.sources.scratch import Scratch
+from askhouse.sources.staging import read_table
 from askhouse.sources.xml_lines import (
     CORRUPT,
     LINE,
@@ -69,7 +71,9 @@ def load_deliveries(warehouse: Warehouse, folder: str) -> None:
         records = scratch.save(_read_records(spark, folder, POSTS_XML))
         winners = winning_versions(_best(records, True), posts.records(), "id", _RANK)
         changed = scratch.save(winners.withColumn("is_deleted", F.lit(False)))
-        relinked = retagged_links(links.live_records(), changed, _tag_names(warehouse.table(TAGS.name)))
+        relinked = retagged_links(
+            links.live_records(), changed, _tag_names(warehouse.table(TAGS.name))
+        )
         side_by_side(
             spark,
             lambda: posts.apply(transaction, changed),
@@ -80,13 +84,12 @@ def load_deliveries(warehouse: Warehouse, folder: str) -> None:
 
 def daily_xml_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived dump and deliveries, and list each post with its origin and link count."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    _, deliveries = side_by_side(
-        spark,
-        lambda: salvage_dump(warehouse, restore_dump(spark, data_dir)),
-        lambda: restore_files(spark, data_dir, "daily_xml"),
-    )
-    load_deliveries(warehouse, deliveries)
+    warehouse = Warehouse.new(spark)
+    with restored_dump(spark, data_dir, in_order=True) as dump:
+        salvage_dump(warehouse, dump)
+    with Scratch(spark, "restored") as scratch:
+        lines = read_table(spark, data_dir, DELIVERIES_ARCHIVE)
+        load_deliveries(warehouse, restore_lines(lines, scratch.path("deliveries")))
     links = link_table(warehouse).live_records().groupBy(F.col("post_id").alias("id"))
     return (
         posts_table(warehouse)

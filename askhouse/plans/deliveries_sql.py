@@ -6,7 +6,8 @@ from askhouse.plans.ingest_sql import DUMP_TAGS, records
 CURRENT_POSTS = f"""
 WITH winners AS MATERIALIZED (
     FROM (SELECT 'posts_xml' AS source, * FROM ({records("posts_xml", POSTS_XML)})
-          UNION ALL BY NAME SELECT 'daily_xml' AS source, * FROM ({records("daily_xml", POSTS_XML)}))
+          UNION ALL BY NAME
+          SELECT 'daily_xml' AS source, * FROM ({records("daily_xml", POSTS_XML)}))
     WHERE is_sound AND id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY id

@@ -1,12 +1,14 @@
 """Handing a validated site over to an outside SQL warehouse."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askhouse.definitions import TableDefinition
 from askhouse.model import SITE_TABLES
 from askhouse.operators.joins import union_all
-from askhouse.plans.ingest import restore_dump
+from askhouse.plans.ingest import restored_dump
 from askhouse.plans.integrity import missing_parents
 from askhouse.plans.loading import CHECK_RESULTS, load_dump, published_tables
 from askhouse.plans.suites import ANY_SIZE, MinimumRows
@@ -48,9 +50,10 @@ def publish_to_external_database(
     names in ``spark.askhouse.jdbc.url``.
     """
     database = Database(spark, spark.conf.get(URL_SETTING, None) or embedded_database_url(spark))
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    staging = StagingArea(spark, new_folder(spark, "staging"))
-    load_dump(restore_dump(spark, data_dir), staging, warehouse, minimums)
+    warehouse = Warehouse.new(spark)
+    staging = StagingArea.new(spark)
+    with restored_dump(spark, data_dir) as dump:
+        load_dump(dump, staging, warehouse, minimums)
     return union_all(
         database.query(f"SELECT COUNT(*) AS row_count FROM {table.name}")
         .toDF("row_count")
@@ -66,11 +69,10 @@ def publish_to_external_database(
 
 def embedded_database_url(spark: SparkSession) -> str:
     """A new database inside this process, for trying an export on one machine without a server."""
-    if not is_single_machine(spark):
+    path = files.mounted_path(spark, new_folder(spark, "database"))
+    if path is None or not is_single_machine(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
-    system, folder = files.locate(spark, new_folder(spark, "database"))
-    system.mkdirs(folder)
-    path = folder.toUri().getPath()
+    os.makedirs(path)
     # Derby would otherwise put its log in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
     return f"jdbc:derby:{path}/site;create=true"

@@ -5,6 +5,8 @@ In a data folder the raw files are archived as the tables ``posts_xml``, ``tags_
 """
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +14,20 @@ from pyspark.sql import functions as F
 
 from askhouse.definitions import XmlField, XmlLayout
 from askhouse.functions.text import spelled_as
-from askhouse.model import POSTS, POSTS_XML, TAGS, TAGS_XML
+from askhouse.model import (
+    DELIVERIES_ARCHIVE,
+    EXPORTS_ARCHIVE,
+    POSTS,
+    POSTS_ARCHIVE,
+    POSTS_XML,
+    TAGS,
+    TAGS_ARCHIVE,
+    TAGS_XML,
+)
 from askhouse.operators.joins import lookup_join, union_all
 from askhouse.session import side_by_side
-from askhouse.sources.archive import restore_documents, restore_lines
-from askhouse.sources.scratch import Scratch, new_folder
+from askhouse.sources.archive import restore_documents, restore_lines, restore_records
+from askhouse.sources.scratch import Scratch, materialize, new_folder
 from askhouse.sources.staging import StagingArea, read_table
 from askhouse.sources.xml_documents import scan_documents
 from askhouse.sources.xml_lines import (
@@ -36,6 +47,7 @@ _LOG = logging.getLogger(__name__)
 # The names inside a dump's folder. Each is a file, or a folder of files.
 POSTS_FILE = "Posts.xml"
 TAGS_FILE = "Tags.xml"
+_ARCHIVES = {POSTS_FILE: POSTS_ARCHIVE, TAGS_FILE: TAGS_ARCHIVE}
 
 EXPORT_ATTRIBUTES = XmlLayout(
     (
@@ -57,51 +69,65 @@ EXPORT_CHILDREN = XmlLayout(
 )
 
 
-def restore_files(spark: SparkSession, data_dir: str, archive: str) -> str:
-    """Restore one archive of lines to a new folder of XML files, and return the folder."""
-    return restore_lines(read_table(spark, data_dir, archive), new_folder(spark, archive))
+@contextmanager
+def restored_dump(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = (POSTS_FILE, TAGS_FILE),
+    in_order: bool = False,
+) -> Iterator[str]:
+    """A dump folder, restored from the archives, that is removed when the block ends.
 
+    ``in_order`` keeps the lines of each file in sequence, which costs a shuffle.
+    """
+    restore = restore_lines if in_order else restore_records
+    with Scratch(spark, "restored") as scratch:
+        folder = scratch.path("dump")
 
-def restore_dump(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived posts and tags to a new dump folder, and return the folder."""
-    folder = new_folder(spark, "dump")
+        def restore_file(name: str) -> None:
+            restore(read_table(spark, data_dir, _ARCHIVES[name]), f"{folder}/{name}")
 
-    def restore(archive: str, name: str) -> None:
-        restore_lines(read_table(spark, data_dir, archive), f"{folder}/{name}")
-
-    side_by_side(
-        spark, partial(restore, "posts_xml", POSTS_FILE), partial(restore, "tags_xml", TAGS_FILE)
-    )
-    return folder
+        side_by_side(spark, *[partial(restore_file, name) for name in names])
+        yield folder
 
 
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the posts dump into its 22 typed columns and stage it. A malformed record fails it."""
-    posts = read_dump(spark, restore_files(spark, data_dir, "posts_xml"), POSTS_XML)
-    return StagingArea(spark, new_folder(spark, "staging")).write(POSTS.name, posts)
+    with restored_dump(spark, data_dir, [POSTS_FILE]) as dump:
+        posts = read_dump(spark, f"{dump}/{POSTS_FILE}", POSTS_XML)
+        return StagingArea.new(spark).write(POSTS.name, posts)
 
 
 def load_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the tags dump into its five typed columns and stage it. A malformed record fails it."""
-    tags = read_dump(spark, restore_files(spark, data_dir, "tags_xml"), TAGS_XML)
-    return StagingArea(spark, new_folder(spark, "staging")).write(TAGS.name, tags)
+    with restored_dump(spark, data_dir, [TAGS_FILE]) as dump:
+        tags = read_dump(spark, f"{dump}/{TAGS_FILE}", TAGS_XML)
+        return StagingArea.new(spark).write(TAGS.name, tags)
 
 
 def xml_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of both dumps, worked out from all their records."""
-    lines = union_all(
-        read_lines(spark.read, restore_files(spark, data_dir, source)).withColumn(
-            "source", F.lit(source)
+    with restored_dump(spark, data_dir) as dump:
+        lines = union_all(
+            read_lines(spark.read, f"{dump}/{name}").withColumn("source", F.lit(archive.name))
+            for name, archive in _ARCHIVES.items()
         )
-        for source in ("posts_xml", "tags_xml")
-    )
-    columns = infer_columns(lines, by=("source",))
+        columns = materialize(infer_columns(lines, by=("source",)), "columns")
     return columns.replace("timestamp_ntz", "timestamp", "data_type")
 
 
+def xml_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the tags dump without a declared schema, under the names and types found in it."""
+    with restored_dump(spark, data_dir, [TAGS_FILE]) as dump:
+        tags = read_dump(spark, f"{dump}/{TAGS_FILE}", XmlLayout(root_tags=TAGS_XML.root_tags))
+        return StagingArea.new(spark).write(TAGS.name, tags)
+
+
 def xml_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record by file and line: parsed if it is sound, as raw text if it isn't."""
-    records = parse_records(read_table(spark, data_dir, "daily_xml"), POSTS_XML, ParseMode.PERMISSIVE)
+    records = parse_records(
+        read_table(spark, data_dir, DELIVERIES_ARCHIVE), POSTS_XML, ParseMode.PERMISSIVE
+    )
     return records.select(
         "file_id", "line_no", "id", "post_type_id", "last_activity_date", "score", "title", CORRUPT
     )
@@ -109,7 +135,9 @@ def xml_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries as typed posts, without just the records that are malformed."""
-    folder = restore_files(spark, data_dir, "daily_xml")
+    folder = restore_lines(
+        read_table(spark, data_dir, DELIVERIES_ARCHIVE), new_folder(spark, "xml")
+    )
     return read_dump(spark, folder, POSTS_XML, ParseMode.DROPMALFORMED)
 
 
@@ -141,13 +169,40 @@ def stage_whole_files(
 
 def xml_failfast_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries all-or-nothing per file, pointing to the first bad line of each."""
-    staging = StagingArea(spark, new_folder(spark, "staging"))
-    return stage_whole_files(read_table(spark, data_dir, "daily_xml"), POSTS_XML, staging, POSTS.name)
+    staging = StagingArea.new(spark)
+    return stage_whole_files(
+        read_table(spark, data_dir, DELIVERIES_ARCHIVE), POSTS_XML, staging, POSTS.name
+    )
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered files lack their closing root tag, and which repeat an earlier file.
+
+    ``copy_of`` is the lowest ``file_id`` with the same lines. Files are compared by a digest that
+    adds up over lines, so no file has to be put together in one task.
+    """
+    line_digest = F.sha2(F.concat_ws(":", F.col("line_no").cast("string"), LINE), 256)
+    parts = [F.conv(F.substring(line_digest, at, 15), 16, 10).cast("bigint") for at in (1, 16)]
+    is_closing_tag = F.col(LINE).rlike(r"^\s*</posts>\s*$")
+    per_file = materialize(
+        read_table(spark, data_dir, DELIVERIES_ARCHIVE)
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("lines"),
+            (~F.bool_or(is_closing_tag)).alias("is_cut_off"),
+            F.concat_ws("-", *[F.hex(F.bit_xor(part)) for part in parts]).alias("digest"),
+        ),
+        "files",
+    )
+    originals = per_file.groupBy("digest").agg(F.min("file_id").alias("original"))
+    return lookup_join(per_file, originals, "digest").selectExpr(
+        "file_id", "lines", "is_cut_off", "nullif(original, file_id) AS copy_of"
+    )
 
 
 def xml_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each attribute that is declared or delivered: how often, and from when to when."""
-    lines = read_table(spark, data_dir, "daily_xml")
+    lines = read_table(spark, data_dir, DELIVERIES_ARCHIVE)
     declared = F.lit([field.attribute for field in POSTS_XML.fields])
     per_file = (
         attribute_values(lines.select("file_id", F.to_date("arrived_at").alias("day"), LINE))
@@ -171,7 +226,7 @@ def xml_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What type each delivered attribute's text really has, and how many values are in the way."""
     counts = (
-        attribute_values(read_table(spark, data_dir, "daily_xml").select(LINE))
+        attribute_values(read_table(spark, data_dir, DELIVERIES_ARCHIVE).select(LINE))
         .groupBy("attribute_name")
         .agg(
             F.count("*").alias("all_values"),
@@ -199,14 +254,19 @@ def xml_scan_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def xml_nested_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The body, owner and tags that exported records hold as child elements, flattened."""
     records = _scan_exports(spark, data_dir, EXPORT_CHILDREN)
-    flattened = {"tag_elements": F.size("tags").cast("bigint"), "tag_names": F.array_join("tags", ",")}
+    flattened = {
+        "tag_elements": F.size("tags").cast("bigint"),
+        "tag_names": F.array_join("tags", ","),
+    }
     return records.withColumns(flattened).drop("tags")
 
 
 def _scan_exports(spark: SparkSession, data_dir: str, layout: XmlLayout) -> DataFrame:
-    staging = StagingArea(spark, new_folder(spark, "exports"))
-    folder = restore_documents(read_table(spark, data_dir, "export_files"), f"{staging.root}/xml")
-    records, rejected = scan_documents(spark, folder, layout)
+    with Scratch(spark, "restored") as scratch:
+        documents = read_table(spark, data_dir, EXPORTS_ARCHIVE)
+        folder = restore_documents(documents, scratch.path("exports"))
+        records, rejected = scan_documents(spark, folder, layout)
+    staging = StagingArea.new(spark)
     staging.write("rejected_files", rejected.withColumn("file_id", file_number()))
     _LOG.info("Rejected files are listed in %s", staging.path("rejected_files"))
     return records.select(file_number().alias("file_id"), *layout.columns)

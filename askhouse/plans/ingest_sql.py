@@ -8,7 +8,8 @@ from askhouse.definitions import XmlField, XmlLayout
 from askhouse.model import POSTS_XML, TAGS_XML
 
 _ESCAPE = "&(?:lt|gt|amp|quot|apos|#xA|#xD|#x9);"
-_ATTRIBUTE = rf"""\s+([A-Za-z_][\w.-]*)\s*=\s*("(?:[^<&"]|{_ESCAPE})*"|''(?:[^<&'']|{_ESCAPE})*'')"""
+_QUOTED = f"""("(?:[^<&"]|{_ESCAPE})*"|''(?:[^<&'']|{_ESCAPE})*'')"""
+_ATTRIBUTE = rf"\s+([A-Za-z_][\w.-]*)\s*=\s*{_QUOTED}"
 _FRAME = r"\x{FEFF}?\s*(<\?xml[^>]*\?>|</?posts>|</?tags>)?\s*"
 _INTEGER = "-?[0-9]+"
 _TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?"
@@ -28,7 +29,8 @@ def _elements(table: str) -> str:
 
 def _attributes(table: str) -> str:
     return f"""
-    SELECT * EXCLUDE (line_text, names, texts), unnest(names) AS attribute_name, unnest(texts) AS text
+    SELECT * EXCLUDE (line_text, names, texts),
+           unnest(names) AS attribute_name, unnest(texts) AS text
     FROM ({_elements(table)}) WHERE is_element"""
 
 
@@ -36,7 +38,7 @@ def _typed(text: str, data_type: str) -> str:
     if data_type == "string":
         return text
     pattern, sql_type = (_INTEGER, "BIGINT") if data_type == "bigint" else (_TIME, "TIMESTAMP")
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {sql_type}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {sql_type}), NULL)"
 
 
 def records(table: str, layout: XmlLayout) -> str:
@@ -47,7 +49,8 @@ def records(table: str, layout: XmlLayout) -> str:
 
     values = ", ".join(f"{_typed(text(f), f.data_type)} AS {f.column}" for f in layout.fields)
     fit = " AND ".join(f"({text(f)} IS NULL) = ({f.column} IS NULL)" for f in layout.fields)
-    return f"SELECT *, is_element AND {fit} AS is_sound FROM (SELECT *, {values} FROM ({_elements(table)}))"
+    typed = f"SELECT *, {values} FROM ({_elements(table)})"
+    return f"SELECT *, is_element AND {fit} AS is_sound FROM ({typed})"
 
 
 def _sound_records(table: str, layout: XmlLayout) -> str:
@@ -77,6 +80,20 @@ FROM (SELECT DISTINCT file_id FROM daily_xml) LEFT JOIN ({DELIVERED_RECORDS}) US
 GROUP BY file_id
 """
 
+DUMP_TAGS_AS_INFERRED = f"""
+SELECT tag_count AS "Count", excerpt_post_id AS ExcerptPostId, id AS Id, tag_name AS TagName,
+       wiki_post_id AS WikiPostId
+FROM ({DUMP_TAGS})
+"""
+
+DELIVERY_AUDIT = r"""
+SELECT file_id, count(*) AS lines,
+       NOT bool_or(regexp_full_match(line_text, '\s*</posts>\s*')) AS is_cut_off,
+       nullif(min(file_id) OVER (PARTITION BY string_agg(line_text, chr(10) ORDER BY line_no)),
+              file_id) AS copy_of
+FROM daily_xml GROUP BY file_id
+"""
+
 INFERRED_COLUMNS = rf"""
 SELECT source, attribute_name AS column_name,
        (row_number() OVER (PARTITION BY source ORDER BY attribute_name))::INT AS column_position,
@@ -97,7 +114,8 @@ SELECT attribute_name, count(declared) > 0 AS is_declared, count(file_id) AS rec
        count(DISTINCT file_id) AS files,
        min(arrived_at)::DATE AS first_day, max(arrived_at)::DATE AS last_day
 FROM ({_attributes("daily_xml")}) FULL JOIN (
-    SELECT unnest({[field.attribute for field in POSTS_XML.fields]}) AS attribute_name, 1 AS declared
+    SELECT unnest({[field.attribute for field in POSTS_XML.fields]}) AS attribute_name,
+           1 AS declared
 ) USING (attribute_name)
 GROUP BY attribute_name
 """

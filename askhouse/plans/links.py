@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from askhouse.model import POSTS, POSTS_TAGS, TAGS
 from askhouse.operators.matching import join_packed_names
-from askhouse.sources.scratch import new_folder
 from askhouse.sources.staging import StagingArea, read_table
 
 
@@ -44,5 +43,5 @@ def site_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def build_posts_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive and stage the link table, and return it as read back."""
-    staging = StagingArea(spark, new_folder(spark, "staging"))
+    staging = StagingArea.new(spark)
     return staging.write(POSTS_TAGS.name, site_tables(spark, data_dir)[POSTS_TAGS.name])

@@ -16,3 +16,5 @@ SELECT table_name, staged_rows, failed_constraints, if(loaded, staged_rows, 0) A
        loaded
 FROM ({TABLE_VERDICTS})
 """
+
+TABLE_COUNTS = f"SELECT table_name, staged_rows AS row_count FROM ({TABLE_VERDICTS})"

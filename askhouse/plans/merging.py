@@ -18,7 +18,7 @@ from askhouse.operators.timelines import validity_periods
 from askhouse.operators.versions import drop_copies, latest_versions, set_changes, winning_versions
 from askhouse.plans.links import link_posts_to_tags
 from askhouse.session import side_by_side
-from askhouse.sources.scratch import Scratch, new_folder
+from askhouse.sources.scratch import Scratch
 from askhouse.sources.staging import read_table
 from askhouse.warehouse import PatchedTable, Transaction, Warehouse
 
@@ -96,7 +96,7 @@ def after_changes(rows: DataFrame, changed: DataFrame) -> DataFrame:
 
 def start_warehouse(spark: SparkSession, data_dir: str, *tables: TableDefinition) -> Warehouse:
     """A new warehouse that holds the named tables as staged, unchecked but without repeats."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse.new(spark)
 
     def rows_of(table: TableDefinition) -> DataFrame:
         if table != POSTS_TAGS:
@@ -128,7 +128,8 @@ def merge_tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         merge_updates(transaction, versioned_table(warehouse, TAGS), updates, TAG_RANK)
     tags = versioned_table(warehouse, TAGS).live_records()
     shared_names = unique_key_violations(tags, ["tag_name"])
-    return lookup_join(tags.join(earlier_ids, "id", "left"), shared_names, "tag_name", "left").selectExpr(
+    flagged = lookup_join(tags, shared_names, "tag_name", "left")
+    return flagged.join(earlier_ids, "id", "left").selectExpr(
         *TAGS.columns,
         "CASE WHEN update_id IS NULL THEN 'kept' WHEN existed THEN 'updated'"
         " ELSE 'inserted' END AS change_type",
@@ -151,9 +152,13 @@ def refresh_posts_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     links = link_table(warehouse)
     with warehouse.transaction() as transaction:
-        changes = scratch.save(link_changes(links.live_records(), posts, tags, changed_posts, changed_tags))
+        changes = scratch.save(
+            link_changes(links.live_records(), posts, tags, changed_posts, changed_tags)
+        )
         links.apply(transaction, changes)
-    return changes.selectExpr(*POSTS_TAGS.columns, "IF(is_deleted, 'removed', 'added') AS change_type")
+    return changes.selectExpr(
+        *POSTS_TAGS.columns, "IF(is_deleted, 'removed', 'added') AS change_type"
+    )
 
 
 def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +171,7 @@ def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _living(periods).select(
         *POSTS.columns, F.col("last_activity_date").alias("valid_from"), "valid_to", "update_id"
     )
-    stored = Warehouse(spark, new_folder(spark, "warehouse")).replace(POST_HISTORY, history)
+    stored = Warehouse.new(spark).replace(POST_HISTORY, history)
     return stored.select("id", "valid_from", "valid_to", "update_id", "score", "tags")
 
 

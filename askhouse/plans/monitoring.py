@@ -6,22 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askhouse.definitions import TableDefinition
+from askhouse.functions.dates import seconds_between
 from askhouse.functions.sql import quoted
 from askhouse.model import POST_UPDATES
 from askhouse.operators.checks import add_tallies, judge, run_check, tally_conditions
-from askhouse.operators.constraints import (
-    SIZE,
-    UNIQUE,
-    Check,
-    Level,
-    completeness,
-    size,
-)
+from askhouse.operators.constraints import SIZE, UNIQUE, Check, Level, completeness, size
 from askhouse.operators.joins import union_all
 from askhouse.operators.keys import key_counts
+from askhouse.operators.ranking import exact_quantiles
 from askhouse.plans.daily import extend_history, pending_rows
 from askhouse.plans.suites import posts_check
-from askhouse.sources.scratch import Scratch, new_folder
+from askhouse.sources.scratch import Scratch
 from askhouse.sources.staging import read_table
 from askhouse.warehouse import PatchedTable, Transaction, Warehouse
 
@@ -59,12 +54,16 @@ def advance_running_check(
         gains = [tally_conditions(rows, check, ["load_day"])]
         for index, constraint in enumerate(check.constraints):
             if constraint.kind == UNIQUE:
-                counted = _count_keys(transaction, scratch, f"{name}_keys_{index}", rows, constraint.columns)
+                counted = _count_keys(
+                    transaction, scratch, f"{name}_keys_{index}", rows, constraint.columns
+                )
                 gains.append(counted.toDF("load_day", f"passing_{index}", f"keyed_{index}"))
         daily = extend_history(transaction, f"{name}_counts", add_tallies(gains, ["load_day"]))
         # This window has one row for each day.
         so_far = Window.orderBy("load_day")
-        totals = {count: F.sum(count).over(so_far) for count in daily.columns if count != "load_day"}
+        totals = {
+            count: F.sum(count).over(so_far) for count in daily.columns if count != "load_day"
+        }
         transaction.replace(name, judge(daily.withColumns(totals), check, ["load_day"]))
 
 
@@ -76,22 +75,30 @@ def _count_keys(
     Returns for each day the change in the number of keys seen just once, and the rows with a key.
     """
     arrivals = key_counts(rows, (*key, "load_day"))
-    seen = PatchedTable(transaction.warehouse, TableDefinition(name, arrivals.drop("load_day").schema), key)
+    seen = PatchedTable(
+        transaction.warehouse, TableDefinition(name, arrivals.drop("load_day").schema), key
+    )
     earlier = seen.live_records().join(arrivals, list(key), "left_semi")
     by_key = Window.partitionBy(*map(quoted, key)).orderBy(F.asc_nulls_first("load_day"))
     counts = scratch.save(
         union_all([earlier, arrivals]).withColumn("_so_far", F.sum("row_count").over(by_key))
     )
-    seen.apply(transaction, counts.groupBy(*map(quoted, key)).agg(F.max("_so_far").alias("row_count")))
+    seen.apply(
+        transaction, counts.groupBy(*map(quoted, key)).agg(F.max("_so_far").alias("row_count"))
+    )
     single_keys = F.expr("count_if(_so_far = 1) - count_if(_so_far - row_count = 1)")
-    return counts.where("load_day IS NOT NULL").groupBy("load_day").agg(single_keys, F.sum("row_count"))
+    return counts.where("load_day IS NOT NULL").groupBy("load_day").agg(
+        single_keys, F.sum("row_count")
+    )
 
 
 def running_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of the feed, the ``FEED_METRICS`` of everything that has arrived by then."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse.new(spark)
     check = posts_check().only(lambda constraint: constraint.name in FEED_METRICS.values())
-    advance_running_check(warehouse, "feed_quality", check, read_table(spark, data_dir, POST_UPDATES))
+    advance_running_check(
+        warehouse, "feed_quality", check, read_table(spark, data_dir, POST_UPDATES)
+    )
     metrics = [_metric_of(constraint).alias(name) for name, constraint in FEED_METRICS.items()]
     return warehouse.table("feed_quality").groupBy("load_day", "row_count").agg(*metrics)
 
@@ -123,5 +130,23 @@ def daily_metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("is_anomaly", is_anomaly.eqNullSafe(True))
 
 
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their activity each day's updates arrived, for choosing how long to wait.
+
+    Delays are in seconds, and their quantiles are exact. Each update counts once.
+    """
+    delay = seconds_between(F.col("last_activity_date"), F.col("arrived_at")).alias("delay")
+    updates = (
+        read_table(spark, data_dir, POST_UPDATES)
+        .select("update_id", F.to_date("arrived_at").alias("load_day"), delay)
+        .distinct()
+    )
+    counts = updates.groupBy("load_day").agg(
+        F.count("*").alias("updates"), F.count_if(F.col("delay").isNull()).alias("undated")
+    )
+    fractions = {"median_delay": 0.5, "p95_delay": 0.95, "longest_delay": 1.0}
+    return counts.join(exact_quantiles(updates, "load_day", "delay", fractions), "load_day", "left")
+
+
 def _metric_of(constraint_name: str) -> Column:
     return F.max(F.when(F.col("constraint_name") == constraint_name, F.col("metric")))

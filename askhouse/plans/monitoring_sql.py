@@ -14,8 +14,8 @@ GROUP BY load_day
 
 DAILY_ANOMALIES = """
 WITH calendar AS (
-    SELECT unnest(generate_series(min(arrived_at)::DATE, max(arrived_at)::DATE, INTERVAL 1 DAY))::DATE
-        AS load_day
+    SELECT unnest(generate_series(min(arrived_at)::DATE, max(arrived_at)::DATE, INTERVAL 1 DAY))
+        ::DATE AS load_day
     FROM post_updates
 ), measured AS (
     SELECT load_day,
@@ -32,3 +32,12 @@ SELECT *, if(metric_name = 'size', metric < baseline / 2 OR metric > baseline *
              metric < 0.9 * baseline) IS TRUE AS is_anomaly
 FROM compared
 """
+
+FEED_DELAYS = """
+SELECT arrived_at::DATE AS load_day, count(*) AS updates, count(*) - count(delay) AS undated,
+       median(delay) AS median_delay, quantile_cont(delay, 0.95) AS p95_delay,
+       max(delay) AS longest_delay
+FROM (SELECT DISTINCT *, date_diff('microsecond', last_activity_date, arrived_at) / 1e6 AS delay
+      FROM post_updates)
+GROUP BY load_day
+"""

@@ -9,10 +9,12 @@ from askhouse.functions.dates import month_of
 from askhouse.model import POST_UPDATES, POSTS
 from askhouse.operators.versions import drop_copies, set_changes
 from askhouse.plans.merging import POST_RANK, winning_updates
-from askhouse.sources.scratch import Scratch, materialize, new_folder
+from askhouse.sources.scratch import Scratch, materialize
 from askhouse.sources.staging import StagingArea, read_table
 
-MONTHLY_POSTS = TableDefinition("posts_by_month", StructType([*POSTS.schema]).add("month", "string"))
+MONTHLY_POSTS = TableDefinition(
+    "posts_by_month", StructType([*POSTS.schema]).add("month", "string")
+)
 
 
 def stage_by_month(staging: StagingArea, posts: DataFrame) -> None:
@@ -29,20 +31,24 @@ def restage_months(staging: StagingArea, updates: DataFrame) -> list[str]:
     with Scratch(staging.spark, "restage") as scratch:
         winners = scratch.save(winning_updates(updates, staged, POST_RANK))
         replaced = staged.join(winners.select("id"), "id", "left_semi")
+        # Finding the months from the ids alone spares reading whole rows in all other folders.
+        replaced = replaced.where(F.col("month").isin(_months_of(replaced)))
         replacing = _with_month(winners.where("NOT is_deleted"))
         changes, months = scratch.save_and_measure(
             set_changes(replaced, replacing), F.sort_array(F.collect_set("month"))
         )
-        kept = staged.where(F.col("month").isin(months)).join(changes.select("id"), "id", "left_anti")
+        kept = staged.where(F.col("month").isin(months)).join(
+            changes.select("id"), "id", "left_anti"
+        )
         rows = kept.unionByName(changes.where("NOT is_deleted").drop("is_deleted"))
-        filled = rows.agg(F.collect_set("month")).first()[0]
-        staging.replace_partitions(MONTHLY_POSTS.name, rows, "month", set(months) - set(filled))
+        emptied = set(months) - set(_months_of(rows))
+        staging.replace_partitions(MONTHLY_POSTS.name, rows, "month", emptied)
     return months
 
 
 def restage_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the posts by month, apply the feed, and tell how each month's folder fared."""
-    staging = StagingArea(spark, new_folder(spark, "staging"))
+    staging = StagingArea.new(spark)
     stage_by_month(staging, drop_copies(read_table(spark, data_dir, POSTS), "id"))
     sizes = staging.read(MONTHLY_POSTS).groupBy("month").agg(F.count("*").alias("rows_before"))
     before = materialize(sizes, "month-sizes")
@@ -56,5 +62,9 @@ def restage_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumn("rewritten", F.col("month").isin(rewritten))
 
 
+def _months_of(posts: DataFrame) -> list[str]:
+    return posts.agg(F.collect_set("month")).first()[0]
+
+
 def _with_month(posts: DataFrame) -> DataFrame:
     return posts.select(*POSTS.columns, month_of("creation_date").alias("month"))

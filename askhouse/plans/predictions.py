@@ -36,7 +36,7 @@ _STYLE_FEATURES = {
     "has_link": "contains(body, '<a ')",
     "has_list": "contains(body, '<li')",
 }
-_TAG_BUCKETS = 1 << 14
+_TAG_BUCKETS = 1024
 # The ridge penalty in units of training rows, so that it fades as the data grows.
 _RIDGE_ROWS = 20
 
@@ -55,7 +55,9 @@ def predict_question_tags(
     examples = site.questions(vocabulary, where=_before(cutoff)).join(labels, "id")
     rules, priors = learn_associations(examples, _LEAST_WORD_STRENGTH)
 
-    new_questions = Scratch(spark, "new-questions").save(site.questions(vocabulary, where=~_before(cutoff)))
+    new_questions = Scratch(spark, "new-questions").save(
+        site.questions(vocabulary, where=~_before(cutoff))
+    )
     used_words = new_questions.select("id", F.explode("features").alias("feature"))
     votes = lookup_join(used_words, rules, "feature").select("id", "label", "strength")
     commonest = [row.label for row in priors.orderBy(F.desc("prior"), "label").take(count)]
@@ -63,7 +65,10 @@ def predict_question_tags(
     scores = (
         union_all([votes, new_questions.select("id", fallback)])
         .groupBy("id", "label")
-        .agg(_stable_sum(F.pow("strength", 2)).alias("score"), F.min("commonness").alias("commonness"))
+        .agg(
+            _stable_sum(F.pow("strength", 2)).alias("score"),
+            F.min("commonness").alias("commonness"),
+        )
     )
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("commonness"), F.asc("label")]
     best = top_per_group(scores, ["id"], order, count)
@@ -90,7 +95,9 @@ def predict_accepted_answer(spark: SparkSession, data_dir: str, cutoff: str = CU
     questions = assembled.transform(hashed.transform(questions))
     new_questions = questions.where("NOT is_training")
     if 0 < accepted < examples:
-        learner = LogisticRegression(regParam=_RIDGE_ROWS / examples, standardization=False, tol=1e-4)
+        learner = LogisticRegression(
+            regParam=_RIDGE_ROWS / examples, standardization=False, tol=1e-4
+        )
         learner.fit(questions.where("is_training")).save(scratch.path("model"))
         # Unlike a freshly fitted model, a stored one holds no session and can be sent to executors.
         model = LogisticRegressionModel.load(scratch.path("model"))

@@ -30,7 +30,9 @@ def column_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = _
     return _for_each_table(StagingArea(spark, data_dir), tables, profiling.exact_profile)
 
 
-def column_histogram(spark: SparkSession, data_dir: str, tables: Sequence[str] = _SITE) -> DataFrame:
+def column_histogram(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = _SITE
+) -> DataFrame:
     """The value counts of every column with few different values, commonest first."""
     return _for_each_table(StagingArea(spark, data_dir), tables, profiling.value_histogram)
 
@@ -64,8 +66,10 @@ def describe_staged(staging: StagingArea, tables: Sequence[str]) -> DataFrame:
 
 
 def suggest_then_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive constraints from the loaded posts, and tell which of them the feed's rows still meet."""
-    suggestions = suggest(read_table(spark, data_dir, POSTS)).where(F.col("rule").isin(*_FEED_RULES))
+    """Derive constraints from the loaded posts, and tell which of them the feed still meets."""
+    suggestions = suggest(read_table(spark, data_dir, POSTS)).where(
+        F.col("rule").isin(*_FEED_RULES)
+    )
     check = Check("Suggested Check", Level.WARNING, as_constraints(suggestions))
     rule_and_column = r"^(\w+)\((.*)\)$"
     return run_check(read_table(spark, data_dir, POST_UPDATES), check).select(
@@ -111,4 +115,6 @@ def _for_each_table(
     def named_profile(name: str) -> DataFrame:
         return profile(staging.read(name)).select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(side_by_side(staging.spark, *[partial(named_profile, name) for name in tables]))
+    return union_all(
+        side_by_side(staging.spark, *[partial(named_profile, name) for name in tables])
+    )

@@ -23,19 +23,23 @@ def _verified_rules(column: str, data_type: str) -> str:
     rules = [
         f"SELECT 'complete', 1::DOUBLE, {filled} FROM posts HAVING count({column}) = count(*)",
         f"""SELECT 'completeness', floor((p - 1.96 * sqrt(p * (1 - p) / n)) * 100) / 100, {filled}
-            FROM (SELECT count(*) AS n, count({column}) / n AS p FROM posts) WHERE p > 0.2 AND p < 1""",
+            FROM (SELECT count(*) AS n, count({column}) / n AS p FROM posts)
+            WHERE p > 0.2 AND p < 1""",
     ]
     if data_type == "bigint":
         rules.append(
-            f"""SELECT 'non_negative', 1, (SELECT avg((coalesce({column}, 0) >= 0)::INT) FROM post_updates)
+            f"""SELECT 'non_negative', 1, (
+                    SELECT avg((coalesce({column}, 0) >= 0)::INT) FROM post_updates)
                 FROM posts HAVING min({column}) >= 0"""
         )
     if data_type in ("bigint", "string"):
         rules.append(
             f"""SELECT 'allowed', 1, (
-                    SELECT avg(({column} IS NULL OR ({column} IN (SELECT {column} FROM posts)) IS TRUE)::INT)
+                    SELECT avg(({column} IS NULL
+                                OR ({column} IN (SELECT {column} FROM posts)) IS TRUE)::INT)
                     FROM post_updates)
-                FROM (SELECT count(*) AS copies FROM posts WHERE {column} IS NOT NULL GROUP BY {column})
+                FROM (SELECT count(*) AS copies FROM posts
+                      WHERE {column} IS NOT NULL GROUP BY {column})
                 HAVING count(*) BETWEEN 1 AND 120 AND count_if(copies = 1) * 10 <= count(*)"""
         )
     return f"""

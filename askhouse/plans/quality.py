@@ -23,7 +23,6 @@ from askhouse.plans.links import site_tables
 from askhouse.plans.loading import CHECK_RESULTS, validate
 from askhouse.plans.suites import check_site, posts_check, posts_tags_check, tags_check
 from askhouse.session import side_by_side
-from askhouse.sources.scratch import new_folder
 from askhouse.sources.staging import StagingArea, read_table
 from askhouse.warehouse import Warehouse
 
@@ -72,7 +71,7 @@ def check_posts_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report on all three tables in a warehouse, and return it as read back."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse.new(spark)
     validate(site_tables(spark, data_dir), warehouse)
     return warehouse.table(CHECK_RESULTS)
 
@@ -88,7 +87,9 @@ def check_any_table(
     spark: SparkSession, data_dir: str, checks: dict[str, Check] = ORDER_CHECKS
 ) -> DataFrame:
     """One report on any staged tables, given their checks by table name."""
-    reports = (run_check(read_table(spark, data_dir, name), check) for name, check in checks.items())
+    reports = (
+        run_check(read_table(spark, data_dir, name), check) for name, check in checks.items()
+    )
     return union_all(reports).select("check_name", "check_level", *_METRIC_COLUMNS)
 
 
@@ -123,7 +124,7 @@ def quarantine_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     Being repeated is no reason: one copy goes on.
     """
     posts = read_table(spark, data_dir, POSTS)
-    staging = StagingArea(spark, new_folder(spark, "staging"))
+    staging = StagingArea.new(spark)
     single = drop_copies(posts, "id")
     clean, quarantined = split_off_bad_rows(single, posts_check(), staging, POSTS.name)
     written = clean.selectExpr("id", "'' AS reasons", "'clean' AS destination").unionByName(

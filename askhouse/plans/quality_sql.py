@@ -3,7 +3,7 @@
 from askhouse.plans.links_sql import POSTS_TAGS
 
 _COMPLETE = "id body last_activity_date post_type_id score comment_count content_license"
-_NON_NEGATIVE = "id accepted_answer_id answer_count parent_id view_count comment_count favorite_count"
+_COUNTERS = "id accepted_answer_id answer_count parent_id view_count comment_count favorite_count"
 
 
 def _missing(kind: str, columns: str) -> dict[str, str]:
@@ -17,7 +17,7 @@ def _negative(columns: str) -> dict[str, str]:
 # The constraints that a single post can break, each with the test for breaking it.
 _POST_FAULTS = {
     **_missing("complete", _COMPLETE),
-    **_negative(_NON_NEGATIVE),
+    **_negative(_COUNTERS),
     "allowed(post_type_id)": "post_type_id NOT IN (1, 2, 4, 5, 6, 7)",
     "allowed(content_license)": "content_license NOT IN ('CC BY-SA 3.0', 'CC BY-SA 4.0')",
 }
@@ -61,7 +61,9 @@ _POST_SHARES = (
     + _shares(_missing("completeness", "last_edit_date"), 0.59)
     + _shares(_missing("completeness", "owner_user_id"), 0.98)
 )
-_POSTS = _report("Posts Check", "Warning", "FROM posts", _size(20000) + _unique("id") + _POST_SHARES)
+_POSTS = _report(
+    "Posts Check", "Warning", "FROM posts", _size(20000) + _unique("id") + _POST_SHARES
+)
 _TAGS = _report(
     "Tags Check",
     "Warning",
@@ -77,7 +79,9 @@ _LINKS = _report(
     "Posts Tags Check",
     "Warning",
     POSTS_TAGS,
-    _size(30000) + _shares(_missing("complete", "post_id tag_id tag_name") | _negative("post_id tag_id")),
+    _size(30000) + _shares(
+        _missing("complete", "post_id tag_id tag_name") | _negative("post_id tag_id")
+    ),
 )
 _ORDERS = _report(
     "Orders Check",
@@ -108,7 +112,8 @@ ORDER_METRICS = f"SELECT check_name, check_level, {_METRICS} FROM ({_ORDERS} UNI
 
 # The stored report without its messages.
 CHECK_STATUSES = f"""
-SELECT check_name, check_level, check_status, constraint_name, constraint_status FROM ({SITE_REPORT})
+SELECT check_name, check_level, check_status, constraint_name, constraint_status
+FROM ({SITE_REPORT})
 """
 
 FAILED_CONSTRAINTS = f"""
@@ -121,7 +126,9 @@ _MONTHLY_MEASURES = " UNION ALL ".join(
     for measure in _unique("id", within="month, ") + _POST_SHARES
 )
 MONTHLY_METRICS = f"""
-WITH checked AS (SELECT *, coalesce(strftime(creation_date, '%Y-%m'), 'unknown') AS month FROM posts)
+WITH checked AS (
+    SELECT *, coalesce(strftime(creation_date, '%Y-%m'), 'unknown') AS month FROM posts
+)
 SELECT month, constraint_name, row_count, metric,
        if(metric >= required, 'Success', 'Failure') AS constraint_status
 FROM ({_MONTHLY_MEASURES}) AS measured(month, row_count, constraint_name, metric, required)

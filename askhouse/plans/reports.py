@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from askhouse.model import ANSWER, POSTS, POSTS_XML, QUESTION, SITE_TABLES, TAGS, TAGS_XML
 from askhouse.operators.joins import lookup_join
 from askhouse.operators.matching import join_packed_names
-from askhouse.plans.ingest import POSTS_FILE, TAGS_FILE, restore_dump
+from askhouse.plans.ingest import POSTS_FILE, TAGS_FILE, restored_dump
 from askhouse.plans.links import build_posts_tags
 from askhouse.plans.loading import published_tables, validate
 from askhouse.plans.merging import start_warehouse
 from askhouse.session import side_by_side
-from askhouse.sources.scratch import Scratch, new_folder
+from askhouse.sources.scratch import Scratch
 from askhouse.sources.staging import StagingArea
 from askhouse.sources.xml_lines import read_dump
 from askhouse.warehouse import Warehouse
@@ -30,7 +30,8 @@ GROUP BY links.tag_name
 ORDER BY post_count DESC, tag_name
 """
 
-# Posts are summed by author first, so that the subtotals multiply few rows.
+# Posts are summed by author first, so that the subtotals multiply few rows. A cube of no rows
+# lacks even its grand total, which the last line supplies.
 ACTIVITY_BY_YEAR_AND_TYPE = """
 WITH single AS (
     SELECT DISTINCT id, year(creation_date) AS year, post_type_id, owner_user_id, score,
@@ -49,6 +50,8 @@ SELECT coalesce(year_name, 'all') AS post_year, coalesce(type_name, 'all') AS po
        sum(closed) AS closed_posts, try_divide(sum(score_sum), sum(scored)) AS mean_score
 FROM by_author
 GROUP BY CUBE (year_name, type_name)
+UNION ALL
+SELECT 'all', 'all', 0, 0, 0, NULL FROM posts HAVING count(*) = 0
 """
 
 OPEN_UNANSWERED_QUESTIONS = f"""
@@ -86,7 +89,7 @@ def popular_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_tags_in_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """The ranking of ``popular_tags`` straight from a dump's folder, without checks or a warehouse."""
+    """The ranking of ``popular_tags`` straight from a dump's folder, without any check."""
     posts = read_dump(spark, f"{dump_dir}/{POSTS_FILE}", POSTS_XML).select("id", "tags")
     tags = read_dump(spark, f"{dump_dir}/{TAGS_FILE}", TAGS_XML).select("tag_name")
     # Saving parses each file exactly once, and in full even if the other side turns out empty.
@@ -108,7 +111,8 @@ def rank_tags_in_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
 
 def dump_to_popular_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the tags of the archived dump."""
-    return rank_tags_in_dump(spark, restore_dump(spark, data_dir))
+    with restored_dump(spark, data_dir) as dump:
+        return rank_tags_in_dump(spark, dump)
 
 
 def activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +127,9 @@ def table_create_as_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = _warehouse_with_posts(spark, data_dir)
     warehouse.execute("DROP TABLE IF EXISTS unanswered")
-    warehouse.execute(f"CREATE TABLE IF NOT EXISTS unanswered USING parquet AS {OPEN_UNANSWERED_QUESTIONS}")
+    warehouse.execute(
+        f"CREATE TABLE IF NOT EXISTS unanswered USING parquet AS {OPEN_UNANSWERED_QUESTIONS}"
+    )
     warehouse.execute("CREATE TABLE IF NOT EXISTS unanswered USING parquet AS SELECT * FROM posts")
     return warehouse.table("unanswered")
 
@@ -141,6 +147,6 @@ def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse_with_posts(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse.new(spark)
     warehouse.attach(POSTS, StagingArea(spark, data_dir).path(POSTS.name))
     return warehouse

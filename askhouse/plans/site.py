@@ -29,8 +29,10 @@ class Site:
         return _once(self.question_rows.where(where), columns)
 
     def answers(self, *columns: str | Column, where: str | Column = "TRUE") -> DataFrame:
-        """Like ``posts``, for answers that have a parent, with ``answer_id`` and ``question_id``."""
-        rows = self.post_rows.where(f"post_type_id = {ANSWER} AND parent_id IS NOT NULL").where(where)
+        """Like ``posts``, for answers with a parent, giving ``answer_id`` and ``question_id``."""
+        rows = self.post_rows.where(
+            f"post_type_id = {ANSWER} AND parent_id IS NOT NULL"
+        ).where(where)
         answers = _once(rows, (F.col("parent_id").alias("question_id"), *columns))
         return answers.withColumnRenamed("id", "answer_id")
 

@@ -19,7 +19,10 @@ def posts_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     The columns of both sides are carried through the link itself, which saves two joins.
     """
     site = Site(spark, data_dir)
-    of_post, of_tag = ("post_type_id", "title", "score", "creation_date"), ("tag_count", "wiki_post_id")
+    of_post, of_tag = ("post_type_id", "title", "score", "creation_date"), (
+        "tag_count",
+        "wiki_post_id",
+    )
     posts = site.posts("tags", *of_post, where="tags IS NOT NULL")
     linked = join_packed_names(posts, "tags", site.tags(*of_tag), "tag_name")
     return linked.select(F.col("id").alias("post_id"), "tag_id", *of_post, "tag_name", *of_tag)
@@ -59,8 +62,9 @@ def unknown_tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_mentions_in_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag name that occurs anywhere in a title, and whether the post has that tag."""
     site = Site(spark, data_dir)
-    titled = site.posts("tags", "title", where="title IS NOT NULL")
-    return find_substrings(titled, "title", site.tag_rows, "tag_name").select(
+    titles, tags = (site.posts(name, where="title IS NOT NULL") for name in ("title", "tags"))
+    mentions = find_substrings(titles, "title", site.tag_rows, "tag_name")
+    return mentions.join(tags, "id").select(
         F.col("id").alias("post_id"),
         "tag_name",
         "first_position",
@@ -73,7 +77,9 @@ def tag_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     month, count = F.col("month_number"), F.col("questions")
     questions = site.questions(
-        "tags", month_number("creation_date").alias("month_number"), where="creation_date IS NOT NULL"
+        "tags", month_number("creation_date").alias(
+            "month_number"
+        ), where="creation_date IS NOT NULL"
     )
     totals = questions.groupBy(month).agg(F.count("*").alias("all_questions"))
     # A tag's window, like the broadcast totals, has at most one row for each calendar month.

@@ -31,7 +31,9 @@ FROM single_posts JOIN names ON tag_name != '' AND contains(title, tag_name)
 """
 
 MONTHLY_TREND = f"""{WITH_SITE},
-dated AS (SELECT id, date_trunc('month', creation_date) AS began FROM questions WHERE began NOT NULL),
+dated AS (
+    SELECT id, date_trunc('month', creation_date) AS began FROM questions WHERE began IS NOT NULL
+),
 counts AS (SELECT tag_name, began, count(*) AS n FROM dated JOIN post_tags USING (id) GROUP BY ALL)
 SELECT tag_name, strftime(began, '%Y-%m') AS month, n AS questions,
        n / (SELECT count(*) FROM dated WHERE dated.began = c.began) AS share,

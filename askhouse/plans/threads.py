@@ -14,14 +14,14 @@ from askhouse.operators.joins import lookup_join, union_all
 from askhouse.operators.ranking import exact_quantiles
 from askhouse.plans.links import with_tag_list
 from askhouse.plans.site import Site
-from askhouse.sources.scratch import materialize, new_folder
+from askhouse.sources.scratch import materialize
 from askhouse.warehouse import Warehouse
 
 QUESTION_THREADS = "question_threads"
 
 
 def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return one wide row for each question, with its tags and a summary of its answers."""
+    """Store and return each question with its tags and a summary of its answers."""
     site = Site(spark, data_dir)
     answers = site.answers("owner_user_id", "creation_date", "score")
     # The complement reverses the order of ids without the overflow that negation could meet.
@@ -40,12 +40,14 @@ def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna({"answers": 0, "answerers": 0})
         .select("question_id", "title", "tag_names", *summaries.columns[1:], "accepted_score")
     )
-    return Warehouse(spark, new_folder(spark, "warehouse")).replace(QUESTION_THREADS, threads)
+    return Warehouse.new(spark).replace(QUESTION_THREADS, threads)
 
 
 def tag_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each tag's questions get answered and accepted, and the exact median and 90th
-    percentile of the seconds until the first answer."""
+    """How many of each tag's questions get answered and accepted, and how fast.
+
+    The waits are the exact median and 90th percentile of the seconds until the first answer.
+    """
     site = Site(spark, data_dir)
     answers = site.answers("creation_date", "score")
     first_answers = answers.groupBy("question_id").agg(
@@ -53,9 +55,13 @@ def tag_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     gap = seconds_between(F.col("creation_date"), F.col("first_answer_at")).cast("double")
     questions = (
-        _with_accepted_answer(site.questions("tags", "creation_date", "accepted_answer_id"), answers)
+        _with_accepted_answer(
+            site.questions("tags", "creation_date", "accepted_answer_id"), answers
+        )
         .join(first_answers, "question_id", "left")
-        .select("tags", "is_answered", "is_accepted", F.when(gap < 0, 0.0).otherwise(gap).alias("wait"))
+        .select(
+            "tags", "is_answered", "is_accepted", F.when(gap < 0, 0.0).otherwise(gap).alias("wait")
+        )
     )
     tagged = materialize(site.by_tag(materialize(questions, "waits")), "waits-by-tag")
     counts = tagged.groupBy("tag_name").agg(
@@ -73,7 +79,9 @@ def thread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = site.questions("answer_count", "accepted_answer_id")
     answers = site.answers("creation_date")
 
-    real_counts = answers.groupBy(F.col("question_id").alias("id")).agg(F.count("*").alias("answers"))
+    real_counts = answers.groupBy(F.col("question_id").alias("id")).agg(
+        F.count("*").alias("answers")
+    )
     stale = questions.join(real_counts, "id", "left").where(
         "coalesce(answer_count, 0) != coalesce(answers, 0)"
     )
@@ -84,7 +92,9 @@ def thread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         f"NOT (post_type_id <=> {ANSWER} AND parent_id <=> id)"
     )
 
-    parents = site.posts("post_type_id", "creation_date").toDF("question_id", "parent_type", "asked_at")
+    parents = site.posts("post_type_id", "creation_date").toDF(
+        "question_id", "parent_type", "asked_at"
+    )
     of_answers = lookup_join(answers, parents, "question_id").selectExpr(
         "answer_id AS id",
         f"""explode(array(
@@ -113,9 +123,12 @@ def orphan_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_accepted_answer(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add ``is_accepted`` and ``accepted_score``, both null unless the question accepted its own answer."""
+    """Add ``is_accepted`` and ``accepted_score`` to questions that accepted their own answer."""
     accepted = answers.selectExpr(
-        "question_id", "answer_id AS accepted_answer_id", "score AS accepted_score", "TRUE AS is_accepted"
+        "question_id",
+        "answer_id AS accepted_answer_id",
+        "score AS accepted_score",
+        "TRUE AS is_accepted",
     )
     keyed = questions.withColumnRenamed("id", "question_id")
     return keyed.join(accepted, ["question_id", "accepted_answer_id"], "left")

@@ -15,7 +15,8 @@ FROM questions q LEFT JOIN answers a ON a.parent_id = q.id GROUP BY q.id, q.titl
 
 TAG_ANSWER_TIMES = f"""{WITH_SITE},
 outcomes AS (
-    SELECT q.id, count(a.id) > 0 AS is_answered, bool_or(a.id = q.accepted_answer_id) AS is_accepted,
+    SELECT q.id, count(a.id) > 0 AS is_answered,
+           bool_or(a.id = q.accepted_answer_id) AS is_accepted,
            date_diff('microsecond', q.creation_date, min(a.creation_date)) / 1e6 AS gap,
            if(gap < 0, 0, gap) AS wait
     FROM questions q LEFT JOIN answers a ON a.parent_id = q.id GROUP BY q.id, q.creation_date

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askhouse.functions.words import words
-from askhouse.operators.joins import shuffle_partitions
 from askhouse.operators.ranking import top_per_group
 from askhouse.plans.site import Site
 from askhouse.sources.scratch import Scratch
 
 # The model is held in memory, so it knows this many words at most.
 VOCABULARY_SIZE = 20_000
-# A word that few questions use, or more than this share of them, tells nothing about a subject.
+# Numbers tell nothing about a subject, nor do words that very few or very many questions use.
 _LEAST_QUESTIONS = 2
 _GREATEST_SHARE = 0.15
 # A topic is covered if its leading tag is on this share of its questions.
@@ -42,15 +41,19 @@ def question_topics(spark: SparkSession, data_dir: str, topics: int = 20) -> Dat
     if not vocabulary:
         return spark.createDataFrame([], _SCHEMA)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    # Inference costs far more than reading, so the counts are spread over all cores.
-    counted = counter.transform(texts).drop("words").repartition(shuffle_partitions(spark), "id")
+    # Inference costs far more than reading, so even a small input is spread over several tasks.
+    counted = counter.transform(texts).drop("words").hint("rebalance", "id")
     documents = scratch.save(counted)
-    model = LDA(k=topics, maxIter=20, subsamplingRate=0.25, learningOffset=2.0, seed=0).fit(documents)
+    model = LDA(
+        k=topics, maxIter=20, subsamplingRate=0.25, learningOffset=2.0, seed=0
+    ).fit(documents)
 
     mixture = vector_to_array("topicDistribution")
     strongest = F.array_position(mixture, F.array_max(mixture)).cast("int") - 1
     assigned = scratch.save(
-        model.transform(documents).select("tags", F.when(F.array_max(mixture) > 0, strongest).alias("topic"))
+        model.transform(documents).select(
+            "tags", F.when(F.array_max(mixture) > 0, strongest).alias("topic")
+        )
     )
     sizes = assigned.groupBy("topic").agg(F.count("*").alias("questions"))
     # A tag's window, like the broadcast sizes, has one row for each topic.
@@ -66,7 +69,9 @@ def question_topics(spark: SparkSession, data_dir: str, topics: int = 20) -> Dat
     leading = top_per_group(tag_counts, ["topic"], [F.desc("excess"), F.asc("tag_name")], 1)
 
     known_words = F.split(F.lit(" ".join(vocabulary)), " ")
-    top_words = F.array_join(F.transform("termIndices", lambda index: F.get(known_words, index)), " ")
+    top_words = F.array_join(
+        F.transform("termIndices", lambda index: F.get(known_words, index)), " "
+    )
     share = F.coalesce(F.col("count") / F.col("questions"), F.lit(0.0))
     return (
         model.describeTopics(_TOP_WORDS)
@@ -85,5 +90,6 @@ def question_topics(spark: SparkSession, data_dir: str, topics: int = 20) -> Dat
 
 def _vocabulary(texts: DataFrame, total: int) -> list[str]:
     usage = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(_LEAST_QUESTIONS, _GREATEST_SHARE * total))
+    is_telling = F.col("count").between(_LEAST_QUESTIONS, _GREATEST_SHARE * total)
+    telling = usage.where(is_telling & F.col("word").rlike(r"\p{L}"))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]

@@ -19,6 +19,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(hadoop_path).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for the path, or None if it is in HDFS or an object store."""
+    system, hadoop_path = locate(spark, path)
+    uri = system.makeQualified(hadoop_path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, hadoop_path = locate(spark, path)
     return system.exists(hadoop_path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from askhouse.definitions import TableDefinition
 from askhouse.session import side_by_side
 from askhouse.sources import files
+from askhouse.sources.scratch import new_folder
 
 _ORIGIN_FILE = "_ORIGIN"
 
@@ -20,6 +22,11 @@ class StagingArea:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def new(cls, spark: SparkSession) -> Self:
+        """An empty staging area in the shared scratch folder."""
+        return cls(spark, new_folder(spark, "staging"))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 

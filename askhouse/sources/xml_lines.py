@@ -63,8 +63,8 @@ def line_position() -> Column:
 
 
 def file_number() -> Column:
-    """The N of a ``file_id=N`` folder above the line's file, else the last number in its name."""
-    folder = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)/[^/]*$", 1)
+    """The N of ``file_id=N`` in the name or folder of the line's file, else its last number."""
+    folder = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)/?[^/]*$", 1)
     name = F.regexp_extract("file_path", r"([0-9]+)[^0-9/]*\.xml[^/]*$", 1)
     return F.coalesce(folder.try_cast("bigint"), name.try_cast("bigint"))
 
@@ -163,34 +163,38 @@ def _with_attributes(lines: DataFrame, row_tag: str) -> DataFrame:
     A map is asked for because ``from_xml`` matches struct fields regardless of case. It only fills
     the map of a nested element that has a child, hence the wrapper and the marker.
     """
-    element = F.btrim(F.ltrim(LINE, F.lit(_BYTE_ORDER_MARK)), F.lit(_BLANKS))
+    start_tag = _inside_start_tag(F.col(LINE), row_tag)
     document = F.concat(
-        F.lit(f"<{_WRAPPER}>"),
-        _open_start_tag(F.col("_element"), row_tag),
-        F.lit(f"><{_MARKER}/></{row_tag}></{_WRAPPER}>"),
+        F.lit(f"<{_WRAPPER}><"), start_tag, F.lit(f"><{_MARKER}/></{row_tag}></{_WRAPPER}>")
     )
     parsed = F.from_xml(document, f"{quoted(row_tag)} map<string,string>", _PARSER_OPTIONS)
     # Filters can't be pushed through a generator, so the line is parsed once however it is used.
-    attributes = F.explode(F.array(parsed[row_tag])).alias(ATTRIBUTES)
-    return lines.withColumn("_element", element).select("*", attributes).drop("_element")
+    return lines.withColumn(ATTRIBUTES, F.explode(F.array(parsed[row_tag])))
 
 
-def _open_start_tag(element: Column, row_tag: str) -> Column:
-    """The start tag without its closing bracket, or null unless the text is just one row element.
+def _inside_start_tag(line: Column, row_tag: str) -> Column:
+    """The start tag without its brackets, or null unless the line is just one row element.
 
     ``from_xml`` stops at the end of the first element, so it can't judge this itself.
     """
     name = re.escape(row_tag)
-    is_empty_element = element.endswith("/>") & (F.locate("<", element, 2) == 0)
-    paired = rf"""(?s)^(<(?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>(.*)</{name}\s*+>\z"""
+
+    # Nearly every record is an empty element. It is cut as bytes, since counting the characters of
+    # the line would take as long as parsing it.
+    before, after = F.substring_index(line, "<", 1), F.substring_index(line, "/>", -1)
+    first, last = F.octet_length(before) + 2, F.octet_length(line) - F.octet_length(after) - 2
+    inside = F.substring(line.cast("binary"), first, last - first + 1).cast("string")
+    is_empty_element = (F.btrim(after, F.lit(_BLANKS)) == "") & ~inside.contains("<")
+
+    paired = rf"""(?s)^[^<]*<((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>(.*)</{name}\s*>[{_BLANKS}]*\z"""
     content = F.concat(
         F.lit(f"<{_WRAPPER}>"),
-        F.regexp_extract(element, paired, 2),
+        F.regexp_extract(line, paired, 2),
         F.lit(f"<{_MARKER}/></{_WRAPPER}>"),
     )
     has_sound_content = F.from_xml(content, f"{_MARKER} string", _PARSER_OPTIONS)[_MARKER] == ""
     return (
-        F.when(~element.rlike(rf"^<{name}[\s/>]"), None)
-        .when(is_empty_element, F.left(element, F.length(element) - 2))
-        .when(element.rlike(paired) & has_sound_content, F.regexp_extract(element, paired, 1))
+        F.when(~line.rlike(rf"^{_BYTE_ORDER_MARK}?[{_BLANKS}]*<{name}[\s/>]"), None)
+        .when(is_empty_element, inside)
+        .when(line.rlike(paired) & has_sound_content, F.regexp_extract(line, paired, 1))
     )

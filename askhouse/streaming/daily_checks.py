@@ -64,12 +64,14 @@ class DailyChecks(StreamJob):
             passes = (F.col("bad_rows") == 0) & (owned >= POSTS_COMPLETENESS["owner_user_id"])
             status = F.when(passes, SUCCESS).otherwise(check.level.value)
             metrics = {"owner_completeness": owned, "check_status": status}
-            transaction.replace(DAILY_CHECKS, add_tallies(tallies, ["activity_day"]).withColumns(metrics))
+            transaction.replace(
+                DAILY_CHECKS, add_tallies(tallies, ["activity_day"]).withColumns(metrics)
+            )
             transaction.save_progress(_LAST_BATCH, batch_id)
 
 
 def stream_daily_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived feed through the daily checks, and return each day's metrics."""
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    warehouse = Warehouse.new(spark)
     replay_feed(DailyChecks(warehouse, new_folder(spark, "daily-checks")), data_dir)
     return warehouse.table(DAILY_CHECKS).drop("with_owner")

@@ -19,7 +19,9 @@ _PAIR = StructType().add("question_id", "long").add("answer_id", "long")
 QUICK_ANSWERS = TableDefinition("quick_answers", StructType([*_PAIR]).add("wait_seconds", "long"))
 
 # Each time at which a question or an answer is said to be written. A question has no answer_id.
-_SIGHTINGS = TableDefinition("sightings", StructType([*_PAIR]).add("creation_date", "timestamp_ntz"))
+_SIGHTINGS = TableDefinition(
+    "sightings", StructType([*_PAIR]).add("creation_date", "timestamp_ntz")
+)
 
 
 class QuickAnswers(StreamJob):
@@ -37,14 +39,16 @@ class QuickAnswers(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         mentioned = self._sightings.append(_sightings(batch), batch_id).select("question_id")
-        threads = lookup_join(self._sightings.read(), mentioned.distinct(), "question_id", "left_semi")
+        threads = lookup_join(
+            self._sightings.read(), mentioned.distinct(), "question_id", "left_semi"
+        )
         with Scratch(self.spark, "pairs") as scratch, self.warehouse.transaction() as transaction:
             self.pairs.apply(transaction, scratch.save(_quick_pairs(threads)))
 
 
 def stream_quick_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived feed through the pairing, and return the pairs."""
-    job = QuickAnswers(Warehouse(spark, new_folder(spark, "warehouse")), new_folder(spark, "quick"))
+    job = QuickAnswers(Warehouse.new(spark), new_folder(spark, "quick"))
     replay_feed(job, data_dir)
     return job.pairs.live_records()
 
@@ -53,7 +57,8 @@ def _sightings(updates: DataFrame) -> DataFrame:
     return (
         updates.where("NOT is_deleted AND creation_date IS NOT NULL")
         .selectExpr(
-            f"CASE post_type_id WHEN {QUESTION} THEN id WHEN {ANSWER} THEN parent_id END AS question_id",
+            f"CASE post_type_id WHEN {QUESTION} THEN id WHEN {ANSWER} THEN parent_id END"
+            " AS question_id",
             f"IF(post_type_id = {ANSWER}, id, NULL) AS answer_id",
             "creation_date",
         )

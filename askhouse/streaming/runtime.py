@@ -12,7 +12,7 @@ from askhouse.definitions import TableDefinition
 from askhouse.functions.dates import period_number
 from askhouse.model import POST_UPDATES
 from askhouse.sources import files
-from askhouse.sources.scratch import new_folder
+from askhouse.sources.scratch import Scratch
 from askhouse.sources.staging import StagingArea, read_table
 from askhouse.warehouse import no_rows
 
@@ -82,17 +82,18 @@ def replay_feed(job: StreamJob, data_dir: str, waves: int = REPLAY_WAVES) -> Non
     The updates are delivered in waves by time of arrival, and for each wave the job is resumed
     from its checkpoint, as a scheduler would do.
     """
-    inbox = new_folder(job.spark, "inbox")
     updates = read_table(job.spark, data_dir, POST_UPDATES)
-    for wave in in_waves(updates, period_number(F.col("arrived_at"), seconds=1), waves):
-        wave.write.mode("append").parquet(inbox)
-        job.start(read_feed(job.spark, inbox)).awaitTermination()
+    with Scratch(job.spark, "replay") as scratch:
+        for wave in in_waves(updates, period_number(F.col("arrived_at"), seconds=1), waves):
+            wave.write.mode("append").parquet(scratch.path("inbox"))
+            job.start(read_feed(job.spark, scratch.path("inbox"))).awaitTermination()
 
 
 def in_waves(rows: DataFrame, position: Column, waves: int) -> Iterator[DataFrame]:
-    """All rows, cut into equal ranges of a non-null integer."""
+    """All rows, cut into equal ranges of a non-null integer. No rows make one empty wave."""
     first, last = rows.agg(F.min(position), F.max(position)).first()
     if first is None:
+        yield rows
         return
     width = (last - first) // waves + 1
     for start in range(first, last + 1, width):

@@ -29,7 +29,9 @@ from askhouse.warehouse import Warehouse
 
 TAG_COUNTS = "tag_counts"
 COUNTED_POSTS = TableDefinition(
-    "counted_posts", StructType([POSTS.schema[name] for name in ("id", "last_activity_date", "tags")])
+    "counted_posts", StructType(
+        [POSTS.schema[name] for name in ("id", "last_activity_date", "tags")]
+    )
 )
 
 
@@ -97,7 +99,9 @@ class TagCounts(StreamJob):
         )
         by_tag = with_tag_names(steps, self.staging.read("tag_names"))
         return (
-            union_all([self.warehouse.table(TAG_COUNTS), by_tag.withColumn("initial_count", F.lit(0))])
+            union_all(
+                [self.warehouse.table(TAG_COUNTS), by_tag.withColumn("initial_count", F.lit(0))]
+            )
             .groupBy("tag_name")
             .agg(*[F.sum(name).alias(name) for name in ("initial_count", "post_count")])
             .where("initial_count > 0 OR post_count > 0")
@@ -114,8 +118,8 @@ def stream_upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_popular_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archived feed through the tag ranking, and give each tag's count before and after."""
-    job = TagCounts(Warehouse(spark, new_folder(spark, "warehouse")), new_folder(spark, "tag-counts"))
+    """Stream the archived feed through the ranking, and give each tag's count before and after."""
+    job = TagCounts(Warehouse.new(spark), new_folder(spark, "tag-counts"))
     job.begin(read_table(spark, data_dir, POSTS), read_table(spark, data_dir, TAGS))
     replay_feed(job, data_dir)
     return job.warehouse.table(TAG_COUNTS)

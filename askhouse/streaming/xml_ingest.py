@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askhouse.definitions import TableDefinition
-from askhouse.model import POSTS, POSTS_XML
+from askhouse.model import DELIVERIES_ARCHIVE, POSTS, POSTS_XML
 from askhouse.operators.joins import union_all
 from askhouse.session import side_by_side
 from askhouse.sources.archive import restore_lines
@@ -31,7 +31,9 @@ class XmlIngest(StreamJob):
         self.quarantine = BatchLog(self.staging, QUARANTINE)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_records(batch.withColumn("file_id", file_number()), POSTS_XML, ParseMode.PERMISSIVE)
+        parsed = parse_records(
+            batch.withColumn("file_id", file_number()), POSTS_XML, ParseMode.PERMISSIVE
+        )
         with Scratch(self.spark, "records") as scratch:
             records = scratch.save(parsed.withColumnRenamed(CORRUPT, "raw_line"))
             side_by_side(
@@ -43,13 +45,16 @@ class XmlIngest(StreamJob):
 
 def stream_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived deliveries in, and list every record with where it went."""
-    job, inbox = XmlIngest(spark, new_folder(spark, "xml-ingest")), new_folder(spark, "inbox")
-    waves = in_waves(read_table(spark, data_dir, "daily_xml"), F.col("file_id"), REPLAY_WAVES)
-    for number, lines in enumerate(waves):
-        restore_lines(lines, f"{inbox}/wave-{number}")
-        job.start(read_lines(spark.readStream, inbox)).awaitTermination()
+    job = XmlIngest(spark, new_folder(spark, "xml-ingest"))
+    archived = read_table(spark, data_dir, DELIVERIES_ARCHIVE)
+    with Scratch(spark, "replay") as scratch:
+        for number, lines in enumerate(in_waves(archived, F.col("file_id"), REPLAY_WAVES)):
+            restore_lines(lines, scratch.path(f"inbox/wave-{number}"))
+            job.start(read_lines(spark.readStream, scratch.path("inbox"))).awaitTermination()
     staged = job.staged.read().selectExpr(
         "file_id", "'staged' AS destination", "id", "last_activity_date", "score"
     )
-    set_aside = job.quarantine.read().selectExpr("file_id", "'quarantine' AS destination", "raw_line")
+    set_aside = job.quarantine.read().selectExpr(
+        "file_id", "'quarantine' AS destination", "raw_line"
+    )
     return union_all([staged, set_aside])

@@ -79,8 +79,8 @@ class SqlCatalog:
             self._register(entry)
 
     def _register(self, entry: Entry) -> None:
-        name = entry.table.name
-        ddl = entry.ddl or f"CREATE TABLE {quoted(name)} ({entry.table.schema.toDDL()}) USING parquet"
+        name, columns = entry.table.name, entry.table.schema.toDDL()
+        ddl = entry.ddl or f"CREATE TABLE {quoted(name)} ({columns}) USING parquet"
         if entry.folder:
             ddl += f" LOCATION {literal(f'{self._root}/{entry.folder}')}"
         try:

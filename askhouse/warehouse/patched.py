@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from askhouse.definitions import TableDefinition
@@ -98,7 +97,7 @@ class PatchedTable:
             self.reset(transaction, merged if self._keep_deletions else merged.where(_IS_LIVE))
 
     def _adopt(self, transaction: Transaction, plain: Entry) -> Entry:
-        """Make a table that was loaded in full the base. Columns that its files lack read as null."""
+        """Make a fully loaded table the base. Columns that its files lack read as null."""
         if plain.ddl:
             return transaction.write(self._base, self.warehouse.read(plain))
         base = replace(plain, table=self._base)

@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from askhouse.functions.sql import literal, quoted
 from askhouse.operators.keys import enforce_keys
 from askhouse.session import side_by_side
 from askhouse.sources import files
+from askhouse.sources.scratch import new_folder
 from askhouse.warehouse.catalog import MANAGED, SqlCatalog, without_location
 from askhouse.warehouse.manifest import Entry, Manifest, ManifestFolder
 
@@ -42,6 +43,11 @@ class Warehouse:
         self.manifests = ManifestFolder(spark, f"{self.root}/_manifests")
         self._catalog = SqlCatalog(spark, self.root)
 
+    @classmethod
+    def new(cls, spark: SparkSession) -> Self:
+        """An empty warehouse in the shared scratch folder."""
+        return cls(spark, new_folder(spark, "warehouse"))
+
     def names(self) -> list[str]:
         return list(self.manifests.latest().entries)
 
@@ -68,7 +74,12 @@ class Warehouse:
             for position, field in enumerate(table.schema, 1)
         ]
         return self.spark.sql(f"VALUES {', '.join(columns)}").toDF(
-            "table_name", "column_name", "column_position", "data_type", "is_primary_key", "is_required"
+            "table_name",
+            "column_name",
+            "column_position",
+            "data_type",
+            "is_primary_key",
+            "is_required",
         )
 
     def progress(self, counter: str, default: int) -> int:
@@ -97,7 +108,7 @@ class Warehouse:
             transaction.replace(table, rows)
 
     def replace(self, table: TableDefinition | str, rows: DataFrame) -> DataFrame:
-        """Put new rows, columns and keys in place of whatever has the name, and return the table."""
+        """Put new rows, columns and keys in place of whatever has the name; return the table."""
         with self.transaction() as transaction:
             return transaction.replace(table, rows)
 
@@ -173,7 +184,7 @@ class Warehouse:
         kind, location = self._catalog.locate(name)
         if kind == MANAGED:
             # Out of the database's own folder, the files are safe from a later DROP.
-            folder = _new_folder(name)
+            folder = _table_folder(name)
             files.move(self.spark, location, f"{self.root}/{folder}")
             return Entry(table, folder, ddl)
         if location.startswith(f"{self.root}/"):
@@ -204,7 +215,7 @@ class Transaction:
     def write(self, table: TableDefinition | str, rows: DataFrame) -> Entry:
         """Like ``replace``, but returns where the table was written."""
         table = _definition(table, rows)
-        entry = Entry(table, _new_folder(table.name))
+        entry = Entry(table, _table_folder(table.name))
         conform(rows, table).write.parquet(f"{self.warehouse.root}/{entry.folder}")
         # Judging the written files computes the rows once and rereads only the key columns.
         enforce_keys(table, self.warehouse.read(entry))
@@ -212,8 +223,10 @@ class Transaction:
         return entry
 
     def create_empty(self, table: TableDefinition) -> None:
-        entry = Entry(table, _new_folder(table.name))
-        files.create_text(self.warehouse.spark, f"{self.warehouse.root}/{entry.folder}/_SUCCESS", "")
+        entry = Entry(table, _table_folder(table.name))
+        files.create_text(
+            self.warehouse.spark, f"{self.warehouse.root}/{entry.folder}/_SUCCESS", ""
+        )
         self.put(entry)
 
     def create_view(self, table: TableDefinition, sql: str, parts: tuple[str, ...] = ()) -> None:
@@ -266,7 +279,7 @@ def _definition(table: TableDefinition | str, rows: DataFrame) -> TableDefinitio
     return TableDefinition(table, rows.schema.toNullable()) if isinstance(table, str) else table
 
 
-def _new_folder(name: str) -> str:
+def _table_folder(name: str) -> str:
     if not re.fullmatch("[a-z0-9_]+", name):
         raise ValueError(f"A table name is made of a to z, digits and underscores, not {name!r}.")
     return f"data/{name}-{uuid4().hex}"

@@ -1,7 +1,7 @@
 """A small site in which nearly every row is odd. All of it is made up for the tests."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -73,14 +73,28 @@ def write_odd_site(folder: Path, seed: int = 0) -> None:
     names = [*NAMES, *BRACKETED_NAMES, "a", None, None, "unused"]
     tags = [_odd_tag(chance, tag_id, name) for tag_id, name in enumerate(names, -1)]
     post_updates = [
-        update(n, _odd_post(chance, chance.choice(IDS[:20]), 0.004), chance.choice(ARRIVALS), n % 5 == 0)
+        update(
+            n,
+            _odd_post(chance, chance.choice(IDS[:20]), 0.004),
+            chance.choice(ARRIVALS),
+            n % 5 == 0,
+        )
         for n in range(120)
     ]
     tag_updates = [
-        update(n, _odd_tag(chance, chance.randrange(25), chance.choice(names + STRAY_TOKENS)), deleted=n % 4 == 0)
+        update(
+            n,
+            _odd_tag(chance, chance.randrange(25), chance.choice(names + STRAY_TOKENS)),
+            deleted=n % 4 == 0,
+        )
         for n in range(20)
     ]
-    tables = ((POSTS, posts), (TAGS, tags), (POST_UPDATES, post_updates), (TAG_UPDATES, tag_updates))
+    tables = (
+        (POSTS, posts),
+        (TAGS, tags),
+        (POST_UPDATES, post_updates),
+        (TAG_UPDATES, tag_updates),
+    )
     for table, records in tables:
         repeated = records + chance.choices(records[:8], k=len(records) // 3)
         write_table(folder, table, chance.sample(repeated, len(repeated)))
@@ -100,7 +114,9 @@ def _odd_post(chance: random.Random, post_id: int, damage: float) -> dict:
         view_count=chance.choice([None, 0, 1, 2**53 + 1]),
         owner_user_id=chance.choice([None, -1, 1, 1, 2, 3, 4, 5]),
         body=chance.choice(["", " ", "a\tb\r\n", "😀" * 70, "😀" * 70 + ".", "&lt;"]),
-        title=chance.choice(["", " "]).join(chance.choices(NAMES + BRACKETED_NAMES, k=chance.randrange(5))),
+        title=chance.choice(["", " "]).join(
+            chance.choices(NAMES + BRACKETED_NAMES, k=chance.randrange(5))
+        ),
         tags=_packed(chance),
         answer_count=chance.choice([None, 0, 1, 2]),
     )
@@ -112,7 +128,9 @@ def _odd_post(chance: random.Random, post_id: int, damage: float) -> dict:
 
 
 def _packed(chance: random.Random) -> str:
-    tokens = chance.choices(NAMES[:3] * 3 + NAMES + BRACKETED_NAMES + STRAY_TOKENS, k=chance.randrange(6))
+    tokens = chance.choices(
+        NAMES[:3] * 3 + NAMES + BRACKETED_NAMES + STRAY_TOKENS, k=chance.randrange(6)
+    )
     shape = chance.choice(["<{}>"] * 6 + ["<{}> ", "<<{}>>", "|{}|", "<{}"])
     return "".join(map(shape.format, tokens))
 

@@ -52,10 +52,18 @@ def answer(post_id: int, parent_id: int, **values) -> dict:
 
 
 def tag(tag_id: int, name: str | None, **values) -> dict:
-    return {"id": tag_id, "tag_name": name, "tag_count": 1, "excerpt_post_id": 1, "wiki_post_id": 1} | values
-
-
-def update(update_id: int, record: dict, arrived_at: datetime = day(2), deleted: bool = False) -> dict:
+    return {
+        "id": tag_id,
+        "tag_name": name,
+        "tag_count": 1,
+        "excerpt_post_id": 1,
+        "wiki_post_id": 1,
+    } | values
+
+
+def update(
+    update_id: int, record: dict, arrived_at: datetime = day(2), deleted: bool = False
+) -> dict:
     return {"update_id": update_id, "arrived_at": arrived_at, "is_deleted": deleted} | record
 
 
@@ -78,14 +86,21 @@ def xml_row(record: dict) -> str:
         for column, value in record.items()
         if value is not None
     }
-    attributes = "".join(f' {name}="{escape(text, _ATTRIBUTE_ESCAPES)}"' for name, text in texts.items())
+    attributes = "".join(
+        f' {name}="{escape(text, _ATTRIBUTE_ESCAPES)}"' for name, text in texts.items()
+    )
     return f"  <row{attributes} />"
 
 
 def xml_lines(root: str, records: Iterable[dict | str]) -> list[str]:
     """The lines of a file. A text among the records is taken as a line as it is."""
     rows = [record if isinstance(record, str) else xml_row(record) for record in records]
-    return ['\N{BYTE ORDER MARK}<?xml version="1.0" encoding="utf-8"?>', f"<{root}>", *rows, f"</{root}>"]
+    return [
+        '\N{BYTE ORDER MARK}<?xml version="1.0" encoding="utf-8"?>',
+        f"<{root}>",
+        *rows,
+        f"</{root}>",
+    ]
 
 
 def write_xml(path: Path, root: str, records: Iterable[dict | str]) -> str:

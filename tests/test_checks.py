@@ -11,7 +11,10 @@ from tests.support import assert_matches_sql, frame, physical_plan, post, rows_o
 
 
 def report(rows, *constraints, level=c.Level.WARNING):
-    return {row.constraint_name: row for row in run_check(rows, c.Check("Check", level, constraints)).collect()}
+    return {
+        row.constraint_name: row
+        for row in run_check(rows, c.Check("Check", level, constraints)).collect()
+    }
 
 
 @pytest.fixture
@@ -19,11 +22,20 @@ def numbers(spark):
     return spark.createDataFrame([(1,), (1,), (2,), (-3,), (None,)], "n long")
 
 
-EACH_KIND = (c.size(5), c.completeness("n", 0.8), c.unique("n"), c.non_negative("n"), c.allowed("n", ["1", 2, "x"]))
+EACH_KIND = (
+    c.size(5),
+    c.completeness("n", 0.8),
+    c.unique("n"),
+    c.non_negative("n"),
+    c.allowed("n", ["1", 2, "x"]),
+)
 
 
 def test_metrics_bounds_and_offending_rows(numbers):
-    outcomes = {n: (r.metric, r.constraint_status, r.offending_rows) for n, r in report(numbers, *EACH_KIND).items()}
+    outcomes = {
+        n: (r.metric, r.constraint_status, r.offending_rows)
+        for n, r in report(numbers, *EACH_KIND).items()
+    }
     assert outcomes == {
         "size": (5, "Success", None),
         "completeness(n)": (0.8, "Success", 1),
@@ -46,12 +58,17 @@ def test_one_failure_gives_the_whole_check_its_level(numbers):
     assert passing["size"].check_status == "Success"
     assert (failing["size"].check_status, failing["size"].constraint_message) == ("Error", "")
     assert failing["completeness(n)"].constraint_message == (
-        "Measured 0.8; at least 0.9 is required. A share of at least 0.9 of the rows should have a value."
+        "Measured 0.8; at least 0.9 is required."
+        " A share of at least 0.9 of the rows should have a value."
     )
 
 
 def test_any_assertion_or_condition_can_be_declared(numbers):
-    rows = report(numbers, c.size().asserting(lambda n: n < 5, "Too many."), c.satisfies("odd", "n % 2 != 0", 0.6))
+    rows = report(
+        numbers,
+        c.size().asserting(lambda n: n < 5, "Too many."),
+        c.satisfies("odd", "n % 2 != 0", 0.6),
+    )
     assert rows["size"].constraint_message == "Measured 5.0. Too many."
     assert (rows["odd"].metric, rows["odd"].constraint_status) == (0.6, "Success")
 
@@ -59,7 +76,9 @@ def test_any_assertion_or_condition_can_be_declared(numbers):
 def test_odd_names_and_values_are_taken_literally(spark):
     name, values = "a.b `c`", ["it's", "back\\slash", "${spark.app.name}", "line\nbreak", ""]
     rows = spark.createDataFrame([(value,) for value in [*values, "other"]], [name])
-    outcomes = report(rows, c.allowed(name, values), c.unique(name), c.typed(name, "bigint"), c.non_negative(name))
+    outcomes = report(
+        rows, c.allowed(name, values), c.unique(name), c.typed(name, "bigint"), c.non_negative(name)
+    )
     assert [row.offending_rows for row in outcomes.values()] == [1, 0, 6, 6]
 
 
@@ -69,7 +88,9 @@ def test_combined_uniqueness_ignores_rows_with_a_null(spark):
 
 
 def test_a_missing_status_counts_as_a_failure(spark):
-    stored = spark.createDataFrame([("Success",), ("Failure",), (None,)], "constraint_status string")
+    stored = spark.createDataFrame(
+        [("Success",), ("Failure",), (None,)], "constraint_status string"
+    )
     assert rows_of(failures(stored)) == [(None,), ("Failure",)]
 
 
@@ -100,4 +121,6 @@ def test_bad_rows_are_split_off_unchanged_with_their_reasons(spark, staging):
     split_off_bad_rows(frame(spark, POSTS, [sound, bad]), posts_check(), staging, "posts")
     assert rows_of(staging.read("posts")) == rows_of(frame(spark, POSTS, [sound]))
     reasons = "allowed(post_type_id),complete(body),non_negative(view_count)"
-    assert rows_of(staging.read("posts_quarantine")) == [(*frame(spark, POSTS, [bad]).first(), reasons)]
+    assert rows_of(staging.read("posts_quarantine")) == [
+        (*frame(spark, POSTS, [bad]).first(), reasons)
+    ]

@@ -18,7 +18,9 @@ def database(spark):
     return Database(spark, embedded_database_url(spark))
 
 
-def test_values_and_keys_arrive_and_a_second_export_replaces_them(spark, staging, warehouse, database, tmp_path):
+def test_values_and_keys_arrive_and_a_second_export_replaces_them(
+    spark, staging, warehouse, database, tmp_path
+):
     posts = [post(1, body="é😀\n" * 30_000, closed_date=day(3, microsecond=5)), answer(2**62, 99)]
     load_dump(write_dump(tmp_path / "dump", posts, [tag(1, "a")]), staging, warehouse, ANY_SIZE)
     export_site(warehouse, database)
@@ -62,4 +64,6 @@ def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(spark, databa
 def test_the_sample_dump_arrives_whole(spark, sample_site):
     staged = duck(sample_site).sql(LOAD_OUTCOME).select("table_name, staged_rows").fetchall()
     published = publish_to_external_database(spark, sample_site)
-    assert rows_of(published, "table_name", "published_rows") == sorted([*staged, ("check_results", 44)])
+    assert rows_of(published, "table_name", "published_rows") == sorted(
+        [*staged, ("check_results", 44)]
+    )

@@ -2,7 +2,12 @@ import random
 
 import pytest
 
-from askhouse.operators.graphs import cascade_broken_links, connected_components, follow_links, page_rank
+from askhouse.operators.graphs import (
+    cascade_broken_links,
+    connected_components,
+    follow_links,
+    page_rank,
+)
 from askhouse.sources.scratch import Scratch
 from tests.support import assert_same_rows, rows_of
 
@@ -31,7 +36,9 @@ def test_links_are_followed_to_any_depth_in_few_passes(spark, saved_tables):
     parents |= {n: n - 1 for n in range(1000, 2000)}
     parents |= {n: 2000 + (n + 1) % 64 for n in range(2000, 2100)}
     nodes = spark.createDataFrame(list(parents.items()), "id long, parent long")
-    assert rows_of(follow_links(nodes, "id", "parent")) == [walk(parents, node) for node in sorted(parents)]
+    assert rows_of(follow_links(nodes, "id", "parent")) == [
+        walk(parents, node) for node in sorted(parents)
+    ]
     assert len(saved_tables) < 16
 
 
@@ -41,7 +48,13 @@ def remove_in_waves(links):
         broken = {
             node: causes[0]
             for node in remaining
-            if (causes := [name for name, to in zip("ab", links[node]) if to is not None and to not in remaining])
+            if (
+                causes := [
+                    name
+                    for name, to in zip("ab", links[node])
+                    if to is not None and to not in remaining
+                ]
+            )
         }
         if not broken:
             return
@@ -58,12 +71,19 @@ def test_a_cascade_equals_removing_wave_by_wave(spark):
     chance, links = random.Random(2), {}
     for island in range(0, 4000, 20):
         for node in range(island, island + 19):
-            links[node] = [chance.choice([None, island + chance.randrange(20), node + 1]) for _ in "ab"]
+            links[node] = [
+                chance.choice([None, island + chance.randrange(20), node + 1]) for _ in "ab"
+            ]
     assert cascade(spark, links) == sorted(remove_in_waves(links))
 
 
 def test_a_cascade_down_a_long_chain_takes_few_passes(spark, saved_tables):
-    shapes = [lambda n: (n - 1, None), lambda n: (None, n - 1), lambda n: (n - 1, n - 1), lambda n: (n, n - 1)]
+    shapes = [
+        lambda n: (n - 1, None),
+        lambda n: (None, n - 1),
+        lambda n: (n - 1, n - 1),
+        lambda n: (n, n - 1),
+    ]
     links = {n: shapes[n % 4](n) for n in range(1, 600)}
     assert cascade(spark, links) == sorted(remove_in_waves(links))
     assert len(saved_tables) < 18
@@ -76,19 +96,27 @@ def test_nothing_falls_where_nodes_only_name_each_other(spark):
 def test_components_of_long_paths_and_random_graphs(spark, saved_tables):
     chance = random.Random(3)
     path = chance.sample(range(500), 500)
-    edges = list(zip(path, path[1:])) + [(chance.randrange(500, 900), chance.randrange(500, 900)) for _ in range(250)]
+    edges = list(zip(path, path[1:])) + [
+        (chance.randrange(500, 900), chance.randrange(500, 900)) for _ in range(250)
+    ]
     component = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
         merged = component[a] | component[b]
         component.update(dict.fromkeys(merged, merged))
     expected = [(node, min(members)) for node, members in component.items() if node != min(members)]
-    assert rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"))) == sorted(expected)
+    assert rows_of(
+        connected_components(spark.createDataFrame(edges, "a long, b long"))
+    ) == sorted(expected)
     assert len(saved_tables) < 26
 
 
 def test_page_rank_follows_weights_and_shares_out_dead_ends(spark):
     schema = "source long, target long, weight long"
-    ranks = page_rank(spark.createDataFrame([(1, 2, 3), (1, 3, 1)], schema), iterations=1, damping=0.5)
+    ranks = page_rank(
+        spark.createDataFrame([(1, 2, 3), (1, 3, 1)], schema), iterations=1, damping=0.5
+    )
     base = 0.5 / 3 + 0.5 * (2 / 3) / 3
-    assert_same_rows(ranks.collect(), [(1, base, 0), (2, base + 0.5 / 4, 3), (3, base + 0.5 / 12, 1)])
+    assert_same_rows(
+        ranks.collect(), [(1, base, 0), (2, base + 0.5 / 4, 3), (3, base + 0.5 / 12, 1)]
+    )
     assert page_rank(spark.createDataFrame([], schema), iterations=2, damping=0.5).isEmpty()

@@ -24,7 +24,9 @@ def skewed_facts(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_the_salted_join_equals_the_plain_join(spark, how):
     facts = skewed_facts(spark)
-    lookup = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (None, "d")], "key long, value string")
+    lookup = spark.createDataFrame(
+        [(7, "a"), (7, "b"), (4, "c"), (None, "d")], "key long, value string"
+    )
     with settings(spark, NO_BROADCAST):
         joined = lookup_join(facts, lookup, "key", how)
         assert "Broadcast" not in physical_plan(joined)
@@ -66,9 +68,10 @@ def test_the_token_join_equals_the_containment_test(spark, packed, names):
     assert "NestedLoop" not in physical_plan(joined) and "Cartesian" not in physical_plan(joined)
 
 
-@given(texts("aa😀%", 300), texts("aa😀%", 9))
+@given(texts("aa😀%", 40), texts("aa😀%", 9))
 @few_examples
 def test_substrings_are_found_wherever_they_first_occur(spark, titles, names):
+    titles = [title and title.rjust(row * 130, "-") for row, title in enumerate(titles)]
     rows = spark.createDataFrame(list(enumerate(titles)), "row int, title string")
     known = spark.createDataFrame([(name,) for name in names], "name string")
     expected = {

@@ -23,7 +23,9 @@ def contents(warehouse):
     return {name: rows_of(warehouse.table(name)) for name in warehouse.names() if "__" not in name}
 
 
-def test_a_sound_dump_is_published_with_its_keys_and_can_be_loaded_again(spark, dump, staging, warehouse):
+def test_a_sound_dump_is_published_with_its_keys_and_can_be_loaded_again(
+    spark, dump, staging, warehouse
+):
     assert load_dump(dump, staging, warehouse, ANY_SIZE).loaded
     first = contents(warehouse)
     assert first["posts"] == rows_of(frame(spark, POSTS, THREAD))
@@ -40,7 +42,9 @@ def test_a_full_size_dump_passes_the_default_bounds(spark, large_site):
     assert all(row.loaded and row.published_rows == row.staged_rows > 0 for row in outcome)
 
 
-def test_a_blocked_load_stores_its_report_and_changes_no_published_row(dump, staging, warehouse, tmp_path):
+def test_a_blocked_load_stores_its_report_and_changes_no_published_row(
+    dump, staging, warehouse, tmp_path
+):
     load_dump(dump, staging, warehouse, ANY_SIZE)
     before = contents(warehouse)
     worse = write_dump(tmp_path / "worse", [post(5), answer(6, 5)], [tag(1, "a", tag_count=-1)])
@@ -69,7 +73,9 @@ def test_foreign_keys_block_only_on_request(staging, warehouse, tmp_path):
     assert load_dump(orphaned, staging, warehouse, ANY_SIZE, resume=True).loaded
 
 
-def test_a_stopped_load_resumes_and_restages_only_what_changed(dump, staging, warehouse, tmp_path, monkeypatch):
+def test_a_stopped_load_resumes_and_restages_only_what_changed(
+    dump, staging, warehouse, tmp_path, monkeypatch
+):
     def stop_after_the_first(transaction, tables):
         transaction.replace(*tables[0])
         raise KeyboardInterrupt
@@ -92,7 +98,11 @@ def test_deliveries_are_upserted_into_a_loaded_site_once(dump, staging, warehous
     stale = answer(2, 1, score=-9, last_activity_date=None)
     write_xml(inbox / "day-9.xml", "posts", [post(1, score=9), stale, "cut", "cut", {"score": 1}])
     retagged = post(1, score=11, tags="<b><a>")
-    write_xml(inbox / "day-10.xml", "posts", [post(1, score=10), retagged, post(3, last_activity_date=day(5))])
+    write_xml(
+        inbox / "day-10.xml",
+        "posts",
+        [post(1, score=10), retagged, post(3, last_activity_date=day(5))],
+    )
     load_deliveries(warehouse, str(inbox))
     assert rows_of(warehouse.table("posts"), "id", "score") == [(1, 11), (2, 1), (3, 1)]
     assert rows_of(warehouse.table("posts_tags")) == [(1, 1, "a"), (1, 3, "b"), (3, 1, "a")]
@@ -105,7 +115,9 @@ def test_deliveries_are_upserted_into_a_loaded_site_once(dump, staging, warehous
     assert contents(warehouse) == once
 
 
-def test_the_command_line_reports_refusal_and_success(spark, dump, staging, warehouse, capsys, tmp_path):
+def test_the_command_line_reports_refusal_and_success(
+    spark, dump, staging, warehouse, capsys, tmp_path
+):
     load = ["load", dump, staging.root, warehouse.root]
     assert main(load) == 1
     assert "Posts Check: size" in capsys.readouterr().err

@@ -3,8 +3,6 @@
 import random
 from datetime import datetime
 
-import pytest
-
 from askhouse.functions.words import words
 from askhouse.model import POSTS, TAGS
 from askhouse.plans.predictions import (
@@ -35,7 +33,9 @@ def small_site(folder, posts, names="abc"):
 
 
 def test_words_skip_markup_and_keep_names_of_languages(spark):
-    texts = spark.createDataFrame([(None, '<p class="x">C++ &amp; C#, a < Été</p>')], "title string, body string")
+    texts = spark.createDataFrame(
+        [(None, '<p class="x">C++ &amp; C#, a < Été</p>')], "title string, body string"
+    )
     assert texts.select(words("title", "body")).first()[0] == ["c++", "c#", "a", "été"]
 
 
@@ -48,7 +48,8 @@ def test_suggested_tags_beat_the_commonest_tags(spark, sample_site):
                (SELECT count(*) FROM questions WHERE NOT {IS_OLD}),
                (SELECT count(*) FROM result JOIN labels USING (tag_name) WHERE id = post_id),
                (SELECT count(*) FROM labels WHERE NOT {IS_OLD} AND tag_name IN (
-                   SELECT tag_name FROM labels WHERE {IS_OLD} GROUP BY 1 ORDER BY -count(*) LIMIT 3))
+                   SELECT tag_name FROM labels WHERE {IS_OLD}
+                   GROUP BY 1 ORDER BY -count(*) LIMIT 3))
         FROM result""",
     )
     assert rows == different == 3 * questions
@@ -56,8 +57,15 @@ def test_suggested_tags_beat_the_commonest_tags(spark, sample_site):
 
 
 def test_a_new_question_is_judged_without_its_own_tags(spark, tmp_path):
-    training = [post(n, creation_date=OLD, title=title, tags=tags) for n, (title, tags) in enumerate([("x", "<a>")] * 3 + [("y", "<b>")] * 2)]
-    new = [post(8, title=None, body=None, tags="<c>"), post(9, title="Y?", tags="<a>"), post(7, creation_date=None)]
+    training = [
+        post(n, creation_date=OLD, title=title, tags=tags)
+        for n, (title, tags) in enumerate([("x", "<a>")] * 3 + [("y", "<b>")] * 2)
+    ]
+    new = [
+        post(8, title=None, body=None, tags="<c>"),
+        post(9, title="Y?", tags="<a>"),
+        post(7, creation_date=None),
+    ]
     suggested = predict_question_tags(spark, small_site(tmp_path, training + new + new))
     assert rows_of(suggested) == [(8, 1, "a"), (8, 2, "b"), (9, 1, "b"), (9, 2, "a")]
 
@@ -76,8 +84,13 @@ def test_acceptance_is_ranked_well_and_calibrated(spark, sample_site):
 
 
 def test_acceptance_falls_back_to_a_base_rate(spark, tmp_path):
-    posts = [post(1, creation_date=OLD), post(2, title=None, body=None, tags=None, accepted_answer_id=5)]
-    assert rows_of(predict_accepted_answer(spark, small_site(tmp_path, posts))) == [(2, True, 1 / 3)]
+    posts = [
+        post(1, creation_date=OLD),
+        post(2, title=None, body=None, tags=None, accepted_answer_id=5),
+    ]
+    assert rows_of(
+        predict_accepted_answer(spark, small_site(tmp_path, posts))
+    ) == [(2, True, 1 / 3)]
 
 
 def test_recommendations_beat_the_most_popular_tags(spark, large_site):
@@ -121,10 +134,19 @@ def test_topics_find_the_subject_that_has_no_tag(spark, tmp_path):
     chance = random.Random(0)
     subjects = {"<a>": "oven", "<b>": "gear", None: "moss"}
     posts = [
-        post(number, tags=tags, title=None, body=" ".join(stem + chance.choice("abcdefghij") + chance.choice("klmn") for _ in range(12)))
+        post(
+            number,
+            tags=tags,
+            title=None,
+            body=" ".join(
+                stem + chance.choice("abcdefghij") + chance.choice("klmn") for _ in range(12)
+            ),
+        )
         for number, (tags, stem) in enumerate(list(subjects.items()) * 150)
     ]
-    topics = question_topics(spark, small_site(tmp_path, [*posts, post(999, title=None, body=None)]), topics=3).collect()
+    topics = question_topics(
+        spark, small_site(tmp_path, [*posts, post(999, title=None, body=None)]), topics=3
+    ).collect()
     found = {topic.top_words[:4]: (topic.leading_tag, topic.is_uncovered) for topic in topics}
     assert found == {"oven": ("a", False), "gear": ("b", False), "moss": (None, True)}
     assert sum(topic.questions for topic in topics) == len(posts)

@@ -26,7 +26,9 @@ def columns_of(data_dir, *tables):
     connection = duck(data_dir)
     for table in tables:
         for column in connection.table(table).columns:
-            yield table, column, [value for value, in connection.sql(f"SELECT {column} FROM {table}").fetchall()]
+            yield table, column, [
+                value for value, in connection.sql(f"SELECT {column} FROM {table}").fetchall()
+            ]
 
 
 @pytest.fixture
@@ -44,7 +46,14 @@ def mixed_table(spark):
 
 
 def test_any_flat_table_can_be_profiled(mixed_table):
-    profile = rows_of(profiling.exact_profile(mixed_table), "column_name", "non_null", "distinct_values", "max_value", "min_length")
+    profile = rows_of(
+        profiling.exact_profile(mixed_table),
+        "column_name",
+        "non_null",
+        "distinct_values",
+        "max_value",
+        "min_length",
+    )
     assert profile == [
         ("as.text", 200, 200, None, 3),
         ("day", 200, 3, None, None),
@@ -149,12 +158,16 @@ def test_heavy_keys_are_found_within_their_bounds(spark, site):
     reported = {row[:2]: row[2] for row in profiles.heavy_keys(spark, site).collect()}
     assert {key for key, rows in truth.items() if rows >= 0.01 * len(posts)} <= reported.keys()
     for key, estimate in reported.items():
-        assert truth[key] >= 0.005 * len(posts) and abs(estimate - truth[key]) <= 0.0025 * len(posts)
+        assert truth[key] >= 0.005 * len(posts) and abs(
+            estimate - truth[key]
+        ) <= 0.0025 * len(posts)
 
 
 def test_a_heavy_value_is_found_among_many_values_per_row(spark):
     rows = spark.range(5000, numPartitions=7)
-    values = F.expr("transform(sequence(0, 59), n -> IF(n = 0 AND id % 100 = 0, 'heavy', concat(id, '-', n)))")
+    values = F.expr(
+        "transform(sequence(0, 59), n -> IF(n = 0 AND id % 100 = 0, 'heavy', concat(id, '-', n)))"
+    )
     [(_, value, estimate)] = rows_of(profiling.heavy_values(rows, {"key": values}, share=0.01))
     assert value == "heavy" and abs(estimate - 50) <= 12
 

@@ -33,13 +33,19 @@ def test_quantiles_are_exact(spark):
     values = [(name, value) for name, members in groups.items() for value in members]
     rows = spark.createDataFrame([*values, ("one", None), ("none", None)], "g string, v double")
     fractions = {"least": 0.0, "median": 0.5, "high": 0.9, "greatest": 1.0}
-    expected = [(name, *np.quantile(members, list(fractions.values())).tolist()) for name, members in groups.items()]
+    expected = [
+        (name, *np.quantile(members, list(fractions.values())).tolist())
+        for name, members in groups.items()
+    ]
     assert_same_rows(exact_quantiles(rows, "g", "v", fractions).collect(), expected)
 
 
 def events():
     chance = random.Random(0)
-    return [(n, n % 3, day(1) + timedelta(minutes=chance.randrange(400)), chance.random() < 0.1) for n in range(400)]
+    return [
+        (n, n % 3, day(1) + timedelta(minutes=chance.randrange(400)), chance.random() < 0.1)
+        for n in range(400)
+    ]
 
 
 EVENTS = "n long, key long, at timestamp_ntz, is_mark boolean"

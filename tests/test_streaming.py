@@ -26,7 +26,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def scrambled_feed(spark, odd_site, tmp_path):
-    """The feed in three batches that ignore the order of arrival and part copies from each other."""
+    """The feed in three batches that ignore the order of arrival and separate copies."""
     inbox = str(tmp_path / "inbox")
     read_table(spark, odd_site, POST_UPDATES).repartition(3).write.parquet(inbox)
     return read_feed(spark, inbox, max_files_per_batch=1)
@@ -73,7 +73,9 @@ def test_tag_counts(spark, odd_site, warehouse, folder, scrambled_feed):
 def test_daily_checks(odd_site, warehouse, folder, scrambled_feed):
     job = DailyChecks(warehouse, folder)
     run_with_a_stop(job, scrambled_feed)
-    assert_matches_sql(warehouse.table("daily_checks").drop("with_owner"), results_sql.DAILY_CHECKS, odd_site)
+    assert_matches_sql(
+        warehouse.table("daily_checks").drop("with_owner"), results_sql.DAILY_CHECKS, odd_site
+    )
     assert_matches_sql(job.set_aside.read(), results_sql.UPDATES_SET_ASIDE, odd_site)
 
 
@@ -88,6 +90,10 @@ def test_xml_ingest(spark, folder, tmp_path):
         write_xml(tmp_path / "inbox" / f"{number}.xml", "posts", [post(1), " <row Id=", post(1)])
     job = XmlIngest(spark, folder)
     assert job.staged.read().isEmpty()
-    run_with_a_stop(job, read_lines(spark.readStream.option("maxFilesPerTrigger", 1), str(tmp_path / "inbox")))
+    run_with_a_stop(
+        job, read_lines(spark.readStream.option("maxFilesPerTrigger", 1), str(tmp_path / "inbox"))
+    )
     assert rows_of(job.staged.read(), *POSTS.columns) == rows_of(frame(spark, POSTS, [post(1)] * 6))
-    assert rows_of(job.quarantine.read(), "file_id", "raw_line") == [(n, " <row Id=") for n in (1, 2, 3)]
+    assert rows_of(job.quarantine.read(), "file_id", "raw_line") == [
+        (n, " <row Id=") for n in (1, 2, 3)
+    ]

@@ -16,32 +16,61 @@ from tests.support import assert_matches_sql, day, frame, post, rows_of, update
 
 def merge(warehouse, *updates):
     with warehouse.transaction() as transaction:
-        merge_updates(transaction, posts_table(warehouse), frame(warehouse.spark, POST_UPDATES, updates), POST_RANK)
+        merge_updates(
+            transaction,
+            posts_table(warehouse),
+            frame(warehouse.spark, POST_UPDATES, updates),
+            POST_RANK,
+        )
     return rows_of(warehouse.table("posts"), "id", "score")
 
 
 def test_a_deletion_beats_older_versions_that_come_in_later_merges(spark, warehouse):
     warehouse.create(POSTS, frame(spark, POSTS, [post(1), post(2)]))
-    deletion, undated = update(5, post(1), deleted=True), update(6, post(2, score=6, last_activity_date=None))
+    deletion, undated = update(5, post(1), deleted=True), update(
+        6, post(2, score=6, last_activity_date=None)
+    )
     assert merge(warehouse, deletion, undated) == [(2, 1)]
     assert merge(warehouse, update(4, post(1, score=4)), deletion, undated) == [(2, 1)]
-    assert merge(warehouse, update(3, post(1, score=None, last_activity_date=day(2)))) == [(1, None), (2, 1)]
+    assert merge(
+        warehouse, update(3, post(1, score=None, last_activity_date=day(2)))
+    ) == [(1, None), (2, 1)]
     assert warehouse.table("posts").schema == POSTS.schema
 
 
 def test_loading_in_stages_gives_the_ledger_of_loading_at_once(spark, odd_site):
-    warehouse, feed = start_warehouse(spark, odd_site, POSTS), read_table(spark, odd_site, POST_UPDATES)
-    for through in (date(2023, 1, 1), date(2024, 1, 1), date(2024, 1, 1), date(2024, 1, 8), None, None):
+    warehouse, feed = start_warehouse(spark, odd_site, POSTS), read_table(
+        spark, odd_site, POST_UPDATES
+    )
+    for through in (
+        date(2023, 1, 1),
+        date(2024, 1, 1),
+        date(2024, 1, 1),
+        date(2024, 1, 8),
+        None,
+        None,
+    ):
         load_pending_days(warehouse, feed, through)
     ledger = warehouse.table(LEDGER)
     assert_matches_sql(ledger, LOAD_LEDGER, odd_site)
-    assert rows_of(warehouse.query("SELECT count(*), sum(score) FROM posts")) == [rows_of(ledger)[-1][-2:]]
-    held_back = warehouse.query("SELECT load_day, count(feed_row.id), count_if(reasons != '') FROM rejected_updates GROUP BY 1")
-    assert rows_of(held_back) == rows_of(ledger.where("NOT accepted"), "load_day", "updates", "bad_rows") != []
+    assert rows_of(
+        warehouse.query("SELECT count(*), sum(score) FROM posts")
+    ) == [rows_of(ledger)[-1][-2:]]
+    held_back = warehouse.query(
+        "SELECT load_day, count(feed_row.id), count_if(reasons != '')"
+        " FROM rejected_updates GROUP BY load_day"
+    )
+    assert rows_of(held_back) == rows_of(
+        ledger.where("NOT accepted"), "load_day", "updates", "bad_rows"
+    ) != []
 
 
 def test_a_running_check_needs_only_the_new_day(spark, warehouse):
-    check = c.Check("Feed", c.Level.ERROR, (c.size(3), c.unique("id"), c.unique("title", "score"), c.complete("title")))
+    check = c.Check(
+        "Feed",
+        c.Level.ERROR,
+        (c.size(3), c.unique("id"), c.unique("title", "score"), c.complete("title")),
+    )
     days = [[post(1), post(2)], [post(1, title=None), post(3), post(3)], [post(1), post(4)]]
     so_far = []
     for number, posts in enumerate(days, 1):
@@ -61,7 +90,9 @@ def test_only_months_that_really_change_are_rewritten(spark, staging):
     def files(month):
         return set(Path(staging.path(MONTHLY_POSTS.name), f"month={month}").iterdir())
 
-    stage_by_month(staging, frame(spark, POSTS, [written(n, n) for n in range(1, 6)] + [written(6, 5)]))
+    stage_by_month(
+        staging, frame(spark, POSTS, [written(n, n) for n in range(1, 6)] + [written(6, 5)])
+    )
     untouched = files("2020-01") | files("2020-02")
     updates = frame(
         spark,
@@ -90,7 +121,8 @@ def test_a_diff_tells_null_from_empty_and_reads_long_texts_to_the_end(spark):
     long, schema = "x" * 5000, "id long, text string, n long"
     old = [(1, None, None), (2, None, 1), (3, long + "a", 1), (4, long, 1), (5, None, None)]
     new = [(1, None, None), (2, "", 2), (3, long + "b", 1), (4, long, 1), (6, None, None)]
-    assert rows_of(diff_tables(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema), "id")) == [
+    loads = [spark.createDataFrame(rows, schema) for rows in (old, new)]
+    assert rows_of(diff_tables(*loads, "id")) == [
         (2, "changed", "text,n"),
         (3, "changed", "text"),
         (5, "removed", ""),

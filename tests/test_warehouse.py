@@ -28,7 +28,10 @@ def test_append_matches_by_name_and_refuses_unknown_columns(spark, warehouse):
     warehouse.append("t", spark.sql("SELECT 4 AS c, 3 AS a"))
     with pytest.raises(ValueError, match="no column d"):
         warehouse.append("t", spark.sql("SELECT 5 AS a, 6 AS d"))
-    assert rows_of(warehouse.table("t")) == rows_of(warehouse.query("FROM t")) == [(1, "x", 2), (3, None, 4)]
+    assert rows_of(warehouse.table("t")) == rows_of(warehouse.query("FROM t")) == [
+        (1, "x", 2),
+        (3, None, 4),
+    ]
 
 
 def test_replace_changes_the_schema_and_create_changes_nothing(spark, warehouse):
@@ -113,10 +116,14 @@ def test_what_statements_make_is_found_from_the_files_alone(spark, warehouse, tm
         "DROP TABLE dropped",
     ):
         warehouse.execute(statement)
-    assert [folder.split("/")[-1].split("-")[0] for folder in warehouse.unused_folders()] == ["dropped"]
+    assert [
+        folder.split("/")[-1].split("-")[0] for folder in warehouse.unused_folders()
+    ] == ["dropped"]
 
     # The catalog knows nothing of a copy in another place, just as in a later session.
-    later = Warehouse(spark.newSession(), str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy")))
+    later = Warehouse(
+        spark.newSession(), str(shutil.copytree(tmp_path / "warehouse", tmp_path / "copy"))
+    )
     assert sorted(later.names()) == ["made", "renamed", "total"]
     assert rows_of(later.table("total")) == [(50,)]
     assert rows_of(later.query("SELECT * FROM renamed WHERE a = :a", a=2)) == [(2, None)]
@@ -155,13 +162,17 @@ def test_attached_files_can_be_read_but_not_changed(spark, warehouse, staging):
 
 
 def patch(table, changes):
-    rows = table.warehouse.spark.createDataFrame(changes, "id long, text string, is_deleted boolean")
+    rows = table.warehouse.spark.createDataFrame(
+        changes, "id long, text string, is_deleted boolean"
+    )
     with table.warehouse.transaction() as transaction:
         table.apply(transaction, rows.coalesce(1))
 
 
 def test_small_changes_leave_a_large_table_unwritten(spark, warehouse):
-    warehouse.create(PAIRS, spark.range(20_000).withColumn("text", F.md5(F.col("id").cast("string"))))
+    warehouse.create(
+        PAIRS, spark.range(20_000).withColumn("text", F.md5(F.col("id").cast("string")))
+    )
     loaded = set(warehouse.table("pairs").inputFiles())
     table = PatchedTable(warehouse, PAIRS, ["id"])
     patch(table, [(0, None, True), (1, "first", False), (-1, "new", False)])

@@ -21,7 +21,8 @@ def scan(spark, folder, documents, layout):
 
 
 def test_children_keep_their_text_order_and_repeats(spark, tmp_path):
-    document = """\N{BYTE ORDER MARK}<?xml version="1.0"?><posts><!-- <row Id="0"/> --><rowset/><Row Id="9"/>
+    document = """\N{BYTE ORDER MARK}<?xml version="1.0"?><posts>
+      <!-- <row Id="0"/> --><rowset/><Row Id="9"/>
       <row
          Id='1'><Tag>b</Tag><Body> a &amp;lt; <![CDATA[<i>&amp;]]>
 </Body><Tag/><Tag>b</Tag>
@@ -52,7 +53,8 @@ def test_a_faulty_file_gives_no_rows_and_affects_no_other(spark, tmp_path):
 
 def test_the_general_reader_infers_plain_names_and_nested_types(spark, tmp_path):
     (tmp_path / "a.xml").write_text(
-        '<tags><row TagName=" a "\n Id="1"><Name>x</Name><Alias>p</Alias><Alias>q</Alias></row></tags>'
+        '<tags><row TagName=" a "\n Id="1"><Name>x</Name>'
+        '<Alias>p</Alias><Alias>q</Alias></row></tags>'
     )
     rows = read_xml(spark, str(tmp_path), "row")
     assert rows.columns == ["Alias", "Id", "Name", "TagName"]
@@ -60,7 +62,9 @@ def test_the_general_reader_infers_plain_names_and_nested_types(spark, tmp_path)
 
 
 def test_the_general_reader_follows_the_mode(spark, tmp_path):
-    (tmp_path / "a.xml").write_text("<r><row><N>1</N></row><row><N>x</N></row><row><N>3</N></row></r>")
+    (tmp_path / "a.xml").write_text(
+        "<r><row><N>1</N></row><row><N>x</N></row><row><N>3</N></row></r>"
+    )
     assert rows_of(read_xml(spark, str(tmp_path), "row", "N long", "DROPMALFORMED")) == [(1,), (3,)]
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_xml(spark, str(tmp_path), "row", "N long").collect()
@@ -86,7 +90,13 @@ def texts(row, name):
 
 
 def test_exported_attributes_match_a_dom_parser(spark, sample_site):
-    kinds = {"Id": int, "PostTypeId": int, "CreationDate": datetime.fromisoformat, "Score": int, "Title": str}
+    kinds = {
+        "Id": int,
+        "PostTypeId": int,
+        "CreationDate": datetime.fromisoformat,
+        "Score": int,
+        "Title": str,
+    }
     expected = [
         (file_id, *[attribute(row, name, convert) for name, convert in kinds.items()])
         for file_id, row in exported_rows(sample_site)
@@ -100,5 +110,7 @@ def test_exported_children_match_a_dom_parser(spark, sample_site):
         owner, tags = row.getElementsByTagName("Owner").item(0), texts(row, "Tag")
         body = next(iter(texts(row, "Body")), None)
         of_owner = attribute(owner, "UserId", int), attribute(owner, "DisplayName")
-        expected.append((file_id, attribute(row, "Id", int), body, *of_owner, len(tags), ",".join(tags)))
+        expected.append(
+            (file_id, attribute(row, "Id", int), body, *of_owner, len(tags), ",".join(tags))
+        )
     assert_same_rows(xml_nested_elements(spark, sample_site).collect(), expected)

@@ -11,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from askhouse.definitions import XmlField, XmlLayout
 from askhouse.model import POSTS, POSTS_XML, TAGS_XML
 from askhouse.plans.ingest import stage_whole_files
+from askhouse.sources import files
 from askhouse.sources.archive import restore_lines
 from askhouse.sources.xml_lines import (
     attribute_values,
@@ -23,6 +24,8 @@ from askhouse.sources.xml_lines import (
 from tests.odd_site import MALFORMED_LINES
 from tests.support import frame, physical_plan, post, rows_of, settings, tag, write_xml, xml_lines
 
+ARCHIVE = "file_id long, line_no long, line_text string"
+
 
 def numbered(spark, lines):
     return spark.createDataFrame(list(enumerate(lines, 1)), "line_no long, line_text string")
@@ -84,10 +87,28 @@ def test_unusual_but_well_formed_records_are_read(spark):
     ]
 
 
-FRAGMENTS = ["<row", "<row ", ' A="1"', " B='&lt;'", ' A="&"', "/>", "/>", ">", "</row>", "<x/>", " ", '"', "t"]
-
-
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=5).map("".join), min_size=100, max_size=300))
+FRAGMENTS = [
+    "<row",
+    "<row ",
+    ' A="1"',
+    " B='&lt;'",
+    ' A="&"',
+    "/>",
+    "/>",
+    ">",
+    "</row>",
+    "<x/>",
+    " ",
+    '"',
+    "t",
+]
+
+
+@given(
+    st.lists(
+        st.lists(st.sampled_from(FRAGMENTS), max_size=5).map("".join), min_size=100, max_size=300
+    )
+)
 @examples(max_examples=5, deadline=None, database=None, derandomize=True)
 def test_lines_are_judged_like_a_standard_parser_judges_them(spark, endings):
     lines = ['<row Z="z"' + ending for ending in endings]
@@ -166,24 +187,26 @@ def test_filters_do_not_repeat_the_parsing(spark, tmp_path, mode):
     assert "Python" not in plan
 
 
-def test_restored_pieces_make_up_the_archived_file(spark, tmp_path):
-    lines = [(7, n, f"line {n}") for n in range(200, 0, -1)] + [(8, 1, ""), (8, 2, " x ")]
-    restore_lines(spark.createDataFrame(lines, "file_id long, line_no long, line_text string"), str(tmp_path / "out"))
-
-    def pieces(file_id):
-        return [path.read_text() for path in sorted(tmp_path.glob(f"out/file_id={file_id}/part-*"))]
-
-    assert len(pieces(7)) > 1
-    assert "".join(pieces(7)) == "".join(f"line {n}\n" for n in range(1, 201))
-    assert "".join(pieces(8)) == "\n x \n"
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_restored_pieces_make_up_the_archived_files(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    archived = [(-7, n, f"line {n}") for n in range(200, 0, -1)] + [(8, 1, ""), (8, 2, " é\r ")]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        folder = restore_lines(spark.createDataFrame(archived, ARCHIVE), str(tmp_path / "restored"))
+    lines = read_lines(spark.read, folder).select(file_number(), line_position(), "line_text")
+    restored = sorted(lines.collect())
+    assert len({position.file_path for _, position, _ in restored}) > 2
+    assert [(f, text) for f, _, text in restored] == [(f, text) for f, _, text in sorted(archived)]
 
 
 def test_no_record_of_a_rejected_file_is_staged(spark, staging):
-    files = {1: [post(1), post(1)], 2: [post(2), "cut", post(3), "<row"], 3: []}
-    lines = spark.createDataFrame(
-        [(f, n, line) for f, records in files.items() for n, line in enumerate(xml_lines("posts", records), 1)],
-        "file_id long, line_no long, line_text string",
-    )
-    verdicts = stage_whole_files(lines, POSTS_XML, staging, "posts")
+    deliveries = {1: [post(1), post(1)], 2: [post(2), "cut", post(3), "<row"], 3: []}
+    lines = [
+        (file_id, line_no, line)
+        for file_id, records in deliveries.items()
+        for line_no, line in enumerate(xml_lines("posts", records), 1)
+    ]
+    verdicts = stage_whole_files(spark.createDataFrame(lines, ARCHIVE), POSTS_XML, staging, "posts")
     assert rows_of(verdicts) == [(1, 2, None, True, 2), (2, 4, 4, False, 0), (3, 0, None, True, 0)]
-    assert rows_of(staging.read(POSTS)) == rows_of(frame(spark, POSTS, files[1]))
+    assert rows_of(staging.read(POSTS)) == rows_of(frame(spark, POSTS, deliveries[1]))
