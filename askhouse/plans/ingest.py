@@ -117,10 +117,9 @@ def xml_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the tags dump without a declared schema, under the names and types found in it."""
-    with restored_dump(spark, data_dir, [TAGS_FILE]) as dump:
-        tags = read_dump(spark, f"{dump}/{TAGS_FILE}", XmlLayout(root_tags=TAGS_XML.root_tags))
-        return StagingArea.new(spark).write(TAGS.name, tags)
+    """Read the tags dump without a declared schema, under the names and types found in it."""
+    folder = restore_records(read_table(spark, data_dir, TAGS_ARCHIVE), new_folder(spark, "xml"))
+    return read_dump(spark, folder, XmlLayout(root_tags=TAGS_XML.root_tags))
 
 
 def xml_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
