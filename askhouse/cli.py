@@ -1,12 +1,13 @@
-"""The command line. It exits with status 1 if a load is refused."""
+"""The command line. It exits with status 1 if a load or a statement is refused."""
 
 import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from askhouse.model import POST_UPDATES
@@ -22,7 +23,7 @@ from askhouse.plans.suites import FULL_SIZE, MinimumRows
 from askhouse.session import start_session
 from askhouse.sources.jdbc import Database
 from askhouse.sources.staging import StagingArea
-from askhouse.warehouse import Warehouse
+from askhouse.warehouse import TableNotFound, Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = arguments.command(start_session(), arguments)
-    except (LoadBlocked, KeyViolation) as refusal:
+    except (LoadBlocked, KeyViolation, TableNotFound, AnalysisException) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     if result is not None and arguments.output:
@@ -128,7 +129,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--foreign-keys", action="store_true", help="refuse rows without a parent")
     add("deliveries", _deliveries, "folder", "warehouse", shows=False)
     updates = add("updates", _updates, "feed", "warehouse")
-    updates.add_argument("--through", type=date.fromisoformat, help="the last complete day")
+    updates.add_argument(
+        "--through",
+        type=date.fromisoformat,
+        default=date.today() - timedelta(days=1),
+        help="the last day whose updates have all arrived (default: yesterday)",
+    )
     add("sql", _sql, "warehouse", "statement")
     add("export", _export, "warehouse", "url", shows=False)
     add("top-tags", _top_tags, "dump")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from askhouse.operators.joins import lookup_join
 from askhouse.session import side_by_side
-from askhouse.sources.scratch import Scratch
+from askhouse.sources.scratch import Scratch, materialize
 
 # Pretend that every feature was seen this many more times without the label.
 _SMOOTHING = 2
@@ -29,23 +29,23 @@ def learn_associations(examples: DataFrame, least_strength: float) -> Associatio
     links than ``least_strength`` are noise and no part of the model. A feature that occurs
     everywhere thus has no rules, and none has more than labels per example / ``least_strength``.
     """
-    scratch = Scratch(examples.sparkSession, "associations")
-    examples, total = scratch.save_and_measure(examples, F.count("*"))
-    by_feature = examples.select(F.explode("features").alias("feature"), "labels")
-    label = F.explode("labels").alias("label")
-    together = by_feature.select("feature", label).groupBy("feature", "label").count()
-    priors, occurrences, together = side_by_side(
-        scratch.spark,
-        lambda: scratch.save(
-            examples.select(label).groupBy("label").agg((F.count("*") / total).alias("prior"))
-        ),
-        lambda: scratch.save(by_feature.groupBy("feature").agg(F.count("*").alias("occurrences"))),
-        lambda: scratch.save(together.where(F.col("count") >= _LEAST_EXAMPLES)),
-    )
+    feature, label = F.explode("features").alias("feature"), F.explode("labels").alias("label")
     strength = F.expr(f"(count - occurrences * prior) / (occurrences + {_SMOOTHING})")
-    rules = (
-        lookup_join(lookup_join(together, occurrences, "feature"), priors, "label")
-        .select("feature", "label", strength.alias("strength"))
-        .where(F.col("strength") >= least_strength)
-    )
-    return Associations(scratch.save(rules), priors)
+    with Scratch(examples.sparkSession, "counts") as scratch:
+        examples, total = scratch.save_and_count(examples)
+        shares = examples.select(label).groupBy("label").agg((F.count("*") / total).alias("prior"))
+        uses = examples.select(feature).groupBy("feature").agg(F.count("*").alias("occurrences"))
+        both = examples.select(feature, "labels").select("feature", label)
+        both = both.groupBy("feature", "label").count().where(F.col("count") >= _LEAST_EXAMPLES)
+        priors, occurrences, together = side_by_side(
+            scratch.spark,
+            lambda: materialize(shares, "priors"),
+            lambda: scratch.save(uses),
+            lambda: scratch.save(both),
+        )
+        rules = (
+            lookup_join(lookup_join(together, occurrences, "feature"), priors, "label")
+            .select("feature", "label", strength.alias("strength"))
+            .where(F.col("strength") >= least_strength)
+        )
+        return Associations(materialize(rules, "rules"), priors)

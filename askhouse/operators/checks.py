@@ -34,7 +34,7 @@ def run_check(rows: DataFrame, check: Check, by: Sequence[str] = ()) -> DataFram
     Besides ``SUMMARY_COLUMNS`` the report has ``metric``, ``required``, ``offending_rows`` and
     ``row_count``. A share of no rows is null and fails.
     """
-    return judge(tally(rows, check, by), check, by)
+    return report_on(tally(rows, check, by), check, by)
 
 
 def tally(rows: DataFrame, check: Check, by: Sequence[str] = ()) -> DataFrame:
@@ -74,11 +74,11 @@ def add_tallies(tallies: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFra
     return stacked.groupBy(*by).agg(*[F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in counts])
 
 
-def judge(tallies: DataFrame, check: Check, by: Sequence[str] = ()) -> DataFrame:
+def report_on(tallies: DataFrame, check: Check, by: Sequence[str] = ()) -> DataFrame:
     """Turn the counts of ``tally`` into the report of ``run_check``."""
     outcomes = [_outcome(index, constraint) for index, constraint in enumerate(check.constraints)]
     all_passed = "forall(_outcomes, outcome -> outcome.passed)"
-    measured = "coalesce(CAST(metric AS STRING), 'nothing, as there are no rows to judge')"
+    measured = "coalesce(CAST(metric AS STRING), 'nothing, as there are no rows to measure')"
     bound = "coalesce(concat('; at least ', CAST(required AS STRING), ' is required'), '')"
     return (
         tallies.withColumn("_outcomes", F.array(*outcomes))
@@ -102,8 +102,9 @@ def judge(tallies: DataFrame, check: Check, by: Sequence[str] = ()) -> DataFrame
 
 
 def _outcome(index: int, constraint: Constraint) -> Column:
-    judged = f"keyed_{index}" if constraint.kind == UNIQUE else "row_count"
-    metric, offending = f"try_divide(passing_{index}, {judged})", f"{judged} - passing_{index}"
+    considered = f"keyed_{index}" if constraint.kind == UNIQUE else "row_count"
+    metric = f"try_divide(passing_{index}, {considered})"
+    offending = f"{considered} - passing_{index}"
     if constraint.kind == SIZE:
         metric, offending = "CAST(row_count AS DOUBLE)", "CAST(NULL AS BIGINT)"
     if constraint.assertion:

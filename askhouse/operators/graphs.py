@@ -1,15 +1,15 @@
 """Iterative algorithms on tables of links.
 
 Every pass writes its state to the shared scratch folder, so plans stay short and a lost executor
-costs one pass at most. Only counts are brought back to decide when to stop.
+costs one pass at most. Only counts are brought back, to decide when to stop.
 """
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askhouse.functions.sql import quoted
 from askhouse.operators.joins import SALT, Salting, lookup_join, shuffle_partitions, union_all
 from askhouse.sources.scratch import Scratch, materialize
 
@@ -23,55 +23,49 @@ def follow_links(nodes: DataFrame, key: str, link: str) -> DataFrame:
     reaches one whose link names no node; ``root_id`` is that node and ``depth`` the steps to it.
     A walk that never ends is a ``loop``, with nulls for both.
 
-    Each pass doubles the distance that unfinished nodes have covered, so a chain of n nodes takes
-    about log n passes. When a pass finishes no node, only loops are left.
+    Each pass doubles the distance that open walks have covered, so a chain of n nodes takes about
+    log n passes. When a pass ends no walk, only loops are left.
     """
     is_open = F.col("outcome").isNull()
-    # A node's state: the target that lies ``depth`` steps ahead, the node just before that, and
-    # the outcome once the target is the end.
-    start = nodes.select(
-        key,
-        F.col(key).alias("last_node"),
-        F.coalesce(link, key).alias("target"),
-        F.col(link).isNotNull().cast("bigint").alias("depth"),
-        F.when(F.col(link).isNull(), "rooted").alias("outcome"),
-    )
     scratch = Scratch(nodes.sparkSession, "walks")
-    start = scratch.save(start)
-    first, open_nodes = scratch.save_and_measure(
-        _jump(start.where(is_open), start, key), F.count_if(is_open)
-    )
-    finished = [start.where(~is_open), first.where(~is_open)]
-    # Most nodes are done after one step. The passes need just the others and where they point.
-    targets = first.where(is_open).select(F.col("target").alias(key)).distinct()
-    ends = scratch.save(union_all(finished).join(targets, key, "left_semi"))
-    deep = first.where(is_open)
-    while open_nodes:
-        moved = _jump(deep.where(is_open), deep.unionByName(ends), key)
-        deep, still_open = scratch.save_and_measure(
-            deep.where(~is_open).unionByName(moved), F.count_if(is_open)
+    # A walk has got to the target, ``depth`` steps from its node, by way of ``last_node``.
+    walks = scratch.save(
+        nodes.select(
+            F.col(key).alias("node"),
+            F.col(key).alias("last_node"),
+            F.coalesce(link, key).alias("target"),
+            F.col(link).isNotNull().cast("bigint").alias("depth"),
+            F.when(F.col(link).isNull(), "rooted").alias("outcome"),
         )
-        if still_open == open_nodes:
-            break
-        open_nodes = still_open
-    return union_all([*finished, deep]).select(
-        key,
+    )
+    stepped, open_walks = scratch.save_and_count(_jump(walks.where(is_open), walks), is_open)
+    short, long = walks.unionByName(stepped).where(~is_open), stepped.where(is_open)
+    # Most walks end after one step. The passes need only the others, and those they lead to.
+    targets = long.select(F.col("target").alias("node")).distinct()
+    ends = scratch.save(short.join(targets, "node", "left_semi"))
+    open_before = None
+    while open_walks not in (0, open_before):
+        open_before = open_walks
+        moved = _jump(long.where(is_open), long.unionByName(ends))
+        long, open_walks = scratch.save_and_count(moved.unionByName(long.where(~is_open)), is_open)
+    return short.unionByName(long).select(
+        F.col("node").alias(key),
         F.coalesce("outcome", F.lit("loop")).alias("outcome"),
         F.when(~is_open, F.col("target")).alias("root_id"),
         F.when(~is_open, F.col("depth")).cast("int").alias("depth"),
     )
 
 
-def _jump(walkers: DataFrame, states: DataFrame, key: str) -> DataFrame:
-    """Move each walker on to its target's target, or one step back if its target is missing."""
-    state = F.struct("last_node", "target", "depth", "outcome")
-    ahead = states.select(F.col(key).alias("target"), state.alias("next"))
-    return lookup_join(walkers, ahead, "target", "left").selectExpr(
-        key,
-        "next.last_node",
-        "IF(next IS NULL, last_node, next.target) AS target",
-        "depth + IF(next IS NULL, -1, next.depth) AS depth",
-        "IF(next IS NULL, 'orphaned', next.outcome) AS outcome",
+def _jump(open_walks: DataFrame, walks: DataFrame) -> DataFrame:
+    """Extend each open walk by that of its target, or end it a step back if there is none."""
+    onward = F.struct("last_node", "target", "depth", "outcome").alias("onward")
+    ahead = walks.select(F.col("node").alias("target"), onward)
+    return lookup_join(open_walks, ahead, "target", "left").selectExpr(
+        "node",
+        "onward.last_node",
+        "IF(onward IS NULL, last_node, onward.target) AS target",
+        "depth + IF(onward IS NULL, -1, onward.depth) AS depth",
+        "IF(onward IS NULL, 'orphaned', onward.outcome) AS outcome",
     )
 
 
@@ -81,51 +75,40 @@ def cascade_broken_links(nodes: DataFrame, key: str, links: Sequence[str]) -> Da
     ``nodes`` has one row for each key. ``wave``, from 1, is when a node falls, which is its
     distance to a missing node. ``cause`` is the first of ``links`` that is broken by then.
 
-    A node keeps its best distance so far and the leads that could still improve it. A lead skips
-    over any node that has just one lead itself, so chains shorten by half in each pass while the
-    number of leads never grows. Nodes that are known to be safe leave the state.
+    A node keeps its ``best`` distance so far and the ``leads`` that could still improve it. A lead
+    skips over any node that has just one lead itself, so chains shorten by half in each pass while
+    the number of leads never grows. Nodes that are known to be safe leave the state.
     """
-    leads = F.array(
-        *[
-            F.struct(
-                F.col(link).alias("target"),
-                F.lit(1).cast("bigint").alias("steps"),
-                F.lit(via).alias("via"),
-            )
-            for via, link in enumerate(links)
-        ]
+    first_leads = ", ".join(
+        f"struct({quoted(link)} AS target, 1L AS steps, {via} AS via)"
+        for via, link in enumerate(links)
     )
+    leads = F.expr(f"filter(array({first_leads}), lead -> lead.target IS NOT NULL)")
     with Scratch(nodes.sparkSession, "cascade") as scratch:
-        nodes = scratch.save(nodes.select(key, *links))
-        edges = nodes.select(key, F.inline(leads)).where("target IS NOT NULL")
-        named = edges.select(F.col("target").alias(key)).distinct()
-        missing = named.join(nodes, key, "left_anti").selectExpr(
-            key, "struct(0L AS steps, 0 AS via) AS best"
-        )
-        linking = nodes.select(
-            key, F.filter(leads, lambda lead: lead.target.isNotNull()).alias("leads")
-        )
-        state, improved = scratch.save_and_measure(
-            union_all([missing, linking.where("size(leads) > 0")]), F.count("best")
-        )
+        present = scratch.save(nodes.select(F.col(key).alias("node"), leads.alias("leads")))
+        named = present.select(F.explode("leads.target").alias("node")).distinct()
+        missing = named.join(present, "node", "left_anti")
+        start = [
+            missing.withColumn("best", F.expr("struct(0L AS steps, 0 AS via)")),
+            present.where("array_size(leads) > 0"),
+        ]
+        state, improved = scratch.save_and_count(union_all(start), F.col("best").isNotNull())
         while improved:
-            state, improved = scratch.save_and_measure(_relax(state, key), F.count_if("improved"))
+            state, improved = scratch.save_and_count(_follow_leads(state), F.col("improved"))
         fallen = state.where("best.steps > 0").select(
-            key,
+            F.col("node").alias(key),
             F.col("best.steps").cast("int").alias("wave"),
             F.get(F.lit(list(links)), F.col("best.via")).alias("cause"),
         )
         return materialize(fallen, "fallen")
 
 
-def _relax(state: DataFrame, key: str) -> DataFrame:
+def _follow_leads(state: DataFrame) -> DataFrame:
     """One pass of ``cascade_broken_links``. ``leads`` is null where a node has none left."""
-    following = state.select(key, "best", F.inline("leads"))
-    ahead = state.selectExpr(
-        f"{key} AS target", "best.steps AS steps_ahead", "leads AS leads_ahead"
-    )
+    following = state.select("node", "best", F.inline("leads"))
+    ahead = state.selectExpr("node AS target", "best.steps AS steps_ahead", "leads AS leads_ahead")
     followed = lookup_join(following, ahead, "target", "left").selectExpr(
-        key,
+        "node",
         "best",
         "IF(steps_ahead IS NULL, NULL, struct(steps + steps_ahead AS steps, via)) AS offer",
         """CASE WHEN array_size(leads_ahead) > 1 THEN struct(target, steps, via)
@@ -133,25 +116,27 @@ def _relax(state: DataFrame, key: str) -> DataFrame:
                     leads_ahead[0].target AS target, steps + leads_ahead[0].steps AS steps, via)
            END AS lead""",
     )
-    relaxed = (
-        followed.groupBy(key)
+    # Of the leads to one target the shortest is kept, unless it can't match the best distance.
+    worth_keeping = """filter(found, (lead, index) -> lead.target != node
+        AND NOT (lead.target <=> get(found, index - 1).target)
+        AND (best IS NULL OR lead.steps <= best.steps))"""
+    advanced = (
+        followed.groupBy("node")
         .agg(
             F.min("best").alias("earlier"),
             F.min(F.least("best", "offer")).alias("best"),
             F.sort_array(F.collect_list("lead")).alias("found"),
         )
+        .withColumn("leads", F.expr(worth_keeping))
         .selectExpr(
-            key,
+            "node",
             "best",
             "NOT (best <=> earlier) AS improved",
-            f"""filter(found, (lead, index) -> lead.target != {key}
-                   AND NOT (lead.target <=> get(found, index - 1).target)
-                   AND (best IS NULL OR lead.steps <= best.steps)) AS leads""",
+            "IF(array_size(leads) > 0, leads, NULL) AS leads",
         )
-        .withColumn("leads", F.when(F.array_size("leads") > 0, F.col("leads")))
         .where("best IS NOT NULL OR leads IS NOT NULL")
     )
-    return union_all([relaxed, state.where("leads IS NULL").select(key, "best")])
+    return union_all([advanced, state.where("leads IS NULL").select("node", "best")])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -163,32 +148,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
     with Scratch(edges.sparkSession, "stars") as scratch:
-        edges, moved = scratch.save_and_measure(
-            edges.select(*ends).where("high > low"), F.count("*")
-        )
-        while moved:
-            # Large star: hang each edge on the least lower neighbour of its low end.
-            lowered = lookup_join(edges, _least_below(edges, "low"), "low", "left").selectExpr(
-                "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
-            )
-            edges, lowerings = _save_edges(scratch, lowered)
-            # Small star: hang a node's other lower neighbours on its least one.
-            merged = lookup_join(edges, _least_below(edges, "high"), "high").selectExpr(
-                "IF(low = least, high, low) AS high", "least AS low", "low != least AS moved"
-            )
-            edges, mergers = _save_edges(scratch, merged)
-            moved = lowerings + mergers
-        return materialize(edges.toDF("node", "component"), "components")
+        edges, moves = scratch.save_and_count(edges.select(*ends).where("high > low"))
+        while moves:
+            moves = 0
+            for pull in (_large_star, _small_star):
+                pulled = pull(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+                edges, moved = scratch.save_and_count(pulled, F.col("moved"))
+                moves += moved
+        return materialize(edges.selectExpr("high AS node", "low AS component"), "components")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang each edge on the least lower neighbour of its low end."""
+    return lookup_join(edges, _least_below(edges, "low"), "low", "left").selectExpr(
+        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+    )
 
 
-def _least_below(edges: DataFrame, as_end: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(as_end, "least")
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang each node's other lower neighbours on its least one."""
+    return lookup_join(edges, _least_below(edges, "high"), "high").selectExpr(
+        "IF(low = least, high, low) AS high", "least AS low", "low != least AS moved"
+    )
 
 
-def _save_edges(scratch: Scratch, edges: DataFrame) -> tuple[DataFrame, int]:
-    different = edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-    saved, moved = scratch.save_and_measure(different, F.count_if("moved"))
-    return saved.drop("moved"), moved
+def _least_below(edges: DataFrame, as_end: str) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low")).toDF(as_end, "least")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -202,48 +187,40 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     spark = edges.sparkSession
     with Scratch(spark, "ranks") as scratch:
-        edges, edge_count = scratch.save_and_measure(edges, F.count("*"))
+        edges, edge_count = scratch.save_and_count(edges.withColumnRenamed("source", "node"))
+        nodes, node_count = scratch.save_and_count(_node_weights(edges))
         partitions = min(shuffle_partitions(spark), 1 + edge_count // _LEAST_EDGES_PER_TASK)
-        both_ends = edges.selectExpr(
-            "inline(array(struct(source AS node, weight AS outgoing, 0L AS incoming),"
-            " struct(target AS node, 0L AS outgoing, weight AS incoming)))"
-        )
-        nodes, node_count = scratch.save_and_measure(
-            both_ends.groupBy("node").agg(
-                *[F.sum(end).alias(end) for end in ("outgoing", "incoming")]
-            ),
-            F.count("*"),
-        )
-        salting = Salting.detect(edges, "source")
-        senders = salting.replicate(nodes.select(F.col("node").alias("source"), "outgoing"))
+        salting = Salting.detect(edges, "node")
+        share = damping * F.col("weight") / F.col("outgoing")
         # Laid out for the join once, so that the passes shuffle ranks but not edges.
         links = (
             salting.spread(edges)
-            .repartition(partitions, "source", SALT)
-            .join(senders, ["source", SALT])
-            .select(
-                "source",
-                SALT,
-                "target",
-                (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-            )
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            .repartition(partitions, "node", SALT)
+            .join(salting.replicate(nodes), ["node", SALT])
+            .select("node", SALT, "target", share.alias("share"))
+            .persist()
         )
-        received = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("received"))
-        base = 1 / max(node_count, 1)
+        along_edges = F.coalesce("received", F.lit(0.0))
+        received, unclaimed = nodes.select("node", F.lit(0.0).alias("received")), 1.0
         try:
-            for _ in range(iterations):
-                rank = F.coalesce("received", F.lit(0.0)) + base
+            for _ in range(iterations if node_count else 0):
+                rank = along_edges + unclaimed / node_count
                 passed_on = (
-                    links.join(salting.replicate(received), ["source", SALT], "left")
-                    .groupBy("target")
-                    .agg(F.sum(rank * F.col("share")))
-                    .toDF("source", "received")
+                    links.join(salting.replicate(received), ["node", SALT], "left")
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(F.sum(rank * F.col("share")).alias("received"))
                 )
                 received, total = scratch.save_and_measure(passed_on, F.sum("received"))
-                base = (1 - (total or 0)) / max(node_count, 1)
+                unclaimed = 1 - total
         finally:
             links.unpersist()
-        ranked = nodes.join(received.withColumnRenamed("source", "node"), "node", "left")
-        rank = F.coalesce("received", F.lit(0.0)) + base
-        return materialize(ranked.select("node", rank.alias("rank"), "incoming"), "page-rank")
+        rank = along_edges + unclaimed / max(node_count, 1)
+        ranked = nodes.join(received, "node", "left").select("node", rank.alias("rank"), "incoming")
+        return materialize(ranked, "page-rank")
+
+
+def _node_weights(edges: DataFrame) -> DataFrame:
+    sent = edges.selectExpr("node", "weight AS outgoing", "0 AS incoming")
+    got = edges.selectExpr("target AS node", "0 AS outgoing", "weight AS incoming")
+    totals = [F.sum(name).alias(name) for name in ("outgoing", "incoming")]
+    return sent.unionByName(got).groupBy("node").agg(*totals)

@@ -29,7 +29,7 @@ class Baskets:
     def gather(cls, memberships: DataFrame, group: str, item: str) -> Baskets:
         items = memberships.groupBy(group).agg(F.sort_array(F.collect_set(item)).alias("items"))
         scratch = Scratch(memberships.sparkSession, "baskets")
-        return cls(*scratch.save_and_measure(items.select("items"), F.count("*")))
+        return cls(*scratch.save_and_count(items.select("items")))
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with its number of ``groups``."""

@@ -1,14 +1,15 @@
 """Joins on "this text contains that name", written as equi-joins rather than nested loops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askhouse.functions.sql import quoted
 from askhouse.functions.tokens import bracketed, first_token, holds_name, tokens
 from askhouse.operators.joins import lookup_join
-from askhouse.sources.scratch import Scratch
 
 _PREFIX_WIDTH = 4
+# The index of prefixes has three integers for each bucket, so it is always small to broadcast.
+_PREFIX_BUCKETS = 1 << 20
 _SECTION_WIDTH = 256
 
 
@@ -34,33 +35,34 @@ def find_substrings(rows: DataFrame, text: str, names: DataFrame, name: str) ->
     ``first_position`` in code points from 1.
 
     An index maps the first few characters of the names to the lengths of the names that start so.
-    Each position of a text is looked up there, and the pieces of those lengths are joined to the
-    names. The work thus grows with the length of the texts, not with the number of names.
+    Each position of a text is looked up there, and only the pieces of those lengths are joined to
+    the names. The work thus grows with the length of the texts, not with the number of names.
     """
     carried = [quoted(column) for column in rows.columns if column != text]
     wanted = names.select(name).where(F.length(name) > 0).distinct()
-    index, (widths, longest) = Scratch(rows.sparkSession, "name-index").save_and_measure(
-        wanted.groupBy(F.substring(name, 1, _PREFIX_WIDTH).alias("_prefix")).agg(
-            F.collect_set(F.length(name)).alias("_lengths")
-        ),
-        F.struct(
-            F.collect_set(F.length("_prefix")).alias("widths"),
-            F.coalesce(F.max(F.array_max("_lengths")), F.lit(0)).alias("longest"),
-        ),
-    )
-    tail, position = F.col("_tail"), F.col("_position")
-    starts = (
-        _tails(rows, text, longest)
-        .withColumn("_width", F.explode(F.lit(list(widths)).cast("array<int>")))
-        .withColumn("_prefix", F.left(tail, "_width"))
+    length = F.length(name)
+    widths, longest = wanted.agg(
+        F.collect_set(F.least(length, F.lit(_PREFIX_WIDTH))), F.max(length)
+    ).first()
+    index = wanted.groupBy(_bucket(name, F.lit(_PREFIX_WIDTH))).agg(
+        F.min(length).alias("_shortest"), F.max(length).alias("_longest")
     )
+    room = F.length("_tail")
     pieces = (
-        lookup_join(starts, index, "_prefix")
-        .withColumn("_length", F.explode("_lengths"))
-        .select(*carried, position, F.left(tail, "_length").alias(name))
+        _tails(rows, text, longest or 0)
+        .withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
+        .select("*", _bucket("_tail", F.col("_width")))
+        .join(F.broadcast(index), "_bucket")
+        .where(F.col("_shortest") <= room)
+        .withColumn("_length", F.explode(F.sequence("_shortest", F.least("_longest", room))))
+        .select(*carried, "_position", F.left("_tail", "_length").alias(name))
     )
     found = lookup_join(pieces, wanted, name, "left_semi")
-    return found.groupBy(*carried, name).agg(F.min(position).alias("first_position"))
+    return found.groupBy(*carried, name).agg(F.min("_position").alias("first_position"))
+
+
+def _bucket(text: str, width: Column) -> Column:
+    return F.pmod(F.hash(F.left(text, width)), _PREFIX_BUCKETS).alias("_bucket")
 
 
 def _tails(rows: DataFrame, text: str, length: int) -> DataFrame:
@@ -69,16 +71,14 @@ def _tails(rows: DataFrame, text: str, length: int) -> DataFrame:
     Finding a character means walking the text up to it, so tails are cut from overlapping sections.
     """
     skipped, offset = F.col("_skipped"), F.col("_offset")
+    sections = F.sequence(F.lit(0), F.length(text) - 1, F.lit(_SECTION_WIDTH))
     offsets = F.sequence(F.lit(1), F.least(F.length("_section"), F.lit(_SECTION_WIDTH)))
     return (
         rows.where(F.length(text) > 0)
-        .withColumn(
-            "_skipped", F.explode(F.sequence(F.lit(0), F.length(text) - 1, F.lit(_SECTION_WIDTH)))
-        )
+        .withColumn("_skipped", F.explode(sections))
         .withColumn("_section", F.substring(text, skipped + 1, _SECTION_WIDTH + length))
         .withColumn("_offset", F.explode(offsets))
-        .withColumns(
-            {"_position": skipped + offset, "_tail": F.substring("_section", offset, length)}
-        )
+        .withColumn("_position", skipped + offset)
+        .withColumn("_tail", F.substring("_section", offset, length))
         .drop(text, "_skipped", "_section", "_offset")
     )

@@ -46,9 +46,8 @@ def per_column(
             column = quoted(field.name)
             basics = {"row_count": "count(*)", "non_null": f"count({column})"}
             parts = {"column_name": literal(field.name)} | basics | measures(column, field)
-            structs.append(
-                f"struct({', '.join(f'{sql} AS {name}' for name, sql in parts.items())})"
-            )
+            named = ", ".join(f"{sql} AS {name}" for name, sql in parts.items())
+            structs.append(f"struct({named})")
     totals = rows.groupBy(*by).agg(F.expr(f"array({', '.join(structs)})").alias("_columns"))
     return totals.select(*by, F.inline("_columns"))
 
@@ -162,17 +161,15 @@ def approximate_quantiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame
 
     Columns: ``column_name``, ``percent``, ``non_null`` and ``estimate``.
     """
+
+    def sketch(column: str, _: StructField) -> dict[str, str]:
+        return {"sketch": f"kll_sketch_agg_bigint({column}, {_QUANTILE_SKETCH_SIZE})"}
+
     ranks = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketches = per_column(
-        rows, lambda column, _: {
-            "sketch": f"kll_sketch_agg_bigint({column}, {_QUANTILE_SKETCH_SIZE})"
-        }
-    )
-    estimates = F.expr(
-        f"IF(non_null > 0, kll_sketch_get_quantile_bigint(sketch, array({ranks})), NULL)"
-    )
+    estimates = F.expr(f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))")
     return (
-        sketches.withColumn("estimates", estimates)
+        per_column(rows, sketch)
+        .withColumn("estimates", F.when(F.col("non_null") > 0, estimates))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
         .select("column_name", "percent", "non_null", F.get("estimates", "index").alias("estimate"))
     )

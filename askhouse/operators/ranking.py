@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from askhouse.sources.scratch import Scratch
+from askhouse.sources.scratch import Scratch, materialize
 
 # Values that lie within about half a percent of each other share a bin.
 _BINS_PER_E_FOLD = 200
@@ -19,10 +19,8 @@ def top_per_group(
     Spark applies a limit of this form within every input partition before it shuffles, so a hot
     group sends at most ``count`` rows from each.
     """
-    numbered = rows.withColumn(
-        place, F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    )
-    return numbered.where(F.col(place) <= count)
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= count)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -30,16 +28,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
 
     Rows are numbered within sorted ranges, and then shifted by the sizes of the earlier ranges.
     """
-    scratch = Scratch(rows.sparkSession, "numbered")
     places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ranged = scratch.save(rows.orderBy(*order).withColumns(places))
     # The window and the broadcast both have one row for each shuffle partition.
     shift = F.sum(F.count("*")).over(Window.orderBy("_range")) - F.max("_serial")
-    shifts = ranged.groupBy("_range").agg(shift.alias("_shift"))
-    numbered = ranged.join(F.broadcast(shifts), "_range").withColumn(
-        name, F.expr("_serial + _shift")
-    )
-    return scratch.save(numbered.drop("_shift", *places))
+    with Scratch(rows.sparkSession, "ranges") as scratch:
+        ranged = scratch.save(rows.orderBy(*order).withColumns(places))
+        shifts = F.broadcast(ranged.groupBy("_range").agg(shift.alias("_shift")))
+        numbered = ranged.join(shifts, "_range").withColumn(name, F.expr("_serial + _shift"))
+        return materialize(numbered.drop("_shift", *places), "numbered")
 
 
 def exact_quantiles(

@@ -84,11 +84,10 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 def set_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The different rows that are in just one of two tables; ``is_deleted`` marks the old ones."""
-    both = old.withColumn("_is_old", F.lit(True)).unionByName(
-        new.withColumn("_is_old", F.lit(False))
-    )
     return (
-        both.groupBy(old.columns)
+        old.withColumn("_is_old", F.lit(True))
+        .unionByName(new.withColumn("_is_old", F.lit(False)))
+        .groupBy(old.columns)
         .agg(F.bool_and("_is_old").alias("is_deleted"), F.bool_or("_is_old").alias("_was_there"))
         .where("is_deleted = _was_there")
         .drop("_was_there")

@@ -75,9 +75,8 @@ def load_pending_days(warehouse: Warehouse, feed: DataFrame, through: date | Non
         posts = posts_table(warehouse)
         ledger = _ledger(verdicts, posts.records(), accepted)
         rejected = PatchedTable(warehouse, REJECTED_UPDATES, ["update_id"])
-        held_back = updates.where(is_rejected).withColumn(
-            "feed_row", F.struct(POST_UPDATES.columns)
-        )
+        feed_row = F.struct(POST_UPDATES.columns)
+        held_back = updates.where(is_rejected).withColumn("feed_row", feed_row)
         side_by_side(
             warehouse.spark,
             lambda: merge_updates(transaction, posts, accepted.drop("load_day"), POST_RANK),

@@ -41,6 +41,7 @@ def posts_table(warehouse: Warehouse) -> PatchedTable:
 
 
 def link_table(warehouse: Warehouse) -> PatchedTable:
+    """The links, which are added and removed one by one."""
     return PatchedTable(warehouse, POSTS_TAGS, POSTS_TAGS.columns)
 
 
@@ -96,17 +97,17 @@ def after_changes(rows: DataFrame, changed: DataFrame) -> DataFrame:
 
 def start_warehouse(spark: SparkSession, data_dir: str, *tables: TableDefinition) -> Warehouse:
     """A new warehouse that holds the named tables as staged, unchecked but without repeats."""
+    posts = read_table(spark, data_dir, POSTS)
+    tags = read_table(spark, data_dir, TAGS).dropDuplicates(["id"])
+    tagged = posts.where("tags IS NOT NULL").dropDuplicates(["id"])
+    rows_of = {
+        POSTS.name: lambda: drop_copies(posts, "id"),
+        TAGS.name: lambda: tags,
+        POSTS_TAGS.name: lambda: link_posts_to_tags(tagged, tags),
+    }
     warehouse = Warehouse.new(spark)
-
-    def rows_of(table: TableDefinition) -> DataFrame:
-        if table != POSTS_TAGS:
-            return drop_copies(read_table(spark, data_dir, table), "id")
-        posts, tags = read_table(spark, data_dir, POSTS), read_table(spark, data_dir, TAGS)
-        tagged = posts.where(F.col("tags").isNotNull())
-        return link_posts_to_tags(tagged.dropDuplicates(["id"]), tags.dropDuplicates(["id"]))
-
     with warehouse.transaction() as transaction:
-        side_by_side(spark, *[lambda t=t: transaction.replace(t.name, rows_of(t)) for t in tables])
+        transaction.replace_all([(table.name, rows_of[table.name]()) for table in tables])
     return warehouse
 
 
@@ -152,13 +153,11 @@ def refresh_posts_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     links = link_table(warehouse)
     with warehouse.transaction() as transaction:
-        changes = scratch.save(
-            link_changes(links.live_records(), posts, tags, changed_posts, changed_tags)
-        )
+        stored = links.live_records()
+        changes = scratch.save(link_changes(stored, posts, tags, changed_posts, changed_tags))
         links.apply(transaction, changes)
-    return changes.selectExpr(
-        *POSTS_TAGS.columns, "IF(is_deleted, 'removed', 'added') AS change_type"
-    )
+    change_type = F.when(F.col("is_deleted"), "removed").otherwise("added")
+    return changes.select(*POSTS_TAGS.columns, change_type.alias("change_type"))
 
 
 def post_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from askhouse.definitions import TableDefinition
 from askhouse.functions.dates import seconds_between
-from askhouse.functions.sql import quoted
 from askhouse.model import POST_UPDATES
-from askhouse.operators.checks import add_tallies, judge, run_check, tally_conditions
+from askhouse.operators.checks import add_tallies, report_on, run_check, tally_conditions
 from askhouse.operators.constraints import SIZE, UNIQUE, Check, Level, completeness, size
 from askhouse.operators.joins import union_all
 from askhouse.operators.keys import key_counts
@@ -34,6 +33,7 @@ BASELINE_DAYS = 7
 SIZE_FACTOR = 2
 SHARE_FLOOR = 0.9
 
+_BY_DAY = ("load_day",)
 _DAILY_METRICS = Check(
     "Daily Metrics",
     Level.WARNING,
@@ -49,56 +49,46 @@ def advance_running_check(
     Only the rows of new days are read. What is needed of earlier days is kept in
     ``<name>_counts``, and for each uniqueness in a table of how often every key has been seen.
     """
+    counts_table = f"{name}_counts"
     with Scratch(warehouse.spark, "running") as scratch, warehouse.transaction() as transaction:
-        rows = pending_rows(warehouse, f"{name}_counts", feed, through)
-        gains = [tally_conditions(rows, check, ["load_day"])]
+        rows = pending_rows(warehouse, counts_table, feed, through)
+        gains = [tally_conditions(rows, check, _BY_DAY)]
         for index, constraint in enumerate(check.constraints):
             if constraint.kind == UNIQUE:
-                counted = _count_keys(
-                    transaction, scratch, f"{name}_keys_{index}", rows, constraint.columns
-                )
-                gains.append(counted.toDF("load_day", f"passing_{index}", f"keyed_{index}"))
-        daily = extend_history(transaction, f"{name}_counts", add_tallies(gains, ["load_day"]))
+                arrivals = key_counts(rows, (*constraint.columns, *_BY_DAY))
+                changes = _remember_keys(transaction, scratch, f"{name}_keys_{index}", arrivals)
+                gains.append(changes.toDF(*_BY_DAY, f"passing_{index}", f"keyed_{index}"))
+        daily = extend_history(transaction, counts_table, add_tallies(gains, _BY_DAY))
         # This window has one row for each day.
-        so_far = Window.orderBy("load_day")
-        totals = {
-            count: F.sum(count).over(so_far) for count in daily.columns if count != "load_day"
-        }
-        transaction.replace(name, judge(daily.withColumns(totals), check, ["load_day"]))
+        so_far = Window.orderBy(*_BY_DAY)
+        totals = {count: F.sum(count).over(so_far) for count in daily.drop(*_BY_DAY).columns}
+        transaction.replace(name, report_on(daily.withColumns(totals), check, _BY_DAY))
 
 
-def _count_keys(
-    transaction: Transaction, scratch: Scratch, name: str, rows: DataFrame, key: tuple[str, ...]
+def _remember_keys(
+    transaction: Transaction, scratch: Scratch, name: str, arrivals: DataFrame
 ) -> DataFrame:
-    """Add the rows' keys to the table of keys seen.
+    """Add each key's ``row_count`` by day to the table of keys seen.
 
     Returns for each day the change in the number of keys seen just once, and the rows with a key.
     """
-    arrivals = key_counts(rows, (*key, "load_day"))
-    seen = PatchedTable(
-        transaction.warehouse, TableDefinition(name, arrivals.drop("load_day").schema), key
-    )
-    earlier = seen.live_records().join(arrivals, list(key), "left_semi")
-    by_key = Window.partitionBy(*map(quoted, key)).orderBy(F.asc_nulls_first("load_day"))
-    counts = scratch.save(
-        union_all([earlier, arrivals]).withColumn("_so_far", F.sum("row_count").over(by_key))
-    )
-    seen.apply(
-        transaction, counts.groupBy(*map(quoted, key)).agg(F.max("_so_far").alias("row_count"))
-    )
+    table = TableDefinition(name, arrivals.drop("load_day").schema)
+    key = [column for column in table.columns if column != "row_count"]
+    seen = PatchedTable(transaction.warehouse, table, key)
+    earlier = seen.live_records().join(arrivals, key, "left_semi")
+    so_far = F.sum("row_count").over(Window.partitionBy(key).orderBy(F.asc_nulls_first("load_day")))
+    counts = scratch.save(union_all([earlier, arrivals]).withColumn("_so_far", so_far))
+    seen.apply(transaction, counts.groupBy(key).agg(F.max("_so_far").alias("row_count")))
     single_keys = F.expr("count_if(_so_far = 1) - count_if(_so_far - row_count = 1)")
-    return counts.where("load_day IS NOT NULL").groupBy("load_day").agg(
-        single_keys, F.sum("row_count")
-    )
+    new_days = counts.where("load_day IS NOT NULL").groupBy("load_day")
+    return new_days.agg(single_keys, F.sum("row_count"))
 
 
 def running_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of the feed, the ``FEED_METRICS`` of everything that has arrived by then."""
-    warehouse = Warehouse.new(spark)
+    warehouse, feed = Warehouse.new(spark), read_table(spark, data_dir, POST_UPDATES)
     check = posts_check().only(lambda constraint: constraint.name in FEED_METRICS.values())
-    advance_running_check(
-        warehouse, "feed_quality", check, read_table(spark, data_dir, POST_UPDATES)
-    )
+    advance_running_check(warehouse, "feed_quality", check, feed)
     metrics = [_metric_of(constraint).alias(name) for name, constraint in FEED_METRICS.items()]
     return warehouse.table("feed_quality").groupBy("load_day", "row_count").agg(*metrics)
 
@@ -106,28 +96,26 @@ def running_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calendar day's volume and completeness, flagged if it departs from the week before."""
     feed = read_table(spark, data_dir, POST_UPDATES).withColumn("load_day", F.to_date("arrived_at"))
-    measured = run_check(feed, _DAILY_METRICS, by=["load_day"]).select(
-        "load_day", F.col("constraint_name").alias("metric_name"), "metric"
-    )
-    day, metric, baseline = F.col("load_day"), F.col("metric"), F.col("baseline")
+    metric, baseline = F.col("metric"), F.col("baseline")
     is_size = F.col("metric_name") == SIZE
-    timeline = Window.partitionBy("metric_name").orderBy(day)
-    day_before_next = F.coalesce(F.date_sub(F.lead(day).over(timeline), 1), day)
-    every_day = (
-        measured.withColumn("until", day_before_next)
-        .withColumn("calendar_day", F.explode(F.sequence(F.unix_date(day), F.unix_date("until"))))
-        .withColumn("calendar_day", F.date_from_unix_date("calendar_day"))
+    timeline = Window.partitionBy("metric_name").orderBy("load_day")
+    # Each day with rows also brings in the empty days that follow it.
+    empty_days = F.coalesce(F.datediff(F.lead("load_day").over(timeline), "load_day") - 1, F.lit(0))
+    odd_size = (metric < baseline / SIZE_FACTOR) | (metric > baseline * SIZE_FACTOR)
+    is_anomaly = F.when(is_size, odd_size).otherwise(metric < SHARE_FLOOR * baseline)
+    return (
+        run_check(feed, _DAILY_METRICS, _BY_DAY)
+        .withColumnRenamed("constraint_name", "metric_name")
+        .withColumn("empty_days", empty_days)
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "empty_days")))
         .select(
-            F.col("calendar_day").alias("load_day"),
+            F.date_add("load_day", "days_later").alias("load_day"),
             "metric_name",
-            F.when(F.col("calendar_day") == day, metric).when(is_size, 0.0).alias("metric"),
+            F.when(F.col("days_later") == 0, metric).when(is_size, 0.0).alias("metric"),
         )
+        .withColumn("baseline", F.avg(metric).over(timeline.rowsBetween(-BASELINE_DAYS, -1)))
+        .withColumn("is_anomaly", is_anomaly.eqNullSafe(True))
     )
-    odd_size = (metric < baseline / SIZE_FACTOR) | (metric > baseline * SIZE_FACTOR)
-    is_anomaly = F.when(is_size, odd_size).otherwise(metric < SHARE_FLOOR * baseline)
-    return every_day.withColumn(
-        "baseline", F.avg(metric).over(timeline.rowsBetween(-BASELINE_DAYS, -1))
-    ).withColumn("is_anomaly", is_anomaly.eqNullSafe(True))
 
 
 def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,8 @@ def restage_months(staging: StagingArea, updates: DataFrame) -> list[str]:
         changes, months = scratch.save_and_measure(
             set_changes(replaced, replacing), F.sort_array(F.collect_set("month"))
         )
-        kept = staged.where(F.col("month").isin(months)).join(
-            changes.select("id"), "id", "left_anti"
-        )
+        affected = staged.where(F.col("month").isin(months))
+        kept = affected.join(changes.select("id"), "id", "left_anti")
         rows = kept.unionByName(changes.where("NOT is_deleted").drop("is_deleted"))
         emptied = set(months) - set(_months_of(rows))
         staging.replace_partitions(MONTHLY_POSTS.name, rows, "month", emptied)

@@ -134,9 +134,8 @@ def recommend_tags_to_answerers(
         ),
         lambda: learn_associations(examples, _LEAST_TAG_STRENGTH),
     )
-    users, user_count = scratch.save_and_measure(
-        history.groupBy("user_id").agg(F.count("*").alias("tags"), F.sum("count").alias("answers")),
-        F.count("*"),
+    users, user_count = scratch.save_and_count(
+        history.groupBy("user_id").agg(F.count("*").alias("tags"), F.sum("count").alias("answers"))
     )
     popularity = number_rows(
         history.groupBy("tag_name").agg((F.count("*") / user_count).alias("popularity")),

@@ -67,10 +67,9 @@ def describe_staged(staging: StagingArea, tables: Sequence[str]) -> DataFrame:
 
 def suggest_then_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive constraints from the loaded posts, and tell which of them the feed still meets."""
-    suggestions = suggest(read_table(spark, data_dir, POSTS)).where(
-        F.col("rule").isin(*_FEED_RULES)
-    )
-    check = Check("Suggested Check", Level.WARNING, as_constraints(suggestions))
+    suggestions = suggest(read_table(spark, data_dir, POSTS))
+    constraints = as_constraints(suggestions.where(F.col("rule").isin(*_FEED_RULES)))
+    check = Check("Suggested Check", Level.WARNING, constraints)
     rule_and_column = r"^(\w+)\((.*)\)$"
     return run_check(read_table(spark, data_dir, POST_UPDATES), check).select(
         F.regexp_extract("constraint_name", rule_and_column, 2).alias("column_name"),
@@ -115,6 +114,5 @@ def _for_each_table(
     def named_profile(name: str) -> DataFrame:
         return profile(staging.read(name)).select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(
-        side_by_side(staging.spark, *[partial(named_profile, name) for name in tables])
-    )
+    jobs = [partial(named_profile, name) for name in tables]
+    return union_all(side_by_side(staging.spark, *jobs))

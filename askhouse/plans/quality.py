@@ -109,11 +109,11 @@ def split_off_bad_rows(
 
     Quarantined rows gain ``reasons``, the constraints that they break.
     """
-    judged = rows.withColumn("reasons", broken_constraints(check))
+    flagged = rows.withColumn("reasons", broken_constraints(check))
     clean, quarantined = side_by_side(
         staging.spark,
-        lambda: staging.write(name, judged.where("reasons = ''").drop("reasons")),
-        lambda: staging.write(f"{name}_quarantine", judged.where("reasons != ''")),
+        lambda: staging.write(name, flagged.where("reasons = ''").drop("reasons")),
+        lambda: staging.write(f"{name}_quarantine", flagged.where("reasons != ''")),
     )
     return clean, quarantined
 

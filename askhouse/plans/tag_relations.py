@@ -21,9 +21,8 @@ FREQUENT_SHARE = Fraction(1, 2000)
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two tags that are used together, with how often and how strongly."""
-    return _baskets(spark, data_dir).pairs().toDF(
-        "tag_a", "tag_b", "shared_posts", "jaccard", "lift"
-    )
+    pairs = _baskets(spark, data_dir).pairs()
+    return pairs.toDF("tag_a", "tag_b", "shared_posts", "jaccard", "lift")
 
 
 def tag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,8 @@ def posts_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     The columns of both sides are carried through the link itself, which saves two joins.
     """
     site = Site(spark, data_dir)
-    of_post, of_tag = ("post_type_id", "title", "score", "creation_date"), (
-        "tag_count",
-        "wiki_post_id",
-    )
+    of_post = ("post_type_id", "title", "score", "creation_date")
+    of_tag = ("tag_count", "wiki_post_id")
     posts = site.posts("tags", *of_post, where="tags IS NOT NULL")
     linked = join_packed_names(posts, "tags", site.tags(*of_tag), "tag_name")
     return linked.select(F.col("id").alias("post_id"), "tag_id", *of_post, "tag_name", *of_tag)
@@ -76,11 +74,8 @@ def tag_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's questions by month: their number, share, change and running total."""
     site = Site(spark, data_dir)
     month, count = F.col("month_number"), F.col("questions")
-    questions = site.questions(
-        "tags", month_number("creation_date").alias(
-            "month_number"
-        ), where="creation_date IS NOT NULL"
-    )
+    created = month_number("creation_date").alias("month_number")
+    questions = site.questions("tags", created, where="creation_date IS NOT NULL")
     totals = questions.groupBy(month).agg(F.count("*").alias("all_questions"))
     # A tag's window, like the broadcast totals, has at most one row for each calendar month.
     timeline = Window.partitionBy("tag_name").orderBy(month)

@@ -1,7 +1,7 @@
 """Questions and their answers: summaries, answer times and faults in how posts point to each other.
 
-Answers are summed up by question before they meet it, so a question with very many costs no more
-to join than any other.
+Where the result allows, answers are summed up by question before they meet it, so that a question
+with very many costs no more to join than any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from askhouse.operators.joins import lookup_join, union_all
 from askhouse.operators.ranking import exact_quantiles
 from askhouse.plans.links import with_tag_list
 from askhouse.plans.site import Site
-from askhouse.sources.scratch import materialize
+from askhouse.sources.scratch import Scratch, materialize
 from askhouse.warehouse import Warehouse
 
 QUESTION_THREADS = "question_threads"
@@ -54,16 +54,15 @@ def tag_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("creation_date").alias("first_answer_at"), F.lit(True).alias("is_answered")
     )
     gap = seconds_between(F.col("creation_date"), F.col("first_answer_at")).cast("double")
-    questions = (
-        _with_accepted_answer(
-            site.questions("tags", "creation_date", "accepted_answer_id"), answers
-        )
+    wait = F.when(gap < 0, 0.0).otherwise(gap)
+    questions = site.questions("tags", "creation_date", "accepted_answer_id")
+    outcomes = (
+        _with_accepted_answer(questions, answers)
         .join(first_answers, "question_id", "left")
-        .select(
-            "tags", "is_answered", "is_accepted", F.when(gap < 0, 0.0).otherwise(gap).alias("wait")
-        )
+        .select("tags", "is_answered", "is_accepted", wait.alias("wait"))
     )
-    tagged = materialize(site.by_tag(materialize(questions, "waits")), "waits-by-tag")
+    with Scratch(spark, "outcomes") as scratch:
+        tagged = materialize(site.by_tag(scratch.save(outcomes)), "waits-by-tag")
     counts = tagged.groupBy("tag_name").agg(
         F.count("*").alias("questions"),
         F.count("is_answered").alias("answered"),
@@ -79,9 +78,7 @@ def thread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = site.questions("answer_count", "accepted_answer_id")
     answers = site.answers("creation_date")
 
-    real_counts = answers.groupBy(F.col("question_id").alias("id")).agg(
-        F.count("*").alias("answers")
-    )
+    real_counts = answers.groupBy("question_id").count().toDF("id", "answers")
     stale = questions.join(real_counts, "id", "left").where(
         "coalesce(answer_count, 0) != coalesce(answers, 0)"
     )
@@ -92,9 +89,8 @@ def thread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         f"NOT (post_type_id <=> {ANSWER} AND parent_id <=> id)"
     )
 
-    parents = site.posts("post_type_id", "creation_date").toDF(
-        "question_id", "parent_type", "asked_at"
-    )
+    parents = site.posts("post_type_id", "creation_date")
+    parents = parents.toDF("question_id", "parent_type", "asked_at")
     of_answers = lookup_join(answers, parents, "question_id").selectExpr(
         "answer_id AS id",
         f"""explode(array(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from askhouse.functions.words import words
 from askhouse.operators.ranking import top_per_group
 from askhouse.plans.site import Site
-from askhouse.sources.scratch import Scratch
+from askhouse.sources.scratch import Scratch, materialize
 
 # The model is held in memory, so it knows this many words at most.
 VOCABULARY_SIZE = 20_000
@@ -19,6 +19,8 @@ _GREATEST_SHARE = 0.15
 # A topic is covered if its leading tag is on this share of its questions.
 COVERED_SHARE = 0.5
 
+# Online training in mini-batches of a quarter of the questions, so each is seen about five times.
+_TRAINING = {"maxIter": 20, "subsamplingRate": 0.25, "learningOffset": 2.0, "seed": 0}
 _TOP_WORDS = 8
 _SCHEMA = (
     "topic int, top_words string, questions bigint, leading_tag string, tag_share double,"
@@ -33,58 +35,49 @@ def question_topics(spark: SparkSession, data_dir: str, topics: int = 20) -> Dat
     those questions, ``tag_share``, most exceeds its share of all. ``is_uncovered`` marks a subject
     that this tag doesn't cover either.
     """
-    site, scratch = Site(spark, data_dir), Scratch(spark, "topics")
-    texts, total = scratch.save_and_measure(
-        site.questions("tags", words("title", "body").alias("words")), F.count("*")
-    )
-    vocabulary = _vocabulary(texts, total)
-    if not vocabulary:
-        return spark.createDataFrame([], _SCHEMA)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    # Inference costs far more than reading, so even a small input is spread over several tasks.
-    counted = counter.transform(texts).drop("words").hint("rebalance", "id")
-    documents = scratch.save(counted)
-    model = LDA(
-        k=topics, maxIter=20, subsamplingRate=0.25, learningOffset=2.0, seed=0
-    ).fit(documents)
+    site = Site(spark, data_dir)
+    with Scratch(spark, "topic-texts") as scratch:
+        questions = site.questions("tags", words("title", "body").alias("words"))
+        texts, total = scratch.save_and_count(questions)
+        vocabulary = _vocabulary(texts, total)
+        if not vocabulary:
+            return spark.createDataFrame([], _SCHEMA)
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+        documents = scratch.save(counter.transform(texts).drop("words"))
+        model = LDA(k=topics, **_TRAINING).fit(documents)
+        mixture = vector_to_array("topicDistribution")
+        strongest = F.array_position(mixture, F.array_max(mixture)).cast("int") - 1
+        topic = F.when(F.array_max(mixture) > 0, strongest).alias("topic")
+        assigned = materialize(model.transform(documents).select("tags", topic), "topics")
 
-    mixture = vector_to_array("topicDistribution")
-    strongest = F.array_position(mixture, F.array_max(mixture)).cast("int") - 1
-    assigned = scratch.save(
-        model.transform(documents).select(
-            "tags", F.when(F.array_max(mixture) > 0, strongest).alias("topic")
-        )
+    known_words = F.split(F.lit(" ".join(vocabulary)), " ")
+    top_words = F.transform("termIndices", lambda index: F.get(known_words, index))
+    return (
+        model.describeTopics(_TOP_WORDS)
+        .select("topic", F.array_join(top_words, " ").alias("top_words"))
+        .join(_tag_coverage(site, assigned, total), "topic")
     )
+
+
+def _tag_coverage(site: Site, assigned: DataFrame, total: int) -> DataFrame:
+    """Each topic's size and leading tag, given the ``tags`` and ``topic`` of every question."""
     sizes = assigned.groupBy("topic").agg(F.count("*").alias("questions"))
     # A tag's window, like the broadcast sizes, has one row for each topic.
     share_overall = F.sum("count").over(Window.partitionBy("tag_name")) / total
-    tag_counts = (
+    shares = (
         site.by_tag(assigned)
         .groupBy("topic", "tag_name")
         .count()
         .join(F.broadcast(sizes), "topic")
-        .withColumn("excess", F.col("count") / F.col("questions") - share_overall)
-        .drop("questions")
+        .withColumn("tag_share", F.col("count") / F.col("questions"))
+        .withColumn("excess", F.col("tag_share") - share_overall)
     )
-    leading = top_per_group(tag_counts, ["topic"], [F.desc("excess"), F.asc("tag_name")], 1)
-
-    known_words = F.split(F.lit(" ".join(vocabulary)), " ")
-    top_words = F.array_join(
-        F.transform("termIndices", lambda index: F.get(known_words, index)), " "
-    )
-    share = F.coalesce(F.col("count") / F.col("questions"), F.lit(0.0))
+    leading = top_per_group(shares, ["topic"], [F.desc("excess"), F.asc("tag_name")], 1)
+    leading = leading.select("topic", F.col("tag_name").alias("leading_tag"), "tag_share")
     return (
-        model.describeTopics(_TOP_WORDS)
-        .join(sizes, "topic")
-        .join(leading, "topic", "left")
-        .select(
-            "topic",
-            top_words.alias("top_words"),
-            "questions",
-            F.col("tag_name").alias("leading_tag"),
-            share.alias("tag_share"),
-            (share < COVERED_SHARE).alias("is_uncovered"),
-        )
+        sizes.join(leading, "topic", "left")
+        .fillna({"tag_share": 0.0})
+        .withColumn("is_uncovered", F.col("tag_share") < COVERED_SHARE)
     )
 
 

@@ -10,6 +10,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from askhouse.session import is_single_machine
 from askhouse.sources import files
@@ -59,6 +60,10 @@ class Scratch:
         saved = self.save(rows.observe(observation, measure.alias("measure")))
         return saved, observation.get["measure"]
 
+    def save_and_count(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """Like ``save``, and also return the number of rows, or of those that meet a condition."""
+        return self.save_and_measure(rows, F.count("*") if where is None else F.count_if(where))
+
     def __enter__(self) -> Scratch:
         return self
 

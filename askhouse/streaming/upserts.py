@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from askhouse.definitions import TableDefinition
 from askhouse.model import POSTS, POSTS_TAGS, TAGS
-from askhouse.operators.joins import union_all
 from askhouse.plans.links import with_tag_list, with_tag_names
 from askhouse.plans.merging import (
     POST_RANK,
@@ -29,9 +28,8 @@ from askhouse.warehouse import Warehouse
 
 TAG_COUNTS = "tag_counts"
 COUNTED_POSTS = TableDefinition(
-    "counted_posts", StructType(
-        [POSTS.schema[name] for name in ("id", "last_activity_date", "tags")]
-    )
+    "counted_posts",
+    StructType([POSTS.schema[name] for name in ("id", "last_activity_date", "tags")]),
 )
 
 
@@ -47,7 +45,7 @@ class PostUpserts(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark, "upsert") as scratch, self.warehouse.transaction() as transaction:
             winners = winning_updates(batch, self.posts.records(), POST_RANK)
-            changed, count = scratch.save_and_measure(winners, F.count("*"))
+            changed, count = scratch.save_and_count(winners)
             if not count:
                 return
             tags = self.warehouse.table(TAGS.name)
@@ -84,7 +82,7 @@ class TagCounts(StreamJob):
         updates = batch.select(*COUNTED_POSTS.columns, "update_id", "is_deleted")
         with Scratch(self.spark, "recount") as scratch, self.warehouse.transaction() as transaction:
             winners = winning_updates(updates, self._counted.records(), POST_RANK)
-            changed, count = scratch.save_and_measure(winners, F.count("*"))
+            changed, count = scratch.save_and_count(winners)
             if count:
                 side_by_side(
                     self.spark,
@@ -99,9 +97,8 @@ class TagCounts(StreamJob):
         )
         by_tag = with_tag_names(steps, self.staging.read("tag_names"))
         return (
-            union_all(
-                [self.warehouse.table(TAG_COUNTS), by_tag.withColumn("initial_count", F.lit(0))]
-            )
+            self.warehouse.table(TAG_COUNTS)
+            .unionByName(by_tag.withColumn("initial_count", F.lit(0)))
             .groupBy("tag_name")
             .agg(*[F.sum(name).alias(name) for name in ("initial_count", "post_count")])
             .where("initial_count > 0 OR post_count > 0")

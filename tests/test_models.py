@@ -18,7 +18,7 @@ OLD = datetime(2020, 1, 1)
 IS_OLD = "creation_date < '2023-01-01'"
 
 
-def judged(result, data_dir, sql):
+def scores_of(result, data_dir, sql):
     """The one row of a statement that can read the result as table ``result``."""
     connection = duck(data_dir)
     connection.register("result", result.toArrow())
@@ -40,7 +40,7 @@ def test_words_skip_markup_and_keep_names_of_languages(spark):
 
 
 def test_suggested_tags_beat_the_commonest_tags(spark, sample_site):
-    rows, different, questions, right, right_by_habit = judged(
+    rows, different, questions, right, right_by_habit = scores_of(
         predict_question_tags(spark, sample_site),
         sample_site,
         f""", labels AS (FROM questions JOIN post_tags USING (id))
@@ -71,7 +71,7 @@ def test_a_new_question_is_judged_without_its_own_tags(spark, tmp_path):
 
 
 def test_acceptance_is_ranked_well_and_calibrated(spark, sample_site):
-    area_under_curve, bias, unpredicted = judged(
+    area_under_curve, bias, unpredicted = scores_of(
         predict_accepted_answer(spark, sample_site),
         sample_site,
         f"""SELECT (SELECT avg((sign(a.probability - b.probability) + 1) / 2)
@@ -94,7 +94,7 @@ def test_acceptance_falls_back_to_a_base_rate(spark, tmp_path):
 
 
 def test_recommendations_beat_the_most_popular_tags(spark, large_site):
-    rows, users, already_known, hits, hits_by_popularity = judged(
+    rows, users, already_known, hits, hits_by_popularity = scores_of(
         recommend_tags_to_answerers(spark, large_site),
         large_site,
         f""", answered AS MATERIALIZED (
