@@ -76,49 +76,56 @@ def add_tallies(tallies: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFra
 
 def report_on(tallies: DataFrame, check: Check, by: Sequence[str] = ()) -> DataFrame:
     """Turn the counts of ``tally`` into the report of ``run_check``."""
-    outcomes = [_outcome(index, constraint) for index, constraint in enumerate(check.constraints)]
-    all_passed = "forall(_outcomes, outcome -> outcome.passed)"
-    measured = "coalesce(CAST(metric AS STRING), 'nothing, as there are no rows to measure')"
-    bound = "coalesce(concat('; at least ', CAST(required AS STRING), ' is required'), '')"
+    constraints = check.constraints
+    counts = ", ".join(_counts(index, constraint) for index, constraint in enumerate(constraints))
+    declared = ", ".join(map(_declaration, constraints))
+    metrics = """transform(counts, counted -> IF(counted.considered IS NULL,
+        double(counted.passing), try_divide(counted.passing, counted.considered)))"""
+
+    def passes(metric: Column, index: Column) -> Column:
+        verdict = metric >= F.get("declared", index)["required"]
+        for position, constraint in enumerate(constraints):
+            if constraint.assertion:
+                verdict = F.when(index == position, constraint.assertion(metric)).otherwise(verdict)
+        return verdict.eqNullSafe(True)
+
+    measured = "coalesce(string(metric), 'nothing, as there are no rows to measure')"
+    bound = "coalesce(concat('; at least ', string(required), ' is required'), '')"
     return (
-        tallies.withColumn("_outcomes", F.array(*outcomes))
-        .selectExpr(*by, "row_count", f"{all_passed} AS _all_passed", "inline(_outcomes)")
-        .selectExpr("*", "facts.*")
+        tallies.selectExpr(*by, "row_count", f"array({counts}) AS counts")
+        .selectExpr("*", f"array({declared}) AS declared", f"{metrics} AS metrics")
+        .withColumn("verdicts", F.transform("metrics", passes))
+        .selectExpr("*", "posexplode(verdicts) AS (index, passed)")
+        .selectExpr("*", "declared[index].required AS required", "metrics[index] AS metric")
         .selectExpr(
             *by,
             f"{literal(check.name)} AS check_name",
             f"{literal(check.level)} AS check_level",
-            f"IF(_all_passed, '{SUCCESS}', {literal(check.level)}) AS check_status",
-            "constraint_name",
+            f"IF(array_min(verdicts), '{SUCCESS}', {literal(check.level)}) AS check_status",
+            "declared[index].name AS constraint_name",
             f"IF(passed, '{SUCCESS}', '{FAILURE}') AS constraint_status",
-            f"IF(passed, '', trim(concat('Measured ', {measured}, {bound}, '. ', hint)))"
-            " AS constraint_message",
+            f"IF(passed, '', trim(concat('Measured ', {measured}, {bound}, '. ',"
+            " declared[index].hint))) AS constraint_message",
             "metric",
             "required",
-            "offending_rows",
+            "counts[index].considered - counts[index].passing AS offending_rows",
             "row_count",
         )
     )
 
 
-def _outcome(index: int, constraint: Constraint) -> Column:
-    considered = f"keyed_{index}" if constraint.kind == UNIQUE else "row_count"
-    metric = f"try_divide(passing_{index}, {considered})"
-    offending = f"{considered} - passing_{index}"
+def _counts(index: int, constraint: Constraint) -> str:
+    """The metric is ``passing`` divided by ``considered``, or just ``passing`` if that is null."""
     if constraint.kind == SIZE:
-        metric, offending = "CAST(row_count AS DOUBLE)", "CAST(NULL AS BIGINT)"
-    if constraint.assertion:
-        required = "CAST(NULL AS DOUBLE)"
-        passed = constraint.assertion(F.expr(metric)).eqNullSafe(True)
-    else:
-        required = f"{float(constraint.required)!r}D"
-        passed = F.expr(f"({metric} >= {required}) IS TRUE")
-    facts = F.expr(
-        f"struct({literal(constraint.name)} AS constraint_name, {metric} AS metric,"
-        f" {required} AS required, {offending} AS offending_rows,"
-        f" {literal(constraint.hint)} AS hint) AS facts"
-    )
-    return F.struct(facts, passed.alias("passed"))
+        return "struct(row_count AS passing, bigint(NULL) AS considered)"
+    considered = f"keyed_{index}" if constraint.kind == UNIQUE else "row_count"
+    return f"struct(passing_{index} AS passing, {considered} AS considered)"
+
+
+def _declaration(constraint: Constraint) -> str:
+    required = "NULL" if constraint.required is None else f"{float(constraint.required)!r}D"
+    name, hint = literal(constraint.name), literal(constraint.hint)
+    return f"struct({name} AS name, double({required}) AS required, {hint} AS hint)"
 
 
 def failures(report: DataFrame) -> DataFrame:

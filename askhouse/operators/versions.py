@@ -25,10 +25,15 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """
     repeated = materialize(unique_key_violations(rows, [key]).select(key), "repeated-keys")
     if not fits_broadcast(repeated):
-        return rows.dropDuplicates([key])
+        return first_copies(rows, key)
     single = lookup_join(rows, repeated, key, "left_anti")
-    first_copies = lookup_join(rows, repeated, key, "left_semi").dropDuplicates([key])
-    return single.unionByName(first_copies).select(*map(quoted, rows.columns))
+    copied = lookup_join(rows, repeated, key, "left_semi")
+    return single.unionByName(first_copies(copied, key)).select(*map(quoted, rows.columns))
+
+
+def first_copies(rows: DataFrame, key: str) -> DataFrame:
+    """``dropDuplicates`` for wide rows, which are passed on whole instead of column by column."""
+    return latest_versions(rows, key, [key])
 
 
 def latest_versions(versions: DataFrame, key: str, rank_by: Sequence[str]) -> DataFrame:

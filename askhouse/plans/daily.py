@@ -10,6 +10,7 @@ from askhouse.definitions import TableDefinition
 from askhouse.model import POST_UPDATES, POSTS
 from askhouse.operators.checks import broken_constraints
 from askhouse.operators.joins import union_all
+from askhouse.operators.versions import first_copies
 from askhouse.plans.merging import POST_RANK, merge_updates, posts_table, start_warehouse
 from askhouse.plans.suites import posts_check
 from askhouse.session import side_by_side
@@ -59,7 +60,7 @@ def load_pending_days(warehouse: Warehouse, feed: DataFrame, through: date | Non
     is skipped or repeated.
     """
     with Scratch(warehouse.spark, "days") as scratch, warehouse.transaction() as transaction:
-        pending = pending_rows(warehouse, LEDGER, feed, through).dropDuplicates(["update_id"])
+        pending = first_copies(pending_rows(warehouse, LEDGER, feed, through), "update_id")
         is_bad = F.col("reasons") != ""
         updates, (count, bad_days) = scratch.save_and_measure(
             pending.withColumn("reasons", broken_constraints(posts_check())),

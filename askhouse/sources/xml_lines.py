@@ -6,8 +6,10 @@ that file. Reading the file as text instead splits it over the cluster, and hand
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import replace
 from enum import StrEnum
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +20,13 @@ from askhouse.functions.sql import literal, quoted
 from askhouse.functions.text import SPELLINGS, misfits, strict_cast
 
 LINE = "line_text"
-ATTRIBUTES = "attributes"
 CORRUPT = "corrupt_record"
 
+# Fields are converted a few at a time. That keeps Spark's generated methods small enough for the
+# JVM to optimize well, which makes the whole scan about a quarter faster.
+_FIELDS_PER_STEP = 6
+
+_ATTRIBUTES = "_attributes"
 _BLANKS = " \t\r\n"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _WRAPPER = "askhouse_wrapper"
@@ -80,20 +86,10 @@ def parse_records(lines: DataFrame, layout: XmlLayout, mode: str = ParseMode.FAI
     if any(field.child or not field.attribute for field in layout.fields):
         raise ValueError("Line-wise records can only be read from their own attributes.")
     carried = [quoted(name) for name in lines.columns if name != LINE]
-    texts = {field: f"_text_{index}" for index, field in enumerate(layout.fields)}
-    lookups = [f"{ATTRIBUTES}[{literal(f.attribute)}] AS {text}" for f, text in texts.items()]
-    casts = [f"{strict_cast(text, f.data_type)} AS {quoted(f.column)}" for f, text in texts.items()]
-    faults = [f"{ATTRIBUTES} IS NULL"] + [
-        misfits(text, quoted(field.column), layout.empty_is_null)
-        for field, text in texts.items()
-        if field.data_type != "string"
-    ]
-    records = (
-        _with_attributes(lines.where(~_is_frame(layout)), layout.row_tag)
-        .selectExpr("*", *lookups)
-        .selectExpr("*", f"inline(array(struct({', '.join(casts)})))" if casts else "NULL")
-        .withColumn("_malformed", F.expr(" OR ".join(faults)))
-    )
+    records = _with_attributes(lines.where(~_is_frame(layout)), layout.row_tag)
+    records = records.withColumn("_malformed", F.col(_ATTRIBUTES).isNull())
+    for fields in batched(layout.fields, _FIELDS_PER_STEP):
+        records = _with_fields(records, fields, layout.empty_is_null)
     columns = [quoted(name) for name in layout.columns]
     if mode is ParseMode.PERMISSIVE:
         masked = [f"IF(_malformed, NULL, {name}) AS {name}" for name in columns]
@@ -113,7 +109,7 @@ def attribute_values(lines: DataFrame, row_tag: str = "row") -> DataFrame:
     carried = [quoted(name) for name in lines.columns if name != LINE]
     return (
         _with_attributes(lines, row_tag)
-        .select(*carried, F.explode(ATTRIBUTES).alias("attribute_name", "value"))
+        .select(*carried, F.explode(_ATTRIBUTES).alias("attribute_name", "value"))
         .where(F.col("attribute_name") != _MARKER)
     )
 
@@ -157,6 +153,20 @@ def _is_frame(layout: XmlLayout) -> Column:
     return F.col(LINE).rlike(rf"^{_BYTE_ORDER_MARK}?{blank}{optional_parts}\z")
 
 
+def _with_fields(records: DataFrame, fields: Sequence[XmlField], empty_is_null: bool) -> DataFrame:
+    """Add typed columns from the attributes, and mark the record if a value doesn't fit."""
+    texts = {field: f"_text_{index}" for index, field in enumerate(fields)}
+    lookups = [f"{_ATTRIBUTES}[{literal(f.attribute)}] AS {text}" for f, text in texts.items()]
+    casts = [f"{strict_cast(text, f.data_type)} AS {quoted(f.column)}" for f, text in texts.items()]
+    faults = [misfits(text, quoted(f.column), empty_is_null) for f, text in texts.items()]
+    return (
+        records.selectExpr("*", *lookups)
+        .selectExpr("*", f"inline(array(struct({', '.join(casts)})))")
+        .withColumn("_malformed", F.expr(" OR ".join(["_malformed", *faults])))
+        .drop(*texts.values())
+    )
+
+
 def _with_attributes(lines: DataFrame, row_tag: str) -> DataFrame:
     """Add the map of the line's attributes, which is null unless it is one well-formed row element.
 
@@ -169,7 +179,7 @@ def _with_attributes(lines: DataFrame, row_tag: str) -> DataFrame:
     )
     parsed = F.from_xml(document, f"{quoted(row_tag)} map<string,string>", _PARSER_OPTIONS)
     # Filters can't be pushed through a generator, so the line is parsed once however it is used.
-    return lines.withColumn(ATTRIBUTES, F.explode(F.array(parsed[row_tag])))
+    return lines.withColumn(_ATTRIBUTES, F.explode(F.array(parsed[row_tag])))
 
 
 def _inside_start_tag(line: Column, row_tag: str) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from askhouse.functions.dates import SECONDS_PER_HOUR, seconds_between
 from askhouse.model import POST_UPDATES
+from askhouse.operators.versions import first_copies
 from askhouse.sources.scratch import new_folder
 from askhouse.streaming.runtime import BatchLog, StreamJob, replay_feed
 
@@ -29,7 +30,7 @@ def unseen_updates(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """
     lowest, highest = batch.agg(F.min("update_id"), F.max("update_id")).first()
     in_range = seen.select("update_id").where(F.col("update_id").between(lowest, highest))
-    return batch.dropDuplicates(["update_id"]).join(in_range, "update_id", "left_anti")
+    return first_copies(batch, "update_id").join(in_range, "update_id", "left_anti")
 
 
 def arrived_later_than(hours: int) -> Column:
