@@ -6,9 +6,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, IntegralType
 
 from askhouse.functions.sql import quoted
 
@@ -43,6 +43,7 @@ class Salting:
     """
 
     key: str
+    key_type: DataType
     hot_values: tuple
     splits: int
 
@@ -58,7 +59,7 @@ class Salting:
         top = counts.orderBy(F.desc("_rows")).take(2 * splits + 1)
         total = max((rows for _, _, rows in top), default=0)
         hot = [value for value, is_total, rows in top if not is_total and rows * 2 * splits > total]
-        return cls(key, tuple(hot), splits)
+        return cls(key, probe.schema[0].dataType, tuple(hot), splits)
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Give each row of a hot or null key one of the salts, and the same one on a retry.
@@ -67,15 +68,22 @@ class Salting:
         """
         integers = [quoted(f.name) for f in facts.schema if isinstance(f.dataType, IntegralType)]
         row_hash = F.xxhash64(F.spark_partition_id(), *integers)
-        is_hot = F.col(self.key).isNull() | F.col(self.key).isin(*self.hot_values)
+        is_hot = F.col(self.key).isNull() | self._is_hot()
         salt = F.when(is_hot, F.pmod(row_hash, self.splits).cast("int")).otherwise(0)
         return facts.withColumn(SALT, salt)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
-        last = F.when(F.col(self.key).isin(*self.hot_values), self.splits - 1).otherwise(0)
+        last = F.when(self._is_hot(), self.splits - 1).otherwise(0)
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
+    def _is_hot(self) -> Column:
+        return F.col(self.key).isin([_literal(v).cast(self.key_type) for v in self.hot_values])
+
+
+def _literal(value: object) -> Column:
+    return F.struct(*map(_literal, value)) if isinstance(value, Row) else F.lit(value)
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows whose key may be skewed to a table that has few rows for each key.

@@ -1,5 +1,5 @@
 """Jobs on the posts and tags of a site.
 
-A function of ``(spark, data_dir)`` reads the tables it needs from ``<data_dir>/<name>.parquet``,
-which is also how a load lays out its staging folder.
+A function of ``(spark, data_dir)`` finds the tables it needs in that folder, which is either a
+warehouse or a staging area with one ``<name>.parquet`` for each table.
 """

@@ -11,11 +11,11 @@ from askhouse.model import POST_UPDATES, POSTS
 from askhouse.operators.checks import broken_constraints
 from askhouse.operators.joins import union_all
 from askhouse.operators.versions import first_copies
-from askhouse.plans.merging import POST_RANK, merge_updates, posts_table, start_warehouse
+from askhouse.plans.inputs import read_table
+from askhouse.plans.merging import POST_RANK, merge_posts, posts_table, start_warehouse
 from askhouse.plans.suites import posts_check
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch
-from askhouse.sources.staging import read_table
 from askhouse.warehouse import PatchedTable, Transaction, Warehouse
 
 LEDGER = "load_ledger"
@@ -56,8 +56,8 @@ def load_pending_days(warehouse: Warehouse, feed: DataFrame, through: date | Non
     """Merge the days that the ledger lacks into ``posts``, holding back any with a bad row.
 
     A backlog of days is worked off in one pass, with the outcome of loading them one by one.
-    Posts, ``load_ledger`` and ``rejected_updates`` are published together, so after a stop no day
-    is skipped or repeated.
+    Posts, their links, ``load_ledger`` and ``rejected_updates`` are published together, so after a
+    stop no day is skipped or repeated.
     """
     with Scratch(warehouse.spark, "days") as scratch, warehouse.transaction() as transaction:
         pending = first_copies(pending_rows(warehouse, LEDGER, feed, through), "update_id")
@@ -73,14 +73,13 @@ def load_pending_days(warehouse: Warehouse, feed: DataFrame, through: date | Non
         verdicts = updates.groupBy("load_day").agg(
             F.count("*").alias("updates"), F.count_if(is_bad).alias("bad_rows")
         )
-        posts = posts_table(warehouse)
-        ledger = _ledger(verdicts, posts.records(), accepted)
+        ledger = _ledger(verdicts, posts_table(warehouse).records(), accepted)
         rejected = PatchedTable(warehouse, REJECTED_UPDATES, ["update_id"])
         feed_row = F.struct(POST_UPDATES.columns)
         held_back = updates.where(is_rejected).withColumn("feed_row", feed_row)
         side_by_side(
             warehouse.spark,
-            lambda: merge_updates(transaction, posts, accepted.drop("load_day"), POST_RANK),
+            lambda: merge_posts(transaction, accepted.drop("load_day")),
             lambda: rejected.apply(transaction, held_back.select(REJECTED_UPDATES.columns)),
             lambda: extend_history(transaction, LEDGER, ledger),
         )

@@ -11,14 +11,15 @@ from pyspark.sql.types import StructType
 
 from askhouse.definitions import TableDefinition, XmlLayout
 from askhouse.model import DELIVERIES_ARCHIVE, POSTS, POSTS_XML, TAGS, TAGS_XML
+from askhouse.operators.joins import union_all
 from askhouse.operators.versions import latest_versions, winning_versions
 from askhouse.plans.ingest import POSTS_FILE, TAGS_FILE, restored_dump
+from askhouse.plans.inputs import read_table
 from askhouse.plans.links import link_posts_to_tags
-from askhouse.plans.merging import link_table, posts_table, retagged_links
+from askhouse.plans.merging import apply_post_changes, link_table, posts_table
 from askhouse.session import side_by_side
 from askhouse.sources.archive import restore_lines
 from askhouse.sources.scratch import Scratch
-from askhouse.sources.staging import read_table
 from askhouse.sources.xml_lines import (
     CORRUPT,
     LINE,
@@ -52,13 +53,15 @@ def salvage_dump(warehouse: Warehouse, dump_dir: str) -> None:
             lambda: scratch.save(_read_records(spark, f"{dump_dir}/{TAGS_FILE}", TAGS_XML)),
         )
         usable_tags = tag_records.where("id IS NOT NULL").select(TAGS.columns).distinct()
+        usable_posts = _best(post_records, is_delivered=False)
         posts, tags, _ = side_by_side(
             spark,
-            lambda: posts_table(warehouse).reset(transaction, _best(post_records, False)),
+            lambda: posts_table(warehouse).reset(transaction, usable_posts),
             lambda: transaction.replace(TAGS.name, usable_tags),
-            lambda: _quarantine(transaction, post_records.unionByName(tag_records, True)),
+            lambda: _quarantine(transaction, union_all([post_records, tag_records])),
         )
-        link_table(warehouse).reset(transaction, link_posts_to_tags(posts, _tag_names(tags)))
+        links = link_posts_to_tags(posts, tags.select("id", "tag_name").distinct())
+        link_table(warehouse).reset(transaction, links)
 
 
 def load_deliveries(warehouse: Warehouse, folder: str) -> None:
@@ -66,18 +69,14 @@ def load_deliveries(warehouse: Warehouse, folder: str) -> None:
 
     Loading the same files again changes nothing.
     """
-    spark, posts, links = warehouse.spark, posts_table(warehouse), link_table(warehouse)
+    spark = warehouse.spark
     with Scratch(spark, "deliveries") as scratch, warehouse.transaction() as transaction:
         records = scratch.save(_read_records(spark, folder, POSTS_XML))
-        winners = winning_versions(_best(records, True), posts.records(), "id", _RANK)
-        changed = scratch.save(winners.withColumn("is_deleted", F.lit(False)))
-        relinked = retagged_links(
-            links.live_records(), changed, _tag_names(warehouse.table(TAGS.name))
-        )
+        delivered = _best(records, is_delivered=True).withColumn("is_deleted", F.lit(False))
+        winners = winning_versions(delivered, posts_table(warehouse).records(), "id", _RANK)
         side_by_side(
             spark,
-            lambda: posts.apply(transaction, changed),
-            lambda: links.apply(transaction, scratch.save(relinked)),
+            lambda: apply_post_changes(transaction, winners),
             lambda: _quarantine(transaction, records),
         )
 
@@ -126,7 +125,3 @@ def _quarantine(transaction: Transaction, records: DataFrame) -> None:
     set_aside = records.where("id IS NULL").groupBy("file_path", "raw_line", "reason")
     table = PatchedTable(transaction.warehouse, QUARANTINE, ["file_path", "raw_line"])
     table.apply(transaction, set_aside.agg(F.count("*").alias("copies")))
-
-
-def _tag_names(tags: DataFrame) -> DataFrame:
-    return tags.select("id", "tag_name").distinct()

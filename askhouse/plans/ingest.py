@@ -25,10 +25,11 @@ from askhouse.model import (
     TAGS_XML,
 )
 from askhouse.operators.joins import lookup_join, union_all
+from askhouse.plans.inputs import read_table
 from askhouse.session import side_by_side
 from askhouse.sources.archive import restore_documents, restore_lines, restore_records
 from askhouse.sources.scratch import Scratch, materialize, new_folder
-from askhouse.sources.staging import StagingArea, read_table
+from askhouse.sources.staging import StagingArea
 from askhouse.sources.xml_documents import scan_documents
 from askhouse.sources.xml_lines import (
     CORRUPT,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from askhouse.model import POSTS, POSTS_TAGS, TAGS
 from askhouse.operators.matching import join_packed_names
-from askhouse.sources.staging import StagingArea, read_table
+from askhouse.plans.inputs import read_table
+from askhouse.sources.staging import StagingArea
 
 
 def link_posts_to_tags(posts: DataFrame, tags: DataFrame) -> DataFrame:

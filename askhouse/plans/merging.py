@@ -6,6 +6,8 @@ Of a post's versions the one with the latest activity wins, then the one with th
 in which updates come, and merging the same updates again changes nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,10 +18,10 @@ from askhouse.operators.joins import lookup_join, union_all
 from askhouse.operators.keys import unique_key_violations
 from askhouse.operators.timelines import validity_periods
 from askhouse.operators.versions import drop_copies, latest_versions, set_changes, winning_versions
+from askhouse.plans.inputs import read_table
 from askhouse.plans.links import link_posts_to_tags
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch
-from askhouse.sources.staging import read_table
 from askhouse.warehouse import PatchedTable, Transaction, Warehouse
 
 POST_RANK = ("last_activity_date", "update_id")
@@ -53,18 +55,51 @@ def winning_updates(updates: DataFrame, stored: DataFrame, rank_by: tuple[str, .
     return winning_versions(best, stored, "id", rank_by)
 
 
-def merge_updates(
-    transaction: Transaction, target: PatchedTable, updates: DataFrame, rank_by: tuple[str, ...]
+def merge_posts(transaction: Transaction, updates: DataFrame) -> None:
+    """Merge feed rows into ``posts``, and relink the changed posts. No quality check applies."""
+    stored = posts_table(transaction.warehouse).records()
+    apply_post_changes(transaction, winning_updates(updates, stored, POST_RANK))
+
+
+def apply_post_changes(transaction: Transaction, winners: DataFrame) -> None:
+    """Store the winning versions of posts and, if the warehouse has links, bring those in line."""
+    warehouse = transaction.warehouse
+
+    def relink(links: DataFrame, changed: DataFrame) -> DataFrame:
+        fresh = link_posts_to_tags(_living(changed), warehouse.table(TAGS.name))
+        return set_changes(_links_of(links, "post_id", changed), fresh)
+
+    _apply_and_relink(transaction, posts_table(warehouse), winners, relink)
+
+
+def merge_tags(transaction: Transaction, updates: DataFrame) -> None:
+    """Merge feed rows into ``tags`` and, if the warehouse has links, bring those in line."""
+    warehouse = transaction.warehouse
+    tags = versioned_table(warehouse, TAGS)
+
+    def relink(links: DataFrame, changed: DataFrame) -> DataFrame:
+        fresh = link_posts_to_tags(warehouse.table(POSTS.name), _living(changed))
+        return set_changes(_links_of(links, "tag_id", changed), fresh)
+
+    _apply_and_relink(transaction, tags, winning_updates(updates, tags.records(), TAG_RANK), relink)
+
+
+def _apply_and_relink(
+    transaction: Transaction,
+    table: PatchedTable,
+    winners: DataFrame,
+    relink: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Merge feed rows into a versioned table. No quality check applies."""
-    with Scratch(transaction.warehouse.spark, "winners") as scratch:
-        target.apply(transaction, scratch.save(winning_updates(updates, target.records(), rank_by)))
+    links = link_table(transaction.warehouse)
+    with Scratch(transaction.warehouse.spark, "changes") as scratch:
+        changed, count = scratch.save_and_count(winners)
 
+        def update_links() -> None:
+            if links.exists():
+                links.apply(transaction, scratch.save(relink(links.live_records(), changed)))
 
-def retagged_links(links: DataFrame, changed_posts: DataFrame, tags: DataFrame) -> DataFrame:
-    """The links to add and, marked ``is_deleted``, to remove after some posts changed."""
-    stale = links.join(changed_posts.select(F.col("id").alias("post_id")), "post_id", "left_semi")
-    return set_changes(stale, link_posts_to_tags(_living(changed_posts), tags))
+        if count:
+            side_by_side(scratch.spark, lambda: table.apply(transaction, changed), update_links)
 
 
 def link_changes(
@@ -74,17 +109,17 @@ def link_changes(
     changed_posts: DataFrame,
     changed_tags: DataFrame,
 ) -> DataFrame:
-    """Like ``retagged_links`` when tags changed as well. The first three are as they were before.
+    """The links to add and, marked ``is_deleted``, to remove when posts and tags change at once.
 
-    Changed posts are matched with all tags, and the other posts only with the changed tags.
+    The first three tables are as they were before. Changed posts are matched with all tags, and
+    the other posts only with the changed tags.
     """
-    post_ids = changed_posts.select(F.col("id").alias("post_id"))
-    tag_ids = changed_tags.select(F.col("id").alias("tag_id"))
-    stale = links.join(post_ids, "post_id", "left_semi").unionByName(
-        lookup_join(links, tag_ids, "tag_id", "left_semi")
+    stale = _links_of(links, "post_id", changed_posts).unionByName(
+        _links_of(links, "tag_id", changed_tags)
     )
     of_changed_posts = link_posts_to_tags(_living(changed_posts), after_changes(tags, changed_tags))
     of_changed_tags = link_posts_to_tags(posts, _living(changed_tags)).distinct()
+    post_ids = changed_posts.select(F.col("id").alias("post_id"))
     fresh = of_changed_posts.unionByName(of_changed_tags.join(post_ids, "post_id", "left_anti"))
     return set_changes(stale, fresh)
 
@@ -115,8 +150,7 @@ def merge_post_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed of posts into a warehouse that holds the posts, and return the table."""
     warehouse = start_warehouse(spark, data_dir, POSTS)
     with warehouse.transaction() as transaction:
-        updates = read_table(spark, data_dir, POST_UPDATES)
-        merge_updates(transaction, posts_table(warehouse), updates, POST_RANK)
+        merge_posts(transaction, read_table(spark, data_dir, POST_UPDATES))
     return warehouse.table(POSTS.name)
 
 
@@ -125,8 +159,7 @@ def merge_tag_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = start_warehouse(spark, data_dir, TAGS)
     earlier_ids = warehouse.table(TAGS.name).select("id", F.lit(True).alias("existed"))
     with warehouse.transaction() as transaction:
-        updates = read_table(spark, data_dir, TAG_UPDATES)
-        merge_updates(transaction, versioned_table(warehouse, TAGS), updates, TAG_RANK)
+        merge_tags(transaction, read_table(spark, data_dir, TAG_UPDATES))
     tags = versioned_table(warehouse, TAGS).live_records()
     shared_names = unique_key_violations(tags, ["tag_name"])
     flagged = lookup_join(tags, shared_names, "tag_name", "left")
@@ -174,5 +207,9 @@ def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("id", "valid_from", "valid_to", "update_id", "score", "tags")
 
 
+def _links_of(links: DataFrame, end: str, changed: DataFrame) -> DataFrame:
+    return lookup_join(links, changed.select(F.col("id").alias(end)), end, "left_semi")
+
+
 def _living(versions: DataFrame) -> DataFrame:
     return versions.where("is_deleted IS NOT TRUE")

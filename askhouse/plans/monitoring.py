@@ -14,9 +14,9 @@ from askhouse.operators.joins import union_all
 from askhouse.operators.keys import key_counts
 from askhouse.operators.ranking import exact_quantiles
 from askhouse.plans.daily import extend_history, pending_rows
+from askhouse.plans.inputs import read_table
 from askhouse.plans.suites import posts_check
 from askhouse.sources.scratch import Scratch
-from askhouse.sources.staging import read_table
 from askhouse.warehouse import PatchedTable, Transaction, Warehouse
 
 # The running metrics of the feed, and the constraints of the posts check that measure them.

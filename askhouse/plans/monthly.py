@@ -8,9 +8,10 @@ from askhouse.definitions import TableDefinition
 from askhouse.functions.dates import month_of
 from askhouse.model import POST_UPDATES, POSTS
 from askhouse.operators.versions import drop_copies, set_changes
+from askhouse.plans.inputs import read_table
 from askhouse.plans.merging import POST_RANK, winning_updates
 from askhouse.sources.scratch import Scratch, materialize
-from askhouse.sources.staging import StagingArea, read_table
+from askhouse.sources.staging import StagingArea
 
 MONTHLY_POSTS = TableDefinition(
     "posts_by_month", StructType([*POSTS.schema]).add("month", "string")

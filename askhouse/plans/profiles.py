@@ -14,8 +14,9 @@ from askhouse.operators.checks import SUCCESS, run_check
 from askhouse.operators.constraints import Check, Level
 from askhouse.operators.joins import union_all
 from askhouse.operators.suggestions import as_constraints, suggest
+from askhouse.plans.inputs import read_table
 from askhouse.session import side_by_side
-from askhouse.sources.staging import StagingArea, read_table
+from askhouse.sources.staging import StagingArea
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
 HEAVY_SHARE = 0.01
@@ -27,21 +28,21 @@ _SITE = (POSTS.name, TAGS.name)
 
 def column_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = _SITE) -> DataFrame:
     """The exact completeness, distinct values, integer range and text lengths of every column."""
-    return _for_each_table(StagingArea(spark, data_dir), tables, profiling.exact_profile)
+    return _for_each_table(spark, data_dir, tables, profiling.exact_profile)
 
 
 def column_histogram(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = _SITE
 ) -> DataFrame:
     """The value counts of every column with few different values, commonest first."""
-    return _for_each_table(StagingArea(spark, data_dir), tables, profiling.value_histogram)
+    return _for_each_table(spark, data_dir, tables, profiling.value_histogram)
 
 
 def approx_column_profile(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = (*_SITE, "lineitem")
 ) -> DataFrame:
     """An estimate of every column's number of different values, from one scan of each table."""
-    profile = _for_each_table(StagingArea(spark, data_dir), tables, profiling.approximate_profile)
+    profile = _for_each_table(spark, data_dir, tables, profiling.approximate_profile)
     return profile.drop("row_count")
 
 
@@ -49,13 +50,14 @@ def suggest_constraints(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = _SITE
 ) -> DataFrame:
     """The constraints that the tables' data supports, each with code to paste into a check."""
-    suggestions = _for_each_table(StagingArea(spark, data_dir), tables, suggest)
+    suggestions = _for_each_table(spark, data_dir, tables, suggest)
     return suggestions.select("table_name", "column_name", "rule", "threshold", "code")
 
 
 def describe_staged(staging: StagingArea, tables: Sequence[str]) -> DataFrame:
     """The schemas and sizes of staged datasets, as found in their files."""
-    return _for_each_table(staging, tables, profiling.describe_columns).selectExpr(
+    columns = _for_each_table(staging.spark, staging.root, tables, profiling.describe_columns)
+    return columns.selectExpr(
         "table_name",
         "column_name",
         "column_position",
@@ -109,10 +111,13 @@ def heavy_keys(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -
 
 
 def _for_each_table(
-    staging: StagingArea, tables: Sequence[str], profile: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    profile: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     def named_profile(name: str) -> DataFrame:
-        return profile(staging.read(name)).select(F.lit(name).alias("table_name"), "*")
+        rows = read_table(spark, data_dir, name)
+        return profile(rows).select(F.lit(name).alias("table_name"), "*")
 
-    jobs = [partial(named_profile, name) for name in tables]
-    return union_all(side_by_side(staging.spark, *jobs))
+    return union_all(side_by_side(spark, *[partial(named_profile, name) for name in tables]))

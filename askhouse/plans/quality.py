@@ -19,11 +19,12 @@ from askhouse.operators.constraints import (
 )
 from askhouse.operators.joins import union_all
 from askhouse.operators.versions import drop_copies
+from askhouse.plans.inputs import read_table
 from askhouse.plans.links import site_tables
 from askhouse.plans.loading import CHECK_RESULTS, validate
 from askhouse.plans.suites import check_site, posts_check, posts_tags_check, tags_check
 from askhouse.session import side_by_side
-from askhouse.sources.staging import StagingArea, read_table
+from askhouse.sources.staging import StagingArea
 from askhouse.warehouse import Warehouse
 
 _METRIC_COLUMNS = ("constraint_name", "metric", "constraint_status", "check_status")

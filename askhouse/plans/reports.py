@@ -7,12 +7,12 @@ from askhouse.model import ANSWER, POSTS, POSTS_XML, QUESTION, SITE_TABLES, TAGS
 from askhouse.operators.joins import lookup_join
 from askhouse.operators.matching import join_packed_names
 from askhouse.plans.ingest import POSTS_FILE, TAGS_FILE, restored_dump
+from askhouse.plans.inputs import read_table, warehouse_with
 from askhouse.plans.links import build_posts_tags
 from askhouse.plans.loading import published_tables, validate
 from askhouse.plans.merging import start_warehouse
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch
-from askhouse.sources.staging import StagingArea
 from askhouse.sources.xml_lines import read_dump
 from askhouse.warehouse import Warehouse
 
@@ -83,7 +83,8 @@ FROM tag_summary
 
 def popular_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the staged tables as views and rank the tags by their posts, repeats included."""
-    StagingArea(spark, data_dir).register_views(POSTS, TAGS)
+    for table in (POSTS, TAGS):
+        read_table(spark, data_dir, table).createOrReplaceTempView(f"staged_{table.name}")
     build_posts_tags(spark, data_dir).createOrReplaceTempView("staged_posts_tags")
     return spark.sql(MOST_POPULAR_TAGS)
 
@@ -117,7 +118,7 @@ def dump_to_popular_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, authors, closures and mean score by year and post type, with subtotals."""
-    return _warehouse_with_posts(spark, data_dir).query(ACTIVITY_BY_YEAR_AND_TYPE)
+    return warehouse_with(spark, data_dir, POSTS).query(ACTIVITY_BY_YEAR_AND_TYPE)
 
 
 def table_create_as_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def table_create_as_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last statement meets a table that exists, and so leaves it as it is.
     """
-    warehouse = _warehouse_with_posts(spark, data_dir)
+    warehouse = warehouse_with(spark, data_dir, POSTS)
     warehouse.execute("DROP TABLE IF EXISTS unanswered")
     warehouse.execute(
         f"CREATE TABLE IF NOT EXISTS unanswered USING parquet AS {OPEN_UNANSWERED_QUESTIONS}"
@@ -144,9 +145,3 @@ def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     validate(published_tables(warehouse), warehouse)
     warehouse.execute(f"CREATE TABLE tag_summary USING parquet AS {TAG_SUMMARY}")
     return Warehouse(spark, warehouse.root).query(TAG_SUMMARY_WITH_VERDICT)
-
-
-def _warehouse_with_posts(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.new(spark)
-    warehouse.attach(POSTS, StagingArea(spark, data_dir).path(POSTS.name))
-    return warehouse

@@ -14,10 +14,11 @@ from askhouse.operators.graphs import cascade_broken_links
 from askhouse.operators.joins import lookup_join, union_all
 from askhouse.operators.keys import foreign_key_violations
 from askhouse.operators.versions import drop_copies
+from askhouse.plans.inputs import read_table
 from askhouse.plans.links import link_posts_to_tags
 from askhouse.plans.suites import posts_check, tags_check
 from askhouse.sources.scratch import Scratch
-from askhouse.sources.staging import StagingArea, read_table
+from askhouse.sources.staging import StagingArea
 from askhouse.warehouse import Warehouse
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askhouse.model import ANSWER, POSTS, QUESTION, TAGS
+from askhouse.plans.inputs import read_table
 from askhouse.plans.links import with_tag_names
-from askhouse.sources.staging import read_table
 
 
 class Site:

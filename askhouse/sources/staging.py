@@ -78,8 +78,3 @@ class StagingArea:
         for table in tables:
             name = table if isinstance(table, str) else table.name
             self.read(table).createOrReplaceTempView(prefix + name)
-
-
-def read_table(spark: SparkSession, data_dir: str, table: TableDefinition | str) -> DataFrame:
-    """Open one dataset of a staging folder."""
-    return StagingArea(spark, data_dir).read(table)

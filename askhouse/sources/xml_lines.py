@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from askhouse.definitions import XmlField, XmlLayout
 from askhouse.functions.sql import literal, quoted
 from askhouse.functions.text import SPELLINGS, misfits, strict_cast
+from askhouse.functions.tokens import bracketed
 
 LINE = "line_text"
 CORRUPT = "corrupt_record"
@@ -26,6 +27,9 @@ CORRUPT = "corrupt_record"
 # JVM to optimize well, which makes the whole scan about a quarter faster.
 _FIELDS_PER_STEP = 6
 
+# Spark's parser refuses an element with more than 512 KiB of attributes, but has no limit on text.
+_MOST_ATTRIBUTE_BYTES = 500_000
+
 _ATTRIBUTES = "_attributes"
 _BLANKS = " \t\r\n"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -173,13 +177,33 @@ def _with_attributes(lines: DataFrame, row_tag: str) -> DataFrame:
     A map is asked for because ``from_xml`` matches struct fields regardless of case. It only fills
     the map of a nested element that has a child, hence the wrapper and the marker.
     """
-    start_tag = _inside_start_tag(F.col(LINE), row_tag)
-    document = F.concat(
-        F.lit(f"<{_WRAPPER}><"), start_tag, F.lit(f"><{_MARKER}/></{row_tag}></{_WRAPPER}>")
-    )
+    start_tag = F.col("_start_tag")
+    fits_parser = F.octet_length(start_tag) <= _MOST_ATTRIBUTE_BYTES
+    opening = F.when(fits_parser, bracketed(start_tag)).otherwise(_as_children(start_tag, row_tag))
+    document = _wrapped(opening, f"<{_MARKER}/></{row_tag}>")
     parsed = F.from_xml(document, f"{quoted(row_tag)} map<string,string>", _PARSER_OPTIONS)
     # Filters can't be pushed through a generator, so the line is parsed once however it is used.
-    return lines.withColumn(_ATTRIBUTES, F.explode(F.array(parsed[row_tag])))
+    return (
+        lines.withColumn("_start_tag", _inside_start_tag(F.col(LINE), row_tag))
+        .withColumn(_ATTRIBUTES, F.explode(F.array(parsed[row_tag])))
+        .drop("_start_tag")
+    )
+
+
+def _as_children(start_tag: Column, row_tag: str) -> Column:
+    """A bare start tag followed by the attributes as elements, or null if they are ill-formed."""
+    attributes = F.substring(start_tag, len(row_tag) + 1, F.length(start_tag))
+    # Unlike an attribute, an element keeps tabs and line ends, and may not hold "]]>".
+    as_text = F.replace(F.translate(attributes, _BLANKS, "    "), F.lit(">"), F.lit("&gt;"))
+    pair = r"""\G ++([^ =!?/]++) *+= *+(?:"([^"]*+)"|'([^']*+)')"""
+    names = F.regexp_extract_all(as_text, F.lit(pair), 1)
+    children = F.concat(F.lit(f"<{row_tag}>"), F.regexp_replace(as_text, pair, "<$1>$2$3</$1>"))
+    has_only_pairs = F.trim(F.regexp_replace(as_text, pair, "")) == ""
+    return F.when(has_only_pairs & (F.array_distinct(names) == names), children)
+
+
+def _wrapped(text: Column, ending: str) -> Column:
+    return F.concat(F.lit(f"<{_WRAPPER}>"), text, F.lit(f"{ending}</{_WRAPPER}>"))
 
 
 def _inside_start_tag(line: Column, row_tag: str) -> Column:
@@ -197,14 +221,11 @@ def _inside_start_tag(line: Column, row_tag: str) -> Column:
     is_empty_element = (F.btrim(after, F.lit(_BLANKS)) == "") & ~inside.contains("<")
 
     paired = rf"""(?s)^[^<]*<((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>(.*)</{name}\s*>[{_BLANKS}]*\z"""
-    content = F.concat(
-        F.lit(f"<{_WRAPPER}>"),
-        F.regexp_extract(line, paired, 2),
-        F.lit(f"<{_MARKER}/></{_WRAPPER}>"),
-    )
+    content = _wrapped(F.regexp_extract(line, paired, 2), f"<{_MARKER}/>")
     has_sound_content = F.from_xml(content, f"{_MARKER} string", _PARSER_OPTIONS)[_MARKER] == ""
     return (
         F.when(~line.rlike(rf"^{_BYTE_ORDER_MARK}?[{_BLANKS}]*<{name}[\s/>]"), None)
+        .when(~F.is_valid_utf8(line), None)
         .when(is_empty_element, inside)
         .when(line.rlike(paired) & has_sound_content, F.regexp_extract(line, paired, 1))
     )

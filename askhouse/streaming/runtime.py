@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from askhouse.definitions import TableDefinition
 from askhouse.functions.dates import period_number
 from askhouse.model import POST_UPDATES
+from askhouse.plans.inputs import read_table
 from askhouse.sources import files
 from askhouse.sources.scratch import Scratch
-from askhouse.sources.staging import StagingArea, read_table
+from askhouse.sources.staging import StagingArea
 from askhouse.warehouse import no_rows
 
 REPLAY_WAVES = 3

@@ -10,19 +10,19 @@ from pyspark.sql.types import StructType
 
 from askhouse.definitions import TableDefinition
 from askhouse.model import POSTS, POSTS_TAGS, TAGS
+from askhouse.plans.inputs import read_table
 from askhouse.plans.links import with_tag_list, with_tag_names
 from askhouse.plans.merging import (
     POST_RANK,
     link_table,
+    merge_posts,
     posts_table,
-    retagged_links,
     start_warehouse,
     versioned_table,
     winning_updates,
 )
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch, new_folder
-from askhouse.sources.staging import read_table
 from askhouse.streaming.runtime import StreamJob, replay_feed
 from askhouse.warehouse import Warehouse
 
@@ -39,22 +39,10 @@ class PostUpserts(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
-        self.posts = posts_table(warehouse)
-        self.links = link_table(warehouse)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.spark, "upsert") as scratch, self.warehouse.transaction() as transaction:
-            winners = winning_updates(batch, self.posts.records(), POST_RANK)
-            changed, count = scratch.save_and_count(winners)
-            if not count:
-                return
-            tags = self.warehouse.table(TAGS.name)
-            relinked = retagged_links(self.links.live_records(), changed, tags)
-            side_by_side(
-                self.spark,
-                lambda: self.posts.apply(transaction, changed),
-                lambda: self.links.apply(transaction, scratch.save(relinked)),
-            )
+        with self.warehouse.transaction() as transaction:
+            merge_posts(transaction, batch)
 
 
 class TagCounts(StreamJob):
@@ -108,10 +96,9 @@ class TagCounts(StreamJob):
 def stream_upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived feed into a warehouse, and list the remaining posts with their tags."""
     warehouse = start_warehouse(spark, data_dir, POSTS, TAGS, POSTS_TAGS)
-    job = PostUpserts(warehouse, new_folder(spark, "upserts"))
-    replay_feed(job, data_dir)
-    posts = job.posts.live_records().select("id", "update_id", "last_activity_date", "score")
-    return with_tag_list(posts, job.links.live_records())
+    replay_feed(PostUpserts(warehouse, new_folder(spark, "upserts")), data_dir)
+    posts, links = posts_table(warehouse).live_records(), link_table(warehouse).live_records()
+    return with_tag_list(posts.select("id", "update_id", "last_activity_date", "score"), links)
 
 
 def stream_popular_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 from askhouse.definitions import TableDefinition
 from askhouse.model import DELIVERIES_ARCHIVE, POSTS, POSTS_XML
 from askhouse.operators.joins import union_all
+from askhouse.plans.inputs import read_table
 from askhouse.session import side_by_side
 from askhouse.sources.archive import restore_lines
 from askhouse.sources.scratch import Scratch, new_folder
-from askhouse.sources.staging import read_table
 from askhouse.sources.xml_lines import CORRUPT, ParseMode, file_number, parse_records, read_lines
 from askhouse.streaming.runtime import REPLAY_WAVES, BatchLog, StreamJob, in_waves
 

@@ -77,8 +77,10 @@ class PatchedTable:
         """Put each changed record in place of the one with its key, or add it.
 
         ``changes`` has at most one record for each key. It is read twice, so pass a saved table
-        if it is costly to compute.
+        if it is costly to compute. A transaction can change a table only once.
         """
+        if transaction.has_changed(self._table.name):
+            raise ValueError(f"This transaction has already changed table {self._table.name}.")
         entries = self.warehouse.manifests.latest().entries
         if self._table.name not in entries:
             self.reset(transaction, changes)

@@ -240,6 +240,9 @@ class Transaction:
         self._release_parts(name, still_needed=())
         self._changes[name] = None
 
+    def has_changed(self, name: str) -> bool:
+        return name in self._changes
+
     def save_progress(self, counter: str, value: int) -> None:
         self._progress[counter] = value
 

@@ -3,10 +3,10 @@ import pytest
 from askhouse.model import POSTS
 from askhouse.operators import constraints as c
 from askhouse.operators.checks import SUMMARY_COLUMNS, failures, run_check
+from askhouse.plans.inputs import read_table
 from askhouse.plans.quality import check_results, split_off_bad_rows
 from askhouse.plans.quality_sql import CHECK_STATUSES
 from askhouse.plans.suites import posts_check, site_checks
-from askhouse.sources.staging import read_table
 from tests.support import assert_matches_sql, frame, physical_plan, post, rows_of
 
 

@@ -33,6 +33,20 @@ def test_the_salted_join_equals_the_plain_join(spark, how):
         assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(
+    "key", [
+        "struct(key, 'x' AS s)",
+        "string(key)",
+        "make_timestamp_ntz(2017, 10, 15, 0, key % 9, 0)",
+    ]
+)
+def test_keys_of_any_type_can_be_salted(spark, key):
+    facts = skewed_facts(spark).withColumn("key", F.expr(key))
+    lookup = spark.range(9).toDF("key").withColumn("key", F.expr(key))
+    with settings(spark, NO_BROADCAST):
+        assert rows_of(lookup_join(facts, lookup, "key")) == rows_of(facts.join(lookup, "key"))
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     lookup = spark.range(100).toDF("key")
     assert set(Salting.detect(skewed_facts(spark), "key").hot_values) - {None} == {7}

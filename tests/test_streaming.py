@@ -4,10 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from askhouse.model import POST_UPDATES, POSTS, POSTS_TAGS, TAGS
+from askhouse.plans.inputs import read_table
 from askhouse.plans.links import link_posts_to_tags
 from askhouse.plans.merging import start_warehouse
 from askhouse.plans.merging_sql import MERGED_POSTS
-from askhouse.sources.staging import read_table
 from askhouse.sources.xml_lines import read_lines
 from askhouse.streaming import results_sql
 from askhouse.streaming.daily_checks import DailyChecks

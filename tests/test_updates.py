@@ -1,27 +1,24 @@
 from datetime import date, datetime
 from pathlib import Path
 
-from askhouse.model import POST_UPDATES, POSTS
+from askhouse.model import POST_UPDATES, POSTS, POSTS_TAGS, SITE_TABLES, TAG_UPDATES
 from askhouse.operators import constraints as c
 from askhouse.operators.checks import run_check
 from askhouse.operators.versions import diff_tables
 from askhouse.plans.daily import LEDGER, load_pending_days
 from askhouse.plans.daily_sql import LOAD_LEDGER
-from askhouse.plans.merging import POST_RANK, merge_updates, posts_table, start_warehouse
+from askhouse.plans.inputs import read_table
+from askhouse.plans.links import link_posts_to_tags
+from askhouse.plans.merging import merge_posts, merge_tags, start_warehouse
 from askhouse.plans.monitoring import advance_running_check
 from askhouse.plans.monthly import MONTHLY_POSTS, restage_months, stage_by_month
-from askhouse.sources.staging import read_table
+from askhouse.plans.tag_usage import posts_with_tags
 from tests.support import assert_matches_sql, day, frame, post, rows_of, update
 
 
 def merge(warehouse, *updates):
     with warehouse.transaction() as transaction:
-        merge_updates(
-            transaction,
-            posts_table(warehouse),
-            frame(warehouse.spark, POST_UPDATES, updates),
-            POST_RANK,
-        )
+        merge_posts(transaction, frame(warehouse.spark, POST_UPDATES, updates))
     return rows_of(warehouse.table("posts"), "id", "score")
 
 
@@ -38,6 +35,17 @@ def test_a_deletion_beats_older_versions_that_come_in_later_merges(spark, wareho
     assert warehouse.table("posts").schema == POSTS.schema
 
 
+def test_links_follow_both_feeds_and_analyses_see_the_merged_tables(spark, odd_site):
+    warehouse = start_warehouse(spark, odd_site, *SITE_TABLES)
+    before = rows_of(warehouse.table("posts_tags"))
+    load_pending_days(warehouse, read_table(spark, odd_site, POST_UPDATES))
+    with warehouse.transaction() as transaction:
+        merge_tags(transaction, read_table(spark, odd_site, TAG_UPDATES))
+    rebuilt = rows_of(link_posts_to_tags(warehouse.table("posts"), warehouse.table("tags")))
+    assert rows_of(warehouse.table("posts_tags")) == rebuilt != before
+    assert rows_of(posts_with_tags(spark, warehouse.root), *POSTS_TAGS.columns) == rebuilt
+
+
 def test_loading_in_stages_gives_the_ledger_of_loading_at_once(spark, odd_site):
     warehouse, feed = start_warehouse(spark, odd_site, POSTS), read_table(
         spark, odd_site, POST_UPDATES

@@ -193,3 +193,17 @@ def test_a_patch_that_has_grown_costly_is_folded_in(spark, warehouse, keep_delet
     assert sorted(warehouse.names()) == ["pairs", "pairs__base"]
     assert warehouse.table("pairs").count() == 498
     assert table.records().where("is_deleted").count() == keep_deletions
+
+
+def test_a_second_patch_in_one_transaction_is_refused(spark, warehouse):
+    table = PatchedTable(warehouse, PAIRS, ["id"])
+    with pytest.raises(ValueError, match="already changed"), warehouse.transaction() as transaction:
+        table.apply(transaction, spark.range(1))
+        table.apply(transaction, spark.range(2))
+    assert not table.exists()
+
+
+def test_staged_tables_become_views_under_any_prefix(spark, staging):
+    staging.write_all({"tags": frame(spark, TAGS, [tag(1, "a")]), "numbers": numbers(spark, 1, 1)})
+    staging.register_views(TAGS, "numbers", prefix="my_")
+    assert spark.sql("SELECT * FROM my_tags JOIN my_numbers ON a = id").count() == 2

@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import datetime
+from unittest import mock
 from xml.etree import ElementTree
 
 import pytest
@@ -24,6 +25,7 @@ from askhouse.sources.xml_lines import (
 from tests.odd_site import MALFORMED_LINES
 from tests.support import frame, physical_plan, post, rows_of, settings, tag, write_xml, xml_lines
 
+PARSER_LIMIT = "askhouse.sources.xml_lines._MOST_ATTRIBUTE_BYTES"
 ARCHIVE = "file_id long, line_no long, line_text string"
 
 
@@ -36,11 +38,18 @@ def parsed(spark, lines, *columns):
     return [row[1:] for row in rows_of(records, "line_no", *columns)]
 
 
+@pytest.fixture(params=["short", "huge"])
+def either_length(request, monkeypatch):
+    """Also sends short lines down the path for attributes that exceed the parser's limit."""
+    if request.param == "huge":
+        monkeypatch.setattr(PARSER_LIMIT, 0)
+
+
 def test_posts_survive_a_round_trip(spark, tmp_path):
     posts = [
         post(-(2**63), body=' <a href="x">&lt; é 😀</a>\r\n\t', title="", tags=None),
         post(2**63 - 1, title="  007  ", closed_date=datetime(1, 1, 1, microsecond=1)),
-        post(3, body="long " * 100_000, owner_display_name="null"),
+        post(3, body="<é>\n" * 500_000, owner_display_name="null"),
         {},
     ]
     path = write_xml(tmp_path / "Posts.xml", "posts", posts)
@@ -50,7 +59,7 @@ def test_posts_survive_a_round_trip(spark, tmp_path):
     assert dump.count() == len(posts)
 
 
-def test_every_kind_of_damage_is_kept_as_raw_text(spark):
+def test_every_kind_of_damage_is_kept_as_raw_text(spark, either_length):
     lines = [
         *MALFORMED_LINES,
         '<row Id="1"><a></b></row>',
@@ -70,20 +79,22 @@ def test_every_kind_of_damage_is_kept_as_raw_text(spark):
     assert parsed(spark, lines, "id", "corrupt_record") == [(None, line) for line in lines]
 
 
-def test_unusual_but_well_formed_records_are_read(spark):
+def test_unusual_but_well_formed_records_are_read(spark, either_length):
     lines = [
         '<row Id="1" Title="&#233;&#x1F600;&amp;amp;"/>',
         "\t<row\tTitle = 'a\tb>' Id='2' ></row >\r",
         '<row Id="3"><Title>child</Title>text<!-- note --></row>',
         '<row id="x" TITLE="other" Id="004"/>',
-        '\N{BYTE ORDER MARK}<row Id="5" Title="/>"/>',
+        '\N{BYTE ORDER MARK}<row Id="5" Title="]]>/>"/>',
+        '<row Id="6" Title="  " Body=""/>',
     ]
     assert parsed(spark, lines, "id", "title", "corrupt_record") == [
         (1, "é😀&amp;", None),
         (2, "a b>", None),
         (3, None, None),
         (4, None, None),
-        (5, "/>", None),
+        (5, "]]>/>", None),
+        (6, "  ", None),
     ]
 
 
@@ -119,6 +130,8 @@ def test_lines_are_judged_like_a_standard_parser_judges_them(spark, endings):
         except ElementTree.ParseError:
             continue
     assert rows_of(attribute_values(numbered(spark, lines))) == sorted(expected)
+    with mock.patch(PARSER_LIMIT, 0):
+        assert rows_of(attribute_values(numbered(spark, lines))) == sorted(expected)
 
 
 def test_modes_differ_only_in_what_happens_to_the_bad_line(spark, tmp_path):
@@ -131,6 +144,11 @@ def test_modes_differ_only_in_what_happens_to_the_bad_line(spark, tmp_path):
         read_dump(spark, path, POSTS_XML).count()
 
 
+def test_bytes_that_are_not_utf_8_make_a_record_malformed(spark, tmp_path):
+    (tmp_path / "a.xml").write_bytes(b'<row Id="1" Title="caf\xe9"/>\n<row Id="2"/>')
+    assert rows_of(read_dump(spark, str(tmp_path), POSTS_XML, "DROPMALFORMED"), "id") == [(2,)]
+
+
 def test_an_empty_root_keeps_the_declared_columns(spark, tmp_path):
     (tmp_path / "a.xml").write_text('<?xml version="1.0"?><posts/>')
     dump = read_dump(spark, str(tmp_path), POSTS_XML)
