@@ -45,9 +45,9 @@ def latest_versions(versions: DataFrame, key: str, rank_by: Sequence[str]) -> Da
 def winning_versions(
     arriving: DataFrame, stored: DataFrame, key: str, rank_by: Sequence[str]
 ) -> DataFrame:
-    """The arriving rows that outrank the stored row of their key, or whose key is new.
+    """The arriving rows that outrank every stored row of their key, or whose key is new.
 
-    Both sides have one row for each key. Of the stored table only the key and rank are read.
+    One row arrives for each key, and few are stored. Of those only the key and rank are read.
     """
     rank = F.struct(*rank_by)
     beaten = (

@@ -73,7 +73,8 @@ def load_deliveries(warehouse: Warehouse, folder: str) -> None:
     with Scratch(spark, "deliveries") as scratch, warehouse.transaction() as transaction:
         records = scratch.save(_read_records(spark, folder, POSTS_XML))
         delivered = _best(records, is_delivered=True).withColumn("is_deleted", F.lit(False))
-        winners = winning_versions(delivered, posts_table(warehouse).records(), "id", _RANK)
+        stored = posts_table(warehouse).records_on_file()
+        winners = winning_versions(delivered, stored, "id", _RANK)
         side_by_side(
             spark,
             lambda: apply_post_changes(transaction, winners),

@@ -57,7 +57,7 @@ def winning_updates(updates: DataFrame, stored: DataFrame, rank_by: tuple[str, .
 
 def merge_posts(transaction: Transaction, updates: DataFrame) -> None:
     """Merge feed rows into ``posts``, and relink the changed posts. No quality check applies."""
-    stored = posts_table(transaction.warehouse).records()
+    stored = posts_table(transaction.warehouse).records_on_file()
     apply_post_changes(transaction, winning_updates(updates, stored, POST_RANK))
 
 
@@ -65,41 +65,43 @@ def apply_post_changes(transaction: Transaction, winners: DataFrame) -> None:
     """Store the winning versions of posts and, if the warehouse has links, bring those in line."""
     warehouse = transaction.warehouse
 
-    def relink(links: DataFrame, changed: DataFrame) -> DataFrame:
-        fresh = link_posts_to_tags(_living(changed), warehouse.table(TAGS.name))
-        return set_changes(_links_of(links, "post_id", changed), fresh)
+    def link(posts: DataFrame) -> DataFrame:
+        return link_posts_to_tags(posts, warehouse.table(TAGS.name))
 
-    _apply_and_relink(transaction, posts_table(warehouse), winners, relink)
+    _apply_and_relink(transaction, posts_table(warehouse), winners, "post_id", link)
 
 
 def merge_tags(transaction: Transaction, updates: DataFrame) -> None:
     """Merge feed rows into ``tags`` and, if the warehouse has links, bring those in line."""
     warehouse = transaction.warehouse
-    tags = versioned_table(warehouse, TAGS)
 
-    def relink(links: DataFrame, changed: DataFrame) -> DataFrame:
-        fresh = link_posts_to_tags(warehouse.table(POSTS.name), _living(changed))
-        return set_changes(_links_of(links, "tag_id", changed), fresh)
+    def link(tags: DataFrame) -> DataFrame:
+        return link_posts_to_tags(warehouse.table(POSTS.name), tags)
 
-    _apply_and_relink(transaction, tags, winning_updates(updates, tags.records(), TAG_RANK), relink)
+    table = versioned_table(warehouse, TAGS)
+    winners = winning_updates(updates, table.records_on_file(), TAG_RANK)
+    _apply_and_relink(transaction, table, winners, "tag_id", link)
 
 
 def _apply_and_relink(
     transaction: Transaction,
     table: PatchedTable,
     winners: DataFrame,
-    relink: Callable[[DataFrame, DataFrame], DataFrame],
+    end: str,
+    link: Callable[[DataFrame], DataFrame],
 ) -> None:
+    """``end`` is the links' column for the table's ids, and ``link`` finds some rows' links."""
     links = link_table(transaction.warehouse)
     with Scratch(transaction.warehouse.spark, "changes") as scratch:
         changed, count = scratch.save_and_count(winners)
 
-        def update_links() -> None:
+        def relink() -> None:
             if links.exists():
-                links.apply(transaction, scratch.save(relink(links.live_records(), changed)))
+                stale = links.live_records(only=lambda rows: _links_of(rows, end, changed))
+                links.apply(transaction, scratch.save(set_changes(stale, link(_living(changed)))))
 
         if count:
-            side_by_side(scratch.spark, lambda: table.apply(transaction, changed), update_links)
+            side_by_side(scratch.spark, lambda: table.apply(transaction, changed), relink)
 
 
 def link_changes(

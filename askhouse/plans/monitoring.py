@@ -75,7 +75,7 @@ def _remember_keys(
     table = TableDefinition(name, arrivals.drop("load_day").schema)
     key = [column for column in table.columns if column != "row_count"]
     seen = PatchedTable(transaction.warehouse, table, key)
-    earlier = seen.live_records().join(arrivals, key, "left_semi")
+    earlier = seen.live_records(only=lambda rows: rows.join(arrivals, key, "left_semi"))
     so_far = F.sum("row_count").over(Window.partitionBy(key).orderBy(F.asc_nulls_first("load_day")))
     counts = scratch.save(union_all([earlier, arrivals]).withColumn("_so_far", so_far))
     seen.apply(transaction, counts.groupBy(key).agg(F.max("_so_far").alias("row_count")))

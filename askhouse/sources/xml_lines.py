@@ -225,7 +225,12 @@ def _inside_start_tag(line: Column, row_tag: str) -> Column:
     has_sound_content = F.from_xml(content, f"{_MARKER} string", _PARSER_OPTIONS)[_MARKER] == ""
     return (
         F.when(~line.rlike(rf"^{_BYTE_ORDER_MARK}?[{_BLANKS}]*<{name}[\s/>]"), None)
-        .when(~F.is_valid_utf8(line), None)
+        .when(_has_non_characters(line), None)
         .when(is_empty_element, inside)
         .when(line.rlike(paired) & has_sound_content, F.regexp_extract(line, paired, 1))
     )
+
+
+def _has_non_characters(line: Column) -> Column:
+    """Whether the line has broken bytes or code points that XML forbids but the parser lets by."""
+    return ~F.is_valid_utf8(line) | line.contains(chr(0xFFFE)) | line.contains(chr(0xFFFF))

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from askhouse.definitions import TableDefinition
@@ -15,6 +15,7 @@ from askhouse.plans.inputs import read_table
 from askhouse.sources import files
 from askhouse.sources.scratch import Scratch
 from askhouse.sources.staging import StagingArea
+from askhouse.sources.xml_lines import read_lines
 from askhouse.warehouse import no_rows
 
 REPLAY_WAVES = 3
@@ -71,10 +72,22 @@ class BatchLog:
 
 def read_feed(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The stream of post updates that arrive in a folder as Parquet files."""
-    reader = spark.readStream.schema(POST_UPDATES.schema)
+    return _file_stream(spark, max_files_per_batch).schema(POST_UPDATES.schema).parquet(inbox)
+
+
+def read_deliveries(
+    spark: SparkSession, inbox: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of the lines of XML files that arrive anywhere under a folder."""
+    return read_lines(_file_stream(spark, max_files_per_batch), inbox)
+
+
+def _file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark passes over a file that was written a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(inbox)
+    return reader
 
 
 def replay_feed(job: StreamJob, data_dir: str, waves: int = REPLAY_WAVES) -> None:

@@ -11,8 +11,8 @@ from askhouse.plans.inputs import read_table
 from askhouse.session import side_by_side
 from askhouse.sources.archive import restore_lines
 from askhouse.sources.scratch import Scratch, new_folder
-from askhouse.sources.xml_lines import CORRUPT, ParseMode, file_number, parse_records, read_lines
-from askhouse.streaming.runtime import REPLAY_WAVES, BatchLog, StreamJob, in_waves
+from askhouse.sources.xml_lines import CORRUPT, ParseMode, file_number, parse_records
+from askhouse.streaming.runtime import REPLAY_WAVES, BatchLog, StreamJob, in_waves, read_deliveries
 
 _ORIGIN = StructType().add("file_path", "string").add("file_id", "long")
 STAGED_POSTS = TableDefinition("delivered_posts", StructType([*_ORIGIN, *POSTS.schema]))
@@ -22,7 +22,7 @@ QUARANTINE = TableDefinition("quarantine", StructType([*_ORIGIN]).add("raw_line"
 class XmlIngest(StreamJob):
     """Appends sound records to ``staged`` and malformed ones to ``quarantine``.
 
-    Start it on ``read_lines(spark.readStream, inbox)``.
+    Start it on ``read_deliveries(spark, inbox)``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -50,7 +50,7 @@ def stream_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark, "replay") as scratch:
         for number, lines in enumerate(in_waves(archived, F.col("file_id"), REPLAY_WAVES)):
             restore_lines(lines, scratch.path(f"inbox/wave-{number}"))
-            job.start(read_lines(spark.readStream, scratch.path("inbox"))).awaitTermination()
+            job.start(read_deliveries(spark, scratch.path("inbox"))).awaitTermination()
     staged = job.staged.read().selectExpr(
         "file_id", "'staged' AS destination", "id", "last_activity_date", "score"
     )

@@ -5,20 +5,24 @@ base's rows with the same key. A change rewrites only the patch. Once those rewr
 cost as much as one rewrite of the base, the patch is folded into the base.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from askhouse.definitions import TableDefinition
 from askhouse.functions.sql import quoted
+from askhouse.operators.joins import union_all
 from askhouse.sources import files
 from askhouse.warehouse.manifest import Entry
 from askhouse.warehouse.tables import Transaction, Warehouse, conform, no_rows
 
 DELETED = "is_deleted"
 
+Selection = Callable[[DataFrame], DataFrame]
+
 _IS_LIVE = f"{DELETED} IS NOT TRUE"
 
 
@@ -50,20 +54,26 @@ class PatchedTable:
     def exists(self) -> bool:
         return self.warehouse.exists(self._table.name)
 
-    def records(self) -> DataFrame:
-        """The current record of every key, including kept deletions."""
-        entries = self.warehouse.manifests.latest().entries
-        if self._table.name not in entries:
-            return no_rows(self.warehouse.spark, self._base)
-        if self._base.name not in entries:
-            return conform(self.warehouse.read(entries[self._table.name]), self._base)
-        base = self.warehouse.read(entries[self._base.name])
-        if self._patch.name not in entries:
-            return base
-        return self._overlay(base, self.warehouse.read(entries[self._patch.name]))
+    def records(self, only: Selection | None = None) -> DataFrame:
+        """The current record of every key, including kept deletions.
+
+        ``only`` picks records by their key columns. It is applied before base and patch meet, so
+        that looking up a few keys never shuffles the base.
+        """
+        layers = self._layers()
+        return reduce(self._overlay, map(only, layers) if only else layers)
+
+    def live_records(self, only: Selection | None = None) -> DataFrame:
+        """Like ``records``, without the deletions."""
+        return self.records(only).where(_IS_LIVE).drop(DELETED)
 
-    def live_records(self) -> DataFrame:
-        return self.records().where(_IS_LIVE).drop(DELETED)
+    def records_on_file(self) -> DataFrame:
+        """The current records along with some that they replaced, which takes no join to read."""
+        return union_all(self._layers())
+
+    def compact(self, transaction: Transaction) -> None:
+        """Fold the patch in now, for instance ahead of heavy reading."""
+        self._fold(transaction, self.records())
 
     def reset(self, transaction: Transaction, records: DataFrame) -> DataFrame:
         """Replace the whole table, and return the written records."""
@@ -95,8 +105,19 @@ class PatchedTable:
             self._publish_view(transaction, is_patched=True)
             transaction.save_progress(self._spent_counter, spent)
         else:
-            merged = self._overlay(self.warehouse.read(base), self.warehouse.read(patch))
-            self.reset(transaction, merged if self._keep_deletions else merged.where(_IS_LIVE))
+            layers = self.warehouse.read(base), self.warehouse.read(patch)
+            self._fold(transaction, self._overlay(*layers))
+
+    def _layers(self) -> list[DataFrame]:
+        """The base and, if there is one, the patch."""
+        entries = self.warehouse.manifests.latest().entries
+        if self._table.name not in entries:
+            return [no_rows(self.warehouse.spark, self._base)]
+        names = entries[self._table.name].parts or [self._table.name]
+        return [conform(self.warehouse.read(entries[name]), self._base) for name in names]
+
+    def _fold(self, transaction: Transaction, records: DataFrame) -> None:
+        self.reset(transaction, records if self._keep_deletions else records.where(_IS_LIVE))
 
     def _adopt(self, transaction: Transaction, plain: Entry) -> Entry:
         """Make a fully loaded table the base. Columns that its files lack read as null."""

@@ -1,5 +1,7 @@
 """Streaming jobs give the same tables however the rows are batched and wherever they stop."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,11 +10,10 @@ from askhouse.plans.inputs import read_table
 from askhouse.plans.links import link_posts_to_tags
 from askhouse.plans.merging import start_warehouse
 from askhouse.plans.merging_sql import MERGED_POSTS
-from askhouse.sources.xml_lines import read_lines
 from askhouse.streaming import results_sql
 from askhouse.streaming.daily_checks import DailyChecks
 from askhouse.streaming.quick_answers import QuickAnswers
-from askhouse.streaming.runtime import read_feed
+from askhouse.streaming.runtime import read_deliveries, read_feed
 from askhouse.streaming.update_log import UpdateLog
 from askhouse.streaming.upserts import PostUpserts, TagCounts
 from askhouse.streaming.xml_ingest import XmlIngest
@@ -90,10 +91,17 @@ def test_xml_ingest(spark, folder, tmp_path):
         write_xml(tmp_path / "inbox" / f"{number}.xml", "posts", [post(1), " <row Id=", post(1)])
     job = XmlIngest(spark, folder)
     assert job.staged.read().isEmpty()
-    run_with_a_stop(
-        job, read_lines(spark.readStream.option("maxFilesPerTrigger", 1), str(tmp_path / "inbox"))
-    )
+    run_with_a_stop(job, read_deliveries(spark, str(tmp_path / "inbox"), max_files_per_batch=1))
     assert rows_of(job.staged.read(), *POSTS.columns) == rows_of(frame(spark, POSTS, [post(1)] * 6))
     assert rows_of(job.quarantine.read(), "file_id", "raw_line") == [
         (n, " <row Id=") for n in (1, 2, 3)
     ]
+
+
+def test_a_file_that_was_written_long_ago_is_still_taken_in(spark, folder, tmp_path):
+    job, inbox = XmlIngest(spark, folder), tmp_path / "inbox"
+    write_xml(inbox / "2.xml", "posts", [post(2)])
+    job.start(read_deliveries(spark, str(inbox))).awaitTermination()
+    os.utime(write_xml(inbox / "1.xml", "posts", [post(1)]), (1e9, 1e9))
+    job.start(read_deliveries(spark, str(inbox))).awaitTermination()
+    assert rows_of(job.staged.read(), "id") == [(1,), (2,)]

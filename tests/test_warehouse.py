@@ -181,6 +181,13 @@ def test_small_changes_leave_a_large_table_unwritten(spark, warehouse):
     assert table.live_records().count() == 20_000
     assert loaded < set(warehouse.table("pairs").inputFiles())
 
+    with warehouse.transaction() as transaction:
+        table.compact(transaction)
+    assert not warehouse.exists("pairs__patch")
+    assert rows_of(
+        table.live_records(lambda rows: rows.where("id < 2"))
+    ) == [(-1, "new"), (1, None)]
+
     warehouse.replace(PAIRS, spark.range(1))
     assert warehouse.names() == ["pairs"] and rows_of(table.live_records()) == [(0, None)]
 

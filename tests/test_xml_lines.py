@@ -68,6 +68,7 @@ def test_every_kind_of_damage_is_kept_as_raw_text(spark, either_length):
         '<row Id="1"/></row>',
         '<row Id="1" Title="a<b"/>',
         '<row Id="1" Title="&#0;"/>',
+        f'<row Id="1" Title="{chr(0xFFFF)}"/>',
         '<row Id="1"Title="x"/>',
         '<row Id="1"> />',
         '<Row Id="1"/>',
