@@ -31,6 +31,7 @@ _FIELDS_PER_STEP = 6
 _MOST_ATTRIBUTE_BYTES = 500_000
 
 _ATTRIBUTES = "_attributes"
+_SOURCE = "_source"
 _BLANKS = " \t\r\n"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _WRAPPER = "askhouse_wrapper"
@@ -50,8 +51,9 @@ def read_dump(
     spark: SparkSession, path: str, layout: XmlLayout, mode: str = ParseMode.FAILFAST
 ) -> DataFrame:
     """The typed records of a file or folder. A layout without fields has them inferred first."""
-    lines = read_lines(spark.read, path).select(LINE)
-    return parse_records(lines, layout if layout.fields else infer_layout(lines, layout), mode)
+    lines = read_lines(spark.read, path).select(F.col("file_path").alias(_SOURCE), LINE)
+    layout = layout if layout.fields else infer_layout(lines, layout)
+    return parse_records(lines, layout, mode).drop(_SOURCE)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -100,9 +102,12 @@ def parse_records(lines: DataFrame, layout: XmlLayout, mode: str = ParseMode.FAI
         return records.selectExpr(*carried, *masked, f"IF(_malformed, {LINE}, NULL) AS {CORRUPT}")
     if mode is ParseMode.DROPMALFORMED:
         return records.where("NOT _malformed").selectExpr(*carried, *columns)
-    # Raising inside a filter fails the job even if no column is read, as in a count.
-    guard = f"assert_true(NOT _malformed, concat('Malformed XML record: ', {LINE})) IS NULL"
-    return records.where(guard).selectExpr(*carried, *columns)
+    source = f", ' in ', {_SOURCE}" if _SOURCE in lines.columns else ""
+    guard = f"assert_true(NOT _malformed, concat('Malformed XML record'{source}, ': ', {LINE}))"
+    # As a filter the guard runs even if no column is read. Spark takes the partition number to be
+    # nondeterministic, so no later filter is moved ahead of it to hide the record.
+    guarded = records.where(f"{guard} IS NULL OR spark_partition_id() < 0")
+    return guarded.selectExpr(*carried, *columns)
 
 
 def attribute_values(lines: DataFrame, row_tag: str = "row") -> DataFrame:

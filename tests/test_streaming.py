@@ -71,6 +71,17 @@ def test_tag_counts(spark, odd_site, warehouse, folder, scrambled_feed):
     assert_matches_sql(warehouse.table("tag_counts"), results_sql.TAG_COUNTS, odd_site)
 
 
+def test_two_jobs_can_follow_one_feed_into_one_warehouse(spark, odd_site, folder, scrambled_feed):
+    warehouse = start_warehouse(spark, odd_site, POSTS, TAGS)
+    upserts, counts = PostUpserts(warehouse, f"{folder}/a"), TagCounts(warehouse, f"{folder}/b")
+    counts.begin(warehouse.table("posts"), warehouse.table("tags"))
+    for running in [job.start(scrambled_feed, every="1 second") for job in (upserts, counts)]:
+        running.processAllAvailable()
+        running.stop()
+    assert_matches_sql(warehouse.table("posts"), MERGED_POSTS, odd_site)
+    assert_matches_sql(warehouse.table("tag_counts"), results_sql.TAG_COUNTS, odd_site)
+
+
 def test_daily_checks(odd_site, warehouse, folder, scrambled_feed):
     job = DailyChecks(warehouse, folder)
     run_with_a_stop(job, scrambled_feed)

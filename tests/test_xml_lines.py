@@ -141,8 +141,10 @@ def test_modes_differ_only_in_what_happens_to_the_bad_line(spark, tmp_path):
     assert rows_of(read_dump(spark, path, POSTS_XML, "dropmalformed"), "id") == [(1,), (3,)]
     permissive = read_dump(spark, path, POSTS_XML, "PERMISSIVE")
     assert rows_of(permissive, "id", "corrupt_record") == [(None, bad), (1, None), (3, None)]
-    with pytest.raises(SparkRuntimeException, match="Malformed XML record.*a & b"):
-        read_dump(spark, path, POSTS_XML).count()
+    strict = read_dump(spark, path, POSTS_XML)
+    for unread in (strict, strict.where("id = 3")):
+        with pytest.raises(SparkRuntimeException, match=r"Malformed XML .*Posts\.xml.*a & b"):
+            unread.count()
 
 
 def test_bytes_that_are_not_utf_8_make_a_record_malformed(spark, tmp_path):
