@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askhouse.operators.itemsets import Baskets
 from askhouse.operators.joins import lookup_join
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch, materialize
@@ -30,7 +31,6 @@ def learn_associations(examples: DataFrame, least_strength: float) -> Associatio
     everywhere thus has no rules, and none has more than labels per example / ``least_strength``.
     """
     feature, label = F.explode("features").alias("feature"), F.explode("labels").alias("label")
-    strength = F.expr(f"(count - occurrences * prior) / (occurrences + {_SMOOTHING})")
     with Scratch(examples.sparkSession, "counts") as scratch:
         examples, total = scratch.save_and_count(examples)
         shares = examples.select(label).groupBy("label").agg((F.count("*") / total).alias("prior"))
@@ -43,9 +43,27 @@ def learn_associations(examples: DataFrame, least_strength: float) -> Associatio
             lambda: scratch.save(uses),
             lambda: scratch.save(both),
         )
-        rules = (
-            lookup_join(lookup_join(together, occurrences, "feature"), priors, "label")
-            .select("feature", "label", strength.alias("strength"))
-            .where(F.col("strength") >= least_strength)
+        counted = lookup_join(lookup_join(together, occurrences, "feature"), priors, "label")
+        return Associations(_strong_rules(counted, least_strength), priors)
+
+
+def relate_items(baskets: Baskets, least_strength: float) -> DataFrame:
+    """The rules of ``learn_associations`` by which one item of a basket points to another."""
+    both_ways = [
+        F.struct(
+            F.col(f"item_{one}").alias("feature"),
+            F.col(f"item_{other}").alias("label"),
+            F.col("shared").alias("count"),
+            F.col(f"groups_{one}").alias("occurrences"),
+            (F.col(f"groups_{other}") / baskets.groups).alias("prior"),
         )
-        return Associations(materialize(rules, "rules"), priors)
+        for one, other in ("ab", "ba")
+    ]
+    counted = baskets.pairs(_LEAST_EXAMPLES).select(F.inline(F.array(*both_ways)))
+    return _strong_rules(counted, least_strength)
+
+
+def _strong_rules(counted: DataFrame, least_strength: float) -> DataFrame:
+    strength = F.expr(f"(count - occurrences * prior) / (occurrences + {_SMOOTHING})")
+    rules = counted.select("feature", "label", strength.alias("strength"))
+    return materialize(rules.where(F.col("strength") >= least_strength), "rules")

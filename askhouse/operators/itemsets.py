@@ -7,66 +7,56 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askhouse.operators.joins import lookup_join
-from askhouse.session import side_by_side
-from askhouse.sources.scratch import Scratch
+from askhouse.operators.joins import lookup_join, union_all
+from askhouse.sources.scratch import Scratch, materialize
+
+# Above this many items, a basket's pairs are looked up rather than listed wherever they can be.
+_LARGE_BASKET = 100
+_PAIR = ["item_a", "item_b"]
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """A saved table with the sorted ``items`` of each group, and the number of groups.
+    """A saved table with the sorted ``items`` of each group, with its row count and longest row.
 
     A group's items must fit in one row, as they do when they were unpacked from one text.
     """
 
     rows: DataFrame
     groups: int
+    most_items: int
 
     @classmethod
     def gather(cls, memberships: DataFrame, group: str, item: str) -> Baskets:
-        items = memberships.groupBy(group).agg(F.sort_array(F.collect_set(item)).alias("items"))
-        scratch = Scratch(memberships.sparkSession, "baskets")
-        return cls(*scratch.save_and_count(items.select("items")))
+        items = memberships.groupBy(group).agg(F.sort_array(F.collect_set(item)))
+        rows, (groups, most_items) = Scratch(memberships.sparkSession, "baskets").save_and_measure(
+            items.toDF("basket", "items"), F.struct(F.count("*"), F.max(F.size("items")))
+        )
+        return cls(rows, groups, most_items or 0)
 
     def item_counts(self) -> DataFrame:
         """Each ``item`` with its number of ``groups``."""
-        items = self.rows.select(F.explode("items").alias("item"))
-        return items.groupBy("item").agg(F.count("*").alias("groups"))
+        return _memberships(self.rows).groupBy("item").agg(F.count("*").alias("groups"))
 
-    def pairs(self) -> DataFrame:
-        """Each ``item_a`` < ``item_b`` that share a group, with ``shared``, ``jaccard``, ``lift``.
+    def pairs(self, least_shared: int = 1) -> DataFrame:
+        """Each ``item_a`` < ``item_b`` that at least so many groups have both of.
 
-        No pair is formed that isn't in the result. Baskets are first cut into each item and the
-        items after it. Grouping these merges equal tails before any pair is made, and spreads a
-        very large basket over many tasks.
+        ``shared`` is the number of those groups; ``groups_a`` and ``groups_b`` are each item's own.
         """
-        later = F.slice("items", F.col("index") + 2, F.size("items"))
-        together = (
-            self.rows.select("items", F.posexplode("items").alias("index", "item_a"))
-            .where(F.col("index") + 1 < F.size("items"))
-            .groupBy("item_a", later.alias("later"))
-            .agg(F.count("*").alias("groups"))
-            .select("item_a", F.explode("later").alias("item_b"), "groups")
-            .groupBy("item_a", "item_b")
-            .agg(F.sum("groups").alias("shared"))
-        )
-        scratch = Scratch(self.rows.sparkSession, "pairs")
-        pairs, counts = side_by_side(
-            scratch.spark, lambda: scratch.save(together), lambda: scratch.save(self.item_counts())
-        )
-        for side in ("a", "b"):
-            pairs = lookup_join(pairs, counts.toDF(f"item_{side}", side), f"item_{side}")
-        shared, a, b = (F.col(name).cast("double") for name in ("shared", "a", "b"))
-        return pairs.select(
-            "item_a",
-            "item_b",
-            "shared",
-            (shared / (a + b - shared)).alias("jaccard"),
-            (shared * self.groups / (a * b)).alias("lift"),
-        )
+        counts = materialize(self.item_counts(), "item-counts")
+        with Scratch(self.rows.sparkSession, "candidates") as scratch:
+            if least_shared > 1 and self.most_items > _LARGE_BASKET:
+                found = self._repeated_pairs(least_shared, scratch)
+            else:
+                found = _listed_pairs(self.rows)
+            pairs = materialize(found.where(F.col("shared") >= least_shared), "pairs")
+        for side in "ab":
+            item = f"item_{side}"
+            pairs = lookup_join(pairs, counts.toDF(item, f"groups_{side}"), item)
+        return pairs
 
     def frequent_sets(self, least_groups: int, least_share: Fraction) -> DataFrame:
         """Every sorted set of ``items``, of any size, that enough ``groups`` have in full."""
@@ -76,3 +66,53 @@ class Baskets:
         miner = FPGrowth(itemsCol="items", minSupport=support)
         found = miner.fit(self.rows).freqItemsets.where(F.col("freq") >= needed)
         return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("groups"))
+
+    def lift(self) -> Column:
+        """For a row of ``pairs``: how many times more groups have both than chance would give."""
+        return F.col("shared") / F.col("groups_a") * self.groups / F.col("groups_b")
+
+    def _repeated_pairs(self, least_shared: int, scratch: Scratch) -> DataFrame:
+        """Exact counts of all pairs that could be shared often enough, sparing the large baskets.
+
+        Such a pair is in a small basket, or else both its items are in enough large ones.
+        """
+        is_large = F.size("items") > _LARGE_BASKET
+        in_small = scratch.save(_listed_pairs(self.rows.where(~is_large)))
+        large = scratch.save(_memberships(self.rows.where(is_large)))
+        recurring = large.groupBy("item").count().where(F.col("count") >= least_shared)
+        cores = lookup_join(large, recurring, "item", "left_semi").groupBy("basket")
+        in_cores = _listed_pairs(cores.agg(F.sort_array(F.collect_set("item")).alias("items")))
+        candidates = scratch.save(union_all([in_small, in_cores]).select(_PAIR).distinct())
+        in_large = (
+            lookup_join(candidates, large.toDF("basket", "item_a"), "item_a")
+            .join(large.toDF("basket", "item_b"), ["basket", "item_b"], "left_semi")
+            .withColumn("shared", F.lit(1))
+        )
+        return union_all([in_small, in_large]).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def jaccard() -> Column:
+    """For a row of ``Baskets.pairs``: the groups with both, as a share of those with either."""
+    return F.col("shared") / (F.col("groups_a") + F.col("groups_b") - F.col("shared"))
+
+
+def _memberships(baskets: DataFrame) -> DataFrame:
+    return baskets.select("basket", F.explode("items").alias("item"))
+
+
+def _listed_pairs(baskets: DataFrame) -> DataFrame:
+    """The pairs in the baskets, with ``shared``.
+
+    Baskets are first cut into each item and the items after it. Grouping these merges equal tails
+    before any pair is made, and spreads a large basket over many tasks.
+    """
+    later = F.slice("items", F.col("index") + 2, F.size("items"))
+    return (
+        baskets.select("items", F.posexplode("items").alias("index", "item_a"))
+        .where(F.col("index") + 1 < F.size("items"))
+        .groupBy("item_a", later.alias("later"))
+        .agg(F.count("*").alias("groups"))
+        .select("item_a", F.explode("later").alias("item_b"), "groups")
+        .groupBy(_PAIR)
+        .agg(F.sum("groups").alias("shared"))
+    )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from askhouse.functions.sql import quoted
 from askhouse.functions.tokens import bracketed, first_token, holds_name, tokens
-from askhouse.operators.joins import lookup_join
+from askhouse.operators.joins import fits_broadcast, lookup_join
+from askhouse.sources.scratch import materialize
 
 _PREFIX_WIDTH = 4
 # The index of prefixes has three integers for each bucket, so it is always small to broadcast.
@@ -16,7 +17,7 @@ _SECTION_WIDTH = 256
 def join_packed_names(rows: DataFrame, packed: str, names: DataFrame, name: str) -> DataFrame:
     """One row for each pair where column ``packed`` contains ``<`` + column ``name`` + ``>``.
 
-    The result has the columns of both sides, and repeated rows on either side multiply.
+    The result has all columns but ``packed``, and repeated rows on either side multiply.
 
     The sides are joined on tokens. An ordinary name is its own token. A name with angle brackets
     in it can only occur in texts that hold its first token, so it joins on that and is then
@@ -24,8 +25,19 @@ def join_packed_names(rows: DataFrame, packed: str, names: DataFrame, name: str)
     """
     held = rows.withColumn("_token", F.explode(tokens(packed)))
     wanted = names.where(F.col(name).isNotNull()).withColumn("_token", first_token(bracketed(name)))
+    if not fits_broadcast(wanted):
+        held = _text_only_for(held, packed, wanted.where(F.col(name) != F.col("_token")))
     matches = (F.col(name) == F.col("_token")) | holds_name(packed, name)
-    return lookup_join(held, wanted, "_token").where(matches).drop("_token")
+    return lookup_join(held, wanted, "_token").where(matches).drop("_token", packed)
+
+
+def _text_only_for(held: DataFrame, packed: str, odd_names: DataFrame) -> DataFrame:
+    """Before a shuffle, clear the packed text of every token that no odd name starts with."""
+    starts = materialize(odd_names.selectExpr("_token", "TRUE AS _is_start").distinct(), "starts")
+    if not fits_broadcast(starts):
+        return held
+    needed = F.when(F.col("_is_start"), F.col(packed))
+    return lookup_join(held, starts, "_token", "left").withColumn(packed, needed).drop("_is_start")
 
 
 def find_substrings(rows: DataFrame, text: str, names: DataFrame, name: str) -> DataFrame:

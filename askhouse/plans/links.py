@@ -25,7 +25,7 @@ def link_posts_to_tags(posts: DataFrame, tags: DataFrame) -> DataFrame:
 def with_tag_names(posts: DataFrame, tags: DataFrame) -> DataFrame:
     """Each row once for every different known name in its ``tags``, which becomes ``tag_name``."""
     names = tags.select("tag_name").distinct()
-    return join_packed_names(posts, "tags", names, "tag_name").drop("tags")
+    return join_packed_names(posts, "tags", names, "tag_name")
 
 
 def with_tag_list(posts: DataFrame, links: DataFrame, post_id: str = "id") -> DataFrame:

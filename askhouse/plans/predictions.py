@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from askhouse.functions.tokens import tokens
 from askhouse.functions.words import words
-from askhouse.operators.associations import learn_associations
+from askhouse.operators.associations import learn_associations, relate_items
+from askhouse.operators.itemsets import Baskets
 from askhouse.operators.joins import lookup_join, union_all
 from askhouse.operators.ranking import number_rows, top_per_group
 from askhouse.plans.site import Site
@@ -51,7 +52,8 @@ def predict_question_tags(
     """
     site = Site(spark, data_dir)
     vocabulary = F.array_distinct(words("title", "body")).alias("features")
-    labels = _tag_sets(site.by_tag(site.questions("tags", where=_before(cutoff))), "id")
+    tagged = site.by_tag(site.questions("tags", where=_before(cutoff)))
+    labels = tagged.groupBy("id").agg(F.collect_set("tag_name").alias("labels"))
     examples = site.questions(vocabulary, where=_before(cutoff)).join(labels, "id")
     rules, priors = learn_associations(examples, _LEAST_WORD_STRENGTH)
 
@@ -126,14 +128,20 @@ def recommend_tags_to_answerers(
     answers = site.answers(F.col("owner_user_id").alias("user_id"), where=is_training)
     tagged = scratch.save(site.question_tags())
     answered = tagged.join(answers.select("question_id").distinct(), "question_id", "left_semi")
-    examples = _tag_sets(answered, "question_id").withColumn("features", F.col("labels"))
-    history, (rules, _) = side_by_side(
+    history, rules = side_by_side(
         spark,
         lambda: scratch.save(
             lookup_join(answers, tagged, "question_id").groupBy("user_id", "tag_name").count()
         ),
-        lambda: learn_associations(examples, _LEAST_TAG_STRENGTH),
+        lambda: relate_items(
+            Baskets.gather(answered, "question_id", "tag_name"), _LEAST_TAG_STRENGTH
+        ),
     )
+    return _best_new_tags(history, rules, count, scratch)
+
+
+def _best_new_tags(history: DataFrame, rules: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+    """Rank the tags that are new to each user, given the ``count`` of their answers by tag."""
     users, user_count = scratch.save_and_count(
         history.groupBy("user_id").agg(F.count("*").alias("tags"), F.sum("count").alias("answers"))
     )
@@ -167,10 +175,6 @@ def _before(cutoff: str) -> Column:
     return F.col("creation_date") < F.lit(cutoff).cast("timestamp_ntz")
 
 
-def _tag_sets(tagged: DataFrame, post: str) -> DataFrame:
-    return tagged.groupBy(post).agg(F.collect_set("tag_name").alias("labels"))
-
-
 def _stable_sum(value: Column) -> Column:
     """A sum that doesn't depend on the order of rows, so that ties fall the same way every run."""
     return F.sum((value * 1e9).cast("bigint")) / 1e9

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askhouse.operators.graphs import connected_components
-from askhouse.operators.itemsets import Baskets
+from askhouse.operators.itemsets import Baskets, jaccard
 from askhouse.operators.joins import lookup_join
 from askhouse.plans.site import Site
 
@@ -21,15 +21,16 @@ FREQUENT_SHARE = Fraction(1, 2000)
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two tags that are used together, with how often and how strongly."""
-    pairs = _baskets(spark, data_dir).pairs()
+    baskets = _baskets(spark, data_dir)
+    pairs = baskets.pairs().select("item_a", "item_b", "shared", jaccard(), baskets.lift())
     return pairs.toDF("tag_a", "tag_b", "shared_posts", "jaccard", "lift")
 
 
 def tag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each used tag with its subject area: all tags that chains of neighbours lead to."""
     baskets = _baskets(spark, data_dir)
-    is_strong = (F.col("shared") >= NEIGHBOUR_POSTS) & (F.col("jaccard") >= NEIGHBOUR_JACCARD)
-    edges = baskets.pairs().where(is_strong).select("item_a", "item_b")
+    strong = baskets.pairs(NEIGHBOUR_POSTS).where(jaccard() >= NEIGHBOUR_JACCARD)
+    edges = strong.select("item_a", "item_b")
     ends = edges.select(F.explode(F.array("item_a", "item_b")).alias("tag_name"))
     degrees = ends.groupBy("tag_name").agg(F.count("*").alias("neighbours"))
     members = connected_components(edges).toDF("tag_name", "cluster_name")

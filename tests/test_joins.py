@@ -82,6 +82,16 @@ def test_the_token_join_equals_the_containment_test(spark, packed, names):
     assert "NestedLoop" not in physical_plan(joined) and "Cartesian" not in physical_plan(joined)
 
 
+def test_too_many_names_to_broadcast_still_match_in_full(spark):
+    plain = spark.range(200_000).selectExpr("string(id) AS name")
+    names = plain.union(spark.createDataFrame([("1><2",), ("2><1",)], "name string"))
+    rows = spark.createDataFrame([("".join(f"<{n}>" for n in range(100_000)),)], "packed string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        joined = join_packed_names(rows, "packed", names, "name")
+        assert "_salt" in physical_plan(joined)
+        assert {name for (name,) in joined.collect()} == {*map(str, range(100_000)), "1><2"}
+
+
 @given(texts("aa😀%", 40), texts("aa😀%", 9))
 @few_examples
 def test_substrings_are_found_wherever_they_first_occur(spark, titles, names):
