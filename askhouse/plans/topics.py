@@ -44,6 +44,10 @@ def question_topics(spark: SparkSession, data_dir: str, topics: int = 20) -> Dat
             return spark.createDataFrame([], _SCHEMA)
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
         documents = scratch.save(counter.transform(texts).drop("words"))
+        # Inference costs far more than reading, so even a few files are spread over all cores.
+        cores = spark.sparkContext.defaultParallelism
+        if len(documents.inputFiles()) < cores:
+            documents = scratch.save(documents.repartition(cores, "id"))
         model = LDA(k=topics, **_TRAINING).fit(documents)
         mixture = vector_to_array("topicDistribution")
         strongest = F.array_position(mixture, F.array_max(mixture)).cast("int") - 1

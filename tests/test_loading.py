@@ -2,13 +2,24 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from askhouse.cli import main
-from askhouse.model import POSTS, SITE_TABLES
+from askhouse.model import POST_UPDATES, POSTS, SITE_TABLES
 from askhouse.operators.keys import KeyViolation
-from askhouse.plans.deliveries import load_deliveries
-from askhouse.plans.loading import LoadBlocked, full_load, load_dump, published_posts
+from askhouse.plans.deliveries import load_deliveries, salvage_dump
+from askhouse.plans.export import embedded_database_url
+from askhouse.plans.loading import (
+    LoadBlocked,
+    full_load,
+    gated_reload,
+    load_dump,
+    published_posts,
+    reset_site,
+    stage_dump,
+)
+from askhouse.plans.profiles import describe_staged
 from askhouse.plans.suites import ANY_SIZE
+from askhouse.sources.jdbc import Database
 from askhouse.warehouse import Transaction
-from tests.support import answer, day, frame, post, rows_of, tag, write_dump, write_xml
+from tests.support import answer, day, frame, post, rows_of, tag, update, write_dump, write_xml
 
 THREAD = [post(1, tags="<a><c++><ghost><a>"), answer(2, 1)]
 KNOWN_TAGS = [tag(1, "a"), tag(2, "c++"), tag(3, "b")]
@@ -57,6 +68,27 @@ def test_a_blocked_load_stores_its_report_and_changes_no_published_row(
     assert rows_of(staging.read(POSTS), "id") == [(5,), (6,)]
 
 
+def test_a_reload_and_a_reset_tell_what_they_did(spark, dump, staging, warehouse):
+    warehouse.replace("posts", frame(spark, POSTS, [post(7)] * 5))
+    assert rows_of(gated_reload(stage_dump(dump, staging), warehouse, ANY_SIZE)) == [
+        ("posts", 5, 2, 0, 2, True),
+        ("posts_tags", 0, 2, 0, 2, True),
+        ("tags", 0, 3, 0, 3, True),
+    ]
+    assert ("posts", "title", 12, "string", 2, 1) in rows_of(describe_staged(staging, ["posts"]))
+    columns = rows_of(reset_site(warehouse))
+    assert len(columns) == 30 and ("tags", "id", 1, "bigint", True, True, 3, 0) in columns
+
+
+def test_a_damaged_dump_can_be_salvaged(warehouse, tmp_path):
+    # The damaged lines are made up for the test.
+    posts = [post(1, score=5), '<row Id="2" Score="x"/>', post(1, score=6, tags="<b>")]
+    salvage_dump(warehouse, write_dump(tmp_path / "dump", posts, [*KNOWN_TAGS, tag(None, "b")]))
+    assert rows_of(warehouse.table("posts"), "id", "score") == [(1, 6)]
+    assert rows_of(warehouse.table("posts_tags")) == [(1, 3, "b")]
+    assert rows_of(warehouse.table("quarantined_records"), "reason") == [("malformed",), ("no id",)]
+
+
 def test_a_malformed_record_fails_the_load(staging, warehouse, tmp_path):
     # The cut line is made up for the test.
     cut = write_dump(tmp_path / "cut", [*THREAD, '<row Id="3" Bo'], KNOWN_TAGS)
@@ -129,3 +161,24 @@ def test_the_command_line_reports_refusal_and_success(
     output = str(tmp_path / "ranking")
     assert main(["run", "plans.reports.popular_tags", staging.root, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [("a", 1), ("c++", 1)]
+
+
+def test_the_command_line_keeps_a_site_current_and_exports_it(
+    spark, dump, staging, warehouse, tmp_path
+):
+    load_dump(dump, staging, warehouse, ANY_SIZE)
+    write_xml(tmp_path / "inbox" / "1.xml", "posts", [post(3, tags="<b>")])
+    feed = [update(1, post(1, tags="<c++>")), update(2, post(3), day(9), deleted=True)]
+    staging.write("feed", frame(spark, POST_UPDATES, feed))
+    url = embedded_database_url(spark)
+    for command in (
+        ["deliveries", str(tmp_path / "inbox"), warehouse.root],
+        ["updates", staging.path("feed"), warehouse.root, "--through", "2024-01-08"],
+        ["export", warehouse.root, url],
+        ["top-tags", dump],
+        ["profile", staging.path("tags")],
+    ):
+        assert main(command) == 0
+    links = Database(spark, url).query("SELECT * FROM posts_tags")
+    assert rows_of(links) == [(1, 2, "c++"), (3, 3, "b")]
+    assert main(["sql", warehouse.root, "SELECT * FROM missing"]) == 1

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from askhouse.definitions import TableDefinition
 from askhouse.model import POSTS_TAGS, SITE_TABLES, TAGS, with_dump_names
 from askhouse.operators.keys import KeyViolation
+from askhouse.plans.integrity import append_or_list_clashes
 from askhouse.warehouse import ConcurrentChange, PatchedTable, TableExists, TableNotFound, Warehouse
 from tests.support import frame, rows_of, tag
 
@@ -73,6 +74,15 @@ def test_an_append_that_breaks_a_key_writes_nothing(spark, warehouse, batch, vio
     assert files_of(warehouse) == written
 
 
+def test_a_batch_is_appended_only_if_it_has_no_clash(spark, warehouse):
+    warehouse.create("tags", frame(spark, TAGS, [tag(1, "a"), tag(2, "a")]))
+    clashing, fitting = frame(spark, TAGS, [tag(3, "a")]), frame(spark, TAGS, [tag(4, "b")])
+    clashes = append_or_list_clashes(warehouse, TAGS, clashing)
+    assert rows_of(clashes) == [("tags(tag_name)", "a", 2, 1)]
+    assert append_or_list_clashes(warehouse, TAGS, fitting).isEmpty()
+    assert rows_of(warehouse.table("tags"), "id") == [(1,), (2,), (4,)]
+
+
 def test_a_combined_key_is_judged_as_a_whole(spark, warehouse):
     warehouse.recreate(POSTS_TAGS)
     links = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "a")], POSTS_TAGS.schema)
