@@ -53,9 +53,8 @@ def find_substrings(rows: DataFrame, text: str, names: DataFrame, name: str) ->
     carried = [quoted(column) for column in rows.columns if column != text]
     wanted = names.select(name).where(F.length(name) > 0).distinct()
     length = F.length(name)
-    widths, longest = wanted.agg(
-        F.collect_set(F.least(length, F.lit(_PREFIX_WIDTH))), F.max(length)
-    ).first()
+    prefix_widths = F.collect_set(F.least(length, F.lit(_PREFIX_WIDTH)))
+    widths, longest = wanted.agg(prefix_widths, F.max(length)).first()
     index = wanted.groupBy(_bucket(name, F.lit(_PREFIX_WIDTH))).agg(
         F.min(length).alias("_shortest"), F.max(length).alias("_longest")
     )

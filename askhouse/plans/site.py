@@ -30,10 +30,8 @@ class Site:
 
     def answers(self, *columns: str | Column, where: str | Column = "TRUE") -> DataFrame:
         """Like ``posts``, for answers with a parent, giving ``answer_id`` and ``question_id``."""
-        rows = self.post_rows.where(
-            f"post_type_id = {ANSWER} AND parent_id IS NOT NULL"
-        ).where(where)
-        answers = _once(rows, (F.col("parent_id").alias("question_id"), *columns))
+        rows = self.post_rows.where(f"post_type_id = {ANSWER} AND parent_id IS NOT NULL")
+        answers = _once(rows.where(where), (F.col("parent_id").alias("question_id"), *columns))
         return answers.withColumnRenamed("id", "answer_id")
 
     def tags(self, *columns: str) -> DataFrame:

@@ -67,7 +67,7 @@ UNUSUAL_LINES = [
 
 
 def write_odd_site(folder: Path, seed: int = 0) -> None:
-    """Write every table that a job reads."""
+    """Write the posts, tags, feeds, line archives and orders into a folder."""
     chance = random.Random(seed)
     posts = [_odd_post(chance, post_id, 0.15) for post_id in chance.sample(IDS, 60)]
     names = [*NAMES, *BRACKETED_NAMES, "a", None, None, "unused"]

@@ -52,13 +52,8 @@ def answer(post_id: int, parent_id: int, **values) -> dict:
 
 
 def tag(tag_id: int, name: str | None, **values) -> dict:
-    return {
-        "id": tag_id,
-        "tag_name": name,
-        "tag_count": 1,
-        "excerpt_post_id": 1,
-        "wiki_post_id": 1,
-    } | values
+    sound = {"tag_count": 1, "excerpt_post_id": 1, "wiki_post_id": 1}
+    return {"id": tag_id, "tag_name": name} | sound | values
 
 
 def update(

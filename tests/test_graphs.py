@@ -104,9 +104,8 @@ def test_components_of_long_paths_and_random_graphs(spark, saved_tables):
         merged = component[a] | component[b]
         component.update(dict.fromkeys(merged, merged))
     expected = [(node, min(members)) for node, members in component.items() if node != min(members)]
-    assert rows_of(
-        connected_components(spark.createDataFrame(edges, "a long, b long"))
-    ) == sorted(expected)
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert rows_of(found) == sorted(expected)
     assert len(saved_tables) < 26
 
 

@@ -88,9 +88,8 @@ def test_acceptance_falls_back_to_a_base_rate(spark, tmp_path):
         post(1, creation_date=OLD),
         post(2, title=None, body=None, tags=None, accepted_answer_id=5),
     ]
-    assert rows_of(
-        predict_accepted_answer(spark, small_site(tmp_path, posts))
-    ) == [(2, True, 1 / 3)]
+    predicted = predict_accepted_answer(spark, small_site(tmp_path, posts))
+    assert rows_of(predicted) == [(2, True, 1 / 3)]
 
 
 def test_recommendations_beat_the_most_popular_tags(spark, large_site):
@@ -144,9 +143,8 @@ def test_topics_find_the_subject_that_has_no_tag(spark, tmp_path):
         )
         for number, (tags, stem) in enumerate(list(subjects.items()) * 150)
     ]
-    topics = question_topics(
-        spark, small_site(tmp_path, [*posts, post(999, title=None, body=None)]), topics=3
-    ).collect()
+    site = small_site(tmp_path, [*posts, post(999, title=None, body=None)])
+    topics = question_topics(spark, site, topics=3).collect()
     found = {topic.top_words[:4]: (topic.leading_tag, topic.is_uncovered) for topic in topics}
     assert found == {"oven": ("a", False), "gear": ("b", False), "moss": (None, True)}
     assert sum(topic.questions for topic in topics) == len(posts)

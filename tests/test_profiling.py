@@ -158,9 +158,8 @@ def test_heavy_keys_are_found_within_their_bounds(spark, site):
     reported = {row[:2]: row[2] for row in profiles.heavy_keys(spark, site).collect()}
     assert {key for key, rows in truth.items() if rows >= 0.01 * len(posts)} <= reported.keys()
     for key, estimate in reported.items():
-        assert truth[key] >= 0.005 * len(posts) and abs(
-            estimate - truth[key]
-        ) <= 0.0025 * len(posts)
+        assert truth[key] >= 0.005 * len(posts)
+        assert abs(estimate - truth[key]) <= 0.0025 * len(posts)
 
 
 def test_a_heavy_value_is_found_among_many_values_per_row(spark):

@@ -29,9 +29,8 @@ def test_a_deletion_beats_older_versions_that_come_in_later_merges(spark, wareho
     )
     assert merge(warehouse, deletion, undated) == [(2, 1)]
     assert merge(warehouse, update(4, post(1, score=4)), deletion, undated) == [(2, 1)]
-    assert merge(
-        warehouse, update(3, post(1, score=None, last_activity_date=day(2)))
-    ) == [(1, None), (2, 1)]
+    revival = update(3, post(1, score=None, last_activity_date=day(2)))
+    assert merge(warehouse, revival) == [(1, None), (2, 1)]
     assert warehouse.table("posts").schema == POSTS.schema
 
 
@@ -61,16 +60,14 @@ def test_loading_in_stages_gives_the_ledger_of_loading_at_once(spark, odd_site):
         load_pending_days(warehouse, feed, through)
     ledger = warehouse.table(LEDGER)
     assert_matches_sql(ledger, LOAD_LEDGER, odd_site)
-    assert rows_of(
-        warehouse.query("SELECT count(*), sum(score) FROM posts")
-    ) == [rows_of(ledger)[-1][-2:]]
+    totals = warehouse.query("SELECT count(*), sum(score) FROM posts")
+    assert rows_of(totals) == [rows_of(ledger)[-1][-2:]]
     held_back = warehouse.query(
         "SELECT load_day, count(feed_row.id), count_if(reasons != '')"
         " FROM rejected_updates GROUP BY load_day"
     )
-    assert rows_of(held_back) == rows_of(
-        ledger.where("NOT accepted"), "load_day", "updates", "bad_rows"
-    ) != []
+    rejected_days = rows_of(ledger.where("NOT accepted"), "load_day", "updates", "bad_rows")
+    assert rows_of(held_back) == rejected_days != []
 
 
 def test_a_running_check_needs_only_the_new_day(spark, warehouse):

@@ -126,9 +126,8 @@ def test_what_statements_make_is_found_from_the_files_alone(spark, warehouse, tm
         "DROP TABLE dropped",
     ):
         warehouse.execute(statement)
-    assert [
-        folder.split("/")[-1].split("-")[0] for folder in warehouse.unused_folders()
-    ] == ["dropped"]
+    [unused] = warehouse.unused_folders()
+    assert "/data/dropped-" in unused
 
     # The catalog knows nothing of a copy in another place, just as in a later session.
     later = Warehouse(
@@ -194,9 +193,8 @@ def test_small_changes_leave_a_large_table_unwritten(spark, warehouse):
     with warehouse.transaction() as transaction:
         table.compact(transaction)
     assert not warehouse.exists("pairs__patch")
-    assert rows_of(
-        table.live_records(lambda rows: rows.where("id < 2"))
-    ) == [(-1, "new"), (1, None)]
+    lowest = table.live_records(only=lambda rows: rows.where("id < 2"))
+    assert rows_of(lowest) == [(-1, "new"), (1, None)]
 
     warehouse.replace(PAIRS, spark.range(1))
     assert warehouse.names() == ["pairs"] and rows_of(table.live_records()) == [(0, None)]
