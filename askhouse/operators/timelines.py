@@ -35,18 +35,17 @@ def validity_periods(versions: DataFrame, key: str, time: str, tie_break: str) -
 def latest_mark(rows: DataFrame, key: str, time: str, is_mark: Column) -> DataFrame:
     """Add ``marked_at``: the latest time, up to the row's own, of a marked row with its key.
 
-    This is an as-of join of the rows with the marked ones that forms no pairs.
+    This is an as-of join of the rows with the marked ones that forms no pairs. Only distinct times
+    are sorted, so rows that share a time never pile up in a window.
     """
-    timed = _in_pieces(rows.where(F.col(time).isNotNull()), time)
-    last_mark = F.max(F.when(is_mark, F.col(time)))
+    timed = rows.where(F.col(time).isNotNull())
+    marks = timed.groupBy(key, time).agg(F.max(F.when(is_mark, F.col(time))).alias("_mark"))
+    times, last_mark = _in_pieces(marks, time), F.max("_mark")
     earlier = Window.partitionBy(key).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = timed.groupBy(key, "_piece").agg(F.max(last_mark).over(earlier).alias("_before_piece"))
+    pieces = times.groupBy(key, "_piece").agg(F.max(last_mark).over(earlier).alias("_before_piece"))
     within_piece = last_mark.over(Window.partitionBy(key, "_piece").orderBy(time))
-    return (
-        timed.join(pieces, [key, "_piece"])
-        .withColumn("marked_at", F.coalesce(within_piece, "_before_piece"))
-        .drop("_piece", "_before_piece")
-    )
+    marked_at = F.coalesce(within_piece, "_before_piece").alias("marked_at")
+    return timed.join(times.join(pieces, [key, "_piece"]).select(key, time, marked_at), [key, time])
 
 
 def _in_pieces(rows: DataFrame, time: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Loading the feed of posts in daily batches, each of which is validated and accepted whole."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from askhouse.plans.merging import POST_RANK, merge_posts, posts_table, start_wa
 from askhouse.plans.suites import posts_check
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch
-from askhouse.warehouse import PatchedTable, Transaction, Warehouse
+from askhouse.warehouse import RangedTable, Transaction, Warehouse
+
+_ONE_DAY = timedelta(days=1)
 
 LEDGER = "load_ledger"
 REJECTED_UPDATES = TableDefinition(
@@ -32,14 +34,19 @@ REJECTED_UPDATES = TableDefinition(
 def pending_rows(
     warehouse: Warehouse, history: str, feed: DataFrame, through: date | None
 ) -> DataFrame:
-    """The feed's rows, with their ``load_day``, that arrived after the last day in a table.
+    """The feed's rows, with their ``load_day``, of the days that a table lacks.
 
-    A day is taken once, so ``through`` should be the last day that is complete.
+    That includes a day whose rows land after later days were taken. A day is taken once, so
+    ``through`` should be the last day that is complete.
     """
     if warehouse.exists(history):
-        last_day = warehouse.table(history).agg(F.max("load_day")).first()[0]
-        if last_day:
-            feed = feed.where(F.col("arrived_at") >= _end_of(last_day))
+        taken = set(warehouse.table(history).agg(F.collect_set("load_day")).first()[0])
+        firsts = sorted(day for day in taken if day - _ONE_DAY not in taken)
+        lasts = sorted(day for day in taken if day + _ONE_DAY not in taken)
+        # As a few ranges of time, the condition lets the scan skip the files of those days.
+        for first, last in zip(firsts, lasts):
+            arrived = F.col("arrived_at")
+            feed = feed.where((arrived < _end_of(first - _ONE_DAY)) | (arrived >= _end_of(last)))
     if through:
         feed = feed.where(F.col("arrived_at") < _end_of(through))
     return feed.withColumn("load_day", F.to_date("arrived_at"))
@@ -74,7 +81,7 @@ def load_pending_days(warehouse: Warehouse, feed: DataFrame, through: date | Non
             F.count("*").alias("updates"), F.count_if(is_bad).alias("bad_rows")
         )
         ledger = _ledger(verdicts, posts_table(warehouse).records(), accepted)
-        rejected = PatchedTable(warehouse, REJECTED_UPDATES, ["update_id"])
+        rejected = RangedTable(warehouse, REJECTED_UPDATES, ["update_id"])
         feed_row = F.struct(POST_UPDATES.columns)
         held_back = updates.where(is_rejected).withColumn("feed_row", feed_row)
         side_by_side(

@@ -29,7 +29,7 @@ from askhouse.sources.xml_lines import (
     parse_records,
     read_lines,
 )
-from askhouse.warehouse import PatchedTable, Transaction, Warehouse
+from askhouse.warehouse import RangedTable, Transaction, Warehouse
 
 QUARANTINE = TableDefinition(
     "quarantined_records",
@@ -73,7 +73,7 @@ def load_deliveries(warehouse: Warehouse, folder: str) -> None:
     with Scratch(spark, "deliveries") as scratch, warehouse.transaction() as transaction:
         records = scratch.save(_read_records(spark, folder, POSTS_XML))
         delivered = _best(records, is_delivered=True).withColumn("is_deleted", F.lit(False))
-        stored = posts_table(warehouse).records_on_file()
+        stored = posts_table(warehouse).records(near=records)
         winners = winning_versions(delivered, stored, "id", _RANK)
         side_by_side(
             spark,
@@ -124,5 +124,5 @@ def _best(records: DataFrame, is_delivered: bool) -> DataFrame:
 
 def _quarantine(transaction: Transaction, records: DataFrame) -> None:
     set_aside = records.where("id IS NULL").groupBy("file_path", "raw_line", "reason")
-    table = PatchedTable(transaction.warehouse, QUARANTINE, ["file_path", "raw_line"])
+    table = RangedTable(transaction.warehouse, QUARANTINE, ["file_path", "raw_line"])
     table.apply(transaction, set_aside.agg(F.count("*").alias("copies")))

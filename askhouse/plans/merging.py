@@ -7,6 +7,7 @@ in which updates come, and merging the same updates again changes nothing.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from askhouse.plans.inputs import read_table
 from askhouse.plans.links import link_posts_to_tags
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch
-from askhouse.warehouse import PatchedTable, Transaction, Warehouse
+from askhouse.warehouse import Entry, RangedTable, Transaction, Warehouse
 
 POST_RANK = ("last_activity_date", "update_id")
 TAG_RANK = ("update_id",)
@@ -31,20 +32,20 @@ POST_HISTORY = "post_history"
 _MADE_BY = StructType().add("update_id", "long")
 
 
-def versioned_table(warehouse: Warehouse, table: TableDefinition) -> PatchedTable:
+def versioned_table(warehouse: Warehouse, table: TableDefinition) -> RangedTable:
     """A table with key ``id`` that remembers which update made, or deleted, each of its rows."""
-    return PatchedTable(warehouse, table, ["id"], _MADE_BY, keep_deletions=True)
+    return RangedTable(warehouse, table, ["id"], _MADE_BY, keep_deletions=True)
 
 
-def posts_table(warehouse: Warehouse) -> PatchedTable:
+def posts_table(warehouse: Warehouse) -> RangedTable:
     """The versioned posts. Rows that came from XML also remember their file."""
     origin = StructType([*_MADE_BY]).add("is_delivered", "boolean").add("file_id", "long")
-    return PatchedTable(warehouse, POSTS, ["id"], origin, keep_deletions=True)
+    return RangedTable(warehouse, POSTS, ["id"], origin, keep_deletions=True)
 
 
-def link_table(warehouse: Warehouse) -> PatchedTable:
+def link_table(warehouse: Warehouse) -> RangedTable:
     """The links, which are added and removed one by one."""
-    return PatchedTable(warehouse, POSTS_TAGS, POSTS_TAGS.columns)
+    return RangedTable(warehouse, POSTS_TAGS, POSTS_TAGS.columns)
 
 
 def winning_updates(updates: DataFrame, stored: DataFrame, rank_by: tuple[str, ...]) -> DataFrame:
@@ -57,7 +58,7 @@ def winning_updates(updates: DataFrame, stored: DataFrame, rank_by: tuple[str, .
 
 def merge_posts(transaction: Transaction, updates: DataFrame) -> None:
     """Merge feed rows into ``posts``, and relink the changed posts. No quality check applies."""
-    stored = posts_table(transaction.warehouse).records_on_file()
+    stored = posts_table(transaction.warehouse).records(near=updates)
     apply_post_changes(transaction, winning_updates(updates, stored, POST_RANK))
 
 
@@ -79,13 +80,13 @@ def merge_tags(transaction: Transaction, updates: DataFrame) -> None:
         return link_posts_to_tags(warehouse.table(POSTS.name), tags)
 
     table = versioned_table(warehouse, TAGS)
-    winners = winning_updates(updates, table.records_on_file(), TAG_RANK)
+    winners = winning_updates(updates, table.records(near=updates), TAG_RANK)
     _apply_and_relink(transaction, table, winners, "tag_id", link)
 
 
 def _apply_and_relink(
     transaction: Transaction,
-    table: PatchedTable,
+    table: RangedTable,
     winners: DataFrame,
     end: str,
     link: Callable[[DataFrame], DataFrame],
@@ -97,7 +98,9 @@ def _apply_and_relink(
 
         def relink() -> None:
             if links.exists():
-                stale = links.live_records(only=lambda rows: _links_of(rows, end, changed))
+                # Links lie in ranges of posts, so those of a tag may be anywhere.
+                near = changed.selectExpr("id AS post_id") if end == "post_id" else None
+                stale = _links_of(links.live_records(near), end, changed)
                 links.apply(transaction, scratch.save(set_changes(stale, link(_living(changed)))))
 
         if count:
@@ -133,7 +136,10 @@ def after_changes(rows: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def start_warehouse(spark: SparkSession, data_dir: str, *tables: TableDefinition) -> Warehouse:
-    """A new warehouse that holds the named tables as staged, unchecked but without repeats."""
+    """A new warehouse that holds the named tables as staged, unchecked but without repeats.
+
+    Their keys are on record, and bind whatever is appended or inserted later.
+    """
     posts = read_table(spark, data_dir, POSTS)
     tags = read_table(spark, data_dir, TAGS).dropDuplicates(["id"])
     tagged = posts.where("tags IS NOT NULL").dropDuplicates(["id"])
@@ -144,7 +150,12 @@ def start_warehouse(spark: SparkSession, data_dir: str, *tables: TableDefinition
     }
     warehouse = Warehouse.new(spark)
     with warehouse.transaction() as transaction:
-        transaction.replace_all([(table.name, rows_of[table.name]()) for table in tables])
+
+        def store(table: TableDefinition) -> None:
+            folders = transaction.write_folders(table.name, rows_of[table.name]())
+            transaction.put(Entry(table, folders))
+
+        side_by_side(spark, *[partial(store, table) for table in tables])
     return warehouse
 
 

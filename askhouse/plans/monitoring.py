@@ -17,7 +17,7 @@ from askhouse.plans.daily import extend_history, pending_rows
 from askhouse.plans.inputs import read_table
 from askhouse.plans.suites import posts_check
 from askhouse.sources.scratch import Scratch
-from askhouse.warehouse import PatchedTable, Transaction, Warehouse
+from askhouse.warehouse import RangedTable, Transaction, Warehouse
 
 # The running metrics of the feed, and the constraints of the posts check that measure them.
 FEED_METRICS = {
@@ -48,6 +48,8 @@ def advance_running_check(
 
     Only the rows of new days are read. What is needed of earlier days is kept in
     ``<name>_counts``, and for each uniqueness in a table of how often every key has been seen.
+    A day that lands after later ones is added in its place, and keys that it shares with those
+    count as repeated from that day on.
     """
     counts_table = f"{name}_counts"
     with Scratch(warehouse.spark, "running") as scratch, warehouse.transaction() as transaction:
@@ -74,8 +76,8 @@ def _remember_keys(
     """
     table = TableDefinition(name, arrivals.drop("load_day").schema)
     key = [column for column in table.columns if column != "row_count"]
-    seen = PatchedTable(transaction.warehouse, table, key)
-    earlier = seen.live_records(only=lambda rows: rows.join(arrivals, key, "left_semi"))
+    seen = RangedTable(transaction.warehouse, table, key)
+    earlier = seen.live_records(near=arrivals).join(arrivals, key, "left_semi")
     so_far = F.sum("row_count").over(Window.partitionBy(key).orderBy(F.asc_nulls_first("load_day")))
     counts = scratch.save(union_all([earlier, arrivals]).withColumn("_so_far", so_far))
     seen.apply(transaction, counts.groupBy(key).agg(F.max("_so_far").alias("row_count")))

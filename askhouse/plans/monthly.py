@@ -1,4 +1,6 @@
-"""Posts staged in one folder for each month of creation, so that updates rewrite few files."""
+"""Posts kept in one folder for each month of creation, so that updates rewrite few files."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,54 +9,74 @@ from pyspark.sql.types import StructType
 from askhouse.definitions import TableDefinition
 from askhouse.functions.dates import month_of
 from askhouse.model import POST_UPDATES, POSTS
+from askhouse.operators.joins import union_all
 from askhouse.operators.versions import drop_copies, set_changes
 from askhouse.plans.inputs import read_table
-from askhouse.plans.merging import POST_RANK, winning_updates
-from askhouse.sources.scratch import Scratch, materialize
-from askhouse.sources.staging import StagingArea
+from askhouse.plans.merging import POST_RANK, versioned_table, winning_updates
+from askhouse.sources.scratch import Scratch
+from askhouse.warehouse import Entry, Transaction, Warehouse, folder_value
 
 MONTHLY_POSTS = TableDefinition(
     "posts_by_month", StructType([*POSTS.schema]).add("month", "string")
 )
+# The rank of every update that has won so far, deletions included. It is kept apart from the
+# months, because an update that changes no value must not make its month be rewritten.
+_APPLIED = TableDefinition(
+    "posts_by_month_versions", StructType([POSTS.schema[n] for n in ("id", "last_activity_date")])
+)
+_FOLDER = "created"
 
 
-def stage_by_month(staging: StagingArea, posts: DataFrame) -> None:
-    """Stage posts, which have one row for each id, in place of all earlier months."""
-    staging.write_partitioned(MONTHLY_POSTS.name, _with_month(posts), "month")
+def stage_by_month(warehouse: Warehouse, posts: DataFrame) -> None:
+    """Store posts, which have one row for each id, in place of all earlier months."""
+    with warehouse.transaction() as transaction:
+        transaction.put(Entry(MONTHLY_POSTS, _write_months(transaction, _with_month(posts))))
+        transaction.drop(_APPLIED.name)
 
 
-def restage_months(staging: StagingArea, updates: DataFrame) -> list[str]:
+def restage_months(warehouse: Warehouse, updates: DataFrame) -> list[str]:
     """Apply feed rows to the monthly folders, and return the months that had to be rewritten.
 
-    A month whose updates all lose, or repeat what is stored, keeps its files.
+    A month whose updates all lose, or repeat what is stored, keeps its files. The others are
+    switched together. The outcome doesn't depend on how the feed is divided among calls.
     """
-    staged = staging.read(MONTHLY_POSTS)
-    with Scratch(staging.spark, "restage") as scratch:
-        winners = scratch.save(winning_updates(updates, staged, POST_RANK))
-        replaced = staged.join(winners.select("id"), "id", "left_semi")
+    applied = versioned_table(warehouse, _APPLIED)
+    with Scratch(warehouse.spark, "restage") as scratch, warehouse.transaction() as transaction:
+        entry = warehouse.entry(MONTHLY_POSTS.name)
+        staged = warehouse.read(entry)
+
+        def of_months(months: list[str]) -> Entry:
+            chosen = [name for name in entry.folders if folder_value(name, _FOLDER) in months]
+            return replace(entry, folders=tuple(chosen))
+
+        ranks = union_all([staged.select(_APPLIED.columns), applied.records(near=updates)])
+        winners = scratch.save(winning_updates(updates, ranks, POST_RANK))
+        ids = winners.select("id")
         # Finding the months from the ids alone spares reading whole rows in all other folders.
-        replaced = replaced.where(F.col("month").isin(_months_of(replaced)))
-        replacing = _with_month(winners.where("NOT is_deleted"))
+        holding = staged.join(ids, "id", "left_semi").agg(F.collect_set("month")).first()[0]
+        replaced = warehouse.read(of_months(holding)).join(ids, "id", "left_semi")
         changes, months = scratch.save_and_measure(
-            set_changes(replaced, replacing), F.sort_array(F.collect_set("month"))
+            set_changes(replaced, _with_month(winners.where("NOT is_deleted"))),
+            F.sort_array(F.collect_set("month")),
         )
-        affected = staged.where(F.col("month").isin(months))
-        kept = affected.join(changes.select("id"), "id", "left_anti")
+        affected = of_months(months)
+        kept = warehouse.read(affected).join(changes.select("id"), "id", "left_anti")
         rows = kept.unionByName(changes.where("NOT is_deleted").drop("is_deleted"))
-        emptied = set(months) - set(_months_of(rows))
-        staging.replace_partitions(MONTHLY_POSTS.name, rows, "month", emptied)
+        untouched = [name for name in entry.folders if name not in affected.folders]
+        transaction.put(replace(entry, folders=(*untouched, *_write_months(transaction, rows))))
+        applied.apply(transaction, winners.select(*_APPLIED.columns, "update_id", "is_deleted"))
     return months
 
 
 def restage_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the posts by month, apply the feed, and tell how each month's folder fared."""
-    staging = StagingArea.new(spark)
-    stage_by_month(staging, drop_copies(read_table(spark, data_dir, POSTS), "id"))
-    sizes = staging.read(MONTHLY_POSTS).groupBy("month").agg(F.count("*").alias("rows_before"))
-    before = materialize(sizes, "month-sizes")
-    rewritten = restage_months(staging, read_table(spark, data_dir, POST_UPDATES))
+    """Store the posts by month, apply the feed, and tell how each month's folder fared."""
+    warehouse = Warehouse.new(spark)
+    stage_by_month(warehouse, drop_copies(read_table(spark, data_dir, POSTS), "id"))
+    earlier = warehouse.table(MONTHLY_POSTS.name)
+    rewritten = restage_months(warehouse, read_table(spark, data_dir, POST_UPDATES))
+    before = earlier.groupBy("month").agg(F.count("*").alias("rows_before"))
     after = (
-        staging.read(MONTHLY_POSTS)
+        warehouse.table(MONTHLY_POSTS.name)
         .groupBy("month")
         .agg(F.count("*").alias("rows_after"), F.sum("score").alias("score_sum_after"))
     )
@@ -62,8 +84,10 @@ def restage_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumn("rewritten", F.col("month").isin(rewritten))
 
 
-def _months_of(posts: DataFrame) -> list[str]:
-    return posts.agg(F.collect_set("month")).first()[0]
+def _write_months(transaction: Transaction, posts: DataFrame) -> tuple[str, ...]:
+    # Rebalancing gives a small month one file and splits a large one over many tasks.
+    dealt = posts.withColumn(_FOLDER, F.col("month")).hint("rebalance", _FOLDER)
+    return transaction.write_folders(MONTHLY_POSTS.name, dealt, _FOLDER)
 
 
 def _with_month(posts: DataFrame) -> DataFrame:

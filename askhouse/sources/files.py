@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(hadoop_path)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    system, hadoop_path = locate(spark, path)
+    system.mkdirs(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
     system, hadoop_path = locate(spark, folder)

@@ -1,11 +1,9 @@
 """A folder of named Parquet datasets, laid out as ``<root>/<name>.parquet``."""
 
-from collections.abc import Collection
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from askhouse.definitions import TableDefinition
 from askhouse.session import side_by_side
@@ -55,24 +53,6 @@ class StagingArea:
         path = f"{self.path(name)}/{_ORIGIN_FILE}"
         return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
 
-    def write_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace a dataset, with one folder for each value of the column."""
-        self._write_folders(name, rows, column, overwrite="static")
-
-    def replace_partitions(
-        self, name: str, rows: DataFrame, column: str, emptied: Collection[str] = ()
-    ) -> None:
-        """Replace the folders that the rows belong in, empty the named ones, and touch no other."""
-        self._write_folders(name, rows, column, overwrite="dynamic")
-        nothing = rows.drop(column).where(F.lit(False))
-        for value in emptied:
-            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
-
-    def _write_folders(self, name: str, rows: DataFrame, column: str, overwrite: str) -> None:
-        # Rebalancing gives a small folder one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", column).write.partitionBy(column).mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite).parquet(self.path(name))
-
     def register_views(self, *tables: TableDefinition | str, prefix: str = "staged_") -> None:
         """Make datasets available to SQL as temporary views, such as ``staged_posts``."""
         for table in tables:

@@ -10,64 +10,69 @@ from askhouse.operators.checks import SUCCESS, add_tallies, is_bad_row
 from askhouse.plans.suites import POSTS_COMPLETENESS, posts_check
 from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch, new_folder
-from askhouse.streaming.runtime import BatchLog, StreamJob, replay_feed
+from askhouse.streaming.runtime import StreamJob, replay_feed
 from askhouse.streaming.update_log import arrived_later_than, unseen_updates
-from askhouse.warehouse import Warehouse
+from askhouse.warehouse import RangedTable, Warehouse
 
 DAILY_CHECKS = "daily_checks"
 ALLOWED_DELAY_HOURS = 168
 
 _COUNTS = ("updates", "bad_rows", "with_owner")
-_LAST_BATCH = f"{DAILY_CHECKS}.last_batch"
+_SET_ASIDE = TableDefinition(
+    f"{DAILY_CHECKS}_set_aside",
+    StructType().add("update_id", "long").add("feed_row", POST_UPDATES.schema),
+)
+_COUNTED = TableDefinition(f"{DAILY_CHECKS}_updates", StructType().add("update_id", "long"))
 
 
 class DailyChecks(StreamJob):
     """Keeps table ``daily_checks``, counting each update once.
 
-    Updates that are undated or came too late go to ``set_aside``. Lateness is judged from the row
+    Updates that are undated or came too late are ``set_aside``. Lateness is judged from the row
     itself rather than by a watermark, so it doesn't depend on how the rows fall into batches.
+
+    The ids that were ``seen`` are published together with the metrics. So neither a batch that runs
+    again nor a job with a new checkpoint can count an update twice, or miss one.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
-        self.set_aside = BatchLog(self.staging, TableDefinition("set_aside", POST_UPDATES.schema))
-        ids = StructType([POST_UPDATES.schema["update_id"]])
-        self._seen = BatchLog(self.staging, TableDefinition("seen_updates", ids))
+        self.seen = RangedTable(warehouse, _COUNTED, ["update_id"])
+        self._set_aside = RangedTable(warehouse, _SET_ASIDE, ["update_id"])
+
+    def set_aside(self) -> DataFrame:
+        return self._set_aside.live_records().select("feed_row.*")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         is_timely = arrived_later_than(ALLOWED_DELAY_HOURS).eqNullSafe(False)
-        with Scratch(self.spark, "unseen") as scratch:
-            unseen = scratch.save(unseen_updates(batch, self._seen.read(before=batch_id)))
+        with Scratch(self.spark, "unseen") as scratch, self.warehouse.transaction() as transaction:
+            unseen = scratch.save(unseen_updates(batch, self.seen.live_records(near=batch)))
+            feed_row = F.struct(POST_UPDATES.columns).alias("feed_row")
+            untimely = unseen.where(~is_timely).select("update_id", feed_row)
             side_by_side(
                 self.spark,
-                lambda: self._seen.append(unseen, batch_id),
-                lambda: self.set_aside.append(unseen.where(~is_timely), batch_id),
-                lambda: self._add_to_metrics(unseen.where(is_timely), batch_id),
+                lambda: self.seen.apply(transaction, unseen.select("update_id")),
+                lambda: self._set_aside.apply(transaction, untimely),
+                lambda: transaction.replace(DAILY_CHECKS, self._metrics(unseen.where(is_timely))),
             )
 
-    def _add_to_metrics(self, updates: DataFrame, batch_id: int) -> None:
+    def _metrics(self, updates: DataFrame) -> DataFrame:
         check = posts_check()
-        with self.warehouse.transaction() as transaction:
-            if batch_id <= self.warehouse.progress(_LAST_BATCH, default=-1):
-                return
-            tallies = [
-                updates.groupBy(F.to_date("last_activity_date").alias("activity_day")).agg(
-                    F.count("*").alias("updates"),
-                    F.count_if(is_bad_row(check)).alias("bad_rows"),
-                    F.count("owner_user_id").alias("with_owner"),
-                )
-            ]
-            if self.warehouse.exists(DAILY_CHECKS):
-                tallies.append(self.warehouse.table(DAILY_CHECKS).select("activity_day", *_COUNTS))
-            owned = F.col("with_owner") / F.col("updates")
-            passes = (F.col("bad_rows") == 0) & (owned >= POSTS_COMPLETENESS["owner_user_id"])
-            status = F.when(passes, SUCCESS).otherwise(check.level.value)
-            metrics = {"owner_completeness": owned, "check_status": status}
-            transaction.replace(
-                DAILY_CHECKS, add_tallies(tallies, ["activity_day"]).withColumns(metrics)
+        tallies = [
+            updates.groupBy(F.to_date("last_activity_date").alias("activity_day")).agg(
+                F.count("*").alias("updates"),
+                F.count_if(is_bad_row(check)).alias("bad_rows"),
+                F.count("owner_user_id").alias("with_owner"),
             )
-            transaction.save_progress(_LAST_BATCH, batch_id)
+        ]
+        if self.warehouse.exists(DAILY_CHECKS):
+            tallies.append(self.warehouse.table(DAILY_CHECKS).select("activity_day", *_COUNTS))
+        owned = F.col("with_owner") / F.col("updates")
+        passes = (F.col("bad_rows") == 0) & (owned >= POSTS_COMPLETENESS["owner_user_id"])
+        status = F.when(passes, SUCCESS).otherwise(check.level.value)
+        metrics = {"owner_completeness": owned, "check_status": status}
+        return add_tallies(tallies, ["activity_day"]).withColumns(metrics)
 
 
 def stream_daily_checks(spark: SparkSession, data_dir: str) -> DataFrame:

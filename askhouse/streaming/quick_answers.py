@@ -9,9 +9,10 @@ from askhouse.functions.dates import SECONDS_PER_HOUR, seconds_between
 from askhouse.model import ANSWER, QUESTION
 from askhouse.operators.joins import lookup_join
 from askhouse.operators.timelines import latest_mark
+from askhouse.session import side_by_side
 from askhouse.sources.scratch import Scratch, new_folder
-from askhouse.streaming.runtime import BatchLog, StreamJob, replay_feed
-from askhouse.warehouse import PatchedTable, Warehouse
+from askhouse.streaming.runtime import StreamJob, replay_feed
+from askhouse.warehouse import RangedTable, Warehouse
 
 QUICK_HOURS = 24
 
@@ -20,30 +21,35 @@ QUICK_ANSWERS = TableDefinition("quick_answers", StructType([*_PAIR]).add("wait_
 
 # Each time at which a question or an answer is said to be written. A question has no answer_id.
 _SIGHTINGS = TableDefinition(
-    "sightings", StructType([*_PAIR]).add("creation_date", "timestamp_ntz")
+    "quick_answers_sightings", StructType([*_PAIR]).add("creation_date", "timestamp_ntz")
 )
 
 
 class QuickAnswers(StreamJob):
     """Keeps table ``quick_answers``, with the shortest wait that any versions of a pair show.
 
-    Each batch recomputes just the questions that it mentions. Only the latest version of a
-    question that isn't after the answer can give the shortest wait, so versions are never paired.
+    Each batch recomputes just the questions that it mentions, and reads only their ranges. Only
+    the latest version of a question that isn't after the answer can give the shortest wait, so
+    versions are never paired.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str) -> None:
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
-        self.pairs = PatchedTable(warehouse, QUICK_ANSWERS, _PAIR.fieldNames())
-        self._sightings = BatchLog(self.staging, _SIGHTINGS)
+        self.pairs = RangedTable(warehouse, QUICK_ANSWERS, _PAIR.fieldNames())
+        self.sightings = RangedTable(warehouse, _SIGHTINGS, _SIGHTINGS.columns)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        mentioned = self._sightings.append(_sightings(batch), batch_id).select("question_id")
-        threads = lookup_join(
-            self._sightings.read(), mentioned.distinct(), "question_id", "left_semi"
-        )
         with Scratch(self.spark, "pairs") as scratch, self.warehouse.transaction() as transaction:
-            self.pairs.apply(transaction, scratch.save(_quick_pairs(threads)))
+            new = scratch.save(_sightings(batch))
+            earlier, mentioned = self.sightings.live_records(near=new), new.select("question_id")
+            threads = lookup_join(earlier, mentioned.distinct(), "question_id", "left_semi")
+            pairs = _quick_pairs(threads.unionByName(new))
+            side_by_side(
+                self.spark,
+                lambda: self.sightings.apply(transaction, new),
+                lambda: self.pairs.apply(transaction, scratch.save(pairs)),
+            )
 
 
 def stream_quick_answers(spark: SparkSession, data_dir: str) -> DataFrame:

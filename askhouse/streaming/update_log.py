@@ -2,35 +2,42 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from askhouse.definitions import TableDefinition
 from askhouse.functions.dates import SECONDS_PER_HOUR, seconds_between
 from askhouse.model import POST_UPDATES
 from askhouse.operators.versions import first_copies
 from askhouse.sources.scratch import new_folder
 from askhouse.streaming.runtime import BatchLog, StreamJob, replay_feed
+from askhouse.warehouse import RangedTable, Warehouse
 
 LATE_AFTER_HOURS = 24
 
+_SEEN = TableDefinition("seen_updates", StructType().add("update_id", "long").add("batch", "long"))
+
 
 class UpdateLog(StreamJob):
-    """Appends each update to ``log`` when it first comes, however far apart its copies are."""
+    """Appends each update to ``log`` when it first comes, however far apart its copies are.
+
+    The ids that were ``seen`` lie in ranges, and a batch reads only those that it has ids in.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.log = BatchLog(self.staging, POST_UPDATES)
+        self.seen = RangedTable(Warehouse(spark, f"{folder}/state"), _SEEN, ["update_id"])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(unseen_updates(batch, self.log.read(before=batch_id)), batch_id)
+        earlier = self.seen.live_records(near=batch).where(F.col("batch") < batch_id)
+        logged = self.log.append(unseen_updates(batch, earlier), batch_id)
+        with self.seen.warehouse.transaction() as transaction:
+            self.seen.apply(transaction, logged.select("update_id", F.lit(batch_id).alias("batch")))
 
 
 def unseen_updates(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """One row for each ``update_id`` of the batch that ``seen`` lacks.
-
-    Update ids rise over time, so limiting ``seen`` to the batch's range skips most of its files.
-    """
-    lowest, highest = batch.agg(F.min("update_id"), F.max("update_id")).first()
-    in_range = seen.select("update_id").where(F.col("update_id").between(lowest, highest))
-    return first_copies(batch, "update_id").join(in_range, "update_id", "left_anti")
+    """One row for each ``update_id`` of the batch that ``seen`` lacks."""
+    return first_copies(batch, "update_id").join(seen.select("update_id"), "update_id", "left_anti")
 
 
 def arrived_later_than(hours: int) -> Column:

@@ -69,7 +69,7 @@ class TagCounts(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(*COUNTED_POSTS.columns, "update_id", "is_deleted")
         with Scratch(self.spark, "recount") as scratch, self.warehouse.transaction() as transaction:
-            winners = winning_updates(updates, self._counted.records_on_file(), POST_RANK)
+            winners = winning_updates(updates, self._counted.records(near=updates), POST_RANK)
             changed, count = scratch.save_and_count(winners)
             if count:
                 side_by_side(
@@ -80,7 +80,7 @@ class TagCounts(StreamJob):
 
     def _recount(self, changed: DataFrame) -> DataFrame:
         ids = changed.select("id")
-        replaced = self._counted.live_records(only=lambda rows: rows.join(ids, "id", "left_semi"))
+        replaced = self._counted.live_records(near=ids).join(ids, "id", "left_semi")
         steps = replaced.selectExpr("tags", "-1L AS post_count").unionByName(
             changed.where("NOT is_deleted").selectExpr("tags", "1L AS post_count")
         )

@@ -1,15 +1,24 @@
 """Published tables: Parquet folders that are switched in whole and queried with Spark SQL."""
 
-from askhouse.warehouse.manifest import ConcurrentChange
-from askhouse.warehouse.patched import PatchedTable
-from askhouse.warehouse.tables import TableExists, TableNotFound, Transaction, Warehouse, no_rows
+from askhouse.warehouse.manifest import ConcurrentChange, Entry
+from askhouse.warehouse.ranged import RangedTable
+from askhouse.warehouse.tables import (
+    TableExists,
+    TableNotFound,
+    Transaction,
+    Warehouse,
+    folder_value,
+    no_rows,
+)
 
 __all__ = [
     "ConcurrentChange",
-    "PatchedTable",
+    "Entry",
+    "RangedTable",
     "TableExists",
     "TableNotFound",
     "Transaction",
     "Warehouse",
+    "folder_value",
     "no_rows",
 ]

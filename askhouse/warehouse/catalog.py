@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from askhouse.functions.sql import literal, quoted
+from askhouse.sources import files
 from askhouse.warehouse.manifest import Entry
 
 _LOG = logging.getLogger(__name__)
@@ -20,6 +21,16 @@ _LOG = logging.getLogger(__name__)
 # The type of a table whose files Spark deletes when it is dropped.
 MANAGED = "MANAGED"
 
+_EMPTY_FOLDERS = ("_empty/a", "_empty/b")
+
+# Strings, quoted names and comments are matched first, so that nothing inside them is.
+_WRITTEN_TABLE = re.compile(
+    r"""'(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | --[^\n]* | /\*.*?\*/
+      | \b(?P<verb>INSERT\s+(?:(?P<into>INTO)|OVERWRITE)(?:\s+TABLE)?\b)
+        \s*(?P<table>`?\w+`?(?:\.`?\w+`?)*)""",
+    re.IGNORECASE | re.VERBOSE | re.DOTALL,
+)
+
 # The current database belongs to the whole session, so threads take turns to change it.
 _CURRENT_DATABASE_LOCK = threading.RLock()
 
@@ -64,6 +75,34 @@ class SqlCatalog:
         details = json.loads(self._answer(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON"))
         return details["type"], details.get("location", "")
 
+    def location_of(self, entry: Entry) -> str | None:
+        """Where SQL reads a table.
+
+        A plain table's location lists its folders, and two empty ones. Spark refuses to write to a
+        table of several folders, so no statement can change a published file.
+        """
+        if entry.ddl:
+            return f"{self._root}/{entry.folders[0]}" if entry.folders else None
+        for folder in _EMPTY_FOLDERS:
+            files.create_folder(self._spark, f"{self._root}/{folder}")
+        return f"{self._root}/{{{','.join(entry.folders + _EMPTY_FOLDERS)}}}"
+
+    def redirect_writes(self, statement: str, stand_ins: dict[str, str]) -> tuple[str, dict]:
+        """The statement with stand-ins for the tables that it inserts into.
+
+        Also returns, for each table that was found, whether its stored rows are to stay.
+        """
+        keeps_rows = {}
+
+        def redirected(match: re.Match) -> str:
+            *database, name = re.findall(r"\w+", (match["table"] or "_").lower())
+            if name not in stand_ins or database[-1:] not in ([], [self.database]):
+                return match[0]
+            keeps_rows[name] = bool(match["into"])
+            return f"{match['verb']} {stand_ins[name]}"
+
+        return _WRITTEN_TABLE.sub(redirected, statement), keeps_rows
+
     def _mirror(self, entries: dict[str, Entry]) -> None:
         present, views = self._names("TABLES"), self._names("VIEWS")
         current = {n for n in present if n in entries and self._registered.get(n) == entries[n]}
@@ -81,8 +120,8 @@ class SqlCatalog:
     def _register(self, entry: Entry) -> None:
         name, columns = entry.table.name, entry.table.schema.toDDL()
         ddl = entry.ddl or f"CREATE TABLE {quoted(name)} ({columns}) USING parquet"
-        if entry.folder:
-            ddl += f" LOCATION {literal(f'{self._root}/{entry.folder}')}"
+        if location := self.location_of(entry):
+            ddl += f" LOCATION {literal(location)}"
         try:
             self._spark.sql(ddl)
         except AnalysisException as error:
@@ -102,6 +141,12 @@ class SqlCatalog:
         return self._spark.sql(command).collect()[0][0]
 
 
+def is_plain(ddl: str) -> bool:
+    """Whether one of ``SqlCatalog.declarations`` says no more than Parquet columns and a folder."""
+    is_parquet = without_location(ddl).rstrip().lower().endswith(")\nusing parquet")
+    return is_parquet and not re.search(r" DEFAULT | (VAR)?CHAR\(", ddl)
+
+
 def without_location(ddl: str) -> str:
     """One of ``SqlCatalog.declarations`` without its folder, so that the warehouse can be moved."""
     return re.sub(r"(?m)^LOCATION '.*'$", "", ddl)

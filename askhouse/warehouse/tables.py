@@ -6,7 +6,9 @@ import re
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Any, Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from askhouse.operators.keys import enforce_keys
 from askhouse.session import side_by_side
 from askhouse.sources import files
 from askhouse.sources.scratch import new_folder
-from askhouse.warehouse.catalog import MANAGED, SqlCatalog, without_location
+from askhouse.warehouse.catalog import MANAGED, SqlCatalog, is_plain, without_location
 from askhouse.warehouse.manifest import Entry, Manifest, ManifestFolder
 
 
@@ -82,10 +84,6 @@ class Warehouse:
             "is_required",
         )
 
-    def progress(self, counter: str, default: int) -> int:
-        """A counter that a job saved along with its tables."""
-        return self.manifests.latest().progress.get(counter, default)
-
     def table(self, name: str) -> DataFrame:
         """The table as it is now. The result stays readable after the table is replaced."""
         return self.read(self.entry(name))
@@ -93,7 +91,10 @@ class Warehouse:
     def read(self, entry: Entry) -> DataFrame:
         if entry.ddl:
             return self.query(f"SELECT * FROM {self._catalog.qualified(entry.table.name)}")
-        return self.spark.read.schema(entry.table.schema).parquet(f"{self.root}/{entry.folder}")
+        paths = [f"{self.root}/{folder}" for folder in entry.folders]
+        if not paths:
+            return no_rows(self.spark, entry.table)
+        return self.spark.read.schema(entry.table.schema).parquet(*paths)
 
     def transaction(self) -> Transaction:
         """A ``with`` block whose changes become visible together, or not at all if it fails."""
@@ -122,18 +123,21 @@ class Warehouse:
         if not self.exists(name):
             self.create(table, rows)
             return
-        definition = self.definition(name)
-        batch = conform(rows, definition)
-        enforce_keys(definition, batch, stored=self.table(name))
-        with self._catalog.showing(self.manifests.latest().entries):
-            target = self._catalog.qualified(name)
-        batch.write.insertInto(target)
+        with self.transaction() as transaction:
+            entry = self.entry(name)
+            batch = conform(rows, entry.table)
+            enforce_keys(entry.table, batch, stored=self.read(entry))
+            if entry.ddl:
+                batch.write.insertInto(self._catalog.qualified(name))
+            else:
+                added = transaction.write_folders(name, batch)
+                transaction.put(replace(entry, folders=entry.folders + added))
 
     def recreate(self, *tables: TableDefinition) -> None:
         """Drop the tables if they exist and create them empty, with their keys on record."""
         with self.transaction() as transaction:
             for table in tables:
-                transaction.create_empty(table)
+                transaction.put(Entry(table))
 
     def drop(self, *names: str) -> None:
         with self.transaction() as transaction:
@@ -156,39 +160,68 @@ class Warehouse:
     def execute(self, statement: str) -> DataFrame:
         """Run any Spark SQL statement, and keep the tables and views it makes for later sessions.
 
-        Keys are not enforced on rows that a statement inserts.
+        Rows that it inserts go to a new folder, which becomes part of the table only if they
+        respect its keys. Otherwise KeyViolation names the broken rules, and nothing has changed.
         """
         seen = self.manifests.latest()
-        with self._catalog.showing(seen.entries), Transaction(self, seen) as transaction:
-            before = self._catalog.declarations()
-            result = self.spark.sql(statement)
-            after = self._catalog.declarations()
-            for name in before.keys() - after.keys():
-                transaction.drop(name)
-            for name, ddl in after.items() - before.items():
-                transaction.put(self._adopt(name, ddl, seen.entries.get(name)))
+        plain = {name: entry for name, entry in seen.entries.items() if not entry.ddl}
+        names = {name: f"{name}_{uuid4().hex}" for name in plain}
+        statement, keeps_rows = self._catalog.redirect_writes(statement, names)
+        stand_ins = {name: self._stand_in(plain[name].table, names[name]) for name in keeps_rows}
+        shown = seen.entries | {entry.table.name: entry for entry in stand_ins.values()}
+        with Transaction(self, seen) as transaction:
+            with self._catalog.showing(shown):
+                before = self._catalog.declarations()
+                result = self.spark.sql(statement)
+                after = self._catalog.declarations()
+                for name in before.keys() - after.keys():
+                    transaction.drop(name)
+                for name, ddl in after.items() - before.items():
+                    transaction.put(self._adopt(name, ddl, seen))
+            # A statement that returns columns, such as EXPLAIN INSERT, has written nothing.
+            for name, stand_in in () if result.columns else stand_ins.items():
+                earlier = plain[name] if keeps_rows[name] else Entry(plain[name].table)
+                inserted = self.read(Entry(earlier.table, stand_in.folders))
+                enforce_keys(earlier.table, inserted, self.read(earlier))
+                transaction.put(replace(earlier, folders=earlier.folders + stand_in.folders))
         return result
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced tables and of unfinished writes.
+        """The folders of replaced tables and ranges, and of unfinished or refused writes.
 
         They are never deleted here, because running queries and loads may still need them.
         """
-        used = {entry.folder for entry in self.manifests.latest().entries.values()}
-        present = [f"data/{name}" for name in files.list_names(self.spark, f"{self.root}/data")]
-        return [f"{self.root}/{folder}" for folder in present if folder not in used]
+        entries = self.manifests.latest().entries.values()
+        used = {folder for entry in entries for folder in entry.folders + entry.deletions}
+        above = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+        return sorted(
+            f"{self.root}/{parent}/{name}"
+            for parent in above - {"."} | {"data"}
+            for name in files.list_names(self.spark, f"{self.root}/{parent}")
+            if f"{parent}/{name}" not in used | above and not name.startswith(("_", "."))
+        )
+
+    def _stand_in(self, table: TableDefinition, name: str) -> Entry:
+        """An empty table with the same columns, in a new folder that Spark may write to."""
+        folder = _table_folder(table.name)
+        files.create_folder(self.spark, f"{self.root}/{folder}")
+        ddl = f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet"
+        return Entry(replace(table, name=name), (folder,), ddl)
 
-    def _adopt(self, name: str, ddl: str, earlier: Entry | None) -> Entry:
-        schema = self.spark.table(self._catalog.qualified(name)).schema
-        table = replace(earlier.table, schema=schema) if earlier else TableDefinition(name, schema)
+    def _adopt(self, name: str, ddl: str, seen: Manifest) -> Entry:
+        """The entry of a table or view that a statement has made, altered or renamed."""
+        table = TableDefinition(name, self.spark.table(self._catalog.qualified(name)).schema)
         kind, location = self._catalog.locate(name)
         if kind == MANAGED:
             # Out of the database's own folder, the files are safe from a later DROP.
             folder = _table_folder(name)
             files.move(self.spark, location, f"{self.root}/{folder}")
-            return Entry(table, folder, ddl)
-        if location.startswith(f"{self.root}/"):
-            return Entry(table, location.removeprefix(f"{self.root}/"), without_location(ddl))
+            return Entry(table, (folder,), None if is_plain(ddl) else ddl)
+        gone = seen.entries.keys() - self._catalog.declarations().keys()
+        for earlier in map(seen.entries.get, {name, *gone} & seen.entries.keys()):
+            if self._catalog.location_of(earlier) in (location, unquote(location)):
+                table = replace(earlier.table, name=name, schema=table.schema)
+                return replace(earlier, table=table, ddl=earlier.ddl and without_location(ddl))
         return Entry(table, ddl=ddl)
 
 
@@ -202,7 +235,6 @@ class Transaction:
         self.warehouse = warehouse
         self._seen = seen
         self._changes: dict[str, Entry | None] = {}
-        self._progress: dict[str, int] = {}
 
     def replace(self, table: TableDefinition | str, rows: DataFrame) -> DataFrame:
         """Write a table by column name, enforce its keys, and return the written rows."""
@@ -215,49 +247,46 @@ class Transaction:
     def write(self, table: TableDefinition | str, rows: DataFrame) -> Entry:
         """Like ``replace``, but returns where the table was written."""
         table = _definition(table, rows)
-        entry = Entry(table, _table_folder(table.name))
-        conform(rows, table).write.parquet(f"{self.warehouse.root}/{entry.folder}")
+        entry = Entry(table, self.write_folders(table.name, conform(rows, table)))
         # Judging the written files computes the rows once and rereads only the key columns.
         enforce_keys(table, self.warehouse.read(entry))
         self.put(entry)
         return entry
 
-    def create_empty(self, table: TableDefinition) -> None:
-        entry = Entry(table, _table_folder(table.name))
-        files.create_text(
-            self.warehouse.spark, f"{self.warehouse.root}/{entry.folder}/_SUCCESS", ""
-        )
-        self.put(entry)
+    def write_folders(self, name: str, rows: DataFrame, *by: str) -> tuple[str, ...]:
+        """Write rows for a table to a new folder, or to one for each value of some columns.
 
-    def create_view(self, table: TableDefinition, sql: str, parts: tuple[str, ...] = ()) -> None:
-        self.put(Entry(table, ddl=f"CREATE VIEW {quoted(table.name)} AS {sql}", parts=parts))
+        The folders are returned unpublished, to be named in an entry.
+        """
+        spark, root, folders = self.warehouse.spark, self.warehouse.root, [_table_folder(name)]
+        rows.write.parquet(f"{root}/{folders[0]}", partitionBy=list(by))
+        for column in by:
+            folders = [
+                f"{folder}/{inner}"
+                for folder in folders
+                for inner in files.list_names(spark, f"{root}/{folder}")
+                if inner.startswith(f"{column}=")
+            ]
+        return tuple(folders)
+
+    def create_view(self, table: TableDefinition, sql: str) -> None:
+        self.put(Entry(table, ddl=f"CREATE VIEW {quoted(table.name)} AS {sql}"))
 
     def put(self, entry: Entry) -> None:
-        self._release_parts(entry.table.name, still_needed=entry.parts)
         self._changes[entry.table.name] = entry
 
     def drop(self, name: str) -> None:
-        self._release_parts(name, still_needed=())
         self._changes[name] = None
 
     def has_changed(self, name: str) -> bool:
         return name in self._changes
 
-    def save_progress(self, counter: str, value: int) -> None:
-        self._progress[counter] = value
-
-    def _release_parts(self, name: str, still_needed: tuple[str, ...]) -> None:
-        earlier = self._seen.entries.get(name)
-        for part in earlier.parts if earlier else ():
-            if part not in still_needed:
-                self._changes[part] = None
-
     def __enter__(self) -> Transaction:
         return self
 
     def __exit__(self, error_type: type | None, *details: object) -> None:
-        if error_type is None and (self._changes or self._progress):
-            self.warehouse.manifests.commit(self._seen, self._changes, self._progress)
+        if error_type is None and self._changes:
+            self.warehouse.manifests.commit(self._seen, self._changes)
 
 
 def conform(rows: DataFrame, table: TableDefinition) -> DataFrame:
@@ -278,6 +307,11 @@ def no_rows(spark: SparkSession, table: TableDefinition) -> DataFrame:
     return conform(spark.range(0).select(), table).where(F.lit(False))
 
 
+def folder_value(folder: str, column: str) -> str | None:
+    """The value that all rows in one of ``Transaction.write_folders`` have in a column, if any."""
+    return dict(step.split("=", 1) for step in folder.split("/") if "=" in step).get(column)
+
+
 def _definition(table: TableDefinition | str, rows: DataFrame) -> TableDefinition:
     return TableDefinition(table, rows.schema.toNullable()) if isinstance(table, str) else table
 

@@ -1,6 +1,7 @@
 """Streaming jobs give the same tables however the rows are batched and wherever they stop."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from askhouse.streaming.runtime import read_deliveries, read_feed
 from askhouse.streaming.update_log import UpdateLog
 from askhouse.streaming.upserts import PostUpserts, TagCounts
 from askhouse.streaming.xml_ingest import XmlIngest
-from tests.support import assert_matches_sql, frame, post, rows_of, write_xml
+from tests.support import answer, assert_matches_sql, frame, post, rows_of, update, write_xml
 
 
 @pytest.fixture
@@ -88,7 +89,33 @@ def test_daily_checks(odd_site, warehouse, folder, scrambled_feed):
     assert_matches_sql(
         warehouse.table("daily_checks").drop("with_owner"), results_sql.DAILY_CHECKS, odd_site
     )
-    assert_matches_sql(job.set_aside.read(), results_sql.UPDATES_SET_ASIDE, odd_site)
+    assert_matches_sql(job.set_aside(), results_sql.UPDATES_SET_ASIDE, odd_site)
+
+
+def test_a_job_with_a_new_checkpoint_counts_every_update_once(spark, warehouse, folder):
+    feed = [update(number, post(number)) for number in (1, 2)]
+    DailyChecks(warehouse, f"{folder}/old").handle(frame(spark, POST_UPDATES, feed[:1]), 0)
+    DailyChecks(warehouse, f"{folder}/new").handle(frame(spark, POST_UPDATES, feed), 0)
+    assert rows_of(warehouse.table("daily_checks"), "updates") == [(2,)]
+
+
+def test_one_very_late_row_does_not_make_a_batch_read_the_history(spark, warehouse, folder):
+    log, pairing = UpdateLog(spark, f"{folder}/log"), QuickAnswers(warehouse, f"{folder}/pairs")
+    history = frame(spark, POST_UPDATES, [update(number, post(number)) for number in range(16_000)])
+    late = frame(spark, POST_UPDATES, [update(5, post(5)), update(16_000, answer(16_000, 7))])
+    for job, state in ((log, log.seen), (pairing, pairing.sightings)):
+        state.range_bytes = 6_000
+        job.handle(history, 0)
+        job.handle(history.limit(1), 1)
+        # Files of far ranges are overwritten, so that the batch would fail if it opened one.
+        far = set(state.records().inputFiles())
+        far -= set(state.records(near=late.selectExpr("*", "7L AS question_id")).inputFiles())
+        assert len(far) > 10
+        for path in far:
+            Path(path.removeprefix("file://")).write_bytes(b"not Parquet")
+        job.handle(late, 2)
+    assert log.log.read().count() == 16_001
+    assert rows_of(warehouse.table("quick_answers")) == [(7, 16_000, 0)]
 
 
 def test_quick_answers(odd_site, warehouse, folder, scrambled_feed):

@@ -1,5 +1,6 @@
 from datetime import date, datetime
-from pathlib import Path
+
+import pytest
 
 from askhouse.model import POST_UPDATES, POSTS, POSTS_TAGS, SITE_TABLES, TAG_UPDATES
 from askhouse.operators import constraints as c
@@ -15,6 +16,8 @@ from askhouse.plans.monthly import MONTHLY_POSTS, restage_months, stage_by_month
 from askhouse.plans.tag_usage import posts_with_tags
 from tests.support import assert_matches_sql, day, frame, post, rows_of, update
 
+MONTHLY = MONTHLY_POSTS.name
+
 
 def merge(warehouse, *updates):
     with warehouse.transaction() as transaction:
@@ -88,15 +91,15 @@ def test_a_running_check_needs_only_the_new_day(spark, warehouse):
     assert warehouse.table("quality").count() == len(days) * len(check.constraints)
 
 
-def test_only_months_that_really_change_are_rewritten(spark, staging):
+def test_only_months_that_really_change_are_rewritten(spark, warehouse):
     def written(post_id, month, **values):
         return post(post_id, creation_date=month and datetime(2020, month, 1), **values)
 
     def files(month):
-        return set(Path(staging.path(MONTHLY_POSTS.name), f"month={month}").iterdir())
+        return {path for path in warehouse.table(MONTHLY).inputFiles() if f"={month}/" in path}
 
     stage_by_month(
-        staging, frame(spark, POSTS, [written(n, n) for n in range(1, 6)] + [written(6, 5)])
+        warehouse, frame(spark, POSTS, [written(n, n) for n in range(1, 6)] + [written(6, 5)])
     )
     untouched = files("2020-01") | files("2020-02")
     updates = frame(
@@ -110,16 +113,35 @@ def test_only_months_that_really_change_are_rewritten(spark, staging):
             update(5, written(5, 5, body="")),
         ],
     )
-    assert restage_months(staging, updates) == ["2020-03", "2020-04", "2020-05", "unknown"]
-    assert files("2020-01") | files("2020-02") == untouched
-    assert rows_of(staging.read(MONTHLY_POSTS), "id", "month") == [
+    assert restage_months(warehouse, updates) == ["2020-03", "2020-04", "2020-05", "unknown"]
+    assert files("2020-01") | files("2020-02") == untouched and len(untouched) == 2
+    assert rows_of(warehouse.table(MONTHLY), "id", "month") == [
         (1, "2020-01"),
         (2, "2020-02"),
         (3, "unknown"),
         (5, "2020-05"),
         (6, "2020-05"),
     ]
-    assert restage_months(staging, updates) == []
+    assert restage_months(warehouse, updates) == []
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_restaging_in_two_calls_of_either_order_equals_one_call(spark, warehouse, direction):
+    stage_by_month(warehouse, frame(spark, POSTS, [post(1), post(2), post(3)]))
+    older = [update(number, post(number, score=5)) for number in (1, 2, 3)]
+    newer = [update(10, post(1), deleted=True), update(11, post(2, score=11)), update(12, post(3))]
+    for updates in [older, newer][::direction]:
+        restage_months(warehouse, frame(spark, POST_UPDATES, updates))
+    assert rows_of(warehouse.table(MONTHLY), "id", "score") == [(2, 11), (3, 1)]
+
+
+def test_a_day_that_lands_after_a_later_one_is_still_loaded(spark, warehouse):
+    feed = [update(number, post(number), day(number)) for number in (1, 2, 3)]
+    load_pending_days(warehouse, frame(spark, POST_UPDATES, feed[::2]))
+    load_pending_days(warehouse, frame(spark, POST_UPDATES, feed))
+    assert rows_of(warehouse.table("posts"), "id") == [(1,), (2,), (3,)]
+    ledger = warehouse.table(LEDGER).selectExpr("day(load_day)", "updates", "posts_after")
+    assert rows_of(ledger) == [(1, 1, 1), (2, 1, 3), (3, 1, 2)]
 
 
 def test_a_diff_tells_null_from_empty_and_reads_long_texts_to_the_end(spark):

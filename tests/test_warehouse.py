@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,8 @@ from askhouse.definitions import TableDefinition
 from askhouse.model import POSTS_TAGS, SITE_TABLES, TAGS, with_dump_names
 from askhouse.operators.keys import KeyViolation
 from askhouse.plans.integrity import append_or_list_clashes
-from askhouse.warehouse import ConcurrentChange, PatchedTable, TableExists, TableNotFound, Warehouse
-from tests.support import frame, rows_of, tag
+from askhouse.warehouse import ConcurrentChange, RangedTable, TableExists, TableNotFound, Warehouse
+from tests.support import frame, physical_plan, rows_of, tag
 
 PAIRS = TableDefinition("pairs", StructType().add("id", "long").add("text", "string"))
 
@@ -170,52 +171,77 @@ def test_attached_files_can_be_read_but_not_changed(spark, warehouse, staging):
     assert not warehouse.exists("tags") and rows_of(staging.read(TAGS), "id") == [(1,)]
 
 
-def patch(table, changes):
-    rows = table.warehouse.spark.createDataFrame(
-        changes, "id long, text string, is_deleted boolean"
-    )
+def change(table, changes):
+    schema = "id long, text string, is_deleted boolean"
     with table.warehouse.transaction() as transaction:
-        table.apply(transaction, rows.coalesce(1))
+        table.apply(transaction, table.warehouse.spark.createDataFrame(changes, schema))
 
 
-def test_small_changes_leave_a_large_table_unwritten(spark, warehouse):
-    warehouse.create(
-        PAIRS, spark.range(20_000).withColumn("text", F.md5(F.col("id").cast("string")))
-    )
-    loaded = set(warehouse.table("pairs").inputFiles())
-    table = PatchedTable(warehouse, PAIRS, ["id"])
-    patch(table, [(0, None, True), (1, "first", False), (-1, "new", False)])
-    patch(table, [(1, None, False)])
-    assert rows_of(warehouse.query("SELECT * FROM pairs WHERE id < 2")) == [(-1, "new"), (1, None)]
-    assert table.live_records().count() == 20_000
-    assert loaded < set(warehouse.table("pairs").inputFiles())
-
-    with warehouse.transaction() as transaction:
-        table.compact(transaction)
-    assert not warehouse.exists("pairs__patch")
-    lowest = table.live_records(only=lambda rows: rows.where("id < 2"))
-    assert rows_of(lowest) == [(-1, "new"), (1, None)]
+def test_a_change_reads_and_rewrites_only_the_ranges_that_it_touches(spark, warehouse):
+    ids = spark.range(20_000).union(spark.range(2**62, 2**62 + 1))
+    warehouse.create(PAIRS, ids.withColumn("text", F.md5(F.col("id").cast("string"))))
+    table = RangedTable(warehouse, PAIRS, ["id"], range_bytes=50_000)
+    change(table, [(0, None, True), (1, "first", False), (-1, "new", False)])
+    before = set(warehouse.table("pairs").inputFiles())
+    near = set(table.records(near=spark.range(1, 2)).inputFiles())
 
-    warehouse.replace(PAIRS, spark.range(1))
-    assert warehouse.names() == ["pairs"] and rows_of(table.live_records()) == [(0, None)]
+    change(table, [(1, None, False)])
+    after = set(warehouse.query("FROM pairs").inputFiles())
+    assert before - after == near and len(near) == len(after - before) == 1 and len(after) > 10
+    assert rows_of(warehouse.query("SELECT * FROM pairs WHERE id < 2")) == [(-1, "new"), (1, None)]
+    assert table.live_records().count() == 20_001 and len(warehouse.unused_folders()) == 2
 
 
 @pytest.mark.parametrize("keep_deletions", [False, True])
-def test_a_patch_that_has_grown_costly_is_folded_in(spark, warehouse, keep_deletions):
-    table = PatchedTable(warehouse, PAIRS, ["id"], keep_deletions=keep_deletions)
-    patch(table, [(1, "a", False), (2, "b", False)])
-    patch(table, [(1, None, True), *[(n, str(n), False) for n in range(3, 500)]])
-    assert sorted(warehouse.names()) == ["pairs", "pairs__base"]
-    assert warehouse.table("pairs").count() == 498
-    assert table.records().where("is_deleted").count() == keep_deletions
-
-
-def test_a_second_patch_in_one_transaction_is_refused(spark, warehouse):
-    table = PatchedTable(warehouse, PAIRS, ["id"])
+def test_a_changed_table_is_still_an_ordinary_table(spark, warehouse, keep_deletions):
+    warehouse.recreate(replace(PAIRS, primary_key=("id",)))
+    table = RangedTable(warehouse, PAIRS, ["id"], keep_deletions=keep_deletions)
+    change(table, [(1, "a", False), (2, "b", False), (3, None, True), (4, None, True)])
+    assert warehouse.names() == ["pairs"] and "Join" not in physical_plan(warehouse.table("pairs"))
+
+    warehouse.append("pairs", spark.range(3, 4))
+    warehouse.execute("ALTER TABLE pairs ADD COLUMNS (note string)")
+    warehouse.execute("INSERT INTO pairs VALUES (5, 'e', 'noted')")
+    with pytest.raises(KeyViolation):
+        Warehouse(spark, warehouse.root).execute("INSERT INTO pairs (id) VALUES (2)")
+    assert rows_of(table.records().where("is_deleted"), "id") == [(4,)] * keep_deletions
+
+    change(table, [(1, None, True), (3, "c", False)])
+    assert rows_of(warehouse.table("pairs")) == [(2, "b", None), (3, "c", None), (5, "e", "noted")]
+    warehouse.execute("DROP TABLE IF EXISTS pairs")
+    assert warehouse.names() == [] and table.records().isEmpty()
+
+
+def test_a_transaction_that_stops_after_a_change_leaves_the_old_table(spark, warehouse):
+    table = RangedTable(warehouse, PAIRS, ["id"])
+    change(table, [(0, "old", False)])
     with pytest.raises(ValueError, match="already changed"), warehouse.transaction() as transaction:
         table.apply(transaction, spark.range(1))
         table.apply(transaction, spark.range(2))
-    assert not table.exists()
+    assert rows_of(warehouse.query("FROM pairs")) == [(0, "old")]
+
+
+def test_keys_bind_every_form_of_insert(spark, warehouse):
+    warehouse.recreate(TAGS, POSTS_TAGS)
+    warehouse.execute("INSERT INTO tags VALUES (1, 'INSERT INTO tags', 0, NULL, NULL)")
+    refused = {
+        "/* again */ insert into table `Tags` SELECT * FROM tags": r"unique\(id\)",
+        "INSERT INTO tags BY NAME SELECT 2 AS id, 'b' AS tag_name": r"not_null\(tag_count\)",
+        "WITH t AS (FROM tags) INSERT OVERWRITE tags FROM t UNION ALL FROM t": "unique",
+        "FROM tags INSERT INTO posts_tags SELECT 1, 1, 'a' INSERT INTO tags SELECT *": "unique",
+    }
+    for statement, rule in refused.items():
+        with pytest.raises(KeyViolation, match=rule):
+            warehouse.execute(statement)
+    with pytest.raises(AnalysisException):
+        warehouse.execute("INSERT INTO IDENTIFIER('ta' || 'gs') SELECT * FROM tags")
+    warehouse.execute("EXPLAIN INSERT OVERWRITE tags SELECT * FROM tags")
+    assert rows_of(warehouse.table("tags"), "id", "tag_name") == [(1, "INSERT INTO tags")]
+    assert warehouse.query("FROM posts_tags").isEmpty()
+
+    warehouse.execute("INSERT OVERWRITE tags SELECT id + 1, * EXCEPT (id) FROM tags")
+    assert rows_of(warehouse.query("SELECT id FROM tags")) == [(2,)]
+    assert warehouse.definition("tags") == TAGS
 
 
 def test_staged_tables_become_views_under_any_prefix(spark, staging):
