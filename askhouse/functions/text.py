@@ -29,6 +29,16 @@ def strict_cast(text: str, data_type: str) -> str:
     return f"CASE WHEN {spelled_as(text, data_type)} THEN try_cast({text} AS {data_type}) END"
 
 
+def narrowest_type(text: str) -> str:
+    """An aggregate: the first type that fits every text of a group but the empty ones."""
+    fits = [
+        f"WHEN bool_and({strict_cast(text, data_type)} IS NOT NULL) FILTER (WHERE {text} != '') "
+        f"THEN '{data_type}'"
+        for data_type in SPELLINGS
+    ]
+    return f"CASE {' '.join(fits)} ELSE 'string' END"
+
+
 def misfits(text: str, value: str, allow_empty: bool) -> str:
     """Whether there is a text but its ``strict_cast``, given as ``value``, came to nothing."""
     is_given = f"({text} != '') IS TRUE" if allow_empty else f"{text} IS NOT NULL"

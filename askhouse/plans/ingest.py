@@ -36,12 +36,14 @@ from askhouse.sources.xml_lines import (
     LINE,
     ParseMode,
     attribute_values,
+    ends_root,
     file_number,
     infer_columns,
     parse_records,
     read_dump,
     read_lines,
 )
+from askhouse.sources.xml_tables import describe_fields, stage_xml
 
 _LOG = logging.getLogger(__name__)
 
@@ -183,13 +185,12 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     line_digest = F.sha2(F.concat_ws(":", F.col("line_no").cast("string"), LINE), 256)
     parts = [F.conv(F.substring(line_digest, at, 15), 16, 10).cast("bigint") for at in (1, 16)]
-    is_closing_tag = F.col(LINE).rlike(r"^\s*</posts>\s*$")
     per_file = materialize(
         read_table(spark, data_dir, DELIVERIES_ARCHIVE)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("lines"),
-            (~F.bool_or(is_closing_tag)).alias("is_cut_off"),
+            (~F.bool_or(ends_root(POSTS_XML))).alias("is_cut_off"),
             F.concat_ws("-", *[F.hex(F.bit_xor(part)) for part in parts]).alias("digest"),
         ),
         "files",
@@ -261,6 +262,15 @@ def xml_nested_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.withColumns(flattened).drop("tags")
 
 
+def xml_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the exported files as a table without any declared schema, and describe its fields."""
+    with Scratch(spark, "restored") as scratch:
+        documents = read_table(spark, data_dir, EXPORTS_ARCHIVE)
+        folder = restore_documents(documents, scratch.path("exports"))
+        table = stage_xml(folder, "row", StagingArea.new(spark), "exports")
+    return Scratch(spark, "fields").save(describe_fields(table))
+
+
 def _scan_exports(spark: SparkSession, data_dir: str, layout: XmlLayout) -> DataFrame:
     with Scratch(spark, "restored") as scratch:
         documents = read_table(spark, data_dir, EXPORTS_ARCHIVE)

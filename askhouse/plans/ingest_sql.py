@@ -88,7 +88,9 @@ FROM ({DUMP_TAGS})
 
 DELIVERY_AUDIT = r"""
 SELECT file_id, count(*) AS lines,
-       NOT bool_or(regexp_full_match(line_text, '\s*</posts>\s*')) AS is_cut_off,
+       NOT bool_or(regexp_full_match(line_text,
+           '\x{FEFF}?\s*(<\?xml[^>]*>)?\s*((<posts>)?\s*</posts\s*>|<posts\s*/>)\s*'
+       )) AS is_cut_off,
        nullif(min(file_id) OVER (PARTITION BY string_agg(line_text, chr(10) ORDER BY line_no)),
               file_id) AS copy_of
 FROM daily_xml GROUP BY file_id

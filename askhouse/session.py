@@ -26,6 +26,15 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which names that differ in case are different names."""
+    exact = spark.newSession()
+    for name, value in spark.conf.getAll.items() - exact.conf.getAll.items():
+        exact.conf.set(name, value)
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that a small job doesn't leave the cluster idle.
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from askhouse.definitions import XmlField, XmlLayout
 from askhouse.functions.sql import literal, quoted
-from askhouse.functions.text import SPELLINGS, misfits, strict_cast
+from askhouse.functions.text import misfits, narrowest_type, strict_cast
 from askhouse.functions.tokens import bracketed
 
 LINE = "line_text"
@@ -129,17 +129,12 @@ def infer_columns(lines: DataFrame, row_tag: str = "row", by: tuple[str, ...] =
     Nothing is sampled, and empty values don't count towards the type. Columns: ``by``,
     ``column_name``, ``column_position``, ``data_type`` and ``records``.
     """
-    fits = [
-        f"WHEN bool_and({strict_cast('value', data_type)} IS NOT NULL) FILTER (WHERE value != '') "
-        f"THEN '{data_type}'"
-        for data_type in SPELLINGS
-    ]
     in_name_order = Window.partitionBy(*by).orderBy("column_name")
     return (
         attribute_values(lines.select(*by, LINE), row_tag)
         .groupBy(*by, F.col("attribute_name").alias("column_name"))
         .agg(
-            F.expr(f"CASE {' '.join(fits)} ELSE 'string' END").alias("data_type"),
+            F.expr(narrowest_type("value")).alias("data_type"),
             F.count("*").alias("records"),
         )
         .withColumn("column_position", F.row_number().over(in_name_order))
@@ -154,6 +149,11 @@ def infer_layout(lines: DataFrame, layout: XmlLayout) -> XmlLayout:
     return replace(layout, fields=fields, empty_is_null=True)
 
 
+def ends_root(layout: XmlLayout) -> Column:
+    """Whether ``line_text`` is a line of the frame that closes the root, or is an empty root."""
+    return _is_frame(layout) & F.col(LINE).rlike(rf"(</[^<>]*|/)>[{_BLANKS}]*\z")
+
+
 def _is_frame(layout: XmlLayout) -> Column:
     root = "|".join(map(re.escape, layout.root_tags)) or "(?!)"
     blank = f"[{_BLANKS}]*+"
@@ -230,12 +230,12 @@ def _inside_start_tag(line: Column, row_tag: str) -> Column:
     has_sound_content = F.from_xml(content, f"{_MARKER} string", _PARSER_OPTIONS)[_MARKER] == ""
     return (
         F.when(~line.rlike(rf"^{_BYTE_ORDER_MARK}?[{_BLANKS}]*<{name}[\s/>]"), None)
-        .when(_has_non_characters(line), None)
+        .when(has_non_characters(line), None)
         .when(is_empty_element, inside)
         .when(line.rlike(paired) & has_sound_content, F.regexp_extract(line, paired, 1))
     )
 
 
-def _has_non_characters(line: Column) -> Column:
+def has_non_characters(line: Column) -> Column:
     """Whether the line has broken bytes or code points that XML forbids but the parser lets by."""
     return ~F.is_valid_utf8(line) | line.contains(chr(0xFFFE)) | line.contains(chr(0xFFFF))

@@ -1,5 +1,6 @@
 """Free-layout XML. The damaged documents in this module are made up for the tests."""
 
+from collections import defaultdict
 from datetime import datetime
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -7,10 +8,15 @@ from xml.parsers.expat import ExpatError
 import pytest
 
 from askhouse.definitions import XmlField, XmlLayout
-from askhouse.plans.ingest import EXPORT_CHILDREN, xml_nested_elements, xml_scan_files
-from askhouse.sources.xml_documents import read_xml, scan_documents
+from askhouse.model import TAGS_XML
+from askhouse.plans.ingest import EXPORT_CHILDREN, xml_nested_elements, xml_scan_files, xml_to_table
+from askhouse.plans.loading import load_dump, published_tables
+from askhouse.plans.suites import ANY_SIZE
+from askhouse.sources.xml_documents import read_free_dump, read_xml, scan_documents
 from askhouse.sources.xml_lines import file_number
-from tests.support import assert_same_rows, duck, rows_of
+from askhouse.sources.xml_tables import describe_fields, stage_xml
+from askhouse.warehouse import Warehouse
+from tests.support import answer, assert_same_rows, duck, post, rows_of, tag, write_dump
 
 
 def scan(spark, folder, documents, layout):
@@ -35,6 +41,69 @@ def test_children_keep_their_text_order_and_repeats(spark, tmp_path):
     assert rejected == []
 
 
+def test_records_have_the_exact_name_and_any_depth_outside_other_records(spark, tmp_path):
+    document = """<posts xmlns:x="urn:x"><row Id="1"><row Id="8"/></row><x:row Id="9"/>
+      <rowset><more><row Id="2"/></more></rowset><row id="7"/></posts>"""
+    records, _ = scan(spark, tmp_path, [document], EXPORT_CHILDREN)
+    assert rows_of(records, "id") == [(None,), (1,), (2,)]
+
+
+def test_a_dump_of_free_layout_is_published_like_its_line_wise_form(spark, staging, tmp_path):
+    posts, tags = [post(1, title=" a\nb "), post(2, title="")], [tag(1, "a")]
+    dump, published = write_dump(tmp_path / "dump", [*posts, answer(3, 1), answer(4, 1)], tags), []
+    file = tmp_path / "dump" / "Posts.xml"
+    pretty = file.read_text().replace('" Score', '"\n Score').replace("/>\n", "/><!-- <row/> -->")
+    for text, free_layout in ((file.read_text(), False), (pretty, True)):
+        file.write_text(text)
+        warehouse = Warehouse.new(spark)
+        load_dump(dump, staging, warehouse, ANY_SIZE, free_layout=free_layout).raise_if_blocked()
+        published.append([rows_of(rows) for rows in published_tables(warehouse).values()])
+    assert published[0] == published[1]
+
+
+@pytest.mark.parametrize(
+    "document",
+    [
+        '<tags><row Id="1"/>',
+        '<tags><row Id="1"/><row Id=',
+        '<tags><row Id="1"/></tags><tags/>',
+        '<tags><row Id="1"/></tags> and more',
+        '<tags><row Id="1"/> & <row Id="2"/></tags>',
+        '<tags><a><row Id="1"/></tags>',
+        '<tags><row Id="+1"/></tags>',
+        "no XML at all",
+    ],
+)
+def test_a_fault_in_a_dump_of_free_layout_fails_the_job(spark, tmp_path, document):
+    (tmp_path / "Tags.xml").write_text(document)
+    with pytest.raises(Exception, match="Malformed|FAILED_READ_FILE"):
+        read_free_dump(spark, str(tmp_path), TAGS_XML).collect()
+
+
+def test_unknown_xml_becomes_a_typed_table(spark, staging, tmp_path):
+    documents = [
+        """<shop><item No="007" no="x"><Price Unit="kg">1.50</Price><Tag> a</Tag><Tag/></item>
+        <shelf><item No="7"><No>8</No><Price>1.5</Price><Tag>b<!-- -->é</Tag>
+        <Stock><At Since="2020-01-31T23:59:59">true</At></Stock></item></shelf></shop>""",
+        '<shop><item No="cut off"/>',
+    ]
+    (tmp_path / "in").mkdir()
+    for number, text in enumerate(documents):
+        (tmp_path / "in" / f"{number}.xml").write_text(text, encoding="utf-8")
+    table = stage_xml(str(tmp_path / "in"), "item", staging, "items")
+    assert rows_of(table, "Tag") == [([" a", ""],), (["bé"],)]
+    assert rows_of(staging.read("items_rejected").select(file_number())) == [(1,)]
+    assert rows_of(describe_fields(table)) == [
+        ("No", "bigint", 2, 3, 2, None),
+        ("Price", "double", 2, 2, 1, None),
+        ("Price.Unit", "string", 1, 1, 1, 2),
+        ("Stock.At", "boolean", 1, 1, 1, None),
+        ("Stock.At.Since", "timestamp", 1, 1, 1, None),
+        ("Tag", "string", 2, 2, 2, 4),
+        ("no", "string", 1, 1, 1, 1),
+    ]
+
+
 def test_a_faulty_file_gives_no_rows_and_affects_no_other(spark, tmp_path):
     documents = [
         '<items><item N="1"/></items>',
@@ -44,11 +113,14 @@ def test_a_faulty_file_gives_no_rows_and_affects_no_other(spark, tmp_path):
         '<items><item N="5"/><item N="x"/></items>',
         '<items><item N="9223372036854775808"/></items>',
         '<?xml version="1.0" encoding="unheard-of"?><items/>',
+        '<items><item N="6"/></items> and more',
+        "no XML at all",
+        '<items a="/>"></items >\n<!-- </items> --><?done?>\n',
     ]
     layout = XmlLayout((XmlField("n", "bigint", "N"),), row_tag="item")
     records, rejected = scan(spark, tmp_path, documents, layout)
     assert rows_of(records, "n") == [(1,)]
-    assert rejected == [2, 3, 4, 5, 6]
+    assert rejected == [2, 3, 4, 5, 6, 7, 8]
 
 
 def test_the_general_reader_infers_plain_names_and_nested_types(spark, tmp_path):
@@ -114,3 +186,19 @@ def test_exported_children_match_a_dom_parser(spark, sample_site):
             (file_id, attribute(row, "Id", int), body, *of_owner, len(tags), ",".join(tags))
         )
     assert_same_rows(xml_nested_elements(spark, sample_site).collect(), expected)
+
+
+def test_the_description_of_the_exports_matches_a_dom_parser(spark, sample_site):
+    found = defaultdict(list)
+    for number, (_, row) in enumerate(exported_rows(sample_site)):
+        values = [(name, text) for name in ("Body", "Tag") for text in texts(row, name)]
+        for owner in row.getElementsByTagName("Owner"):
+            values += [(f"Owner.{name}", text) for name, text in owner.attributes.items()]
+        for path, text in values + row.attributes.items():
+            found[path] += [(number, text)] if text else []
+    described = {row.field_path: row for row in xml_to_table(spark, sample_site).collect()}
+    assert described.keys() == found.keys() and described["Owner.UserId"].data_type == "bigint"
+    for path, row in described.items():
+        records, values = zip(*found[path])
+        length = sum(map(len, values)) if row.data_type == "string" else None
+        assert row[2:] == (len(set(records)), len(values), len(set(values)), length), path

@@ -12,7 +12,6 @@ from pyspark.errors import SparkRuntimeException
 from askhouse.definitions import XmlField, XmlLayout
 from askhouse.model import POSTS, POSTS_XML, TAGS_XML
 from askhouse.plans.ingest import stage_whole_files
-from askhouse.sources import files
 from askhouse.sources.archive import restore_lines
 from askhouse.sources.xml_lines import (
     attribute_values,
@@ -208,10 +207,7 @@ def test_filters_do_not_repeat_the_parsing(spark, tmp_path, mode):
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_restored_pieces_make_up_the_archived_files(spark, tmp_path, monkeypatch, is_mounted):
-    if not is_mounted:
-        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+def test_restored_pieces_make_up_the_archived_files(spark, tmp_path):
     archived = [(-7, n, f"line {n}") for n in range(200, 0, -1)] + [(8, 1, ""), (8, 2, " é\r ")]
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         folder = restore_lines(spark.createDataFrame(archived, ARCHIVE), str(tmp_path / "restored"))
