@@ -37,7 +37,6 @@ _STYLE_FEATURES = {
     "has_link": "contains(body, '<a ')",
     "has_list": "contains(body, '<li')",
 }
-_TAG_BUCKETS = 1024
 # The ridge penalty in units of training rows, so that it fades as the data grows.
 _RIDGE_ROWS = 20
 
@@ -77,8 +76,13 @@ def predict_question_tags(
     return best.selectExpr("id AS post_id", "place", "label AS tag_name")
 
 
-def predict_accepted_answer(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """The chance that each new question gets an accepted answer, from its style and its tags."""
+def predict_accepted_answer(
+    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, tag_buckets: int = 2**17
+) -> DataFrame:
+    """The chance that each new question gets an accepted answer, from its style and its tags.
+
+    Tags are hashed into ``tag_buckets`` features, which should well exceed their number.
+    """
     texts = [f"coalesce({name}, '') AS {name}" for name in ("title", "body", "tags")]
     style = [f"double({feature}) AS {name}" for name, feature in _STYLE_FEATURES.items()]
     scratch = Scratch(spark, "acceptance")
@@ -92,7 +96,7 @@ def predict_accepted_answer(spark: SparkSession, data_dir: str, cutoff: str = CU
         .dropDuplicates(["id"]),
         F.expr("struct(count_if(is_training), count_if(is_training AND label = 1))"),
     )
-    hashed = HashingTF(inputCol="tokens", outputCol="tag_vector", numFeatures=_TAG_BUCKETS)
+    hashed = HashingTF(inputCol="tokens", outputCol="tag_vector", numFeatures=tag_buckets)
     assembled = VectorAssembler(inputCols=[*_STYLE_FEATURES, "tag_vector"], outputCol="features")
     questions = assembled.transform(hashed.transform(questions))
     new_questions = questions.where("NOT is_training")

@@ -1,92 +1,128 @@
 """Topics learned from the text of questions, and how well the existing tags cover them."""
 
+import math
+
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askhouse.functions.words import words
+from askhouse.operators.joins import lookup_join
 from askhouse.operators.ranking import top_per_group
 from askhouse.plans.site import Site
 from askhouse.sources.scratch import Scratch, materialize
 
-# The model is held in memory, so it knows this many words at most.
-VOCABULARY_SIZE = 20_000
-# Numbers tell nothing about a subject, nor do words that very few or very many questions use.
+# Numbers tell nothing about a subject, nor do words that one question or very many use.
 _LEAST_QUESTIONS = 2
 _GREATEST_SHARE = 0.15
-# A topic is covered if its leading tag is on this share of its questions.
+# A tag belongs to a topic if it is so many times as frequent there as among the other questions,
+# and a topic is covered if such tags are on this share of its questions.
+LEAST_LIFT = 2.0
 COVERED_SHARE = 0.5
+# Fewer questions than this make no subject that would need a tag.
+LEAST_SUBJECT = 20
 
-# Online training in mini-batches of a quarter of the questions, so each is seen about five times.
-_TRAINING = {"maxIter": 20, "subsamplingRate": 0.25, "learningOffset": 2.0, "seed": 0}
+# Every pass trains on all questions.
+_TRAINING = {"maxIter": 15, "subsamplingRate": 1.0, "learningOffset": 0.01, "seed": 0}
 _TOP_WORDS = 8
-_SCHEMA = (
-    "topic int, top_words string, questions bigint, leading_tag string, tag_share double,"
-    " is_uncovered boolean"
-)
+_NO_TOPIC = -1
 
 
-def question_topics(spark: SparkSession, data_dir: str, topics: int = 20) -> DataFrame:
+def question_topics(
+    spark: SparkSession, data_dir: str, topics: int = 20, max_buckets: int = 2**19
+) -> DataFrame:
     """One row for each topic of a latent Dirichlet allocation over all titles and bodies.
 
-    Each question counts under its strongest topic. ``leading_tag`` is the tag whose share of
-    those questions, ``tag_share``, most exceeds its share of all. ``is_uncovered`` marks a subject
-    that this tag doesn't cover either.
+    Each question counts under its strongest topic, or in a row with a null topic if it has no
+    telling word. ``tag_share`` is the share of them that have a tag which belongs to the topic,
+    and ``leading_tag`` the most telling such tag. ``is_uncovered`` marks a subject without tags.
+
+    Every telling word is used. Words are hashed into four times as many buckets, up to
+    ``max_buckets``, which bounds the model's memory at ``topics`` numbers for each.
     """
     site = Site(spark, data_dir)
-    with Scratch(spark, "topic-texts") as scratch:
-        questions = site.questions("tags", words("title", "body").alias("words"))
-        texts, total = scratch.save_and_count(questions)
-        vocabulary = _vocabulary(texts, total)
-        if not vocabulary:
-            return spark.createDataFrame([], _SCHEMA)
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-        documents = scratch.save(counter.transform(texts).drop("words"))
-        # Inference costs far more than reading, so even a few files are spread over all cores.
-        cores = spark.sparkContext.defaultParallelism
-        if len(documents.inputFiles()) < cores:
-            documents = scratch.save(documents.repartition(cores, "id"))
-        model = LDA(k=topics, **_TRAINING).fit(documents)
-        mixture = vector_to_array("topicDistribution")
-        strongest = F.array_position(mixture, F.array_max(mixture)).cast("int") - 1
-        topic = F.when(F.array_max(mixture) > 0, strongest).alias("topic")
-        assigned = materialize(model.transform(documents).select("tags", topic), "topics")
-
-    known_words = F.split(F.lit(" ".join(vocabulary)), " ")
-    top_words = F.transform("termIndices", lambda index: F.get(known_words, index))
-    return (
-        model.describeTopics(_TOP_WORDS)
-        .select("topic", F.array_join(top_words, " ").alias("top_words"))
-        .join(_tag_coverage(site, assigned, total), "topic")
-    )
+    with Scratch(spark, "topics") as scratch:
+        distinct_words = F.array_distinct(words("title", "body")).alias("words")
+        texts, total = scratch.save_and_count(site.questions("tags", distinct_words))
+        uses = texts.select("id", F.explode("words").alias("word"))
+        is_telling = F.col("count").between(_LEAST_QUESTIONS, _GREATEST_SHARE * total)
+        vocabulary, size = scratch.save_and_count(
+            uses.groupBy("word").count().where(is_telling & F.col("word").rlike(r"\p{L}"))
+        )
+        telling = lookup_join(uses, vocabulary, "word", "left_semi")
+        documents = scratch.save(telling.groupBy("id").agg(F.collect_list("word").alias("words")))
+        if size:
+            strongest = _strongest_topics(documents, total, topics, min(4 * size, max_buckets))
+        else:
+            strongest = documents.withColumn("topic", F.lit(_NO_TOPIC))
+        assigned = texts.select("id", "tags").join(strongest, "id", "left")
+        assigned = scratch.save(assigned.fillna({"topic": _NO_TOPIC}))
 
+        sizes = assigned.groupBy("topic").agg(F.count("*").alias("questions"))
+        of_topic = dict.fromkeys(range(topics), 0) | dict(sizes.collect())
+        size_of_topic = F.create_map(*[F.lit(n) for pair in of_topic.items() for n in pair])
+        questions = size_of_topic[F.col("topic")].cast("bigint")
+        is_subject = (F.col("topic") != _NO_TOPIC) & (questions >= LEAST_SUBJECT)
+        report = (
+            spark.createDataFrame(list(of_topic), "int")
+            .toDF("topic")
+            .join(_top_words(assigned, questions, total), "topic", "left")
+            .join(_tag_coverage(site, assigned, questions, total, scratch), "topic", "left")
+            .withColumn("tag_share", F.coalesce(F.try_divide("covered", questions), F.lit(0.0)))
+            .select(
+                F.nullif("topic", F.lit(_NO_TOPIC)).alias("topic"),
+                F.coalesce("top_words", F.lit("")).alias("top_words"),
+                questions.alias("questions"),
+                "leading_tag",
+                "tag_share",
+                (is_subject & (F.col("tag_share") < COVERED_SHARE)).alias("is_uncovered"),
+            )
+        )
+        return materialize(report, "topics")
 
-def _tag_coverage(site: Site, assigned: DataFrame, total: int) -> DataFrame:
-    """Each topic's size and leading tag, given the ``tags`` and ``topic`` of every question."""
-    sizes = assigned.groupBy("topic").agg(F.count("*").alias("questions"))
-    # A tag's window, like the broadcast sizes, has one row for each topic.
-    share_overall = F.sum("count").over(Window.partitionBy("tag_name")) / total
-    shares = (
-        site.by_tag(assigned)
-        .groupBy("topic", "tag_name")
-        .count()
-        .join(F.broadcast(sizes), "topic")
-        .withColumn("tag_share", F.col("count") / F.col("questions"))
-        .withColumn("excess", F.col("tag_share") - share_overall)
-    )
-    leading = top_per_group(shares, ["topic"], [F.desc("excess"), F.asc("tag_name")], 1)
-    leading = leading.select("topic", F.col("tag_name").alias("leading_tag"), "tag_share")
-    return (
-        sizes.join(leading, "topic", "left")
-        .fillna({"tag_share": 0.0})
-        .withColumn("is_uncovered", F.col("tag_share") < COVERED_SHARE)
-    )
 
+def _strongest_topics(documents: DataFrame, total: int, topics: int, buckets: int) -> DataFrame:
+    # Each task sends back a whole model, so there are ever fewer tasks for each question. Their
+    # number depends on the data alone, and so do the topics.
+    tasks = math.ceil(math.sqrt(total) / 16)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True)
+    features = hashing.transform(documents.repartition(tasks, "id").sortWithinPartitions("id"))
+    mixture = vector_to_array("topicDistribution")
+    topic = F.array_position(mixture, F.array_max(mixture)).cast("int") - 1
+    model = LDA(k=topics, **_TRAINING).fit(features)
+    return model.transform(features).select("id", "words", topic.alias("topic"))
 
-def _vocabulary(texts: DataFrame, total: int) -> list[str]:
-    usage = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    is_telling = F.col("count").between(_LEAST_QUESTIONS, _GREATEST_SHARE * total)
-    telling = usage.where(is_telling & F.col("word").rlike(r"\p{L}"))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+
+def _contrasts(uses: DataFrame, item: str, questions: Column, total: int) -> DataFrame:
+    """For each topic and word or tag, its ``share`` of the topic and its share ``elsewhere``."""
+    # An item's window has one row for each topic.
+    others = F.sum("count").over(Window.partitionBy(item)) - F.col("count")
+    elsewhere = F.coalesce(F.try_divide(others, total - questions), F.lit(0.0))
+    shares = {"share": F.col("count") / questions, "elsewhere": elsewhere}
+    return uses.groupBy("topic", item).count().withColumns(shares)
+
+
+def _top_words(assigned: DataFrame, questions: Column, total: int) -> DataFrame:
+    uses = assigned.select("topic", F.explode("words").alias("word"))
+    order = [F.expr("elsewhere - share"), F.col("word")]
+    top = top_per_group(_contrasts(uses, "word", questions, total), ["topic"], order, _TOP_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return top.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
+
+
+def _tag_coverage(
+    site: Site, assigned: DataFrame, questions: Column, total: int, scratch: Scratch
+) -> DataFrame:
+    """Each topic's ``leading_tag``, and how many of its questions its own tags have ``covered``."""
+    uses = scratch.save(site.by_tag(assigned.drop("words")))
+    belongs = (F.col("share") >= LEAST_LIFT * F.col("elsewhere")) & (F.col("count") > 1)
+    own_tags = scratch.save(_contrasts(uses, "tag_name", questions, total).where(belongs))
+    pairs = lookup_join(uses, own_tags.withColumnRenamed("topic", "home"), "tag_name")
+    leading = F.min(F.struct(F.expr("elsewhere - share"), "tag_name"))["tag_name"]
+    return (
+        pairs.where("topic = home")
+        .groupBy("topic")
+        .agg(leading.alias("leading_tag"), F.count_distinct("id").alias("covered"))
+    )

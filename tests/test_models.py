@@ -146,5 +146,25 @@ def test_topics_find_the_subject_that_has_no_tag(spark, tmp_path):
     site = small_site(tmp_path, [*posts, post(999, title=None, body=None)])
     topics = question_topics(spark, site, topics=3).collect()
     found = {topic.top_words[:4]: (topic.leading_tag, topic.is_uncovered) for topic in topics}
+    assert found.pop("") == (None, False)
     assert found == {"oven": ("a", False), "gear": ("b", False), "moss": (None, True)}
+    assert sum(topic.questions for topic in topics) == len(posts) + 1
+
+
+def test_topics_use_rare_words_and_judge_coverage_by_all_tags(spark, tmp_path):
+    """Over 20,000 words are commoner than those of the untagged subject, and no tag dominates."""
+    chance = random.Random(0)
+    subjects = [("oven", 11_000, "abcd")] * 300 + [("gear", 11_000, "efgh")] * 300
+    posts = [
+        post(
+            number,
+            tags=f"<{chance.choice(tags)}>",
+            title=None,
+            body=" ".join(f"{stem}{word}" for word in chance.sample(range(vocabulary), 700)),
+        )
+        for number, (stem, vocabulary, tags) in enumerate(subjects + [("moss", 3_000, "?")] * 30)
+    ]
+    topics = question_topics(spark, small_site(tmp_path, posts, "abcdefgh"), topics=4).collect()
+    assert sorted(topic.topic for topic in topics) == [0, 1, 2, 3]
     assert sum(topic.questions for topic in topics) == len(posts)
+    assert {topic.top_words[:4] for topic in topics if topic.is_uncovered} == {"moss"}
