@@ -11,7 +11,7 @@ from askhouse.operators.joins import union_all
 from askhouse.plans.ingest import restored_dump
 from askhouse.plans.integrity import missing_parents
 from askhouse.plans.loading import CHECK_RESULTS, load_dump, published_tables
-from askhouse.plans.suites import ANY_SIZE, MinimumRows
+from askhouse.plans.suites import FULL_SIZE, MinimumRows
 from askhouse.session import is_single_machine
 from askhouse.sources import files
 from askhouse.sources.jdbc import Database
@@ -42,7 +42,7 @@ def export_site(warehouse: Warehouse, database: Database) -> list[TableDefinitio
 
 
 def publish_to_external_database(
-    spark: SparkSession, data_dir: str, minimums: MinimumRows = ANY_SIZE
+    spark: SparkSession, data_dir: str, minimums: MinimumRows = FULL_SIZE
 ) -> DataFrame:
     """Validate the archived dump, export it, and list each table's rows and keys in the database.
 

@@ -63,7 +63,12 @@ def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(spark, databa
 
 def test_the_sample_dump_arrives_whole(spark, sample_site):
     staged = duck(sample_site).sql(LOAD_OUTCOME).select("table_name, staged_rows").fetchall()
-    published = publish_to_external_database(spark, sample_site)
+    published = publish_to_external_database(spark, sample_site, ANY_SIZE)
     assert rows_of(published, "table_name", "published_rows") == sorted(
         [*staged, ("check_results", 44)]
     )
+
+
+def test_a_dump_below_the_minimum_sizes_exports_only_its_report(spark, sample_site):
+    published = publish_to_external_database(spark, sample_site)
+    assert rows_of(published, "table_name", "published_rows") == [("check_results", 44)]
