@@ -43,12 +43,14 @@ def follow_links(nodes: DataFrame, key: str, link: str) -> DataFrame:
     # Most walks end after one step. The passes need only the others, and those they lead to.
     targets = long.select(F.col("target").alias("node")).distinct()
     ends = scratch.save(short.join(targets, "node", "left_semi"))
-    open_before = None
+    finished, open_before = [], None
     while open_walks not in (0, open_before):
         open_before = open_walks
-        moved = _jump(long.where(is_open), long.unionByName(ends))
-        long, open_walks = scratch.save_and_count(moved.unionByName(long.where(~is_open)), is_open)
-    return short.unionByName(long).select(
+        moved = _jump(long, union_all([long, ends, *finished]))
+        moved, open_walks = scratch.save_and_count(moved, is_open)
+        long = moved.where(is_open)
+        finished.append(moved.where(~is_open))
+    return union_all([short, long, *finished]).select(
         F.col("node").alias(key),
         F.coalesce("outcome", F.lit("loop")).alias("outcome"),
         F.when(~is_open, F.col("target")).alias("root_id"),

@@ -9,7 +9,6 @@ from askhouse.operators.joins import fits_broadcast, lookup_join
 from askhouse.sources.scratch import materialize
 
 _PREFIX_WIDTH = 4
-# The index of prefixes has three integers for each bucket, so it is always small to broadcast.
 _PREFIX_BUCKETS = 1 << 20
 _SECTION_WIDTH = 256
 
@@ -56,16 +55,17 @@ def find_substrings(rows: DataFrame, text: str, names: DataFrame, name: str) ->
     prefix_widths = F.collect_set(F.least(length, F.lit(_PREFIX_WIDTH)))
     widths, longest = wanted.agg(prefix_widths, F.max(length)).first()
     index = wanted.groupBy(_bucket(name, F.lit(_PREFIX_WIDTH))).agg(
-        F.min(length).alias("_shortest"), F.max(length).alias("_longest")
+        F.collect_set(length).alias("_lengths")
     )
-    room = F.length("_tail")
-    pieces = (
+    prefixes = (
         _tails(rows, text, longest or 0)
         .withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
         .select("*", _bucket("_tail", F.col("_width")))
-        .join(F.broadcast(index), "_bucket")
-        .where(F.col("_shortest") <= room)
-        .withColumn("_length", F.explode(F.sequence("_shortest", F.least("_longest", room))))
+    )
+    pieces = (
+        lookup_join(prefixes, materialize(index, "prefixes"), "_bucket")
+        .withColumn("_length", F.explode("_lengths"))
+        .where(F.col("_length") <= F.length("_tail"))
         .select(*carried, "_position", F.left("_tail", "_length").alias(name))
     )
     found = lookup_join(pieces, wanted, name, "left_semi")
