@@ -18,11 +18,12 @@ from askhouse.plans.daily import LEDGER, load_pending_days
 from askhouse.plans.deliveries import load_deliveries
 from askhouse.plans.export import export_site
 from askhouse.plans.loading import LoadBlocked, load_dump
-from askhouse.plans.reports import rank_tags_in_dump
+from askhouse.plans.reports import rank_tags_in_dump, register_site_views
 from askhouse.plans.suites import FULL_SIZE, MinimumRows
 from askhouse.session import start_session
 from askhouse.sources.jdbc import Database
 from askhouse.sources.staging import StagingArea
+from askhouse.sources.xml_tables import describe_fields, stage_xml
 from askhouse.warehouse import TableNotFound, Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -53,6 +54,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
         MinimumRows(*arguments.minimum_rows),
         resume=arguments.resume,
         foreign_keys=arguments.foreign_keys,
+        free_layout=arguments.free_layout,
     ).raise_if_blocked()
     print(f"Published posts, tags and posts_tags in {arguments.warehouse}.")
 
@@ -72,9 +74,17 @@ def _updates(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a query or statement on the warehouse."""
+    if arguments.dump_names:
+        register_site_views(spark, arguments.warehouse, prefix="dump_", dump_names=True)
     return Warehouse(spark, arguments.warehouse).execute(arguments.statement)
 
 
+def _xml(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Stage any XML files as a typed table, and describe its fields."""
+    staging = StagingArea(spark, arguments.staging)
+    return describe_fields(stage_xml(arguments.folder, arguments.row_tag, staging, arguments.name))
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the warehouse's tables and keys to a database over JDBC."""
     export_site(Warehouse(spark, arguments.warehouse), Database(spark, arguments.url))
@@ -127,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--resume", action="store_true", help="keep what a stopped run has staged")
     load.add_argument("--foreign-keys", action="store_true", help="refuse rows without a parent")
+    load.add_argument("--free-layout", action="store_true", help="allow records across lines")
+    add("xml", _xml, "folder", "row_tag", "staging", "name")
     add("deliveries", _deliveries, "folder", "warehouse", shows=False)
     updates = add("updates", _updates, "feed", "warehouse")
     updates.add_argument(
@@ -135,7 +147,12 @@ def _parser() -> argparse.ArgumentParser:
         default=date.today() - timedelta(days=1),
         help="the last day whose updates have all arrived (default: yesterday)",
     )
-    add("sql", _sql, "warehouse", "statement")
+    sql = add("sql", _sql, "warehouse", "statement")
+    sql.add_argument(
+        "--dump-names",
+        action="store_true",
+        help="add the views dump_posts, dump_tags and dump_posts_tags, with columns like TagName",
+    )
     add("export", _export, "warehouse", "url", shows=False)
     add("top-tags", _top_tags, "dump")
     add("profile", _profile, "table")

@@ -100,6 +100,27 @@ def append_conflicts(stored: DataFrame, batch: DataFrame, key: Sequence[str]) ->
     )
 
 
+def count_faulty_rows(table: TableDefinition, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row that counts the ``offered_rows`` of an append, and those that stand in its way.
+
+    ``incomplete_rows`` lack a required value. ``clashing_rows`` share the value of any key with a
+    stored or another offered row.
+    """
+    is_complete = F.expr(_has_no_null(table.required) or "TRUE").alias("_is_complete")
+    values = {f"_key_{n}": F.struct(*map(quoted, key)) for n, key in enumerate(table.keys)}
+    judged = rows.select(is_complete, *[value.alias(name) for name, value in values.items()])
+    clashes = F.lit(False)
+    for name, key in zip(values, table.keys):
+        taken = append_conflicts(stored, rows, key).select(values[name], F.lit(True))
+        judged = lookup_join(judged, taken.toDF(name, f"{name}_clashes"), name, "left")
+        clashes |= F.col(f"{name}_clashes")
+    return judged.agg(
+        F.count("*").alias("offered_rows"),
+        F.count_if(~F.col("_is_complete")).alias("incomplete_rows"),
+        F.count_if(clashes).alias("clashing_rows"),
+    )
+
+
 def enforce_keys(table: TableDefinition, rows: DataFrame, stored: DataFrame | None = None) -> None:
     """Raise KeyViolation unless the rows fill the required columns and keep every key unique.
 

@@ -48,8 +48,8 @@ def exact_quantiles(
     which bins hold the wanted ranks, and only those are sorted. The rows are read twice.
     """
     number = F.col(value).cast("double")
-    bin_ = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD)
-    values = rows.where(number.isNotNull()).select(group, bin_.alias("bin"), number.alias("value"))
+    binned = _bin_of(number).alias("bin"), number.alias("value")
+    values = rows.where(number.isNotNull()).select(group, *binned)
 
     whole_group = Window.partitionBy(group)
     bins = values.groupBy(group, "bin").agg(F.count("*").alias("bin_rows"))
@@ -84,5 +84,24 @@ def exact_quantiles(
     return ranked.groupBy(group, "total").agg(*quantiles).drop("total")
 
 
+def running_totals(
+    rows: DataFrame, group: Sequence[str], value: str, amount: str, name: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over the group's rows up to each number in ``value``.
+
+    Rows are summed within logarithmic bins, and then shifted by the totals of the earlier bins.
+    """
+    binned = rows.withColumn("_bin", _bin_of(F.col(value).cast("double")))
+    bin_key = [*group, "_bin"]
+    before = F.sum(F.sum(amount)).over(Window.partitionBy(*group).orderBy("_bin")) - F.sum(amount)
+    within = F.sum(amount).over(Window.partitionBy(bin_key).orderBy(value))
+    shifted = binned.join(binned.groupBy(bin_key).agg(before.alias("_before")), bin_key)
+    return shifted.withColumn(name, F.col("_before") + within).drop("_bin", "_before")
+
+
+def _bin_of(number: Column) -> Column:
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_E_FOLD)
+
+
 def _covers(rank: Column, start: str, length: str) -> Column:
     return (rank >= F.col(start)) & (rank < F.col(start) + F.col(length))

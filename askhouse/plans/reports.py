@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askhouse.model import ANSWER, POSTS, POSTS_XML, QUESTION, SITE_TABLES, TAGS, TAGS_XML
+from askhouse.model import (
+    ANSWER,
+    POSTS,
+    POSTS_TAGS,
+    POSTS_XML,
+    QUESTION,
+    SITE_TABLES,
+    TAGS,
+    TAGS_XML,
+    with_dump_names,
+)
 from askhouse.operators.joins import lookup_join
 from askhouse.operators.matching import join_packed_names
 from askhouse.plans.ingest import POSTS_FILE, TAGS_FILE, restored_dump
@@ -30,6 +40,14 @@ GROUP BY links.tag_name
 ORDER BY post_count DESC, tag_name
 """
 
+MOST_POPULAR_TAGS_BY_DUMP_NAMES = """
+SELECT TagName, sum(links.Copies * tagged.Copies) AS PostCount
+FROM (SELECT PostId, TagName, count(*) AS Copies FROM dump_posts_tags GROUP BY ALL) AS links
+JOIN (SELECT Id, count(*) AS Copies FROM dump_posts GROUP BY Id) AS tagged ON Id = PostId
+GROUP BY TagName
+ORDER BY PostCount DESC, TagName
+"""
+
 # Posts are summed by author first, so that the subtotals multiply few rows. A cube of no rows
 # lacks even its grand total, which the last line supplies.
 ACTIVITY_BY_YEAR_AND_TYPE = """
@@ -81,14 +99,33 @@ FROM tag_summary
 """
 
 
+def register_site_views(
+    spark: SparkSession, data_dir: str, prefix: str = "staged_", dump_names: bool = False
+) -> None:
+    """Open a folder's posts, tags and links as temporary views, such as ``staged_posts_tags``.
+
+    With ``dump_names`` their columns are spelled as in the dump: ``Id``, ``PostId``, ``TagName``.
+    """
+    tables = {table.name: read_table(spark, data_dir, table) for table in (POSTS, TAGS)}
+    published = published_tables(Warehouse(spark, data_dir))
+    if POSTS_TAGS.name not in published:
+        tables[POSTS_TAGS.name] = build_posts_tags(spark, data_dir)
+    for name, rows in (published | tables).items():
+        (with_dump_names(rows) if dump_names else rows).createOrReplaceTempView(prefix + name)
+
+
 def popular_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the staged tables as views and rank the tags by their posts, repeats included."""
-    for table in (POSTS, TAGS):
-        read_table(spark, data_dir, table).createOrReplaceTempView(f"staged_{table.name}")
-    build_posts_tags(spark, data_dir).createOrReplaceTempView("staged_posts_tags")
+    register_site_views(spark, data_dir)
     return spark.sql(MOST_POPULAR_TAGS)
 
 
+def popular_tags_by_dump_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking of ``popular_tags`` from SQL that spells all columns as the dump does."""
+    register_site_views(spark, data_dir, prefix="dump_", dump_names=True)
+    return spark.sql(MOST_POPULAR_TAGS_BY_DUMP_NAMES)
+
+
 def rank_tags_in_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
     """The ranking of ``popular_tags`` straight from a dump's folder, without any check."""
     posts = read_dump(spark, f"{dump_dir}/{POSTS_FILE}", POSTS_XML).select("id", "tags")

@@ -34,3 +34,7 @@ SELECT t.id AS tag_id, t.tag_name, count(p.id) AS post_count,
 FROM single_tags t LEFT JOIN single_posts p ON contains(p.tags, '<' || t.tag_name || '>')
 GROUP BY t.id, t.tag_name
 """
+
+POPULAR_TAGS_BY_DUMP_NAMES = f"""
+SELECT tag_name AS TagName, post_count AS PostCount FROM ({POPULAR_TAGS})
+"""

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from askhouse.functions.dates import month_name, month_number
 from askhouse.functions.sketches import distinct_sketch
+from askhouse.model import ANSWER, QUESTION
 from askhouse.operators.graphs import page_rank
-from askhouse.operators.joins import lookup_join
+from askhouse.operators.joins import lookup_join, union_all
 from askhouse.operators.ranking import top_per_group
 from askhouse.plans.site import Site
+from askhouse.sources.scratch import Scratch, materialize
+from askhouse.warehouse import Warehouse
+
+USERS = "users"
 
 EXPERTISE_ITERATIONS = 20
 EXPERTISE_DAMPING = 0.85
@@ -17,12 +22,61 @@ _HAS_OWNER = "owner_user_id IS NOT NULL"
 _HAS_OWNER_AND_DATE = f"{_HAS_OWNER} AND creation_date IS NOT NULL"
 
 
+def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the table ``users`` that the dump lacks in a new warehouse, and return it."""
+    return store_users(Site(spark, data_dir), Warehouse.new(spark))
+
+
+def store_users(site: Site, warehouse: Warehouse) -> DataFrame:
+    """Publish a row for everyone who owns a post or was the last to edit one.
+
+    ``top_tag`` is the name on most of their questions and answers, the first one on a tie. An
+    answer has the tags of its question.
+    """
+    thread = f"CASE post_type_id WHEN {QUESTION} THEN id WHEN {ANSWER} THEN parent_id END"
+    with Scratch(warehouse.spark, "users") as scratch:
+        narrow = site.posts(
+            *("post_type_id", "accepted_answer_id", "score", "creation_date", "tags"),
+            F.col("owner_user_id").alias("user_id"),
+            F.col("last_editor_user_id").alias("editor_id"),
+            F.expr(thread).alias("question_id"),
+        )
+        posts = scratch.save(narrow)
+        owned = posts.where("user_id IS NOT NULL")
+        questions = posts.where(f"post_type_id = {QUESTION}")
+        accepted = questions.where("accepted_answer_id != id").selectExpr(
+            "accepted_answer_id AS id", "question_id", "TRUE AS is_accepted"
+        )
+        edits = posts.selectExpr("editor_id AS user_id", "TRUE AS is_edit").dropna()
+        totals = (
+            union_all([owned.join(accepted, ["id", "question_id"], "left"), edits])
+            .groupBy("user_id")
+            .agg(
+                F.count("id").alias("post_count"),
+                F.count_if(F.col("post_type_id") == QUESTION).alias("questions"),
+                F.count_if(F.col("post_type_id") == ANSWER).alias("answers"),
+                F.count("is_accepted").alias("accepted_answers"),
+                F.coalesce(F.sum("score"), F.lit(0)).alias("total_score"),
+                F.min("creation_date").alias("first_post_at"),
+                F.max("creation_date").alias("last_post_at"),
+                F.count("is_edit").alias("edited_posts"),
+            )
+        )
+        tagged = scratch.save(site.by_tag(questions.select("question_id", "tags")))
+        uses = lookup_join(owned.select("id", "user_id", "question_id"), tagged, "question_id")
+        counts, order = uses.groupBy("user_id", "tag_name").count(), [F.desc("count"), "tag_name"]
+        top = top_per_group(counts, ["user_id"], order, 1)
+        top_tags = top.selectExpr("user_id", "tag_name AS top_tag")
+        return warehouse.replace(USERS, totals.join(top_tags, "user_id", "left"))
+
+
 def top_answerers_per_tag(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each tag's leading answerers by total score. An answer counts under its question's tags."""
     site = Site(spark, data_dir)
     answers = site.answers(F.col("owner_user_id").alias("user_id"), "score", where=_HAS_OWNER)
+    tagged = materialize(site.question_tags("accepted_answer_id"), "question-tags")
     totals = (
-        lookup_join(answers, site.question_tags("accepted_answer_id"), "question_id")
+        lookup_join(answers, tagged, "question_id")
         .groupBy("tag_name", "user_id")
         .agg(
             F.count("*").alias("answers"),
@@ -71,7 +125,7 @@ def approx_tag_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     answered = site.answers(*who_and_when, where=_HAS_OWNER_AND_DATE).drop("answer_id")
     posts = asked.withColumnRenamed("id", "question_id").unionByName(answered)
     return (
-        lookup_join(posts, site.question_tags(), "question_id")
+        lookup_join(posts, materialize(site.question_tags(), "question-tags"), "question_id")
         .groupBy("tag_name", "year")
         .agg(F.count("*").alias("posts"), F.expr(distinct_sketch("owner_user_id")).alias("users"))
         .withColumn("post_year", F.explode(F.array(F.col("year").cast("string"), F.lit("all"))))

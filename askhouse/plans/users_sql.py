@@ -65,3 +65,30 @@ n AS MATERIALIZED (SELECT count(*) FROM users),
 ranks_0 AS (SELECT user_id, 1 / (FROM n) AS expertise FROM users){_ITERATIONS}
 SELECT *, (SELECT count(*) FROM edges WHERE answerer = user_id) AS answers_given FROM ranks_20
 """
+
+USER_TABLE = f"""{WITH_SITE},
+owned AS (
+    SELECT p.owner_user_id AS user_id, count(*) AS post_count,
+           count(*) FILTER (p.post_type_id = 1) AS asked,
+           count(*) FILTER (p.post_type_id = 2) AS answered,
+           count(q.id) AS accepted, sum(p.score)::BIGINT AS total_score,
+           min(p.creation_date) AS first_post_at, max(p.creation_date) AS last_post_at
+    FROM single_posts p LEFT JOIN questions q
+        ON q.id = IF(p.post_type_id = 2, p.parent_id, NULL) AND q.accepted_answer_id = p.id
+    GROUP BY 1
+),
+edited AS (SELECT last_editor_user_id AS user_id, count(*) AS edits FROM single_posts GROUP BY 1),
+uses AS (
+    SELECT user_id, tag_name, count(*) AS n
+    FROM (SELECT owner_user_id AS user_id, id FROM questions
+          UNION ALL SELECT owner_user_id, parent_id FROM answers)
+    SEMI JOIN questions USING (id) JOIN post_tags USING (id)
+    GROUP BY ALL
+), tops AS (SELECT user_id, first(tag_name ORDER BY -n, tag_name) AS top_tag FROM uses GROUP BY 1)
+SELECT user_id, coalesce(post_count, 0) AS post_count, coalesce(asked, 0) AS questions,
+       coalesce(answered, 0) AS answers, coalesce(accepted, 0) AS accepted_answers,
+       coalesce(total_score, 0) AS total_score, first_post_at, last_post_at,
+       coalesce(edits, 0) AS edited_posts, top_tag
+FROM owned FULL JOIN edited USING (user_id) LEFT JOIN tops USING (user_id)
+WHERE user_id IS NOT NULL
+"""
