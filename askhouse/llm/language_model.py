@@ -10,11 +10,11 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from askhouse.llm.steps import Steps, id_and_text, keep
 from askhouse.llm.text import Words, bytes_of, from_bytes
 from askhouse.operators.joins import lookup_join
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _ENDING_CHARACTERS = 3
 # Training goes through the corpus once, in phases: each one's share of 32 parts, and its step size.
 _PHASES = ((range(0, 1), 0.2), (range(1, 8), 0.15), (range(8, 32), 0.1))
@@ -110,7 +110,8 @@ def train_language_model(
         for parts, learning_rate in _PHASES:
             shards = max(math.ceil(total * len(parts) / _PARTS / shard_tokens), 1)
             texts = packed.where(F.pmod("ticket", _PARTS).between(parts[0], parts[-1]))
-            texts = texts.repartition(shards, "ticket").sortWithinPartitions("ticket")
+            texts = texts.withColumn("shard", F.pmod(F.xxhash64("ticket"), shards))
+            texts = texts.repartition(shards, "shard").sortWithinPartitions("shard", "ticket")
             network = _train_and_average(network, texts, learning_rate)
     return LanguageModel(counts, total, distinct, alphabet, network)
 
@@ -203,22 +204,30 @@ def _alphabet(counts: DataFrame, total: int, own: int, endings: int, lookup: int
 
 
 def _train_and_average(network: LogBilinear, texts: DataFrame, learning_rate: float) -> LogBilinear:
-    """Train a copy on each partition, and average the copies by the tokens that they saw."""
+    """Train a copy on each shard, and average the copies by the tokens that they saw."""
     size, dimensions = network.weights.shape
 
     def train(batches: Batches) -> Iterator[list]:
-        training = NoiseContrast(network, learning_rate, seed=TaskContext.get().partitionId())
-        seen = 0
-        for batch in batches:
-            data, bounds = bytes_of(batch["symbols"])
-            training.learn(data.view(np.uint16), bounds // 2)
-            seen += len(data) // 2
+        pieces = (
+            batch.slice(start, end - start)
+            for batch in batches
+            for start, end in pairwise(arrays.run_bounds(batch["shard"].to_numpy()))
+        )
+        summed, seen = np.zeros(network.weights.shape), 0
+        for shard, of_shard in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+            training, tokens = NoiseContrast(network, learning_rate, seed=shard), 0
+            for piece in of_shard:
+                data, bounds = bytes_of(piece["symbols"])
+                training.learn(data.view(np.uint16), bounds // 2)
+                tokens += len(data) // 2
+            summed, seen = summed + tokens * training.model.weights, seen + tokens
         if seen:
-            weights = training.model.weights.ravel()
-            rows = arrays.to_lists(weights, np.arange(size + 1) * dimensions)
+            means = (summed / seen).astype(np.float32).ravel()
+            rows = arrays.to_lists(means, np.arange(size + 1) * dimensions)
             yield [np.arange(size), np.full(size, float(seen)), rows]
 
-    copies = map_batches(texts, train, "row int, seen double, weights array<float>", _SLICE_BYTES)
+    schema = "row int, seen double, weights array<float>"
+    copies = map_batches(texts, train, schema, 2 * _SLICE_BYTES)
     means = ", ".join(f"sum(weights[{column}] * seen) / sum(seen)" for column in range(dimensions))
     averaged = copies.groupBy("row").agg(F.expr(f"array({means}) AS weights")).toArrow()
     if not len(averaged):
