@@ -37,6 +37,7 @@ def map_batches(
         pieces = (piece for batch in batches for piece in _slices(batch, slice_bytes))
         for columns in work(pieces):
             yield _as_batch(columns, fields)
+        _release_memory()
 
     _let_workers_import_library(rows.sparkSession)
     return rows.mapInArrow(run, struct)
@@ -62,6 +63,7 @@ def annotate(
         for batch in batches:
             for piece in _slices(pa.RecordBatch.from_struct_array(batch), slice_bytes):
                 yield _as_batch(compute(*piece.columns), fields).to_struct_array()
+        _release_memory()
 
     _let_workers_import_library(rows.sparkSession)
     # Unless it is marked so, the optimizer copies the call into every filter on its result.
@@ -126,6 +128,11 @@ def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _release_memory() -> None:
+    """Spark keeps idle workers alive, and Arrow would keep what they have freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _let_workers_import_library(spark: SparkSession) -> None:
     """Add this copy of the library to the workers' path, for when it runs without being installed.
 
