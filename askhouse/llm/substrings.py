@@ -23,6 +23,7 @@ from askhouse.llm.text import Words, from_bytes, text_of
 from askhouse.operators.joins import lookup_join
 
 _SHARD_BYTES = 2 << 20
+_PIECE = "offset int, route bigint, passage string"
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, crowd: int = 4096) -> DataFrame:
@@ -37,8 +38,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, crowd: int = 4096) -> Data
     each judged on their own and take nothing from each other. A row without an id neither loses
     words nor causes a loss.
 
-    An anchor with more than ``crowd`` passages is spread over the shards window by window, which
-    bounds the size of a shard and changes no result.
+    An anchor with more than ``crowd`` different passages is spread over the shards window by
+    window, which bounds the size of a shard and changes no result.
     """
     spanned = attach(docs, find_repeats(docs, window, crowd), "removed")
     return annotate(
@@ -55,78 +56,99 @@ def find_repeats(docs: DataFrame, window: int = 50, crowd: int = 4096) -> DataFr
     if window < 1:
         raise ValueError("A window has at least one word.")
     docs, search = id_and_text(docs), _Search(window)
-    digest = F.unhex(F.substring(F.sha2("passage", 256), 1, 32)).alias("digest")
     with Steps(docs.sparkSession, "substrings") as steps:
         anchors = steps.save(map_slices(docs, search.anchors, "doc_id bigint, anchor bigint"))
-        suspects = docs.join(steps.save(_shared_anchors(anchors, crowd)), "doc_id")
+        suspects = docs.join(steps.save(_shared_anchors(anchors)), "doc_id")
         cut = map_slices(
-            suspects.select("doc_id", text_hash(), "text", "shared", "crowded"),
+            suspects.select("doc_id", text_hash(), "text", "shared"),
             search.passages,
-            "doc_id bigint, text_hash bigint, offset int, route bigint, passage string",
+            f"doc_id bigint, text_hash bigint, {_PIECE}",
         )
-        passages = steps.save(cut.select("*", digest))
-        # However many documents have a passage, it is indexed and searched once.
-        distinct = passages.groupBy("route", "digest", "passage").agg(
-            F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-        )
-        schema = "digest binary, start int, end int, source bigint"
-        matches = steps.save(map_groups(distinct, ["route"], search.shard, schema, _SHARD_BYTES))
-        span = F.expr("struct(offset + start AS start, offset + end AS end)")
+        passages = steps.save(_with_digest(cut))
+        repeated = F.expr("""transform(filter(intervals, found -> found.source < doc_id),
+            found -> struct(offset + found.start AS start, offset + found.end AS end))""")
+        intervals = steps.save(search.intervals(passages, crowd, steps))
         spans = (
-            lookup_join(passages.drop("passage", "route"), matches, "digest")
-            .where("source < doc_id")
+            lookup_join(passages.drop("passage", "route"), intervals, "digest")
             .groupBy("doc_id", "text_hash")
-            .agg(F.collect_set(span).alias("removed"))
+            .agg(F.flatten(F.collect_set(repeated)).alias("removed"))
+            .where("array_size(removed) > 0")
         )
         return keep(spans, "repeats")
 
 
-def _shared_anchors(anchors: DataFrame, crowd: int) -> DataFrame:
-    """For each document, its anchors that others have too, as ``shared`` or as ``crowded``."""
-    repeated = (
-        anchors.groupBy("anchor")
-        .agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"), F.count("*").alias("uses"))
-        .where("is_shared")
-        .select("anchor", (F.col("uses") > crowd).alias("is_crowded"))
-    )
-    return (
-        lookup_join(anchors, repeated, "anchor")
-        .groupBy("doc_id")
-        .agg(
-            F.expr("collect_set(anchor) FILTER (WHERE NOT is_crowded) AS shared"),
-            F.expr("collect_set(anchor) FILTER (WHERE is_crowded) AS crowded"),
-        )
-    )
+def _shared_anchors(anchors: DataFrame) -> DataFrame:
+    """For each document, those of its anchors that another has too."""
+    is_shared = F.min("doc_id") < F.max("doc_id")
+    shared = anchors.groupBy("anchor").agg(is_shared.alias("is_shared")).where("is_shared")
+    of_documents = lookup_join(anchors, shared, "anchor", "left_semi").groupBy("doc_id")
+    return of_documents.agg(F.collect_set("anchor").alias("shared"))
+
+
+def _with_digest(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("digest", F.unhex(F.substring(F.sha2("passage", 256), 1, 32)))
+
+
+def _distinct(pieces: DataFrame, first: str, last: str) -> DataFrame:
+    """However many documents have a passage, it is indexed and searched once."""
+    copies = pieces.groupBy("route", "digest", "passage")
+    return copies.agg(F.min(first).alias("first"), F.max(last).alias("last"))
 
 
 @dataclass(frozen=True)
 class _Search:
     window: int
 
+    def intervals(self, passages: DataFrame, crowd: int, steps: Steps) -> DataFrame:
+        """For each ``digest``, the ``intervals`` of its passage that the shards report."""
+        sizes = passages.groupBy("route").agg(F.count_distinct("digest").alias("size"))
+        crowded, any_crowded = steps.save_and_count(sizes.where(F.col("size") > crowd))
+
+        def on_routes(how: str) -> DataFrame:
+            return _distinct(lookup_join(passages, crowded, "route", how), "doc_id", "doc_id")
+
+        found = self._in_shards(on_routes("left_anti"))
+        if any_crowded:
+            schema = f"parent binary, first bigint, last bigint, {_PIECE}"
+            cut = map_slices(on_routes("left_semi").drop("route"), self._single_windows, schema)
+            windows = steps.save(_with_digest(cut))
+            of_windows = steps.save(self._in_shards(_distinct(windows, "first", "last")))
+            placed = lookup_join(windows.drop("passage"), of_windows, "digest")
+            in_parent = "parent", "offset + start", "offset + end", "source"
+            found = found.union(placed.selectExpr(*in_parent))
+        intervals = F.collect_list(F.struct("start", "end", "source")).alias("intervals")
+        return found.groupBy("digest").agg(intervals)
+
+    def _in_shards(self, distinct: DataFrame) -> DataFrame:
+        schema = "digest binary, start int, end int, source bigint"
+        return map_groups(distinct, ["route"], self._shard, schema, _SHARD_BYTES)
+
     def anchors(self, ids: pa.Array, texts: pa.Array) -> list:
         words = Words.of(texts)
         owner, _, _, anchors = self._runs(words.hashes(), words.bounds)
         return [ids.take(owner), anchors]
 
-    def passages(
-        self, ids: pa.Array, hashes: pa.Array, texts: pa.Array, shared: pa.Array, crowded: pa.Array
-    ) -> list:
-        """A passage for each run under a shared anchor, and for each window under a crowded one."""
+    def passages(self, ids: pa.Array, hashes: pa.Array, texts: pa.Array, shared: pa.Array) -> list:
+        """A passage for each run of windows under a shared anchor, which is its route."""
         words = Words.of(texts)
-        word_hashes = words.hashes()
-        _, firsts, counts, routes = self._runs(word_hashes, words.bounds)
-        whole, split = (np.isin(routes, arrays.from_lists(found)[0]) for found in (shared, crowded))
-        singles = arrays.ranges(firsts[split], counts[split])
-        lasts = np.append((firsts + counts - 1)[whole], singles) + self.window - 1
-        firsts, routes = np.append(firsts[whole], singles), routes[whole]
-        if len(singles):
-            by_window = arrays.hash_windows(word_hashes, self.window).view(np.int64)
-            routes = np.append(routes, by_window[singles])
-        data = words.data.tobytes()
-        passages = [data[a:b] for a, b in zip(words.starts[firsts], words.ends[lasts])]
-        owner = np.searchsorted(words.bounds, firsts, "right") - 1
+        runs = self._runs(words.hashes(), words.bounds)
+        is_wanted = np.isin(runs[-1], arrays.from_lists(shared)[0])
+        owner, firsts, counts, routes = (values[is_wanted] for values in runs)
+        passages = _excerpts(words, firsts, counts + self.window - 1)
         return [ids.take(owner), hashes.take(owner), firsts - words.bounds[owner], routes, passages]
 
+    def _single_windows(self, digests: pa.Array, passages: pa.Array, *holders: pa.Array) -> list:
+        """Each window of some passages as a passage of its own, routed by all its words."""
+        words = Words.of(passages)
+        firsts, by_passage = arrays.window_starts(words.bounds, self.window)
+        owner = arrays.owners(by_passage)
+        return [
+            *(column.take(owner) for column in (digests, *holders)),
+            firsts - words.bounds[owner],
+            arrays.hash_windows(words.hashes(), self.window).view(np.int64)[firsts],
+            _excerpts(words, firsts, self.window),
+        ]
+
     def _runs(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Runs of windows with one anchor: their text, first word, number of windows and anchor."""
         gram = max(self.window // 4, 1)
@@ -144,7 +166,7 @@ class _Search:
         firsts = np.repeat(runs[:-1], pieces) + steps
         return owner[firsts], starts[firsts], np.diff(firsts, append=len(starts)), anchors[firsts]
 
-    def shard(self, rows: pa.RecordBatch, routes: np.ndarray) -> list:
+    def _shard(self, rows: pa.RecordBatch, routes: np.ndarray) -> list:
         """The intervals of each passage that another has, with the first document to have them.
 
         A passage is indexed if a later document is on its route, and streamed if an earlier one is.
@@ -172,6 +194,11 @@ class _Search:
         return [digests, starts - origins, ends - origins, sources[starts]]
 
 
+def _excerpts(words: Words, firsts: np.ndarray, counts: np.ndarray | int) -> list[bytes]:
+    data, ends = words.data.tobytes(), words.ends[firsts + counts - 1]
+    return [data[start:end] for start, end in zip(words.starts[firsts], ends)]
+
+
 def _cut_out(texts: pa.Array, span_starts: pa.Array, span_ends: pa.Array) -> list:
     """Merge each text's spans, and cut them out with the white space that follows them."""
     words = Words.of(texts)
