@@ -1,6 +1,7 @@
 """Turning XML files of which nothing is known into a typed table, and describing such a table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
@@ -21,7 +22,7 @@ def stage_xml(folder: str, row_tag: str, staging: StagingArea, name: str) -> Dat
     ``@`` only if a child has its name. Files that aren't well-formed give no rows, and are listed
     in dataset ``<name>_rejected``.
     """
-    found = read_texts(staging.spark, folder, row_tag, None, ParseMode.PERMISSIVE)
+    found = _inferred_texts(staging.spark, folder, row_tag)
     spark, staging = found.sparkSession, StagingArea(found.sparkSession, staging.root)
     is_unreadable = F.col(CORRUPT).isNotNull() if CORRUPT in found.columns else F.lit(False)
     columns = [quoted(column) for column in found.columns if column != CORRUPT]
@@ -58,6 +59,17 @@ def describe_fields(table: DataFrame) -> DataFrame:
     )
 
 
+def _inferred_texts(spark: SparkSession, folder: str, row_tag: str) -> DataFrame:
+    """The records as nested texts. A folder without files has none."""
+    try:
+        return read_texts(spark, folder, row_tag, None, ParseMode.PERMISSIVE)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    no_fields = StructType().add(CORRUPT, "string")
+    return read_texts(spark, folder, row_tag, no_fields, ParseMode.PERMISSIVE)
+
+
 def _below(path: str, name: str) -> str:
     steps = path, "" if name == OWN_TEXT else name.removeprefix(ATTRIBUTE_PREFIX)
     return ".".join(filter(None, steps))

@@ -104,6 +104,12 @@ def test_unknown_xml_becomes_a_typed_table(spark, staging, tmp_path):
     ]
 
 
+def test_a_folder_without_files_becomes_an_empty_table(spark, staging, tmp_path):
+    (tmp_path / "in").mkdir()
+    table = stage_xml(str(tmp_path / "in"), "item", staging, "items")
+    assert table.isEmpty() and describe_fields(table).isEmpty()
+
+
 def test_a_faulty_file_gives_no_rows_and_affects_no_other(spark, tmp_path):
     documents = [
         '<items><item N="1"/></items>',
