@@ -26,8 +26,7 @@ def stage_xml(folder: str, row_tag: str, staging: StagingArea, name: str) -> Dat
     spark, staging = found.sparkSession, StagingArea(found.sparkSession, staging.root)
     is_unreadable = F.col(CORRUPT).isNotNull() if CORRUPT in found.columns else F.lit(False)
     columns = [quoted(column) for column in found.columns if column != CORRUPT]
-    # Parquet can't hold a table without columns.
-    record = F.struct(*columns or [F.lit("").alias(OWN_TEXT)]).alias("record")
+    record = F.struct(*columns).alias("record")
     error = F.when(is_unreadable, "a record is unreadable").alias("error")
     with Scratch(spark, "xml-texts") as scratch:
         records = scratch.save(found.select("_metadata.file_path", error, record))
@@ -35,7 +34,8 @@ def stage_xml(folder: str, row_tag: str, staging: StagingArea, name: str) -> Dat
         rejected = faults.groupBy("file_path").agg(F.max("error").alias("error"))
         rejected = staging.write(f"{name}_rejected", rejected).select("file_path")
         kept = lookup_join(records, rejected, "file_path", "left_anti")
-        whole = _with_whole_texts(F.col("record"), records.schema["record"].dataType)
+        kind = records.schema["record"].dataType
+        whole = _with_whole_texts(F.col("record"), kind, is_record=True)
         texts = scratch.save(kept.select(whole.alias("record")).select("record.*"))
         by_path = texts.select(F.inline(_all_values(texts))).groupBy("field_path")
         types = dict(by_path.agg(F.expr(narrowest_type("value"))).collect())
@@ -60,13 +60,15 @@ def describe_fields(table: DataFrame) -> DataFrame:
 
 
 def _inferred_texts(spark: SparkSession, folder: str, row_tag: str) -> DataFrame:
-    """The records as nested texts. A folder without files has none."""
+    """The records as nested texts. Where no field is found at all, there is just their own."""
     try:
-        return read_texts(spark, folder, row_tag, None, ParseMode.PERMISSIVE)
+        found = read_texts(spark, folder, row_tag, None, ParseMode.PERMISSIVE)
+        if set(found.columns) - {CORRUPT}:
+            return found
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    no_fields = StructType().add(CORRUPT, "string")
+    no_fields = StructType().add(OWN_TEXT, "string")
     return read_texts(spark, folder, row_tag, no_fields, ParseMode.PERMISSIVE)
 
 
@@ -94,13 +96,13 @@ def _values(value: Column, kind: DataType, path: str) -> Column:
     return F.array(F.struct(F.lit(path).alias("field_path"), data_type, text))
 
 
-def _with_whole_texts(value: Column, kind: DataType) -> Column:
+def _with_whole_texts(value: Column, kind: DataType, is_record: bool = False) -> Column:
     """Join the pieces of an element's own text, and clear that text where it has children."""
     if isinstance(kind, ArrayType):
         return F.transform(value, lambda item: _with_whole_texts(item, kind.elementType))
     if not isinstance(kind, StructType):
         return value
-    if kind.names == [OWN_TEXT]:
+    if kind.names == [OWN_TEXT] and not is_record:
         return F.when(value.isNotNull(), F.concat_ws("", value[OWN_TEXT]))
     fields = {field.name: _with_whole_texts(value[field.name], field.dataType) for field in kind}
     if OWN_TEXT in fields:
