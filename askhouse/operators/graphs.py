@@ -79,14 +79,16 @@ def cascade_broken_links(nodes: DataFrame, key: str, links: Sequence[str]) -> Da
 
     A node keeps its ``best`` distance so far and the ``leads`` that could still improve it. A lead
     skips over any node that has just one lead itself, so chains shorten by half in each pass while
-    the number of leads never grows. Nodes that are known to be safe leave the state.
+    the number of leads never grows. Nodes that are known to be safe leave the state. Once nothing
+    is left to shorten, the remaining passes join and write only the nodes that have just changed.
     """
     first_leads = ", ".join(
         f"struct({quoted(link)} AS target, 1L AS steps, {via} AS via)"
         for via, link in enumerate(links)
     )
     leads = F.expr(f"filter(array({first_leads}), lead -> lead.target IS NOT NULL)")
-    with Scratch(nodes.sparkSession, "cascade") as scratch:
+    spark = nodes.sparkSession
+    with Scratch(spark, "cascade") as scratch, Scratch(spark, "distances") as distances:
         present = scratch.save(nodes.select(F.col(key).alias("node"), leads.alias("leads")))
         named = present.select(F.explode("leads.target").alias("node")).distinct()
         missing = named.join(present, "node", "left_anti")
@@ -95,8 +97,11 @@ def cascade_broken_links(nodes: DataFrame, key: str, links: Sequence[str]) -> Da
             present.where("array_size(leads) > 0"),
         ]
         state, improved = scratch.save_and_count(union_all(start), F.col("best").isNotNull())
-        while improved:
-            state, improved = scratch.save_and_count(_follow_leads(state), F.col("improved"))
+        progress, shortened = F.struct(F.count_if("improved"), F.count_if("shortened")), True
+        while improved and shortened:
+            state, (improved, shortened) = scratch.save_and_measure(_follow_leads(state), progress)
+        if improved:
+            state = _spread_distances(state, scratch, distances)
         fallen = state.where("best.steps > 0").select(
             F.col("node").alias(key),
             F.col("best.steps").cast("int").alias("wave"),
@@ -106,7 +111,11 @@ def cascade_broken_links(nodes: DataFrame, key: str, links: Sequence[str]) -> Da
 
 
 def _follow_leads(state: DataFrame) -> DataFrame:
-    """One pass of ``cascade_broken_links``. ``leads`` is null where a node has none left."""
+    """One pass of ``cascade_broken_links``. ``leads`` is null where a node has none left.
+
+    A node is ``shortened`` if one of its leads skipped or gave up a node that has not fallen.
+    """
+    state = state.where("best IS NOT NULL OR leads IS NOT NULL")
     following = state.select("node", "best", F.inline("leads"))
     ahead = state.selectExpr("node AS target", "best.steps AS steps_ahead", "leads AS leads_ahead")
     followed = lookup_join(following, ahead, "target", "left").selectExpr(
@@ -117,6 +126,7 @@ def _follow_leads(state: DataFrame) -> DataFrame:
                 WHEN array_size(leads_ahead) = 1 THEN struct(
                     leads_ahead[0].target AS target, steps + leads_ahead[0].steps AS steps, via)
            END AS lead""",
+        "steps_ahead IS NULL AND coalesce(array_size(leads_ahead), 0) < 2 AS shortened",
     )
     # Of the leads to one target the shortest is kept, unless it can't match the best distance.
     worth_keeping = """filter(found, (lead, index) -> lead.target != node
@@ -128,19 +138,47 @@ def _follow_leads(state: DataFrame) -> DataFrame:
             F.min("best").alias("earlier"),
             F.min(F.least("best", "offer")).alias("best"),
             F.sort_array(F.collect_list("lead")).alias("found"),
+            F.bool_or("shortened").alias("shortened"),
         )
         .withColumn("leads", F.expr(worth_keeping))
         .selectExpr(
             "node",
             "best",
             "NOT (best <=> earlier) AS improved",
+            "shortened",
             "IF(array_size(leads) > 0, leads, NULL) AS leads",
         )
-        .where("best IS NOT NULL OR leads IS NOT NULL")
     )
     return union_all([advanced, state.where("leads IS NULL").select("node", "best")])
 
 
+def _spread_distances(state: DataFrame, scratch: Scratch, distances: Scratch) -> DataFrame:
+    """Each fallen ``node`` with its final ``best``, found along leads that stay as they are.
+
+    A pass makes offers to the nodes that lead to a changed one, and adds the better offers to
+    ``distances``.
+    """
+    leads = state.select("node", F.inline("leads"))
+    fallen = state.where("best IS NOT NULL").select("node", "best")
+    changed, improved = distances.save_and_count(fallen)
+    while improved:
+        ahead = changed.selectExpr("node AS target", "best.steps AS steps_ahead")
+        offers = scratch.save(
+            lookup_join(leads, ahead, "target")
+            .groupBy("node")
+            .agg(F.expr("min(struct(steps + steps_ahead AS steps, via)) AS offer"))
+        )
+        earlier = distances.saved_rows(fallen.schema).join(offers, "node", "left_semi")
+        changed, improved = distances.save_and_count(
+            union_all([offers, earlier])
+            .groupBy("node")
+            .agg(F.min("best").alias("earlier"), F.min("offer").alias("offer"))
+            .where("earlier IS NULL OR offer < earlier")
+            .selectExpr("node", "offer AS best")
+        )
+    return distances.saved_rows(fallen.schema).groupBy("node").agg(F.min("best").alias("best"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the least node of its ``component``, leaving out those least nodes.
 

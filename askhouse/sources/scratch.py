@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askhouse.session import is_single_machine
 from askhouse.sources import files
@@ -64,6 +65,10 @@ class Scratch:
         """Like ``save``, and also return the number of rows, or of those that meet a condition."""
         return self.save_and_measure(rows, F.count("*") if where is None else F.count_if(where))
 
+    def saved_rows(self, schema: StructType) -> DataFrame:
+        """One scan of all the tables saved so far, which must share the schema."""
+        return self.spark.read.schema(schema).parquet(self._folder, recursiveFileLookup=True)
+
     def __enter__(self) -> Scratch:
         return self
 

@@ -1,5 +1,7 @@
 import random
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from askhouse.operators.graphs import (
@@ -89,6 +91,29 @@ def test_a_cascade_down_a_long_chain_takes_few_passes(spark, saved_tables):
     assert len(saved_tables) < 18
 
 
+def test_a_cascade_along_two_live_links_writes_only_what_changes(spark, monkeypatch):
+    save, sizes = Scratch.save, []
+
+    def save_and_note_size(scratch, rows):
+        saved = save(scratch, rows)
+        paths = [urlparse(uri).path for uri in saved.inputFiles()]
+        sizes.append(sum(pq.read_metadata(path).num_rows for path in paths))
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", save_and_note_size)
+    ladder = {n: (n - 1, n - 2) for n in range(2, 18)}
+    ring = {1000 + n: (1000 + (n + 1) % 500, 1000 + (n + 2) % 500) for n in range(500)}
+    assert cascade(spark, ladder | ring) == sorted(remove_in_waves(ladder | ring))
+    assert sum(sizes) < 4 * len(ring)
+
+
+def test_a_late_offer_along_two_live_links_beats_an_early_one_down_a_chain(spark):
+    ladder = {n: (n - 1, n - 2) for n in range(2, 20)}
+    chain = {n: (n - 1, None) for n in range(101, 113)}
+    links = ladder | chain | {200: (112, 19), 201: (19, 109), 202: (109, 19), 203: (200, None)}
+    assert cascade(spark, links) == sorted(remove_in_waves(links))
+
+
 def test_nothing_falls_where_nodes_only_name_each_other(spark):
     assert cascade(spark, {1: (2, 1), 2: (1, None), 3: (None, None)}) == []
 
