@@ -269,6 +269,10 @@ class Transaction:
             ]
         return tuple(folders)
 
+    def declare(self, table: TableDefinition) -> None:
+        """Record all the keys of a table just written, also those that the caller has proved."""
+        self.put(replace(self._changes[table.name], table=table))
+
     def create_view(self, table: TableDefinition, sql: str) -> None:
         self.put(Entry(table, ddl=f"CREATE VIEW {quoted(table.name)} AS {sql}"))
 

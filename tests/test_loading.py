@@ -3,7 +3,7 @@ from pyspark.errors import SparkRuntimeException
 
 from askhouse.cli import main
 from askhouse.model import POST_UPDATES, POSTS, SITE_TABLES
-from askhouse.operators.keys import KeyViolation
+from askhouse.operators.keys import KeyViolation, enforce_keys
 from askhouse.plans.deliveries import load_deliveries, salvage_dump
 from askhouse.plans.export import embedded_database_url
 from askhouse.plans.loading import (
@@ -11,6 +11,7 @@ from askhouse.plans.loading import (
     full_load,
     gated_reload,
     load_dump,
+    publish_if_valid,
     published_posts,
     reset_site,
     stage_dump,
@@ -68,6 +69,22 @@ def test_a_blocked_load_stores_its_report_and_changes_no_published_row(
     assert rows_of(staging.read(POSTS), "id") == [(5,), (6,)]
 
 
+def test_publishing_counts_only_the_key_that_no_check_proves(dump, staging, warehouse, monkeypatch):
+    enforced = []
+
+    def note_and_enforce(table, rows):
+        enforced.extend([*table.required, *table.keys])
+        enforce_keys(table, rows)
+
+    monkeypatch.setattr("askhouse.warehouse.tables.enforce_keys", note_and_enforce)
+    tables = stage_dump(dump, staging)
+    tables["posts_tags"] = tables["posts_tags"].union(tables["posts_tags"])
+    with pytest.raises(KeyViolation, match=r"unique\(post_id,tag_id\)"):
+        publish_if_valid(tables, warehouse, ANY_SIZE)
+    assert enforced == [("post_id", "tag_id")]
+    assert warehouse.names() == ["check_results"]
+
+
 def test_a_reload_and_a_reset_tell_what_they_did(spark, dump, staging, warehouse):
     warehouse.replace("posts", frame(spark, POSTS, [post(7)] * 5))
     assert rows_of(gated_reload(stage_dump(dump, staging), warehouse, ANY_SIZE)) == [
