@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from askhouse.plans import integrity, quality, reports, tag_usage, threads, users
+from askhouse.plans import ingest, integrity, quality, reports, tag_usage, threads, users
+from askhouse.plans.deliveries import daily_xml_load
+from askhouse.plans.links import site_tables
+from askhouse.streaming.xml_ingest import stream_xml_ingest
 from tests.support import physical_plan, settings
 
 NARROW_JOBS = [
@@ -22,6 +26,13 @@ NARROW_JOBS = [
     users.top_answerers_per_tag,
     users.user_cohorts,
 ]
+XML_FILE_JOBS = [
+    ingest.xml_drop_malformed,
+    ingest.xml_nested_elements,
+    ingest.xml_scan_files,
+    daily_xml_load,
+    stream_xml_ingest,
+]
 
 
 @pytest.mark.parametrize("job", NARROW_JOBS)
@@ -36,6 +47,28 @@ def test_analyses_skip_bodies_and_broadcast_nothing_unchecked(spark, odd_site, j
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize("job", XML_FILE_JOBS)
+def test_no_write_of_an_xml_job_leaves_the_jvm(spark, sample_site, monkeypatch, job):
+    start_writing, plans = DataFrameWriter.__init__, []
+
+    def note_plan(writer, rows):
+        plans.append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    result = job(spark, sample_site)
+    assert plans
+    assert not re.search("Python|InArrow|InPandas", "".join([*plans, physical_plan(result)]))
+
+
+def test_foreign_keys_read_a_table_once_as_child_and_once_as_parent(spark, odd_site, staging):
+    tables = site_tables(spark, odd_site)
+    staging.write_all(tables)
+    plan = physical_plan(integrity.missing_parents({name: staging.read(name) for name in tables}))
+    assert plan.count("FileScan") == 5
+    assert len(re.findall(r"Join\b", plan)) == 1
+
+
 def test_popular_tags_come_in_descending_order(spark, sample_site):
     counts = [row.post_count for row in reports.popular_tags(spark, sample_site).collect()]
     assert counts == sorted(counts, reverse=True)
