@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from askhouse.llm import arrays
 from askhouse.llm.batches import annotate, map_groups
-from askhouse.llm.pools import TILE, covering_tiles, overlapping_tiles
+from askhouse.llm.pools import TILE, covering_tiles, overlapping_tiles, split_pools
 from askhouse.llm.steps import Steps, id_and_text, keep
 from askhouse.llm.text import Words
 from askhouse.operators.graphs import connected_components
@@ -96,7 +96,7 @@ def group_near_duplicates(
         components = connected_components(links.union(_links_of_copies(linkable, sets)))
 
         split, unsettled = steps.save_and_count(
-            _split_pools(pools, components, block_shingles), ~F.col("settled")
+            split_pools(pools, components, block_shingles), ~F.col("settled")
         )
         if unsettled:
             rest = verifier.links(covering_tiles(split, block_shingles), texts, "component")
@@ -185,22 +185,6 @@ def _candidate_pools(sets: DataFrame) -> DataFrame:
     return candidates.groupBy("pool", "member").agg(F.max("weight").alias("weight"))
 
 
-def _split_pools(pools: DataFrame, components: DataFrame, capacity: int) -> DataFrame:
-    """The pools in which not all pairs have met. The largest component of each is ``settled``."""
-    labelled = pools.join(components, F.col("member") == F.col("node"), "left").select(
-        *pools.columns, F.coalesce("component", "member").alias("component")
-    )
-    largest = (
-        labelled.groupBy("pool", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("pool")
-        .agg(F.max(F.struct("weight", "component")).alias("top"), F.sum("weight").alias("total"))
-        .where(F.col("total") > capacity)
-    )
-    settled = F.col("component") == F.col("top.component")
-    return labelled.join(largest, "pool").select(*labelled.columns, settled.alias("settled"))
-
-
 @dataclass(frozen=True)
 class _Verifier:
     threshold: Fraction

@@ -4,11 +4,14 @@ Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for gene
 measures", WWW 2011. Every vector has a list of its nearest known neighbours, seeded from the leaves
 of random projection trees. Each pass compares the neighbours of a vector with each other and keeps
 what is better. The lists are a table of ``node``, ``neighbour``, ``cosine`` and ``rank``.
+
+A vector with more links than the longest list holds is *crowded*. Its links are counted in tiles
+instead of being listed, so a large cluster of near copies never becomes a table of all its pairs.
 """
 
 import math
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,11 +23,11 @@ from pyspark.sql import functions as F
 
 from askhouse.llm import arrays
 from askhouse.llm.batches import Batches, map_batches, map_groups
-from askhouse.llm.pools import TILE, covering_tiles, overlapping_tiles
+from askhouse.llm.pools import TILE, covering_tiles, overlapping_tiles, split_pools
 from askhouse.llm.sampling import bounded_sample
 from askhouse.llm.steps import Steps, keep
 from askhouse.operators.graphs import connected_components
-from askhouse.operators.joins import lookup_join
+from askhouse.operators.joins import lookup_join, union_all
 
 _LISTS = "node bigint, neighbour bigint, cosine double"
 _OFFERS_PER_TILE = 2
@@ -33,7 +36,8 @@ _OFFERS_PER_TILE = 2
 class VectorGroups(NamedTuple):
     """``rows`` has ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    ``recall`` is the share of its true links that an audited vector has, on average.
+    ``recall`` is the share of its true links that an audited vector has, on average. A crowded
+    vector counts as complete.
     """
 
     rows: DataFrame
@@ -45,6 +49,8 @@ class NeighbourDescent:
     """Links the vectors whose cosine, in double precision, is at least ``threshold``.
 
     - ``neighbours``: the length of a list. It doubles for as long as it is full of links.
+    - ``max_neighbours``: a list stops growing here. If it is still full, the vector is compared
+      with all others in and around its crowd, so the limit costs no link.
     - ``leaf_size``: the mean size of a tree's leaves.
     - ``seed_miss_rate``: how often a pair right at the threshold may share no leaf. This sets the
       number of trees.
@@ -57,6 +63,7 @@ class NeighbourDescent:
 
     threshold: float = 0.95
     neighbours: int = 6
+    max_neighbours: int = 96
     leaf_size: int = 256
     seed_miss_rate: float = 1e-3
     audit_size: int = 1000
@@ -80,21 +87,35 @@ class NeighbourDescent:
             sample = bounded_sample(points, "node", self.audit_size).select("node", "vector")
             probes = sample.toArrow()
             lists = vectors.sparkSession.createDataFrame([], f"{_LISTS}, rank int").limit(0)
-            for forest in range(self.max_forests):
-                leaves = steps.save(self._leaves(points, size, probes, forest))
-                tiles = overlapping_tiles(leaves, self.block_size)
+            forests = []
+            for seed in range(self.max_forests):
+                forests.append(steps.save(self._leaves(points, size, probes, seed)))
+                tiles = overlapping_tiles(forests[-1], self.block_size)
                 lists = self._descend(self._improved(lists, tiles, points), points, steps)
                 recall = self._audit(lists, points, probes)
                 if recall >= self.min_recall:
                     break
             else:
                 warnings.warn(f"The audit found a recall of only {recall:.3f}.", stacklevel=2)
-            groups = _groups(vectors, usable, points, lists.where(self._is_link()))
+            links = lists.where(self._is_link()).select("node", "neighbour")
+            components = connected_components(links)
+            crowded, n_crowded = steps.save_and_count(self._crowded(lists))
+            if n_crowded:
+                leaves = union_all(forests).join(crowded, "member", "left_semi")
+                components = self._join_crowds(components, leaves, points, steps)
+                counts = self._count_with_crowds(links, crowded, components, points, steps)
+            else:
+                counts = _count_listed(links, points)
+            groups = _groups(vectors, usable, points, components, counts)
             return VectorGroups(keep(groups, "vector-groups"), recall)
 
     def _is_link(self) -> Column:
         return F.col("cosine") >= self.threshold
 
+    def _crowded(self, lists: DataFrame) -> DataFrame:
+        is_last = F.col("rank") == self.max_neighbours
+        return lists.where(is_last & self._is_link()).selectExpr("node AS member")
+
     def _leaves(self, points: DataFrame, size: int, sample: pa.Table, seed: int) -> DataFrame:
         """A pool for each leaf of a forest. Each level of a tree cuts along one random plane."""
         depth = math.ceil(math.log2(max(size / self.leaf_size, 2)))
@@ -137,7 +158,8 @@ class NeighbourDescent:
         """A pool for each node: itself, its list, and the closest of the nodes that list it.
 
         Nodes whose least linked node is the same share one pool. The lists in a dense cluster are
-        nearly equal, and would otherwise each have all their pairs compared.
+        nearly equal, and would otherwise each have all their pairs compared. Crowded nodes are in
+        no pool, because their links are counted afterwards.
         """
         closest = Window.partitionBy("neighbour").orderBy(F.desc("cosine"), "node")
         reverse = (
@@ -152,6 +174,7 @@ class NeighbourDescent:
             forward.union(reverse)
             .join(hubs, "node", "left")
             .select(F.least("node", "hub").alias("pool"), "member", F.lit(1).alias("weight"))
+            .join(self._crowded(lists), "member", "left_anti")
             .distinct()
         )
 
@@ -173,30 +196,82 @@ class NeighbourDescent:
             .groupBy("node", "neighbour")
             .agg(F.max("cosine").alias("cosine"))
             .withColumns({"rank": F.row_number().over(in_list), "capacity": capacity})
-            .where("rank <= capacity")
+            .where(F.col("rank") <= F.least("capacity", F.lit(self.max_neighbours)))
             .drop("capacity")
         )
 
     def _compare(self, rows: pa.RecordBatch, tiles: np.ndarray) -> list[np.ndarray]:
-        """Offer each member all its links in the tile, and its closest others if they are good."""
-        values, bounds = _unit_vectors(rows["vector"])
-        members, blocks, to_beat, low, high = (
-            rows[name].to_numpy() for name in ("member", "block", "to_beat", *TILE[1:])
-        )
+        """Offer each member the links that a list can hold, and its closest others if good."""
+        members, to_beat = rows["member"].to_numpy(), rows["to_beat"].to_numpy()
         offers = []
-        for start, end in pairwise(tiles):
-            units = values[bounds[start] : bounds[end]].reshape(end - start, -1)
-            cosines = units @ units.T
-            np.fill_diagonal(cosines, -np.inf)
-            if low[start] != high[start]:
-                cosines[blocks[start:end, None] == blocks[start:end]] = -np.inf
-            closest = np.sort(cosines)[:, -min(_OFFERS_PER_TILE, end - start)]
-            least = np.minimum(np.maximum(closest, to_beat[start:end]), self.threshold)
+        for tile, cosines in _tile_cosines(rows, tiles):
+            places = np.minimum([_OFFERS_PER_TILE, self.max_neighbours], len(cosines))
+            closest, last = np.sort(cosines)[:, -places].T
+            least = np.maximum(np.minimum(np.maximum(closest, to_beat[tile]), self.threshold), last)
             node, neighbour = np.nonzero(cosines >= least[:, None])
-            offers.append((start + node, start + neighbour, cosines[node, neighbour]))
+            offers.append((tile.start + node, tile.start + neighbour, cosines[node, neighbour]))
         node, neighbour, cosines = map(np.concatenate, zip(*offers))
         return [members[node], members[neighbour], cosines]
 
+    def _join_crowds(
+        self, components: DataFrame, leaves: DataFrame, points: DataFrame, steps: Steps
+    ) -> DataFrame:
+        """Merge the components that only unlisted links between crowded vectors connect."""
+
+        def find_bridges(rows: pa.RecordBatch, tiles: np.ndarray) -> list[np.ndarray]:
+            labels, pairs = rows["component"].to_numpy(), []
+            for tile, cosines in _tile_cosines(rows, tiles):
+                ends = labels[tile][np.argwhere(cosines >= self.threshold)]
+                pairs.append(np.unique(ends[ends[:, 0] > ends[:, 1]], axis=0))
+            return list(np.concatenate(pairs).T.copy())
+
+        pools = steps.save(split_pools(leaves, components, capacity=0))
+        bridges = self._map_tiles(pools, points, find_bridges, "node bigint, component bigint")
+        bridges, found = steps.save_and_count(bridges)
+        return connected_components(components.union(bridges)) if found else components
+
+    def _count_with_crowds(
+        self,
+        links: DataFrame,
+        crowded: DataFrame,
+        components: DataFrame,
+        points: DataFrame,
+        steps: Steps,
+    ) -> DataFrame:
+        """Like ``_count_listed``, but the links with a crowded end are counted in tiles.
+
+        A component's pool holds its crowded vectors and, as ``settled``, those that list one.
+        """
+
+        def count_links(rows: pa.RecordBatch, tiles: np.ndarray) -> list:
+            copies, counts = rows["copies"].to_numpy(), []
+            is_crowded = ~rows["settled"].to_numpy(zero_copy_only=False)
+            for tile, cosines in _tile_cosines(rows, tiles):
+                is_due = is_crowded[tile, None] | is_crowded[tile]
+                counts.append(((cosines >= self.threshold) & is_due) @ copies[tile])
+            return [rows["member"], np.concatenate(counts)]
+
+        whole_lists = links.join(crowded.toDF("node"), "node", "left_anti")
+        inward, outside = (
+            lookup_join(whole_lists, crowded.toDF("neighbour"), "neighbour", how)
+            for how in ("left_semi", "left_anti")
+        )
+        pools = steps.save(
+            crowded.selectExpr("member AS node", "FALSE AS settled")
+            .union(inward.selectExpr("node", "TRUE").distinct())
+            .join(components, "node", "left")
+            .selectExpr("nvl(component, node) AS pool", "node AS member", "1 AS weight", "settled")
+        )
+        counted = self._map_tiles(pools, points, count_links, "node bigint, linked bigint")
+        return counted.union(_count_listed(outside, points))
+
+    def _map_tiles(
+        self, pools: DataFrame, points: DataFrame, work: Callable[..., list], schema: str
+    ) -> DataFrame:
+        members = points.selectExpr("node AS member", "vector", "copies")
+        filled = covering_tiles(pools, self.block_size).join(members, "member")
+        return map_groups(filled, TILE, work, schema)
+
     def _audit(self, lists: DataFrame, points: DataFrame, probes: pa.Table) -> float:
         """Count the true links of the probes against all points, block by block."""
         ids = probes["node"].to_numpy()
@@ -213,7 +288,8 @@ class NeighbourDescent:
 
         expected = map_batches(points, count_links, "node bigint, expected bigint")
         found = lists.where(self._is_link()).select("node", F.lit(1).alias("found"))
-        recall = F.least(F.count("found") / F.sum("expected"), F.lit(1.0))
+        due = F.least(F.sum("expected"), F.lit(self.max_neighbours))
+        recall = F.least(F.count("found") / due, F.lit(1.0))
         by_probe = (
             expected.unionByName(found, allowMissingColumns=True)
             .groupBy("node")
@@ -241,16 +317,21 @@ def _distinct_points(usable: DataFrame) -> DataFrame:
     )
 
 
+def _count_listed(links: DataFrame, points: DataFrame) -> DataFrame:
+    """Rows of ``node`` and ``linked``, which add up to the vectors that a node is linked with."""
+    copies = points.selectExpr("node AS neighbour", "copies AS linked")
+    return links.join(copies, "neighbour").select("node", "linked")
+
+
 def _groups(
-    vectors: DataFrame, usable: DataFrame, points: DataFrame, links: DataFrame
+    vectors: DataFrame,
+    usable: DataFrame,
+    points: DataFrame,
+    components: DataFrame,
+    counts: DataFrame,
 ) -> DataFrame:
-    """Carry the links between distinct points over to all their copies."""
-    components = connected_components(links.where("node < neighbour").select("node", "neighbour"))
-    degrees = (
-        links.join(points.selectExpr("node AS neighbour", "copies"), "neighbour")
-        .groupBy("node")
-        .agg(F.sum("copies").alias("linked"))
-    )
+    """Carry the components and link counts of the distinct points over to all their copies."""
+    degrees = counts.groupBy("node").agg(F.sum("linked").alias("linked"))
     of_points = (
         points.join(degrees, "node", "left")
         .join(components, "node", "left")
@@ -273,6 +354,19 @@ def _groups(
     )
 
 
+def _tile_cosines(rows: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Each tile's rows and their cosines, with minus infinity for pairs that don't meet there."""
+    values, bounds = _unit_vectors(rows["vector"])
+    blocks, low, high = (rows[name].to_numpy() for name in ("block", *TILE[1:]))
+    for start, end in pairwise(tiles):
+        units = values[bounds[start] : bounds[end]].reshape(end - start, -1)
+        cosines = units @ units.T
+        np.fill_diagonal(cosines, -np.inf)
+        if low[start] != high[start]:
+            cosines[blocks[start:end, None] == blocks[start:end]] = -np.inf
+        yield slice(start, end), cosines
+
+
 def _unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Usable vectors at length one, as a ragged array. No square overflows or vanishes."""
     values, bounds = arrays.from_lists(vectors)

@@ -52,5 +52,21 @@ def covering_tiles(pools: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def split_pools(pools: DataFrame, components: DataFrame, capacity: int) -> DataFrame:
+    """The pools that weigh over ``capacity``. The largest ``component`` of each is ``settled``."""
+    labelled = pools.join(components, F.col("member") == F.col("node"), "left").select(
+        *pools.columns, F.coalesce("component", "member").alias("component")
+    )
+    largest = (
+        labelled.groupBy("pool", "component")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("pool")
+        .agg(F.max(F.struct("weight", "component")).alias("top"), F.sum("weight").alias("total"))
+        .where(F.col("total") > capacity)
+    )
+    settled = F.col("component") == F.col("top.component")
+    return labelled.join(largest, "pool").select(*labelled.columns, settled.alias("settled"))
+
+
 def _blocks(weight: Column, capacity: int) -> Column:
     return F.ceil(F.sum(weight) / capacity)

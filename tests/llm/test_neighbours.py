@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from askhouse.llm.neighbours import NeighbourDescent
+from askhouse.llm.steps import Steps
 from tests.llm.corpus import least_reachable, table, with_clashes
 from tests.support import rows_of
 
@@ -43,6 +44,29 @@ def test_the_descent_completes_what_a_poor_forest_has_begun(spark):
     assert rows_of(found.rows) == brute_force(vectors)
 
 
+def test_crowds_keep_their_fringe_and_bridges_without_listing_their_pairs(spark, monkeypatch):
+    """Two tight clusters touch in a few pairs, which are too far apart to be in any list."""
+    save, sizes = Steps.save_and_count, []
+
+    def save_and_note_size(steps, rows, where=None):
+        saved, size = save(steps, rows, where)
+        sizes.append(size)
+        return saved, size
+
+    monkeypatch.setattr(Steps, "save_and_count", save_and_note_size)
+    angles = np.repeat([0, 0.325, -0.322], [150, 150, 4])
+    vectors = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 30)])
+    draw = np.random.default_rng(3)
+    vectors += 0.002 * draw.normal(size=vectors.shape)
+    vectors = np.concatenate([vectors, vectors[::50], draw.normal(size=(600, 32))])
+    descent = NeighbourDescent(max_neighbours=12, block_size=64)
+    found = descent.group(table(spark, VECTORS, enumerate(vectors.tolist())))
+    expected = brute_force(vectors)
+    assert {root for _, _, root, _ in expected[:300]} == {0}
+    assert rows_of(found.rows) == expected
+    assert max(sizes) <= len(angles) * descent.max_neighbours
+
+
 def test_the_audit_reports_what_was_missed(spark):
     draw = np.random.default_rng(2)
     vectors = np.concatenate([around(draw, 2, 0.15) for _ in range(200)])
