@@ -14,7 +14,7 @@ from askhouse.model import POST_UPDATES
 from askhouse.operators.keys import KeyViolation
 from askhouse.operators.profiling import exact_profile
 from askhouse.operators.suggestions import suggest
-from askhouse.plans.daily import LEDGER, load_pending_days
+from askhouse.plans.daily import LEDGER, load_pending_days, missed_updates
 from askhouse.plans.deliveries import load_deliveries
 from askhouse.plans.export import export_site
 from askhouse.plans.loading import LoadBlocked, load_dump
@@ -72,6 +72,13 @@ def _updates(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return warehouse.table(LEDGER).orderBy("load_day", ascending=False)
 
 
+def _missed(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """List the loaded days of which more updates have landed in the feed since."""
+    feed = spark.read.schema(POST_UPDATES.schema).parquet(arguments.feed)
+    days = missed_updates(Warehouse(spark, arguments.warehouse), feed, arguments.since)
+    return days.orderBy("load_day", ascending=False)
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a query or statement on the warehouse."""
     if arguments.dump_names:
@@ -147,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
         default=date.today() - timedelta(days=1),
         help="the last day whose updates have all arrived (default: yesterday)",
     )
+    missed = add("missed", _missed, "feed", "warehouse")
+    missed.add_argument("--since", type=date.fromisoformat, help="the first day to look at")
     sql = add("sql", _sql, "warehouse", "statement")
     sql.add_argument(
         "--dump-names",

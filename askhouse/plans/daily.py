@@ -37,7 +37,7 @@ def pending_rows(
     """The feed's rows, with their ``load_day``, of the days that a table lacks.
 
     That includes a day whose rows land after later days were taken. A day is taken once, so
-    ``through`` should be the last day that is complete.
+    ``through`` should be the last day that is complete; ``missed_updates`` tells if it wasn't.
     """
     if warehouse.exists(history):
         taken = set(warehouse.table(history).agg(F.collect_set("load_day")).first()[0])
@@ -92,6 +92,24 @@ def load_pending_days(warehouse: Warehouse, feed: DataFrame, through: date | Non
         )
 
 
+def missed_updates(warehouse: Warehouse, feed: DataFrame, since: date | None = None) -> DataFrame:
+    """The days of the ledger of which the feed now holds more updates than were taken.
+
+    Such updates landed after their day was loaded, so they were neither checked nor merged. Each
+    ``load_day`` comes with the ledger's ``updates`` and the number ``missed``. Copies of an update
+    count once. Only two columns of the feed are read, and with ``since`` only from that day on.
+    """
+    if since:
+        feed = feed.where(F.col("arrived_at") >= _end_of(since - _ONE_DAY))
+    by_day = feed.groupBy(F.to_date("arrived_at").alias("load_day"))
+    return (
+        by_day.agg(F.count_distinct("update_id").alias("delivered"))
+        .join(warehouse.table(LEDGER), "load_day")
+        .selectExpr("load_day", "updates", "delivered - updates AS missed")
+        .where("missed > 0")
+    )
+
+
 def daily_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every day of the feed into a warehouse that holds the posts, and return the ledger."""
     warehouse = start_warehouse(spark, data_dir, POSTS)

@@ -2,11 +2,12 @@ from datetime import date, datetime
 
 import pytest
 
+from askhouse.cli import main
 from askhouse.model import POST_UPDATES, POSTS, POSTS_TAGS, SITE_TABLES, TAG_UPDATES
 from askhouse.operators import constraints as c
 from askhouse.operators.checks import run_check
 from askhouse.operators.versions import diff_tables
-from askhouse.plans.daily import LEDGER, load_pending_days
+from askhouse.plans.daily import LEDGER, load_pending_days, missed_updates
 from askhouse.plans.daily_sql import LOAD_LEDGER
 from askhouse.plans.inputs import read_table
 from askhouse.plans.links import link_posts_to_tags
@@ -144,6 +145,23 @@ def test_a_day_that_lands_after_a_later_one_is_still_loaded(spark, warehouse):
     assert rows_of(ledger) == [(1, 1, 1), (2, 1, 3), (3, 1, 2)]
 
 
+def test_updates_that_land_after_their_day_was_loaded_are_reported(spark, warehouse, tmp_path):
+    on_time = [update(number, post(number), day(number)) for number in (1, 2, 3)]
+    load_pending_days(warehouse, frame(spark, POST_UPDATES, on_time))
+    assert missed_updates(warehouse, frame(spark, POST_UPDATES, on_time * 2)).isEmpty()
+
+    late = [update(number, post(number), day(on)) for number, on in enumerate([1, 3, 3, 4], 4)]
+    feed = frame(spark, POST_UPDATES, on_time + late * 2)
+    missed = missed_updates(warehouse, feed).selectExpr("day(load_day)", "updates", "missed")
+    assert rows_of(missed) == [(1, 1, 1), (3, 1, 2)]
+
+    folder, output = str(tmp_path / "feed"), str(tmp_path / "missed")
+    feed.write.parquet(folder)
+    since = day(3).date().isoformat()
+    assert main(["missed", folder, warehouse.root, "--since", since, "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output)) == [(day(3).date(), 1, 2)]
+
+
 def test_a_diff_tells_null_from_empty_and_reads_long_texts_to_the_end(spark):
     long, schema = "x" * 5000, "id long, text string, n long"
     old = [(1, None, None), (2, None, 1), (3, long + "a", 1), (4, long, 1), (5, None, None)]
