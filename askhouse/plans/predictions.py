@@ -1,4 +1,8 @@
-"""Models that learn from the posts before a cutoff day and predict what comes after it."""
+"""Models that learn from the posts before a cutoff day and predict what comes after it.
+
+To tune a model, give it only the posts before ``CUTOFF`` and an earlier ``cutoff``, so that the
+posts on which it is finally judged play no part in the choice.
+"""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -18,12 +22,6 @@ from askhouse.sources.scratch import Scratch
 
 CUTOFF = "2023-01-01"
 
-# How much likelier a word, or another tag, must make a tag to count as evidence for it.
-_LEAST_WORD_STRENGTH = 0.05
-_LEAST_TAG_STRENGTH = 0.02
-# The weight of a tag's share of all answerers, beside a user's own affinity to it.
-_POPULARITY_WEIGHT = 0.2
-
 # How a question is written. All are of similar size, so that one penalty suits them all.
 _STYLE_FEATURES = {
     "title_length": "log1p(length(title))",
@@ -42,19 +40,25 @@ _RIDGE_ROWS = 20
 
 
 def predict_question_tags(
-    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, count: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = CUTOFF,
+    count: int = 3,
+    least_strength: float = 0.1,
+    vote_power: float = 2,
 ) -> DataFrame:
     """Suggest tags for each new question from the words of its title and body.
 
-    Each word votes for the tags it points to with the square of the rule's strength, so one
-    telling word outweighs many vague ones. The commonest tags fill the places that are left.
+    A word votes for each tag that it makes likelier by ``least_strength`` or more, with that
+    strength raised to ``vote_power``: the higher, the more one telling word outweighs many vague
+    ones. The commonest tags fill the places that are left.
     """
     site = Site(spark, data_dir)
     vocabulary = F.array_distinct(words("title", "body")).alias("features")
     tagged = site.by_tag(site.questions("tags", where=_before(cutoff)))
     labels = tagged.groupBy("id").agg(F.collect_set("tag_name").alias("labels"))
     examples = site.questions(vocabulary, where=_before(cutoff)).join(labels, "id")
-    rules, priors = learn_associations(examples, _LEAST_WORD_STRENGTH)
+    rules, priors = learn_associations(examples, least_strength)
 
     new_questions = Scratch(spark, "new-questions").save(
         site.questions(vocabulary, where=~_before(cutoff))
@@ -67,7 +71,7 @@ def predict_question_tags(
         union_all([votes, new_questions.select("id", fallback)])
         .groupBy("id", "label")
         .agg(
-            _stable_sum(F.pow("strength", 2)).alias("score"),
+            _stable_sum(F.pow("strength", vote_power)).alias("score"),
             F.min("commonness").alias("commonness"),
         )
     )
@@ -119,13 +123,19 @@ def predict_accepted_answer(
 
 
 def recommend_tags_to_answerers(
-    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, count: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = CUTOFF,
+    count: int = 5,
+    least_strength: float = 0.02,
+    popularity_weight: float = 0.5,
 ) -> DataFrame:
     """Recommend to each answerer tags that they haven't answered in yet.
 
-    A tag scores by how strongly the user's own tags point to it on answered questions, plus a
-    little for its popularity. Tags are related through questions, which have few, rather than
-    through users, who may have thousands.
+    A tag scores by how strongly the user's own tags point to it on answered questions, counting
+    rules of ``least_strength`` or more, plus ``popularity_weight`` times its share of all
+    answerers. Tags are related through questions, which have few, rather than through users, who
+    may have thousands.
     """
     site, scratch = Site(spark, data_dir), Scratch(spark, "recommendations")
     is_training = _before(cutoff) & F.col("owner_user_id").isNotNull()
@@ -137,14 +147,14 @@ def recommend_tags_to_answerers(
         lambda: scratch.save(
             lookup_join(answers, tagged, "question_id").groupBy("user_id", "tag_name").count()
         ),
-        lambda: relate_items(
-            Baskets.gather(answered, "question_id", "tag_name"), _LEAST_TAG_STRENGTH
-        ),
+        lambda: relate_items(Baskets.gather(answered, "question_id", "tag_name"), least_strength),
     )
-    return _best_new_tags(history, rules, count, scratch)
+    return _best_new_tags(history, rules, count, popularity_weight, scratch)
 
 
-def _best_new_tags(history: DataFrame, rules: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+def _best_new_tags(
+    history: DataFrame, rules: DataFrame, count: int, popularity_weight: float, scratch: Scratch
+) -> DataFrame:
     """Rank the tags that are new to each user, given the ``count`` of their answers by tag."""
     users, user_count = scratch.save_and_count(
         history.groupBy("user_id").agg(F.count("*").alias("tags"), F.sum("count").alias("answers"))
@@ -169,7 +179,7 @@ def _best_new_tags(history: DataFrame, rules: DataFrame, count: int, scratch: Sc
         .agg(_stable_sum(F.col("affinity")).alias("affinity"), F.max("count").alias("answered"))
         .where("answered IS NULL")
     )
-    score = F.col("affinity") + _POPULARITY_WEIGHT * F.col("popularity")
+    score = F.col("affinity") + popularity_weight * F.col("popularity")
     scored = lookup_join(candidates, popularity, "tag_name")
     best = top_per_group(scored, ["user_id"], [score.desc(), F.asc("popularity_rank")], count)
     return best.select("user_id", "place", "tag_name")
