@@ -90,8 +90,8 @@ class NeighbourDescent:
             forests = []
             for seed in range(self.max_forests):
                 forests.append(steps.save(self._leaves(points, size, probes, seed)))
-                tiles = overlapping_tiles(forests[-1], self.block_size)
-                lists = self._descend(self._improved(lists, tiles, points), points, steps)
+                seeded = self._seeded(lists, forests[-1], points, steps)
+                lists = self._descend(seeded, points, steps)
                 recall = self._audit(lists, points, probes)
                 if recall >= self.min_recall:
                     break
@@ -140,6 +140,28 @@ class NeighbourDescent:
         found = map_batches(points, descend_trees, "pool bigint, member bigint")
         return found.withColumn("weight", F.lit(1))
 
+    def _seeded(
+        self, lists: DataFrame, leaves: DataFrame, points: DataFrame, steps: Steps
+    ) -> DataFrame:
+        """The lists once each vector that isn't crowded has met all members of its leaves.
+
+        Overlapping tiles show at linear cost which vectors are crowded, but skip pairs in a leaf
+        of several blocks. The descent can't make up for a skipped link to a crowded vector, so
+        such leaves are then covered in full, except for the pairs of two crowded members.
+        """
+        lists = self._improved(lists, overlapping_tiles(leaves, self.block_size), points)
+        sizes = leaves.groupBy("pool").count()
+        large, any_large = steps.save_and_count(sizes.where(F.col("count") > self.block_size))
+        if not any_large:
+            return lists
+        lists = steps.save(lists)
+        pools = steps.save(
+            lookup_join(leaves, large, "pool", "left_semi")
+            .join(self._crowded(lists).withColumn("settled", F.lit(True)), "member", "left")
+            .fillna({"settled": False})
+        )
+        return self._improved(lists, covering_tiles(pools, self.block_size), points)
+
     def _descend(self, lists: DataFrame, points: DataFrame, steps: Steps) -> DataFrame:
         """Join neighbours of neighbours until a pass finds no new link."""
         lists, links = steps.save_and_count(lists, self._is_link())

@@ -67,6 +67,20 @@ def test_crowds_keep_their_fringe_and_bridges_without_listing_their_pairs(spark,
     assert max(sizes) <= len(angles) * descent.max_neighbours
 
 
+def test_a_vector_linked_to_one_member_of_a_crowd_of_many_blocks(spark):
+    """Five members stick out of a cluster, and beyond each lies a vector that no other reaches."""
+    draw, axes = np.random.default_rng(4), np.eye(32)
+    outer, inner = (np.cos(angle) * axes[0] + np.sin(angle) * axes[1:6] for angle in (0.4, 0.1))
+    crowd = axes[0] + 0.002 * draw.normal(size=(600, 32))
+    vectors = np.concatenate([crowd, inner, draw.normal(size=(600, 32)), outer])
+    descent = NeighbourDescent(max_neighbours=12, block_size=16)
+    found = descent.group(table(spark, VECTORS, enumerate(vectors.tolist())))
+    expected, rows = brute_force(vectors), rows_of(found.rows)
+    assert [row[1:] for row in rows[-5:]] == [(1, 0, False)] * 5
+    assert rows == expected
+    assert found.recall == 1
+
+
 def test_the_audit_reports_what_was_missed(spark):
     draw = np.random.default_rng(2)
     vectors = np.concatenate([around(draw, 2, 0.15) for _ in range(200)])
