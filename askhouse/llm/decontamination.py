@@ -3,6 +3,8 @@
 Both sides become templates, and windows of the templates meet in a hash join. Matching windows
 that line up are one occurrence of an item. It counts only if its slots are filled consistently: a
 value of the item is replaced by the same value throughout, and different values stay different.
+Windows that are mostly slots may differ in their values only where the occurrence has enough fixed
+words to tell it from a table or list.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +14,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askhouse.llm import arrays
@@ -34,6 +36,8 @@ class Decontamination:
     - ``shortest_item``: an item with fewer tokens, such as "Yes.", is no evidence and never leaks.
     - ``min_consistency``: among an occurrence's distinct pairs of the item's and the document's
       slot values, the least share that a one-to-one replacement would account for.
+    - ``min_fixed``: an occurrence needs so many tokens that are no slots, before its windows that
+      are mostly slots may hold other values. For a whole item, half of ``shortest_item`` will do.
 
     Null and empty texts match nothing, on either side. Repeated rows count once. Ids are only
     carried along, so rows with null or shared ids are judged by their own text.
@@ -43,6 +47,7 @@ class Decontamination:
     min_tokens: int = 13
     shortest_item: int = 6
     min_consistency: float = 0.8
+    min_fixed: int = 5
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """A row for each document and item that it leaks.
@@ -72,45 +77,79 @@ class Decontamination:
             for batch in batches:
                 templates = Templates.of(batch["reading"])
                 sizes = np.diff(templates.bounds)
+                keeps_words = batch["keeps_words"].to_numpy(zero_copy_only=False)
                 for width in range(min(self.shortest_item, self.window), self.window + 1):
                     is_due = np.minimum(sizes, self.window) == width
                     starts = arrays.ranges(templates.bounds[:-1], is_due * (sizes - width + 1))
                     keys = templates.window_keys(width)[starts]
                     yield _window_rows(batch, templates, starts, keys, width)
+                    starts, keys = templates.dense_keys(width)
+                    due = np.repeat(is_due & keeps_words, sizes)[starts]
+                    yield _window_rows(batch, templates, starts[due], keys[due], width, dense=True)
 
         # What is a name depends on case, so an item is also listed after each change of case.
         text = text_of("text")
         readings = F.array_distinct(F.array(text, F.lower(text), F.upper(text), F.initcap(text)))
-        items = benchmark.select(
-            F.col("item_id").cast("bigint"), text_hash(), F.explode(readings).alias("reading")
+        # Capitalising makes names of most words, and their dense windows would fit any headline.
+        keeps_words = F.col("reading").isin(text, F.lower(text), F.upper(text)).alias("keeps_words")
+        items = benchmark.withColumn("reading", F.explode(readings)).select(
+            F.col("item_id").cast("bigint"), text_hash(), "reading", keeps_words
         )
         schema = """item_id bigint, item_hash bigint, item_tokens int, item_position int,
-            key bigint, original array<bigint>"""
+            key bigint, original array<bigint>, dense boolean"""
         return map_batches(items, cut, schema).distinct()
 
     def _judge(self, matches: DataFrame) -> DataFrame:
-        """Every list that is collected here is bounded by the length of an item."""
+        """An occurrence that fails with the templates of its dense windows is tried without them.
+
+        Every list that is collected here is bounded by the length of an item.
+        """
+
+        def summary(windows: str) -> Column:
+            return F.struct(
+                F.expr(f"collect_set(item_position + step) FILTER (WHERE {windows}) AS covered"),
+                F.expr(f"collect_set(slot) FILTER (WHERE {windows} AND {is_slot}) AS slots"),
+            )
+
+        def is_consistent(slots: Column) -> Column:
+            values = [F.array_size(F.array_distinct(slots[side])) for side in sides]
+            return F.least(*values) >= self.min_consistency * F.array_size(slots)
+
         pair = ["doc_id", "text_hash", "item_id", "item_hash", "item_tokens"]
+        sides, is_slot = ("original", "filler"), "slot.original != 0"
         tokens = matches.select(
             *pair,
             "item_position",
+            "dense",
             F.expr("position - item_position AS shift"),
-            F.posexplode(F.arrays_zip("original", "filler")).alias("step", "slot"),
+            F.posexplode(F.arrays_zip(*sides)).alias("step", "slot"),
         )
         occurrences = tokens.groupBy(*pair, "shift").agg(
-            F.expr("collect_set(item_position + step) AS covered"),
-            F.expr("collect_set(slot) FILTER (WHERE slot.original != 0) AS slots"),
+            summary("TRUE").alias("wide"),
+            summary("NOT dense").alias("narrow"),
+            F.expr(f"collect_set(item_position + step) FILTER (WHERE {is_slot}) AS in_slots"),
         )
-        sides = "slots.original", "slots.filler"
-        values = [F.array_size(F.array_distinct(side)) for side in sides]
-        changed = F.expr("array_size(filter(slots, slot -> slot.original != slot.filler))")
+        wide, narrow, size = F.col("wide"), F.col("narrow"), F.array_size("wide.covered")
+        if_whole = F.when(size == F.col("item_tokens"), self.shortest_item / 2)
+        has_words = size - F.array_size("in_slots") >= F.least(if_whole, F.lit(self.min_fixed))
+        valid = F.coalesce(
+            F.when(has_words & is_consistent(wide["slots"]), wide),
+            F.when(is_consistent(narrow["slots"]), narrow),
+        )
+        # An item that repeats its wording also matches its own copy at a shift, with other values.
+        changed = F.expr("coalesce(max(changed) FILTER (WHERE is_whole), max(changed))")
         return (
-            occurrences.where(F.least(*values) >= self.min_consistency * F.array_size("slots"))
-            .select(*pair, changed.alias("changed"), F.explode("covered").alias("token"))
+            occurrences.select(*pair, valid.alias("valid"))
+            .selectExpr(
+                *pair,
+                "array_size(filter(valid.slots, slot -> slot.original != slot.filler)) AS changed",
+                "array_size(valid.covered) = item_tokens AS is_whole",
+                "explode(valid.covered) AS token",
+            )
             .groupBy(*pair)
             .agg(
                 F.array_size(F.collect_set("token")).alias("matched_tokens"),
-                F.max("changed").alias("changed_values"),
+                changed.alias("changed_values"),
             )
             .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(self.min_tokens)))
             .drop("item_hash")
@@ -150,21 +189,31 @@ def _document_windows(docs: DataFrame, widths: Sequence[int], wanted: _KeyFilter
                 text_ends = templates.bounds[np.searchsorted(templates.bounds, starts, "right")]
                 starts = starts[starts + width <= text_ends]
                 yield _window_rows(batch, templates, starts, keys[starts], width)
+                starts, keys = templates.dense_keys(width)
+                due = wanted.may_hold(keys)
+                yield _window_rows(batch, templates, starts[due], keys[due], width, dense=True)
 
     schema = """doc_id bigint, text_hash bigint, tokens int, position int,
-        key bigint, filler array<bigint>"""
-    return map_batches(docs.select("doc_id", text_hash(), "text"), cut, schema).drop("tokens")
+        key bigint, filler array<bigint>, dense boolean"""
+    windows = map_batches(docs.select("doc_id", text_hash(), "text"), cut, schema)
+    return windows.drop("tokens", "dense")
 
 
 def _window_rows(
-    batch: pa.RecordBatch, templates: Templates, starts: np.ndarray, keys: np.ndarray, width: int
+    batch: pa.RecordBatch,
+    templates: Templates,
+    starts: np.ndarray,
+    keys: np.ndarray,
+    width: int,
+    dense: bool = False,
 ) -> list:
-    """Each window's id, text hash, text length, position, key and slot values."""
+    """Each window's id, text hash, text length, position, key, slot values and kind of key."""
     owner = np.searchsorted(templates.bounds, starts, "right") - 1
     return [
         *(column.take(owner) for column in batch.columns[:2]),
         np.diff(templates.bounds)[owner],
         starts - templates.bounds[owner],
         keys,
-        templates.fillers(starts, width),
+        templates.fillers(starts, width, dense),
+        np.full(len(starts), dense),
     ]

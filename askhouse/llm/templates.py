@@ -97,22 +97,51 @@ class Templates:
         return cls(values, slots, np.searchsorted(starts, characters.bounds))
 
     def window_keys(self, width: int) -> np.ndarray:
-        """For each position, a hash of the template of the ``width`` tokens from there on."""
-        canonical = np.where(self.slots > 0, arrays.mix(self.slots.astype(np.uint64)), self.values)
-        keys = arrays.hash_windows(canonical, width)
-        verbatim = np.flatnonzero(self._is_verbatim(width))
+        """For each position, a hash of the template of the ``width`` tokens from there on.
+
+        A dense window keeps its values here. Its template is among the ``dense_keys``.
+        """
+        keys = self._template_hashes(width)
+        verbatim = np.flatnonzero(self._is_dense(width))
         keys[verbatim] = arrays.hash_windows(self.values, width)[verbatim]
         return keys.view(np.int64)
 
-    def fillers(self, starts: np.ndarray, width: int) -> pa.ListArray:
-        """For each of some windows, the values in its slots, and 0 for its other tokens."""
+    def dense_keys(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts of the dense windows, and hashes of their templates.
+
+        Each hash is tied to the next fixed word of the text and its distance, so that a run of
+        slots doesn't match every table. A window of only slots is listed again for the word before.
+        """
+        starts = np.flatnonzero(self._is_dense(width))
+        fixed = np.concatenate([[-1], np.flatnonzero(self.slots == 0), [len(self.slots)]])
+        after = np.searchsorted(fixed, starts)
+        only_slots = fixed[after] >= starts + width
+        words = fixed[np.append(after, after[only_slots] - 1)]
+        starts = np.append(starts, starts[only_slots])
+        text, text_of_word = np.searchsorted(self.bounds, [starts, words], "right")
+        in_text = (text == text_of_word) & (starts + width <= self.bounds[text])
+        starts, words = starts[in_text], words[in_text]
+        ties = arrays.mix(self.values[words] + (words - starts).view(np.uint64))
+        return starts, (self._template_hashes(width)[starts] ^ ties).view(np.int64)
+
+    def fillers(self, starts: np.ndarray, width: int, dense: bool = False) -> pa.ListArray:
+        """For each of some windows, the values in its slots, and 0 for its other tokens.
+
+        Without ``dense`` they go with ``window_keys``, where a dense window has no slots.
+        """
         tokens = starts[:, None] + np.arange(width)
-        is_slot = (self.slots[tokens] > 0) & ~self._is_verbatim(width)[starts, None]
+        is_slot = self.slots[tokens] > 0
+        if not dense:
+            is_slot &= ~self._is_dense(width)[starts, None]
         values = np.where(is_slot, self.values.view(np.int64)[tokens], 0)
         return arrays.to_lists(values.ravel(), np.arange(len(starts) + 1) * width)
 
-    def _is_verbatim(self, width: int) -> np.ndarray:
-        """A window that is mostly slots would match any table or list, so it keeps its values."""
+    def _template_hashes(self, width: int) -> np.ndarray:
+        canonical = np.where(self.slots > 0, arrays.mix(self.slots.astype(np.uint64)), self.values)
+        return arrays.hash_windows(canonical, width)
+
+    def _is_dense(self, width: int) -> np.ndarray:
+        """A window that is mostly slots is dense: alone, its template fits many a table or list."""
         before = arrays.bounds_of(np.append(self.slots > 0, np.zeros(width - 1, bool)))
         return 2 * (before[width:] - before[:-width]) > width
 

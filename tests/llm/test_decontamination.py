@@ -62,6 +62,47 @@ def test_what_is_a_leak_and_what_is_not(spark, broadcast_limit):
     assert (found[0][0].matched_tokens, found[6][0].matched_tokens) == (31, 13)
 
 
+def test_questions_dense_in_quantities_leak_with_other_values(spark):
+    # The questions are made up for the test.
+    drive = "{} drives {} km in {} hours and {} drives {} km in {} hours. Who is faster?".format
+    speed = "{} rides {} km in {} hours. How fast?".format
+    mean, largest = "What is the mean of {}?".format, "{}: which is largest?".format
+    choice = "{} 2 hours? A. {} km B. {} km C. {} km D. {} km".format
+    primes = "2 3 5 7 11 13 17 19 23 29 31 37 41 43"
+    questions = [
+        drive("Alice", 60, 2, "Bob", 90, 3),
+        speed("Alice", 60, 2),
+        mean(TABLE),
+        largest(" ".join(map(str, range(200, 214)))),
+        choice("How far does a train get in", 12, 14, 16, 18),
+        "Who wrote the play Romeo and Juliet?",
+        "totals " + " ".join(map(str, range(300, 314))),
+        " then ".join(f"lift {kg} kg for {kg + 1} seconds" for kg in (10, 20, 30, 40)),
+    ]
+    cases = [
+        (questions[0], [(0, 18, 0)]),
+        (drive("Alice", 70, 4, "Bob", 80, 5), [(0, 18, 4)]),
+        (drive("Priya", 70, 4, "Chen", 80, 5).replace("km", "miles"), [(0, 18, 7)]),
+        (drive("Alice", 70, 4, "Bob", 80, 5).upper(), [(0, 18, 4)]),
+        (speed("Chen", 45, 3), [(1, 9, 3)]),
+        (mean(primes), [(2, 19, 14)]),
+        (largest(primes), [(3, 17, 14)]),
+        (mean("1 4 9 16 25 36 49 64 0 0 0 0 0 0"), [(2, 13, 0)]),
+        (questions[7], [(7, 27, 0)]),
+        (drive("Sam", 4, 4, "Sam", 4, 4), []),
+        (choice("What distance can a horse cover within", 20, 30, 40, 50), []),
+        ("Who Painted The Picture Adam And Eve?", []),
+        (f"totals {primes}", []),
+    ]
+    docs = documents(spark, enumerate(within_prose(passage) for passage, _ in cases))
+    marked = Decontamination().mark(docs, table(spark, ITEMS, enumerate(questions)))
+    found = [
+        [(leak.item_id, leak.matched_tokens, leak.changed_values) for leak in leaks]
+        for _, leaks in rows_of(marked, "doc_id", "leaks")
+    ]
+    assert found == [expected for _, expected in cases]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     halves = [(20, "Which planet has"), (21, "the largest moon?")]
     clean = [(None, "clean"), *enumerate(ODD_TEXTS), (9, "clean"), (9, "clean"), *halves]
