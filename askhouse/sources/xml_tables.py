@@ -3,14 +3,21 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
 from askhouse.functions.sql import quoted
 from askhouse.functions.text import fingerprint, narrowest_type
 from askhouse.operators.joins import lookup_join
+from askhouse.session import case_sensitive
 from askhouse.sources.scratch import Scratch
 from askhouse.sources.staging import StagingArea
-from askhouse.sources.xml_documents import ATTRIBUTE_PREFIX, OWN_TEXT, ill_formed_files, read_texts
+from askhouse.sources.xml_documents import (
+    ATTRIBUTE_PREFIX,
+    OWN_TEXT,
+    bundle_documents,
+    read_documents,
+    read_texts,
+)
 from askhouse.sources.xml_lines import CORRUPT, ParseMode
 
 
@@ -22,15 +29,24 @@ def stage_xml(folder: str, row_tag: str, staging: StagingArea, name: str) -> Dat
     ``@`` only if a child has its name. Files that aren't well-formed give no rows, and are listed
     in dataset ``<name>_rejected``.
     """
-    found = _inferred_texts(staging.spark, folder, row_tag)
-    spark, staging = found.sparkSession, StagingArea(found.sparkSession, staging.root)
-    is_unreadable = F.col(CORRUPT).isNotNull() if CORRUPT in found.columns else F.lit(False)
-    columns = [quoted(column) for column in found.columns if column != CORRUPT]
-    record = F.struct(*columns).alias("record")
-    error = F.when(is_unreadable, "a record is unreadable").alias("error")
+    spark = case_sensitive(staging.spark)
+    staging = StagingArea(spark, staging.root)
     with Scratch(spark, "xml-texts") as scratch:
+        documents = scratch.save(read_documents(spark, folder).hint("rebalance"))
+        # Spark's inference hands each file the names of all files, so it is given few of them.
+        bundles = bundle_documents(documents.where("error IS NULL"), scratch.path("bundles"))
+        schema = _inferred_schema(spark, bundles, row_tag)
+        if CORRUPT in schema.names:
+            # An unreadable record hides the rest of its bundle, and must affect no other file.
+            schema = _inferred_schema(spark, folder, row_tag)
+        # Where no field is found at all, there is just the records' own text.
+        fields = [f for f in schema if f.name != CORRUPT] or [StructField(OWN_TEXT, StringType())]
+        schema = StructType([*fields]).add(CORRUPT, "string")
+        found = read_texts(spark, folder, row_tag, schema, ParseMode.PERMISSIVE)
+        record = F.struct(*[quoted(field.name) for field in fields]).alias("record")
+        error = F.when(F.col(CORRUPT).isNotNull(), "a record is unreadable").alias("error")
         records = scratch.save(found.select("_metadata.file_path", error, record))
-        faults = records.drop("record").dropna().union(ill_formed_files(spark, folder))
+        faults = records.drop("record").union(documents.drop("text")).dropna()
         rejected = faults.groupBy("file_path").agg(F.max("error").alias("error"))
         rejected = staging.write(f"{name}_rejected", rejected).select("file_path")
         kept = lookup_join(records, rejected, "file_path", "left_anti")
@@ -59,17 +75,14 @@ def describe_fields(table: DataFrame) -> DataFrame:
     )
 
 
-def _inferred_texts(spark: SparkSession, folder: str, row_tag: str) -> DataFrame:
-    """The records as nested texts. Where no field is found at all, there is just their own."""
+def _inferred_schema(spark: SparkSession, folder: str, row_tag: str) -> StructType:
+    """The names and nesting of all records in the folder, with every value as text."""
     try:
-        found = read_texts(spark, folder, row_tag, None, ParseMode.PERMISSIVE)
-        if set(found.columns) - {CORRUPT}:
-            return found
+        return read_texts(spark, folder, row_tag, None, ParseMode.PERMISSIVE).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    no_fields = StructType().add(OWN_TEXT, "string")
-    return read_texts(spark, folder, row_tag, no_fields, ParseMode.PERMISSIVE)
+    return StructType()
 
 
 def _below(path: str, name: str) -> str:

@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from askhouse.definitions import XmlField, XmlLayout
 from askhouse.model import TAGS_XML
@@ -16,7 +18,7 @@ from askhouse.sources.xml_documents import read_free_dump, read_xml, scan_docume
 from askhouse.sources.xml_lines import file_number
 from askhouse.sources.xml_tables import describe_fields, stage_xml
 from askhouse.warehouse import Warehouse
-from tests.support import answer, assert_same_rows, duck, post, rows_of, tag, write_dump
+from tests.support import answer, assert_same_rows, duck, post, rows_of, settings, tag, write_dump
 
 
 def scan(spark, folder, documents, layout):
@@ -104,6 +106,41 @@ def test_unknown_xml_becomes_a_typed_table(spark, staging, tmp_path):
     ]
 
 
+@pytest.fixture
+def files_learned_from(monkeypatch):
+    """Collects the files that Spark's XML source is given without a schema."""
+    read, found = DataFrameReader.xml, []
+
+    def note_files(reader, path, schema=None, **options):
+        if schema is None:
+            found.extend(file for file in Path(path).rglob("[!._]*") if file.is_file())
+        return read(reader, path, schema=schema, **options)
+
+    monkeypatch.setattr(DataFrameReader, "xml", note_files)
+    return found
+
+
+def test_fields_of_all_files_are_learned_from_a_few(spark, staging, tmp_path, files_learned_from):
+    frames = [
+        "{}",
+        "<a><b>{}</b></a>",
+        '\N{BYTE ORDER MARK}<?xml version="1.0"?>\n<!-- <row X="1"/> --><?a <b>?>{}\n<!-- </a> -->',
+        """<!DOCTYPE a [<!-- it's --><!ENTITY e "<row X='1'/>"><!ELEMENT a ANY>]><a>{}</a>""",
+        '<?xml version="1.1"?><a>&#1;{}</a>',
+        "<a>\x80<![CDATA[<row X='1'/>]]>{}</a>",
+    ]
+    documents = [frame.format(f'<row F{n:02}="1"/>') for n, frame in enumerate(frames * 2)]
+    (tmp_path / "in").mkdir()
+    for number, text in enumerate([*documents, '<a><row X="1"/>']):
+        (tmp_path / "in" / f"{number}.xml").write_text(text, encoding="utf-8")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        table = stage_xml(str(tmp_path / "in"), "row", staging, "rows")
+    assert 0 < len(files_learned_from) <= 4
+    assert table.columns == [f"F{n:02}" for n in range(12)]
+    assert rows_of(describe_fields(table)) == [(f, "bigint", 1, 1, 1, None) for f in table.columns]
+    assert rows_of(staging.read("rows_rejected").select(file_number())) == [(12,)]
+
+
 def test_a_folder_without_files_becomes_an_empty_table(spark, staging, tmp_path):
     (tmp_path / "in").mkdir()
     table = stage_xml(str(tmp_path / "in"), "item", staging, "items")
