@@ -232,11 +232,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         partitions = min(shuffle_partitions(spark), 1 + edge_count // _LEAST_EDGES_PER_TASK)
         salting = Salting.detect(edges, "node")
         share = damping * F.col("weight") / F.col("outgoing")
-        # Laid out for the join once, so that the passes shuffle ranks but not edges.
+        # Laid out for the join once, so that the passes shuffle ranks but not edges. Unless it is
+        # told to merge, Spark collects and broadcasts the ranks of all nodes in every pass.
         links = (
             salting.spread(edges)
             .repartition(partitions, "node", SALT)
-            .join(salting.replicate(nodes), ["node", SALT])
+            .join(salting.replicate(nodes).hint("merge"), ["node", SALT])
             .select("node", SALT, "target", share.alias("share"))
             .persist()
         )
@@ -246,7 +247,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             for _ in range(iterations if node_count else 0):
                 rank = along_edges + unclaimed / node_count
                 passed_on = (
-                    links.join(salting.replicate(received), ["node", SALT], "left")
+                    links.join(salting.replicate(received).hint("merge"), ["node", SALT], "left")
                     .groupBy(F.col("target").alias("node"))
                     .agg(F.sum(rank * F.col("share")).alias("received"))
                 )
@@ -255,8 +256,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         finally:
             links.unpersist()
         rank = along_edges + unclaimed / max(node_count, 1)
-        ranked = nodes.join(received, "node", "left").select("node", rank.alias("rank"), "incoming")
-        return materialize(ranked, "page-rank")
+        ranked = nodes.join(received.hint("merge"), "node", "left")
+        return materialize(ranked.select("node", rank.alias("rank"), "incoming"), "page-rank")
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:

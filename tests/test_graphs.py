@@ -11,7 +11,7 @@ from askhouse.operators.graphs import (
     page_rank,
 )
 from askhouse.sources.scratch import Scratch
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -144,3 +144,19 @@ def test_page_rank_follows_weights_and_shares_out_dead_ends(spark):
         ranks.collect(), [(1, base, 0), (2, base + 0.5 / 4, 3), (3, base + 0.5 / 12, 1)]
     )
     assert page_rank(spark.createDataFrame([], schema), iterations=2, damping=0.5).isEmpty()
+
+
+def test_page_rank_broadcasts_no_ranks(spark, monkeypatch):
+    save, plans = Scratch.save, []
+
+    def note_final_plan(scratch, rows):
+        saved = save(scratch, rows)
+        rows.collect()
+        plans.append(physical_plan(rows))
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", note_final_plan)
+    ring = spark.range(50).selectExpr("id AS source", "(id + 1) % 50 AS target", "1L AS weight")
+    ranks = page_rank(ring, iterations=2, damping=0.85)
+    assert_same_rows(ranks.collect(), [(node, 1 / 50, 1) for node in range(50)])
+    assert "Join" in "".join(plans) and "Broadcast" not in "".join(plans)
