@@ -19,6 +19,7 @@ from askhouse.plans.links import link_posts_to_tags
 from askhouse.plans.merging import apply_post_changes, link_table, posts_table
 from askhouse.session import side_by_side
 from askhouse.sources.archive import restore_lines
+from askhouse.sources.files import limit_listing_tasks
 from askhouse.sources.scratch import Scratch
 from askhouse.sources.xml_lines import (
     CORRUPT,
@@ -105,7 +106,7 @@ def daily_xml_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_records(spark: SparkSession, path: str, layout: XmlLayout) -> DataFrame:
     """All records with their position. An unusable one has a null id and keeps its ``raw_line``."""
-    lines = read_lines(spark.read, path).select(
+    lines = read_lines(limit_listing_tasks(spark).read, path).select(
         "file_path", line_position().alias("position"), F.col(LINE).alias("raw_line"), LINE
     )
     return (

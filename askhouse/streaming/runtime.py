@@ -84,7 +84,7 @@ def read_deliveries(
 
 def _file_stream(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
     # By default Spark passes over a file that was written a week before the newest one.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = files.limit_listing_tasks(spark).readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader

@@ -9,6 +9,7 @@ from askhouse.model import DELIVERIES_ARCHIVE, POSTS, POSTS_XML
 from askhouse.operators.joins import union_all
 from askhouse.plans.inputs import read_table
 from askhouse.session import side_by_side
+from askhouse.sources import files
 from askhouse.sources.archive import restore_lines
 from askhouse.sources.scratch import Scratch, new_folder
 from askhouse.sources.xml_lines import CORRUPT, ParseMode, file_number, parse_records
@@ -48,9 +49,12 @@ def stream_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = XmlIngest(spark, new_folder(spark, "xml-ingest"))
     archived = read_table(spark, data_dir, DELIVERIES_ARCHIVE)
     with Scratch(spark, "replay") as scratch:
+        # Defining a stream lists its whole folder, so that is done once, while it is empty.
+        files.create_folder(spark, scratch.path("inbox"))
+        deliveries = read_deliveries(spark, scratch.path("inbox"))
         for number, lines in enumerate(in_waves(archived, F.col("file_id"), REPLAY_WAVES)):
             restore_lines(lines, scratch.path(f"inbox/wave-{number}"))
-            job.start(read_deliveries(spark, scratch.path("inbox"))).awaitTermination()
+            job.start(deliveries).awaitTermination()
     staged = job.staged.read().selectExpr(
         "file_id", "'staged' AS destination", "id", "last_activity_date", "score"
     )

@@ -143,3 +143,18 @@ def test_a_file_that_was_written_long_ago_is_still_taken_in(spark, folder, tmp_p
     os.utime(write_xml(inbox / "1.xml", "posts", [post(1)]), (1e9, 1e9))
     job.start(read_deliveries(spark, str(inbox))).awaitTermination()
     assert rows_of(job.staged.read(), "id") == [(1,), (2,)]
+
+
+def test_many_deliveries_are_listed_by_few_tasks(spark, folder, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    numbers = range(40 + 2 * context.defaultParallelism)
+    for number in numbers:
+        write_xml(tmp_path / "inbox" / f"day-{number}" / f"{number}.xml", "posts", [post(number)])
+    job = XmlIngest(session, folder)
+    query = job.start(read_deliveries(session, str(tmp_path / "inbox")))
+    query.awaitTermination()
+    tracker = context.statusTracker()
+    runs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    tasks = [tracker.getStageInfo(stage).numTasks for run in runs for stage in run.stageIds]
+    assert max(tasks) <= 2 * context.defaultParallelism
+    assert rows_of(job.staged.read(), "file_id", "id") == [(n, n) for n in numbers]
