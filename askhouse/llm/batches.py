@@ -1,20 +1,19 @@
 """Running numpy code on the Arrow batches of a DataFrame, a bounded number of bytes at a time."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from askhouse.llm.arrays import run_bounds
+from askhouse.session import let_workers_import_library
 
 # Work on a slice takes some tens of times its size in memory, and is fastest within the CPU cache.
 SLICE_BYTES = 1 << 19
@@ -39,7 +38,7 @@ def map_batches(
             yield _as_batch(columns, fields)
         _release_memory()
 
-    _let_workers_import_library(rows.sparkSession)
+    let_workers_import_library(rows.sparkSession)
     return rows.mapInArrow(run, struct)
 
 
@@ -65,7 +64,7 @@ def annotate(
                 yield _as_batch(compute(*piece.columns), fields).to_struct_array()
         _release_memory()
 
-    _let_workers_import_library(rows.sparkSession)
+    let_workers_import_library(rows.sparkSession)
     # Unless it is marked so, the optimizer copies the call into every filter on its result.
     once = F.arrow_udf(run, struct).asNondeterministic()
     packed = F.struct(*[column.alias(f"_{number}") for number, column in enumerate(inputs)])
@@ -131,14 +130,3 @@ def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 def _release_memory() -> None:
     """Spark keeps idle workers alive, and Arrow would keep what they have freed."""
     pa.default_memory_pool().release_unused()
-
-
-def _let_workers_import_library(spark: SparkSession) -> None:
-    """Add this copy of the library to the workers' path, for when it runs without being installed.
-
-    Executors on other machines get it by installation or through ``--py-files``.
-    """
-    environment = spark.sparkContext.environment
-    known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
-    home = str(Path(__file__).resolve().parents[2])
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))

@@ -2,15 +2,14 @@
 
 import math
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askhouse.functions.words import words
 from askhouse.operators.joins import lookup_join
 from askhouse.operators.ranking import top_per_group
+from askhouse.operators.topic_model import fit_topics, with_strongest_topic
 from askhouse.plans.site import Site
 from askhouse.sources.scratch import Scratch, materialize
 
@@ -24,8 +23,8 @@ COVERED_SHARE = 0.5
 # Fewer questions than this make no subject that would need a tag.
 LEAST_SUBJECT = 20
 
-# Every pass trains on all questions.
-_TRAINING = {"maxIter": 15, "subsamplingRate": 1.0, "learningOffset": 0.01, "seed": 0}
+# Every pass draws as many questions as there are.
+_TRAINING = {"passes": 15, "learning_offset": 0.01, "seed": 0}
 _TOP_WORDS = 8
 _NO_TOPIC = -1
 
@@ -84,15 +83,14 @@ def question_topics(
 
 
 def _strongest_topics(documents: DataFrame, total: int, topics: int, buckets: int) -> DataFrame:
-    # Each task sends back a whole model, so there are ever fewer tasks for each question. Their
+    # Each task sums up a whole model, so there are ever fewer tasks for each question. Their
     # number depends on the data alone, and so do the topics.
     tasks = math.ceil(math.sqrt(total) / 16)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True)
     features = hashing.transform(documents.repartition(tasks, "id").sortWithinPartitions("id"))
-    mixture = vector_to_array("topicDistribution")
-    topic = F.array_position(mixture, F.array_max(mixture)).cast("int") - 1
-    model = LDA(k=topics, **_TRAINING).fit(features)
-    return model.transform(features).select("id", "words", topic.alias("topic"))
+    hashed = features.select("id", "words", F.unwrap_udt("features")["indices"].alias("buckets"))
+    model = fit_topics(hashed, topics, buckets, **_TRAINING)
+    return with_strongest_topic(hashed, model).drop("buckets")
 
 
 def _contrasts(uses: DataFrame, item: str, questions: Column, total: int) -> DataFrame:

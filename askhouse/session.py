@@ -1,8 +1,10 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,3 +49,14 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def let_workers_import_library(spark: SparkSession) -> None:
+    """Add this copy of the library to the workers' path, for when it runs without being installed.
+
+    Executors on other machines get it by installation or through ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
+    home = str(Path(__file__).resolve().parents[1])
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
